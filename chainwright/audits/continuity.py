@@ -48,8 +48,10 @@ def log_chain_breaks(
     The row names the best evidence, the time that a restore still reaches if this is the
     chain's first break, and how many steps are lost from this one on.
     """
-    members = chain_members(log).where(~_is_log_backup() | ~has_option("COPY_ONLY"))
-    members = materialize(once(members, "db_key", "command_type", "command", "start_time", "end_time"))
+    regular = chain_members(log).where(~_is_log_backup() | ~has_option("COPY_ONLY"))
+    members = materialize(
+        once(regular, "db_key", "command_type", "command", "start_time", "end_time")
+    )
     links = materialize(_links(members))
     log_backups = attempts(log).where(_is_log_backup() & ~has_option("COPY_ONLY"))
 
@@ -143,7 +145,8 @@ def _stray_backups(log_backups: DataFrame, files: DataFrame) -> DataFrame:
     strays = known.where(F.col("was_written") & ~F.col("is_settled")).drop("db_key")
     owned = lookup(strays, owners, ["instance", "series"], "inner")
     cause = F.when(F.col("logged_at").isNull(), "unlogged_backup").otherwise("unconfirmed_backup")
-    return _trace(owned.withColumn("at", F.coalesce("logged_at", "modified_at")), cause, "at", "path_key")
+    timed = owned.withColumn("taken_at", F.coalesce("logged_at", "modified_at"))
+    return _trace(timed, cause, "taken_at", "path_key")
 
 
 def _after_silent_runs(links: DataFrame, log: DataFrame, history: DataFrame) -> DataFrame:
@@ -159,9 +162,8 @@ def _after_silent_runs(links: DataFrame, log: DataFrame, history: DataFrame) ->
         F.when(_is_log_backup(), start).alias("last_log"),
         F.when(~_is_log_backup(), start).alias("last_other"),
     )
-    runs = as_of(
-        successful_runs(history), starts, ["instance"], "finished_at", last_log=F.max, last_other=F.max
-    )
+    finished = successful_runs(history)
+    runs = as_of(finished, starts, ["instance"], "finished_at", last_log=F.max, last_other=F.max)
 
     def saw(last_start: str) -> Column:
         return F.coalesce(F.col(last_start) >= F.col("started_at"), F.lit(False))

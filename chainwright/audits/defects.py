@@ -8,7 +8,6 @@ from chainwright.functions.backups import (
     FULL,
     LOG,
     VERIFY,
-    id_of,
     in_folder,
     is_type,
     outcome,
@@ -31,20 +30,21 @@ def chain_defects(log: DataFrame) -> DataFrame:
     def is_rewritten(text: Column) -> Column:
         return text.rlike("(?i)" + "|".join(RESTORE_PHRASES))
 
-    copy_only_full = F.when(is_type(FULL) & in_folder("FULL_COPY_ONLY"), id_of(FULL))
+    is_copy_only = in_folder(F.lower("command"), "FULL_COPY_ONLY")
+    copy_only_full = F.when(is_type(FULL) & is_copy_only, F.col("id"))
     members = (
         with_bounds(completed(log), copy_only_full_id=overall(F.max, copy_only_full))
         .where(in_chain())
         .withColumns({"kept_text": through_extension(), "devices": devices()})
     )
-    kept_text = F.col("kept_text")
+    kept_text, first_device = F.col("kept_text"), F.get("devices", 0)
     defect = each_finding(
         untyped=F.col("backup_type").isNull(),
         no_extension=kept_text == "",
         cut_early=(kept_text != "") & ~F.col("command").startswith(F.concat(kept_text, F.lit("'"))),
         lost_stripes=F.array_size("devices") > 1,
         url_device=F.array_contains("devices.device_type", "URL"),
-        text_rewritten=is_rewritten(F.col("database_name")) | is_rewritten(F.get("devices", 0).path),
+        text_rewritten=is_rewritten(F.col("database_name")) | is_rewritten(first_device.path),
         copy_only_base=is_type(DIFF) & (F.col("copy_only_full_id") == F.col("full_id")),
     )
     return members.select(*DATABASE, "id", defect.alias("defect")).distinct()

@@ -2,7 +2,8 @@
 WITH named AS (
     SELECT
         instance, id, lower(path) AS file,
-        EXISTS (SELECT 1 FROM chain_steps c WHERE c.instance = b.instance AND c.id = b.id) AS in_plan,
+        EXISTS (SELECT 1 FROM chain_steps c WHERE c.instance = b.instance AND c.id = b.id)
+            AS in_plan,
         EXISTS (SELECT 1 FROM chain_steps c WHERE c.instance = b.instance AND c.db_key = b.db_key)
             AS has_chain
     FROM good_backups b JOIN backup_media_files USING (instance, id)

@@ -1,6 +1,7 @@
 -- uses: chain_steps, missing_chain_files
 WITH steps AS (
-    SELECT *, min(id) FILTER (is_broken) OVER (PARTITION BY instance, db_key ORDER BY id) AS break_id
+    SELECT
+        *, min(id) FILTER (is_broken) OVER (PARTITION BY instance, db_key ORDER BY id) AS break_id
     FROM chain_steps
     LEFT JOIN (SELECT DISTINCT instance, id, true AS is_broken FROM missing_chain_files)
         USING (instance, id)

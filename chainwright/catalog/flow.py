@@ -115,7 +115,8 @@ def _walk_by_doubling(flow: DataFrame) -> DataFrame:
 
 def _distances(flow: DataFrame) -> DataFrame:
     """The steps that can be reached from step 1, each with the number of moves that it takes."""
-    reached = flow.where(F.col("step_id") == 1).select(*STEP, F.lit(0).cast("long").alias("distance"))
+    first_steps = flow.where(F.col("step_id") == 1)
+    reached = first_steps.select(*STEP, F.lit(0).cast("long").alias("distance"))
     jumps = flow.select(*STEP, "next_id").dropna()
     stride, known = 1, 0
     while (found := reached.count()) > known:
@@ -125,8 +126,7 @@ def _distances(flow: DataFrame) -> DataFrame:
         nearest = reached.union(onward).groupBy(*STEP).agg(F.min("distance").alias("distance"))
         reached = materialize(nearest.join(flow, list(STEP), "left_semi"))
 
-        halfway = jumps.select(*JOB, F.col("step_id").alias("origin"), F.col("next_id").alias("step_id"))
-        doubled = lookup(halfway, jumps, STEP, "inner")
+        doubled = lookup(jumps.toDF(*JOB, "origin", "step_id"), jumps, STEP, "inner")
         jumps = materialize(doubled.select(*JOB, F.col("origin").alias("step_id"), "next_id"))
         stride, known = stride * 2, found
     return reached

@@ -26,7 +26,7 @@ from chainwright.catalog.steps import (
 from chainwright.functions.paths import token
 from chainwright.operators.joins import lookup
 from chainwright.scripts.retention import RetentionPolicy
-from chainwright.sources import schemas
+from chainwright.sources.schemas import JOB_STEPS, JOBS, Schema
 from chainwright.sources.tables import StoredTable
 from chainwright.sources.workspace import materialize
 
@@ -123,9 +123,7 @@ def install_cleanup_jobs(
         )
     )
     jobs.upsert(
-        _entries(
-            created, schemas.JOBS, job_name=CLEANUP_JOB_NAME, enabled=True, category=CLEANUP_CATEGORY
-        )
+        _entries(created, JOBS, job_name=CLEANUP_JOB_NAME, enabled=True, category=CLEANUP_CATEGORY)
     )
 
     report = decisions
@@ -142,7 +140,7 @@ def _cleanup_command(policy: RetentionPolicy) -> str:
         f"$cutoff = [DateTime]::Now - [TimeSpan]::FromHours({policy.hours})\r\n"
         "foreach ($file in [IO.Directory]::GetFiles($folder)) {\r\n"
         "  if ([IO.File]::GetLastWriteTime($file) -lt $cutoff) {\r\n"
-        "    Remove-Item -LiteralPath \"FileSystem::$file\" -ErrorAction Stop\r\n"
+        '    Remove-Item -LiteralPath "FileSystem::$file" -ErrorAction Stop\r\n'
         "  }\r\n"
         "}"
     )
@@ -158,7 +156,7 @@ def _final_steps(for_jobs: DataFrame, **values: Column | str | int) -> DataFrame
     """A new step for each job, which ends the job with the step's own outcome."""
     return _entries(
         for_jobs,
-        schemas.JOB_STEPS,
+        JOB_STEPS,
         on_success_action=QUIT_WITH_SUCCESS,
         on_success_step_id=0,
         on_fail_action=QUIT_WITH_FAILURE,
@@ -166,7 +164,7 @@ def _final_steps(for_jobs: DataFrame, **values: Column | str | int) -> DataFrame
     )
 
 
-def _entries(for_jobs: DataFrame, schema: schemas.Schema, **values: Column | str | int) -> DataFrame:
+def _entries(for_jobs: DataFrame, schema: Schema, **values: Column | str | int) -> DataFrame:
     """A catalog row for each job, with the given values and null for the other columns."""
     columns = [
         F.col(name) if name in JOB else F.lit(values.get(name)).cast(data_type).alias(name)

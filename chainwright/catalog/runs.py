@@ -77,5 +77,5 @@ def unlogged_runs(history: DataFrame, settings: DataFrame, log: DataFrame) -> Da
         F.col("start_time").alias("last_start"),
     )
     checked = as_of(runs, starts, ["instance", "expected_type"], "finished_at", last_start=F.max)
-    last_start = F.col("last_start")
-    return checked.where(last_start.isNull() | (last_start < F.col("started_at"))).drop("last_start")
+    is_silent = F.col("last_start").isNull() | (F.col("last_start") < F.col("started_at"))
+    return checked.where(is_silent).drop("last_start")

@@ -23,6 +23,8 @@ WITH RECURSIVE walk AS (
     WHERE w.ending IS NULL
 )
 SELECT
-    instance, job_id, coalesce(array_to_string(visited, ','), '') AS step_path, ending, writes_script
+    instance, job_id,
+    coalesce(array_to_string(visited, ','), '') AS step_path,
+    ending, writes_script
 FROM walk
 WHERE ending IS NOT NULL

@@ -1 +1,4 @@
-"""Column expressions for backup commands, paths and times. All of them run inside the JVM."""
+"""Column expressions for backup commands, paths and times. All of them run inside the JVM.
+
+Building an expression takes many calls into the JVM, so those that most jobs use are cached.
+"""

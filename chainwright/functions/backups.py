@@ -1,5 +1,7 @@
 """What a command log row says: whether it is a backup, how it ended and of which type it is."""
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -25,16 +27,19 @@ TYPE_FOLDERS = {
 }
 
 
+@cache
 def db_key() -> Column:
     """The spelling-independent name of a row's database: lower case, no trailing spaces."""
     return F.lower(F.rtrim("database_name"))
 
 
+@cache
 def is_backup() -> Column:
     """The row is an attempt to back up a database or its log, whatever came of it."""
     return F.upper("command_type").isin(BACKUP_LOG, BACKUP_DATABASE)
 
 
+@cache
 def is_completed() -> Column:
     """The command ended without error and names its database. Never null."""
     return (
@@ -44,11 +49,13 @@ def is_completed() -> Column:
     )
 
 
+@cache
 def is_failed() -> Column:
     """The command reported an error. Never null: an unknown outcome is not a failure."""
     return F.col("error_number").isNotNull() & (F.col("error_number") != 0)
 
 
+@cache
 def outcome() -> Column:
     """``failed``, ``unfinished``, ``unknown`` or ``succeeded``, the first that applies."""
     return (
@@ -69,19 +76,30 @@ def duration_ms() -> Column:
     return F.floor(duration_seconds() * 1000).cast("long")
 
 
-def in_folder(folder: str) -> Column:
-    """Some folder in the command's paths has this name, in any case."""
-    return F.lower("command").contains(f"\\{folder.lower()}\\")
+def in_folder(text: Column, folder: str) -> Column:
+    """Some path in the lower-cased ``text`` has a folder of this name."""
+    return text.contains(f"\\{folder.lower()}\\")
+
+
+@cache
+def folder_text() -> Column:
+    """As much of the lower-cased command as ``folder_type`` needs.
+
+    Most rows are log backups in the usual spelling, which are settled without lower-casing.
+    """
+    usual = "\\LOG\\"
+    return F.when(F.col("command").contains(usual), usual.lower()).otherwise(F.lower("command"))
 
 
-def folder_type(include_copy_only: bool = True) -> Column:
-    """The backup type that the command's folders imply, or null if they imply none.
+@cache
+def folder_type(text: str, include_copy_only: bool = True) -> Column:
+    """The backup type that the folders in the ``folder_text`` column imply, if any.
 
     With ``include_copy_only`` off, the copy-only folders imply no type.
     """
     return F.coalesce(
         *(
-            F.when(in_folder(folder), backup_type)
+            F.when(in_folder(F.col(text), folder), backup_type)
             for folder, backup_type in TYPE_FOLDERS.items()
             if include_copy_only or not folder.endswith("COPY_ONLY")
         )
@@ -98,6 +116,7 @@ def has_option(option: str) -> Column:
     return F.upper(F.substring_index("command", "'", -1)).contains(option)
 
 
+@cache
 def statement_type() -> Column:
     """The backup type that the statement asked for, wherever its files went."""
     return (
@@ -107,11 +126,13 @@ def statement_type() -> Column:
     )
 
 
+@cache
 def is_type(*backup_types: str) -> Column:
     """``backup_type`` is one of these. False, not null, for an untyped backup."""
     return F.coalesce(F.col("backup_type").isin(*backup_types), F.lit(False))
 
 
+@cache
 def id_of(*backup_types: str) -> Column:
     """The row's id if it is a backup of one of these types, else null."""
     return F.when(is_type(*backup_types), F.col("id"))

@@ -1,10 +1,11 @@
 """The files and URLs that a backup or verification command names."""
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Possessive runs keep the matcher's stack flat on paths of any length.
-_DEVICE = r"(?i)(DISK|URL)\s*=\s*N?'([^']*+(?:''[^']*+)*)'"
+_DEVICE = r"(?i:(DISK|URL)\s*=\s*N?)'([^']*(?:''[^']*)*)'"
 _REMOTE_HOST = r"(?i)^(?:\\\\|https?://)([^/\\]*)"
 
 
@@ -22,6 +23,7 @@ def _device(clause: Column) -> Column:
     )
 
 
+@cache
 def devices() -> Column:
     """Every stripe of the command, left to right, as an array of (device_type, path)."""
     return F.transform(F.regexp_extract_all("command", F.lit(_DEVICE), 0), _device)

@@ -42,7 +42,7 @@ def reduce_backslashes(path: Column) -> Column:
 
 def folder_key(folder: Column) -> Column:
     """A folder as it is compared: lower case, backslashes only and none of them at the end."""
-    return F.rtrim(F.translate(F.lower(folder), "/", "\\"), F.lit("\\"))
+    return F.rtrim(F.replace(F.lower(folder), F.lit("/"), F.lit("\\")), F.lit("\\"))
 
 
 def file_name(path: Column) -> Column:

@@ -25,7 +25,8 @@ def run_cycle(fleet: Fleet, folder: str, run_time: datetime, policy: RetentionPo
     spark, instances = fleet.spark, fleet.instances
     log = LogStore(spark, folder).seed(fleet.command_log).merge(fleet.command_log_changes).read()
     plan = PlanStore(spark, folder).rebuild(log).read()
-    scripts = write_scripts(restore_script(plan, instances, run_time), f"{folder}/scripts", run_time)
+    lines = restore_script(plan, instances, run_time)
+    scripts = write_scripts(lines, f"{folder}/scripts", run_time)
     deletions = StoredTable(spark, f"{folder}/script_deletions", ["path"])
     deletions.replace(files_to_delete(fleet.script_files, instances, policy, run_time))
 

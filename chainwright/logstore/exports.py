@@ -16,6 +16,7 @@ _TIME = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9
 
 # Fields are read as variants, which remember whether a 1 was written as a number or as a string.
 _FIELDS = ", ".join(f"{key} variant" for key in [*SERVER_COLUMN_NAMES.values(), "_seal"])
+_SEALED_LINE = f"array<struct<{_FIELDS}>>"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -25,7 +26,7 @@ def parse_lines(exports: DataFrame) -> DataFrame:
     # proves that the line held exactly one.
     seal = F.xxhash64("line")
     sealed = F.concat(F.lit("["), "line", F.lit(',{"_seal":'), seal.cast("string"), F.lit("}]"))
-    parsed = exports.withColumn("json", F.from_json(sealed, f"array<struct<{_FIELDS}>>", _STRICT_JSON))
+    parsed = exports.withColumn("json", F.from_json(sealed, _SEALED_LINE, _STRICT_JSON))
     record, trailer = F.get("json", 0), F.get("json", 1)
     is_one_object = record.isNotNull() & trailer["_seal"].try_cast("long").eqNullSafe(seal)
 

@@ -26,10 +26,9 @@ _DAYS_PER_WEEK = 7
 
 def daily_summary(log: DataFrame) -> DataFrame:
     """Per instance and starting day: attempts by outcome and type, and the time they took."""
-    done = is_completed()
-    tries = once(
-        attempts(log), "database_name", "db_key", "backup_type", "start_time", "end_time", "error_number"
-    )
+    marked = attempts(log).withColumn("done", is_completed())
+    tries = once(marked, "db_key", "backup_type", "start_time", "end_time", "error_number", "done")
+    done = F.col("done")
     seconds = F.when(done, F.greatest(duration_seconds(), F.lit(0))).otherwise(0)
     return tries.groupBy("instance", F.col("start_time").cast("date").alias("backup_date")).agg(
         F.count_if(done & is_type(FULL)).alias("full_count"),

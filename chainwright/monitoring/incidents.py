@@ -77,9 +77,9 @@ def _blamed_failures(log: DataFrame, instances: DataFrame) -> DataFrame:
     )
     computers = instances.select("instance", F.lower("computer_name").alias("computer"))
     decided = materialize(
-        lookup(decided, computers, ["instance"]).withColumns(
-            {"computer": F.coalesce("computer", "instance"), "slot": slot_of(F.col("start_time"), SLOT)}
-        )
+        lookup(decided, computers, ["instance"])
+        .withColumn("computer", F.coalesce("computer", "instance"))
+        .withColumn("slot", slot_of(F.col("start_time"), SLOT))
     )
 
     error, failures = F.col("error_number"), with_recovery(decided)

@@ -29,7 +29,9 @@ def slow_backup_outliers(spark: SparkSession, data_dir: str, factor: float = 3.0
     return durations.slow_outliers(Fleet(spark, data_dir).command_log, factor)
 
 
-def full_backup_trend(spark: SparkSession, data_dir: str, now: datetime = COLLECTED_AT) -> DataFrame:
+def full_backup_trend(
+    spark: SparkSession, data_dir: str, now: datetime = COLLECTED_AT
+) -> DataFrame:
     """How fast each database's full backup is slowing down, and what it will take in 30 days."""
     return durations.full_backup_trend(Fleet(spark, data_dir).command_log, now)
 

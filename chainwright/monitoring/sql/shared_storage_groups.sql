@@ -2,7 +2,8 @@
 WITH RECURSIVE uses AS (
     SELECT DISTINCT instance, storage_host FROM backup_media_files WHERE storage_host IS NOT NULL
 ), neighbours AS (
-    SELECT DISTINCT a.storage_host, b.storage_host AS neighbour FROM uses a JOIN uses b USING (instance)
+    SELECT DISTINCT a.storage_host, b.storage_host AS neighbour
+    FROM uses a JOIN uses b USING (instance)
 ), reach AS (
     SELECT instance, storage_host FROM uses
     UNION

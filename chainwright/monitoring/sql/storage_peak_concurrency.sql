@@ -4,7 +4,7 @@ WITH uses AS (
     FROM backup_media_files JOIN good_backups USING (instance, id)
     WHERE storage_host IS NOT NULL AND duration_us > 0
 ), loads AS (
-    SELECT storage_host, moment, sum(change) OVER (PARTITION BY storage_host ORDER BY moment) AS load
+    SELECT *, sum(change) OVER (PARTITION BY storage_host ORDER BY moment) AS load
     FROM (
         SELECT storage_host, unnest([start_time, end_time]) AS moment, unnest([1, -1]) AS change
         FROM uses

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chainwright.functions.paths import file_name, folder_key
 from chainwright.operators.components import connected_components
 from chainwright.operators.joins import lookup
 from chainwright.operators.running import along, up_to
@@ -15,8 +16,8 @@ def storage_usage(files: DataFrame) -> DataFrame:
 
     Files are summed up in their own folder first, so only folders are repeated for each level.
     """
-    pieces = F.array_remove(F.split(F.lower("path"), r"[\\/]"), "")
-    parents = F.slice(pieces, 1, F.greatest(F.array_size(pieces) - 1, F.lit(0)))
+    path = folder_key(F.col("path"))
+    parent = F.left(path, F.length(path) - F.length(file_name(path)))
     totals = [
         F.sum("file_count").alias("file_count"),
         F.sum("total_bytes").alias("total_bytes"),
@@ -24,15 +25,19 @@ def storage_usage(files: DataFrame) -> DataFrame:
     ]
     each_file = files.distinct().select(
         "instance",
-        parents.alias("parents"),
+        parent.alias("parent"),
         F.lit(1).alias("file_count"),
         F.coalesce("size_bytes", F.lit(0)).alias("total_bytes"),
         F.col("modified_at").alias("newest_at"),
     )
-    leaves = each_file.groupBy("instance", "parents").agg(*totals)
+    levels = (
+        each_file.groupBy("instance", "parent")
+        .agg(*totals)
+        .withColumn("pieces", F.array_remove(F.split("parent", r"\\"), ""))
+        .select("*", F.posexplode("pieces"))
+    )
     depth = F.col("pos") + 1
-    folder = F.array_join(F.slice("parents", 1, depth), "\\")
-    levels = leaves.select("*", F.posexplode("parents"))
+    folder = F.array_join(F.slice("pieces", 1, depth), "\\")
     return levels.groupBy("instance", folder.alias("folder"), depth.alias("depth")).agg(*totals)
 
 
@@ -42,7 +47,8 @@ def shared_storage_groups(log: DataFrame) -> DataFrame:
     Only an instance that uses several hosts can join two of them, so the search for components
     runs on those few links between hosts, and instances are never paired.
     """
-    uses = materialize(stripes(completed(log)).select("instance", "storage_host").dropna().distinct())
+    remote_files = stripes(completed(log)).select("instance", "storage_host").dropna()
+    uses = materialize(remote_files.distinct())
     anchors = uses.groupBy("instance").agg(F.min("storage_host").alias("anchor"))
     roots = connected_components(lookup(uses, anchors, ["instance"]), "storage_host", "anchor")
     grouped = lookup(uses, roots.withColumnRenamed("node", "storage_host"), ["storage_host"])

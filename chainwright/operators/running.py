@@ -55,6 +55,10 @@ class Running:
     value: Column
     span: Span
 
+    def over(self, keys: Sequence[str], order: Sequence[str]) -> Column:
+        """The value as an ordinary window function."""
+        return self.fold(self.value).over(self.span.window(keys, order))
+
 
 def before(fold: Fold, value: Column) -> Running:
     """Fold the key's earlier rows."""
@@ -100,7 +104,12 @@ def along(
     summaries and the rows must agree on borders that come from a sample.
     """
     ranged = rows.repartitionByRange(*keys, *order).withColumn(_BLOCK, F.spark_partition_id())
-    return _across_blocks(materialize(ranged), keys, order, columns)
+    blocks = materialize(ranged)
+    if blocks.rdd.getNumPartitions() > 1:
+        return _across_blocks(blocks, keys, order, columns)
+    # Spark found that all rows fit one partition, so there are no borders to carry totals over.
+    plain = {name: column.over(keys, order) for name, column in columns.items()}
+    return blocks.drop(_BLOCK).withColumns(plain)
 
 
 def as_of(
@@ -128,20 +137,20 @@ def _across_blocks(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: dict[str, Running]
 ) -> DataFrame:
     block = [*keys, _BLOCK]
-    subtotals, carried, results = [], [], {}
+    subtotals, carried, local, results = [], [], {}, {}
     for name, column in columns.items():
-        carry = f"_carried_{name}"
+        outside, inside = f"_outside_{name}", f"_inside_{name}"
         other_blocks = Span.BEFORE if column.span is Span.UP_TO else column.span
-        subtotals.append(column.fold(column.value).alias(carry))
-        carried.append(
-            column.fold(F.col(carry)).over(other_blocks.window(keys, [_BLOCK])).alias(carry)
-        )
+        carry = Running(column.fold, F.col(outside), other_blocks)
+        subtotals.append(column.fold(column.value).alias(outside))
+        carried.append(carry.over(keys, [_BLOCK]).alias(outside))
         if column.span is Span.OVERALL:
-            results[name] = F.col(carry)
+            results[name] = F.col(outside)
         else:
-            local = column.fold(column.value).over(column.span.window(block, order))
-            results[name] = _COMBINE[column.fold](F.col(carry), local)
+            local[inside] = column.over(block, order)
+            results[name] = _COMBINE[column.fold](F.col(outside), F.col(inside))
 
     carries = rows.groupBy(*block).agg(*subtotals).select(*block, *carried)
-    helpers = [name for name in carries.columns if name not in keys]
-    return rows.join(carries, block, "left").withColumns(results).drop(*helpers)
+    kept = [name for name in rows.columns if name != _BLOCK and name not in results]
+    joined = rows.join(carries, block, "left").withColumns(local)
+    return joined.select(*kept, *(result.alias(name) for name, result in results.items()))

@@ -8,7 +8,14 @@ after the rows have been filtered and narrowed.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chainwright.functions.backups import db_key, folder_type, is_backup, is_completed, type_rank
+from chainwright.functions.backups import (
+    db_key,
+    folder_text,
+    folder_type,
+    is_backup,
+    is_completed,
+    type_rank,
+)
 from chainwright.functions.devices import devices, storage_host
 from chainwright.functions.statements import extension_position, restore_command
 
@@ -19,13 +26,10 @@ STATEMENT_INPUTS = ("backup_type", "command_type", "command")
 
 def attempts(log: DataFrame, include_copy_only: bool = True) -> DataFrame:
     """Every backup command, with db_key, backup_type and an upper-cased command_type."""
-    return log.where(is_backup()).withColumns(
-        {
-            "command_type": F.upper("command_type"),
-            "db_key": db_key(),
-            "backup_type": folder_type(include_copy_only),
-        }
+    backups = log.where(is_backup()).withColumns(
+        {"command_type": F.upper("command_type"), "db_key": db_key(), "backup_type": folder_text()}
     )
+    return backups.withColumn("backup_type", folder_type("backup_type", include_copy_only))
 
 
 def completed(log: DataFrame, include_copy_only: bool = True) -> DataFrame:

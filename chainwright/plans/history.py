@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from chainwright.functions.backups import DIFF, FULL, is_type
 from chainwright.functions.statements import restore_command
-from chainwright.operators.joins import lookup, points_within
+from chainwright.operators.joins import points_within
 from chainwright.operators.running import after, along, along_ids, as_of, before, overall
 from chainwright.plans.backups import COMMAND, DATABASE, completed, once
 from chainwright.plans.chain import PLAN_COLUMNS, number_steps
@@ -54,9 +54,11 @@ def plans_as_of(log: DataFrame, runs: DataFrame) -> DataFrame:
         end=F.coalesce("valid_to", past_last_run),
         at=F.col("run_ts"),
     )
-    steps = number_steps(once(held, "db_key", "backup_type", "run_ts"), "run_ts")
-    texts = once(completed(log), "database_name", "command_type", "command")
-    plans = lookup(steps, texts, COMMAND).withColumn("restore_command", restore_command())
+    members = materialize(held.select(*DATABASE, "id", "run_ts"))
+    needed = completed(log).join(members.select(*COMMAND), list(COMMAND), "left_semi")
+    statement = restore_command().alias("restore_command")
+    statements = once(needed, "database_name", "backup_type", statement)
+    plans = number_steps(members, "run_ts").join(statements, list(COMMAND))
     return plans.select("instance", "run_ts", *PLAN_COLUMNS[1:])
 
 

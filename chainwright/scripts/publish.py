@@ -39,7 +39,7 @@ def write_scripts(
     Files of other run times and versions are not touched, and repeating a run gives the same
     files again.
     """
-    lines = script.select("instance", script_file(run_time, version).alias("file"), "line_no", "line")
+    lines = script.withColumn("file", script_file(run_time, version))
     return write_text_files(lines, root, LINE_END)
 
 

@@ -16,7 +16,9 @@ WITH header AS (
 ), parts AS (
     SELECT instance, NULL AS db_key, 0 AS place, 'header' AS part, texts FROM header
     UNION ALL
-    SELECT instance, db_key, 0, 'banner', ['', '', repeat('-', 8) || database_name || repeat('-', 13)]
+    SELECT instance, db_key, 0, 'banner', [
+        '', '', repeat('-', 8) || database_name || repeat('-', 13)
+    ]
     FROM chain_steps WHERE step_no = 1
     UNION ALL
     SELECT instance, db_key, step_no, 'statement', [restore_command] FROM chain_steps

@@ -1 +1 @@
-"""Every intermediate stage as a table of its own, to trace why a plan or path came out as it did."""
+"""Each intermediate stage as a table, to trace why a plan or path came out as it did."""

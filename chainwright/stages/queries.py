@@ -19,7 +19,7 @@ from chainwright.catalog.destinations import (
 from chainwright.catalog.steps import JOB, STEP
 from chainwright.defaults import COLLECTED_AT
 from chainwright.functions import paths, statements, times
-from chainwright.functions.backups import DIFF, folder_type, is_type, type_rank
+from chainwright.functions.backups import DIFF, is_type, type_rank
 from chainwright.operators.joins import matching
 from chainwright.plans import chain
 from chainwright.plans.backups import COMMAND, DATABASE, STATEMENT_INPUTS, completed, once
@@ -69,7 +69,7 @@ def scan_job_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scan_script_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The file inventory as the cleanup reads it, with each folder in the form it is compared in."""
+    """The file inventory as the cleanup reads it, with each folder as it is compared."""
     folder = paths.folder_key(F.col("parent_dir")).alias("folder")
     return Fleet(spark, data_dir).script_files.select("path", "parent_dir", "modified_at", folder)
 
@@ -86,12 +86,10 @@ def backup_type_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def copy_only_switch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The backups whose type depends on the copy-only switch, with their type either way."""
-    both = _backups(spark, data_dir).select(
-        *COMMAND,
-        F.col("backup_type").alias("type_when_on"),
-        folder_type(include_copy_only=False).alias("type_when_off"),
-    )
-    return both.where(~F.col("type_when_on").eqNullSafe(F.col("type_when_off"))).distinct()
+    switched_on = _backups(spark, data_dir).withColumnRenamed("backup_type", "type_when_on")
+    both = completed(switched_on, include_copy_only=False)
+    differing = both.where(~F.col("type_when_on").eqNullSafe(F.col("backup_type")))
+    return once(differing, "type_when_on", F.col("backup_type").alias("type_when_off"))
 
 
 def last_full(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -169,7 +167,8 @@ def restore_options(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def instance_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """The name under which each instance appears in its script's title."""
-    return Fleet(spark, data_dir).instances.select("instance", layout.instance_label().alias("label"))
+    label = layout.instance_label().alias("label")
+    return Fleet(spark, data_dir).instances.select("instance", label)
 
 
 def generated_stamp(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -177,7 +176,9 @@ def generated_stamp(spark: SparkSession, data_dir: str) -> DataFrame:
     return Fleet(spark, data_dir).runs.withColumn("stamp", times.generated_stamp(F.col("run_ts")))
 
 
-def script_header(spark: SparkSession, data_dir: str, run_time: datetime = COLLECTED_AT) -> DataFrame:
+def script_header(
+    spark: SparkSession, data_dir: str, run_time: datetime = COLLECTED_AT
+) -> DataFrame:
     """The five lines that open each instance's script."""
     return layout.header_lines(Fleet(spark, data_dir).instances, run_time)
 
@@ -228,7 +229,9 @@ def default_backup_dir(spark: SparkSession, data_dir: str) -> DataFrame:
     return _located_steps(spark, data_dir).select(*STEP, "default_backup_dir", "backup_dir")
 
 
-def script_path_template(spark: SparkSession, data_dir: str, mode: str = BESIDE_BACKUPS) -> DataFrame:
+def script_path_template(
+    spark: SparkSession, data_dir: str, mode: str = BESIDE_BACKUPS
+) -> DataFrame:
     """The output file template, tokens and all, that each backup step's script would get."""
     template = ScriptLocation(mode).template()
     return _located_steps(spark, data_dir).select(*STEP, template.alias("template"))
@@ -248,7 +251,8 @@ def expand_path_tokens(
     run_time: datetime = COLLECTED_AT,
 ) -> DataFrame:
     """What the scheduler makes of each backup step's script template at the run time."""
-    path = paths.expand_tokens(ScriptLocation(mode).template(), token_values(times.moment(run_time)))
+    values = token_values(times.moment(run_time))
+    path = paths.expand_tokens(ScriptLocation(mode).template(), values)
     return _located_steps(spark, data_dir).select(*STEP, path.alias("output_path"))
 
 

@@ -1,2 +1,2 @@
 -- uses: chain_steps
-SELECT instance, db_key, id, step_no FROM chain_steps
+SELECT instance, id, db_key, step_no FROM chain_steps

@@ -69,11 +69,12 @@ class SessionStream(StreamJob):
         extent = [F.min("first_end").alias("first_end"), F.max("last_end").alias("last_end")]
         in_order = Window.partitionBy("instance").orderBy("slot")
         pause = F.col("first_end") - F.lag("last_end").over(in_order)
+        session = F.count_if(F.col("pause") > self.gap).over(in_order)
         sessions = (
             slots.groupBy("instance", "slot")
             .agg(*extent)
             .withColumn("pause", pause)
-            .select("instance", "slot", F.count_if(F.col("pause") > self.gap).over(in_order).alias("session"))
+            .select("instance", "slot", session.alias("session"))
         )
         return (
             lookup(slots, sessions, ["instance", "slot"])

@@ -104,8 +104,8 @@ class ConfirmationStream(StreamJob):
         new_scripts = batch.select(*self._MATCH, "path").dropna().distinct()
         scripts = self.scripts.upsert(new_scripts).read()
 
-        new_runs = lookup(matching(batch.select(*RUN).dropna(), self.jobs), self.servers, ["instance"])
-        new_runs = new_runs.withColumn("stamp", file_stamp(F.col("started_at")))
+        stamped = batch.select(*RUN, file_stamp(F.col("started_at")).alias("stamp")).dropna()
+        new_runs = lookup(matching(stamped, self.jobs), self.servers, ["instance"])
         known_runs = self.runs.read_or_empty(like=new_runs).select(new_runs.columns)
         affected = new_runs.union(matching(known_runs, new_scripts.select(*self._MATCH))).distinct()
         first_paths = scripts.groupBy(*self._MATCH).agg(F.min("path").alias("script_path"))

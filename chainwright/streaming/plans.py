@@ -72,7 +72,8 @@ class PlanStream(StreamJob):
             F.coalesce("restore_command", restore_command()).alias("restore_command"),
             has_chain().alias("has_chain"),
         )
-        steps = number_steps(needed).withColumn("step_no", F.when(F.col("has_chain"), F.col("step_no")))
+        step_no = F.when(F.col("has_chain"), F.col("step_no"))
+        steps = number_steps(needed).withColumn("step_no", step_no)
         self.backups.exchange(held, steps.drop("has_chain"))
 
     def result(self) -> DataFrame:
@@ -102,4 +103,4 @@ class ScriptStream(PlanStream):
     def result(self) -> DataFrame:
         """The lines of each instance's newest script."""
         lines = lookup(self.lines.read(), self.newest.read(), ["instance"], "inner")
-        return lines.where(F.col("line_no") <= F.col("line_count")).select("instance", "line_no", "line")
+        return lines.where(F.col("line_no") <= F.col("line_count")).drop("file", "line_count")

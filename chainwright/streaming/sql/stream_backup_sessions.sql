@@ -4,7 +4,8 @@ WITH paused AS (
     FROM good_backups
     WINDOW times AS (PARTITION BY instance ORDER BY end_time)
 ), numbered AS (
-    SELECT *, count(*) FILTER (opens_session) OVER (PARTITION BY instance ORDER BY end_time) AS burst
+    SELECT
+        *, count(*) FILTER (opens_session) OVER (PARTITION BY instance ORDER BY end_time) AS burst
     FROM paused
 )
 SELECT

@@ -1,5 +1,8 @@
 -- uses: instance_scripts
-SELECT h.instance, h.job_id, h.started_at, count(f.path) > 0 AS confirmed, min(f.path) AS script_path
+SELECT
+    h.instance, h.job_id, h.started_at,
+    count(f.path) > 0 AS confirmed,
+    min(f.path) AS script_path
 FROM job_history h
 SEMI JOIN job_steps s
     ON s.instance = h.instance AND s.job_id = h.job_id
