@@ -27,8 +27,6 @@ def habit_clusters(log: DataFrame, clusters: int = 6) -> DataFrame:
         .groupBy(*DATABASE)
         .agg(*(F.count_if(is_type(kind)).alias(name) for name, kind in COUNTS.items()))
     )
-    if databases.isEmpty():
-        return databases.withColumn("cluster_id", F.lit(0))
     habits = materialize(
         databases.groupBy(*COUNTS)
         .count()
@@ -36,6 +34,8 @@ def habit_clusters(log: DataFrame, clusters: int = 6) -> DataFrame:
         .sortWithinPartitions(*COUNTS)
         .withColumn("features", array_to_vector(F.array(*map(F.log1p, COUNTS))))
     )
+    if habits.count() < 2:
+        return databases.withColumn("cluster_id", F.lit(0))
     k_means = KMeans(k=clusters, weightCol="count", predictionCol="cluster_id", seed=_SEED)
     assigned = k_means.fit(habits).transform(habits).select(*COUNTS, "cluster_id")
     return lookup(databases, assigned, list(COUNTS))
