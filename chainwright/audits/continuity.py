@@ -45,8 +45,8 @@ def log_chain_breaks(
 ) -> DataFrame:
     """One row per log step that does not follow on from the step before it.
 
-    The row names the best evidence, the time that a restore still reaches if this is the
-    chain's first break, and how many steps are lost from this one on.
+    The row names the best evidence, says whether that is certain, and counts the steps that
+    cannot be restored, from this one to the end of the chain.
     """
     regular = chain_members(log).where(~_is_log_backup() | ~has_option("COPY_ONLY"))
     members = materialize(
@@ -65,7 +65,7 @@ def log_chain_breaks(
         links,
         traces.distinct(),
         DATABASE,
-        start=F.col("recover_to"),
+        start=F.col("previous_end"),
         end=F.col("start_time"),
         at=F.col("evidence_at"),
     )
@@ -81,7 +81,7 @@ def log_chain_breaks(
 
     finding = F.struct((F.col("cause") != _SUSPICION).alias("certain"), "cause", "evidence")
     best = findings.groupBy(links.columns).agg(F.max(finding).alias("finding"))
-    return best.select(*DATABASE, "previous_id", "id", "finding.*", "recover_to", "steps_lost")
+    return best.select(*DATABASE, "previous_id", "id", "finding.*", "previous_end", "steps_lost")
 
 
 def _is_log_backup() -> Column:
@@ -101,7 +101,7 @@ def _links(members: DataFrame) -> DataFrame:
         "id",
         "start_time",
         F.col("previous.id").alias("previous_id"),
-        F.col("previous.end_time").alias("recover_to"),
+        F.col("previous.end_time").alias("previous_end"),
         (F.coalesce("later_steps", F.lit(0)) + 1).alias("steps_lost"),
     )
 
@@ -177,7 +177,7 @@ def _after_silent_runs(links: DataFrame, log: DataFrame, history: DataFrame) ->
         F.struct("started_at", "job_id").alias("run"),
     )
     spanning = as_of(links, silent, ["instance"], "start_time", run=F.max)
-    return spanning.where(F.col("run.started_at") >= F.col("recover_to")).select(
+    return spanning.where(F.col("run.started_at") >= F.col("previous_end")).select(
         *links.columns,
         F.lit(_SUSPICION).alias("cause"),
         F.col("run.started_at").alias("evidence_at"),

@@ -5,10 +5,12 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chainwright.functions.backups import FULL, db_key, is_completed, is_type
+from chainwright.functions.backups import BACKUP_LOG, FULL, db_key, is_completed, is_type
+from chainwright.functions.findings import each_finding
 from chainwright.functions.times import moment, seconds_between
 from chainwright.operators.joins import lookup
 from chainwright.plans.backups import DATABASE, attempts, once
+from chainwright.plans.variants import LOGGED_RECOVERY_MODELS
 
 EXPOSURE_LIMIT_HOURS = 24
 
@@ -51,6 +53,33 @@ def dropped_databases(members: DataFrame, catalog: DataFrame) -> DataFrame:
     return chains.join(catalog.withColumn("db_key", db_key()), list(DATABASE), "left_anti")
 
 
+def recovery_model_mismatches(catalog: DataFrame, log: DataFrame, since: datetime) -> DataFrame:
+    """Online databases whose log backups since then do not suit their recovery model.
+
+    ``no_log_backups`` means that the log grows without end and no point in time can be restored.
+    ``needless_log_backups`` means that the database keeps no log, so the attempts are in vain.
+    """
+    recent = attempts(log).where(
+        (F.col("command_type") == BACKUP_LOG) & (F.col("start_time") >= moment(since))
+    )
+    counts = (
+        once(recent, "db_key", is_completed().alias("is_completed"))
+        .groupBy(*DATABASE)
+        .agg(F.count("*").alias("log_attempts"), F.count_if("is_completed").alias("log_backups"))
+    )
+    model = F.col("recovery_model")
+    problem = each_finding(
+        no_log_backups=model.isin(*LOGGED_RECOVERY_MODELS) & (F.col("log_backups") == 0),
+        needless_log_backups=(model == "SIMPLE") & (F.col("log_attempts") > 0),
+    )
+    online = catalog.where(F.col("state") == "ONLINE").withColumn("db_key", db_key())
+    return (
+        lookup(online, counts, DATABASE)
+        .fillna(0)
+        .select("instance", "database_name", model, "log_attempts", problem.alias("problem"))
+    )
+
+
 def data_loss_exposure(
     members: DataFrame, now: datetime, limit_hours: int = EXPOSURE_LIMIT_HOURS
 ) -> DataFrame:

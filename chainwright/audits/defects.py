@@ -13,7 +13,7 @@ from chainwright.functions.backups import (
     outcome,
     statement_type,
 )
-from chainwright.functions.devices import devices, first_path
+from chainwright.functions.devices import device_types, first_path
 from chainwright.functions.findings import each_finding
 from chainwright.functions.statements import RESTORE_PHRASES, through_extension
 from chainwright.functions.times import seconds_between
@@ -24,30 +24,32 @@ from chainwright.plans.chain import has_chain, in_chain, with_bounds
 from chainwright.sources.workspace import materialize
 
 
-def chain_defects(log: DataFrame) -> DataFrame:
-    """One row per plan step and reason why its statement would fail or restore the wrong thing."""
+def audited_members(log: DataFrame) -> DataFrame:
+    """The ``chain_members``, each also knowing whether its chain's full is a copy-only one."""
+    is_copy_only_full = is_type(FULL) & in_folder(F.lower("command"), "FULL_COPY_ONLY")
+    latest_copy = overall(F.max, F.when(is_copy_only_full, F.col("id")))
+    members = with_bounds(completed(log), copy_id=latest_copy).where(in_chain())
+    return members.withColumn("on_copy", F.col("copy_id") == F.col("full_id")).drop("copy_id")
+
+
+def chain_defects(members: DataFrame) -> DataFrame:
+    """Every reason why one of the ``audited_members`` would fail or restore the wrong thing."""
 
     def is_rewritten(text: Column) -> Column:
         return text.rlike("(?i)" + "|".join(RESTORE_PHRASES))
 
-    is_copy_only = in_folder(F.lower("command"), "FULL_COPY_ONLY")
-    copy_only_full = F.when(is_type(FULL) & is_copy_only, F.col("id"))
-    members = (
-        with_bounds(completed(log), copy_only_full_id=overall(F.max, copy_only_full))
-        .where(in_chain())
-        .withColumns({"kept_text": through_extension(), "devices": devices()})
-    )
-    kept_text, first_device = F.col("kept_text"), F.get("devices", 0)
+    parsed = members.withColumns({"kept_text": through_extension(), "devices": device_types()})
+    kept_text = F.col("kept_text")
     defect = each_finding(
         untyped=F.col("backup_type").isNull(),
         no_extension=kept_text == "",
         cut_early=(kept_text != "") & ~F.col("command").startswith(F.concat(kept_text, F.lit("'"))),
         lost_stripes=F.array_size("devices") > 1,
-        url_device=F.array_contains("devices.device_type", "URL"),
-        text_rewritten=is_rewritten(F.col("database_name")) | is_rewritten(first_device.path),
-        copy_only_base=is_type(DIFF) & (F.col("copy_only_full_id") == F.col("full_id")),
+        url_device=F.upper(F.array_join("devices", " ")).contains("URL"),
+        text_rewritten=is_rewritten(F.col("database_name")) | is_rewritten(first_path()),
+        copy_only_base=is_type(DIFF) & F.col("on_copy"),
     )
-    return members.select(*DATABASE, "id", defect.alias("defect")).distinct()
+    return parsed.select(*DATABASE, "id", defect.alias("defect")).distinct()
 
 
 def misclassified_backups(log: DataFrame) -> DataFrame:

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chainwright.operators.joins import lookup
-from chainwright.plans.backups import DATABASE, completed, once, stripes
+from chainwright.plans.backups import COMMAND, DATABASE, completed, once, stripes
 from chainwright.plans.chain import has_chain, in_chain, with_bounds
+from chainwright.plans.history import chain_periods, with_plan_extent
 
 FILE = ("instance", "path_key")
 
@@ -15,8 +16,8 @@ def with_path_key(rows: DataFrame) -> DataFrame:
     return rows.withColumn("path_key", F.lower("path"))
 
 
-def missing_files(members: DataFrame, files: DataFrame) -> DataFrame:
-    """The stripes of the ``chain_members`` that are gone or empty. An unknown size will do."""
+def missing_files(backups: DataFrame, files: DataFrame) -> DataFrame:
+    """The stripes of these backups that are gone or empty. A file of unknown size will do."""
     stored = (
         with_path_key(files)
         .groupBy(*FILE)
@@ -24,7 +25,7 @@ def missing_files(members: DataFrame, files: DataFrame) -> DataFrame:
     )
     problem = F.when(F.col("is_empty").isNull(), "missing").when(F.col("is_empty"), "empty")
     return (
-        lookup(with_path_key(stripes(members)), stored, FILE)
+        lookup(with_path_key(stripes(backups)), stored, FILE)
         .select(*DATABASE, "id", "stripe_no", "path", problem.alias("problem"))
         .dropna(subset="problem")
         .distinct()
@@ -44,6 +45,18 @@ def recoverable_points(members: DataFrame, files: DataFrame) -> DataFrame:
     )
 
 
+def spoiled_scripts(runs: DataFrame, log: DataFrame, files: DataFrame) -> DataFrame:
+    """The ``script_runs`` whose script restores some backup that is no longer in storage."""
+    lost = missing_files(completed(log), files)
+    lost_periods = chain_periods(log).join(lost, list(COMMAND), "left_semi")
+    counted = with_plan_extent(runs, lost_periods, "finished_at")
+    return counted.where(F.col("statement_count") > 0).select(
+        *runs.columns,
+        F.col("statement_count").alias("lost_backups"),
+        F.col("database_count").alias("lost_fulls"),
+    )
+
+
 def file_status(files: DataFrame, log: DataFrame) -> DataFrame:
     """Each stored file as ``needed``, ``unlogged``, ``no_chain`` or ``superseded``.
 

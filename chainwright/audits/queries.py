@@ -1,14 +1,18 @@
 """Audits of the restore plans, over the fleet tables in ``data_dir``."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from chainwright.audits import continuity, coverage, defects, files
 from chainwright.audits.coverage import EXPOSURE_LIMIT_HOURS
 from chainwright.audits.readiness import readiness_report
+from chainwright.catalog.destinations import BESIDE_BACKUPS, ScriptLocation, located_steps
+from chainwright.catalog.runs import script_runs
 from chainwright.defaults import COLLECTED_AT
+from chainwright.plans.backups import completed
 from chainwright.plans.chain import chain_members
+from chainwright.plans.variants import available_plan
 from chainwright.sources.fleet import Fleet
 from chainwright.sources.tables import StoredTable
 from chainwright.sources.workspace import output_folder
@@ -26,6 +30,14 @@ def dropped_databases_in_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return coverage.dropped_databases(chain_members(fleet.command_log), fleet.database_catalog)
 
 
+def recovery_model_mismatches(
+    spark: SparkSession, data_dir: str, now: datetime = COLLECTED_AT, hours: int = 48
+) -> DataFrame:
+    """Databases that keep a log but get no log backups, or get them without keeping one."""
+    fleet, since = Fleet(spark, data_dir), now - timedelta(hours=hours)
+    return coverage.recovery_model_mismatches(fleet.database_catalog, fleet.command_log, since)
+
+
 def data_loss_exposure(
     spark: SparkSession,
     data_dir: str,
@@ -39,7 +51,7 @@ def data_loss_exposure(
 
 def chain_defects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Statements in the current plans that would fail or restore the wrong thing."""
-    return defects.chain_defects(Fleet(spark, data_dir).command_log)
+    return defects.chain_defects(defects.audited_members(Fleet(spark, data_dir).command_log))
 
 
 def misclassified_backups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,6 +82,21 @@ def recoverable_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return files.recoverable_points(chain_members(fleet.command_log), fleet.backup_files)
 
 
+def available_restore_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The best plan from the files that are really in storage, with older bases if need be."""
+    fleet = Fleet(spark, data_dir)
+    lost = files.missing_files(completed(fleet.command_log), fleet.backup_files)
+    return available_plan(fleet.command_log, lost)
+
+
+def spoiled_scripts(spark: SparkSession, data_dir: str, mode: str = BESIDE_BACKUPS) -> DataFrame:
+    """Scripts of earlier job runs that no longer work, because backups in them are gone."""
+    location, fleet = ScriptLocation(mode), Fleet(spark, data_dir)
+    located = located_steps(fleet.jobs, fleet.job_steps, fleet.instances)
+    runs = script_runs(fleet.job_history, located, location)
+    return files.spoiled_scripts(runs, fleet.command_log, fleet.backup_files)
+
+
 def backup_file_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sort stored backup files into needed, superseded and unaccounted for."""
     fleet = Fleet(spark, data_dir)

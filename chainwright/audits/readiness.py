@@ -11,10 +11,10 @@ from chainwright.audits.coverage import (
     data_loss_exposure,
     unrestorable_databases,
 )
-from chainwright.audits.defects import chain_defects
+from chainwright.audits.defects import audited_members, chain_defects
 from chainwright.audits.files import missing_files
-from chainwright.plans.chain import chain_members
 from chainwright.sources.fleet import Fleet
+from chainwright.sources.workspace import materialize
 
 
 def readiness_report(
@@ -22,12 +22,12 @@ def readiness_report(
 ) -> DataFrame:
     """Per instance: how many databases its script covers, and how many each audit objects to."""
     log = fleet.command_log
-    members = chain_members(log)
+    members = materialize(audited_members(log))
     exposure = data_loss_exposure(members, now, limit_hours)
     left_out = unrestorable_databases(fleet.database_catalog, log)
     objections = {
         "unrestorable_count": left_out.withColumnRenamed("database_name", "db_key"),
-        "defective_count": chain_defects(log),
+        "defective_count": chain_defects(members),
         "missing_file_count": missing_files(members, fleet.backup_files),
         "exposed_count": exposure.where("over_limit"),
     }

@@ -9,7 +9,7 @@ from chainwright.functions.backups import BACKUP_DATABASE, BACKUP_LOG
 from chainwright.operators.joins import lookup
 from chainwright.operators.running import as_of
 from chainwright.plans.backups import attempts
-from chainwright.plans.history import with_plan_extent
+from chainwright.plans.history import chain_periods, with_plan_extent
 from chainwright.scripts.layout import HEADER_LINES, LINES_AFTER_STEPS, LINES_BEFORE_STEPS
 
 RUN = (*JOB, "started_at")
@@ -39,7 +39,7 @@ def script_extents(runs: DataFrame, log: DataFrame) -> DataFrame:
         + (LINES_BEFORE_STEPS + LINES_AFTER_STEPS) * F.col("database_count")
         + F.col("statement_count")
     )
-    extents = with_plan_extent(runs, log, "finished_at")
+    extents = with_plan_extent(runs, chain_periods(log), "finished_at")
     return extents.withColumn("line_count", line_count).drop("finished_at")
 
 

@@ -1,37 +1,32 @@
 """The files and URLs that a backup or verification command names."""
 
-from functools import cache
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_DEVICE = r"(?i:(DISK|URL)\s*=\s*N?)'([^']*(?:''[^']*)*)'"
-_REMOTE_HOST = r"(?i)^(?:\\\\|https?://)([^/\\]*)"
+# A device is DISK or URL, an equals sign and a quoted path. Looking for the word's last letter
+# first makes the search much faster.
+_DEVICE = r"[KkLl](?i:(?<=(DISK|URL))\s*=\s*N?)'([^']*(?:''[^']*)*)'"
+_REMOTE_HOST = r"^(?:\\\\|(?i:https?)://)([^/\\]*)"
 
 
-def _unquoted(path: Column) -> Column:
-    return F.replace(path, F.lit("''"), F.lit("'"))
+def device_types() -> Column:
+    """``DISK`` or ``URL`` for every stripe of the command, left to right, as it is spelled."""
+    return F.regexp_extract_all("command", F.lit(_DEVICE), 1)
 
 
-def _device(clause: Column) -> Column:
-    opening_quote = F.instr(clause, "'")
-    quoted_path = clause.substr(opening_quote + 1, F.length(clause) - opening_quote - 1)
-    is_url = F.upper(F.substring(clause, 1, 3)) == "URL"
-    return F.struct(
-        F.when(is_url, "URL").otherwise("DISK").alias("device_type"),
-        _unquoted(quoted_path).alias("path"),
-    )
+def quoted_paths() -> Column:
+    """The path of every stripe of the command, left to right, with its quotes still doubled."""
+    return F.regexp_extract_all("command", F.lit(_DEVICE), 2)
 
 
-@cache
-def devices() -> Column:
-    """Every stripe of the command, left to right, as an array of (device_type, path)."""
-    return F.transform(F.regexp_extract_all("command", F.lit(_DEVICE), 0), _device)
+def unquoted(path: Column) -> Column:
+    """One of the ``quoted_paths`` as the file system knows it."""
+    return F.replace(path, F.lit("''"), F.lit("'"))
 
 
 def first_path() -> Column:
     """The path of the command's first device, or null if it has none."""
-    return _unquoted(F.get(F.regexp_extract_all("command", F.lit(_DEVICE), 2), 0))
+    return unquoted(F.get(quoted_paths(), 0))
 
 
 def storage_host(path: Column) -> Column:

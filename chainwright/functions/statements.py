@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from chainwright.functions.backups import BACKUP_LOG, FULL, LOG, is_type
-from chainwright.functions.devices import devices
+from chainwright.functions.devices import device_types, quoted_paths
 
 # Phrases of a backup statement and what they become in a restore statement.
 RESTORE_PHRASES = {
@@ -70,14 +70,14 @@ def bracketed(name: Column) -> Column:
 def rebuilt_restore_command() -> Column:
     """The restore statement put together from the name and all devices; null without devices."""
 
-    def clause(device: Column) -> Column:
-        path = F.replace(device.path, F.lit("'"), F.lit("''"))
-        return F.concat(device.device_type, F.lit(" = N'"), path, F.lit("'"))
+    def clause(device_type: Column, quoted_path: Column) -> Column:
+        return F.concat(F.upper(device_type), F.lit(" = N'"), quoted_path, F.lit("'"))
 
+    clauses = F.zip_with(device_types(), quoted_paths(), clause)
     return F.concat(
         F.when(is_type(LOG), "RESTORE LOG ").otherwise("RESTORE DATABASE "),
         bracketed(F.col("database_name")),
         F.lit(" FROM "),
-        F.nullif(F.array_join(F.transform(devices(), clause), ", "), F.lit("")),
+        F.nullif(F.array_join(clauses, ", "), F.lit("")),
         restore_options(),
     )

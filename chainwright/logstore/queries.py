@@ -12,7 +12,7 @@ from chainwright.logstore.cycle import run_cycle
 from chainwright.logstore.exports import LINE, ingest_exports
 from chainwright.logstore.gaps import id_gaps
 from chainwright.logstore.refresh import PlanStore
-from chainwright.logstore.store import LogStore, kept_for, with_changes
+from chainwright.logstore.store import LogStore, kept_for
 from chainwright.plans.backups import COMMAND
 from chainwright.scripts.retention import HOURS, ROOT, SUBFOLDER, RetentionPolicy
 from chainwright.sources.fleet import Fleet
@@ -64,9 +64,8 @@ def refresh_restore_plan(
 ) -> DataFrame:
     """Update the stored restore plan for the databases that collected changes touch."""
     fleet = Fleet(spark, data_dir)
-    log, changes = fleet.command_log, fleet.command_log_changes
-    store = PlanStore(spark, output_folder(spark, output)).seed(log)
-    return store.refresh(with_changes(log, changes), changes)
+    store = PlanStore(spark, output_folder(spark, output)).seed(fleet.command_log)
+    return store.refresh(fleet.command_log, fleet.command_log_changes)
 
 
 def standby_refresh_cycle(

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chainwright.functions.backups import db_key
+from chainwright.functions.backups import DIFF, FULL, db_key, is_type
+from chainwright.logstore.store import latest_changes
 from chainwright.operators.joins import matching
-from chainwright.plans.backups import COMMAND, DATABASE, completed
-from chainwright.plans.chain import PLAN_COLUMNS, restore_plan
+from chainwright.plans.backups import COMMAND, DATABASE, STATEMENT_INPUTS, completed
+from chainwright.plans.chain import PLAN_COLUMNS, extend_chains, restore_plan
 from chainwright.sources.tables import StoredTable
 from chainwright.sources.workspace import materialize
 
@@ -30,23 +31,42 @@ class PlanStore:
         """Write the first plan, unless there is one."""
         return self if self.table.exists() else self.rebuild(log)
 
-    def refresh(self, changed_log: DataFrame, changes: DataFrame) -> DataFrame:
-        """Replace the chains that ``changes`` can affect; return the plan with ``is_new``.
+    def refresh(self, log: DataFrame, changes: DataFrame) -> DataFrame:
+        """Replace the chains that ``changes`` affect, and return the plan with ``is_new``.
 
-        ``changed_log`` is the log with the changes applied. A chain can only change if its
-        database gains a backup or one of its own steps is changed. A refresh is known by its
-        highest change_id, so repeating it marks the same steps as new.
+        ``log`` with the ``changes`` on top has to be the log as it is now. A refresh is known by
+        its highest change_id, so repeating it marks the same steps as new.
         """
-        stored = self.table.read().withColumn("db_key", db_key())
-        losing = stored.join(changes, list(COMMAND), "left_semi").select(*DATABASE)
-        touched = materialize(completed(changes).select(*DATABASE).union(losing).distinct())
-        chains = restore_plan(matching(changed_log.withColumn("db_key", db_key()), touched))
+        changed = materialize(latest_changes(changes))
+        old, new = _changed_chains(self.table.read().withColumn("db_key", db_key()), log, changed)
 
-        this_refresh = F.lit(changes.agg(F.max("change_id")).first()[0]).cast("long")
-        known = stored.select(*COMMAND, "added_by", F.lit(True).alias("was_planned"))
+        this_refresh = F.lit(changed.agg(F.max("last_change_id")).first()[0]).cast("long")
+        known = old.select(*COMMAND, "added_by", F.lit(True).alias("was_planned"))
         added_by = F.when(F.col("was_planned"), F.col("added_by")).otherwise(this_refresh)
-        steps = chains.join(known, list(COMMAND), "left").withColumn("added_by", added_by)
-        self.table.exchange(matching(stored, touched), steps.select(*PLAN_COLUMNS, "added_by"))
+        steps = new.join(known, list(COMMAND), "left").withColumn("added_by", added_by)
+        self.table.exchange(old, steps.select(*PLAN_COLUMNS, "added_by"))
 
         is_new = F.coalesce(F.col("added_by") == this_refresh, F.lit(False))
         return self.table.read().select(*PLAN_COLUMNS, is_new.alias("is_new"))
+
+
+def _changed_chains(
+    plan: DataFrame, log: DataFrame, changed: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """The steps of the databases that gain a backup or lose a step, before and after.
+
+    Most chains just grow or are superseded, which the plan and the changes settle between them.
+    Only a database that loses its full or differential, or gains its first full, needs the log.
+    """
+    gained, lost = completed(changed), plan.join(changed, list(COMMAND), "left_semi")
+    old = materialize(matching(plan, gained.select(*DATABASE).union(lost.select(*DATABASE))))
+
+    planned = old.where(F.col("step_no") == 1)
+    first_fulls = gained.where(is_type(FULL)).join(planned, list(DATABASE), "left_anti")
+    rebased = lost.where(is_type(FULL, DIFF)).select(*DATABASE).union(first_fulls.select(*DATABASE))
+    history = matching(completed(log), rebased).join(changed, list(COMMAND), "left_anti")
+
+    columns = [*DATABASE, "id", "database_name", *STATEMENT_INPUTS]
+    backups = materialize(gained.select(columns).union(history.select(columns)))
+    new = extend_chains(old.join(changed, list(COMMAND), "left_anti"), backups)
+    return old, new.where(F.col("step_no").isNotNull())

@@ -37,13 +37,6 @@ def latest_changes(changes: DataFrame) -> DataFrame:
     )
 
 
-def with_changes(log: DataFrame, changes: DataFrame) -> DataFrame:
-    """The log as it is after the changes, without storing it. Repeated rows are still in."""
-    current = latest_changes(changes).where(F.col("status") != _DELETED)
-    untouched = log.join(changes, list(COMMAND), "left_anti")
-    return untouched.select(*COMMAND_LOG).union(current.select(*COMMAND_LOG))
-
-
 def kept_for(cutoff: datetime) -> Column:
     """Why a row is still in the log after a purge: ``recent``, ``chain`` or ``unfinished``."""
     return (
@@ -107,9 +100,9 @@ class LogStore:
         nor doubles a row.
         """
         rows = self.table.read()
-        needed = materialize(once(chain_members(rows), F.lit(True).alias("is_needed")))
-        marked = rows.join(needed, list(COMMAND), "left")
-        is_spent = (kept_for(cutoff) == "chain") & F.col("is_needed").isNull()
-        self.archive.upsert(marked.where(is_spent).drop("is_needed"))
-        self.table.replace(marked.where(~is_spent).drop("is_needed"))
+        is_old = kept_for(cutoff) == "chain"
+        needed = materialize(chain_members(rows).where(is_old).select(*COMMAND))
+        old = rows.where(is_old)
+        self.archive.upsert(old.join(needed, list(COMMAND), "left_anti"))
+        self.table.replace(rows.where(~is_old).union(old.join(needed, list(COMMAND), "left_semi")))
         return self

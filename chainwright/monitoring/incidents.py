@@ -2,8 +2,8 @@
 
 A failure belongs to the first of these that applies:
 
-``storage_host``  device errors outnumbered successes on its host, for several computers
-``instance``      failures outnumbered successes on its instance, for several databases
+``storage_host``  its host was down, and the same error hit several computers that write there
+``instance``      its instance was down, and the same error hit several of its databases
 ``database``      neither; the incident lasts until the database's next success of that kind
 
 Successes count as much as failures do: a host that others write to meanwhile is not to blame.
@@ -82,16 +82,10 @@ def _blamed_failures(log: DataFrame, instances: DataFrame) -> DataFrame:
         .withColumn("slot", slot_of(F.col("start_time"), SLOT))
     )
 
-    error, failures = F.col("error_number"), with_recovery(decided)
-    for scope, member, fits in (
-        ("storage_host", "computer", error.isin(*DEVICE_ERRORS)),
-        ("instance", "db_key", is_failed() & ~error.isin(*DATABASE_ERRORS)),
-    ):
-        failures = (
-            lookup(failures, _outages(decided, scope, member, fits), [scope, "slot"])
-            .withColumn(f"{scope}_outage", F.when(fits, F.col("outage")))
-            .drop("outage")
-        )
+    failures = with_recovery(decided)
+    for scope, member in (("storage_host", "computer"), ("instance", "db_key")):
+        outages = _outages(decided, scope, member)
+        failures = lookup(failures, outages, [scope, "slot", "error_number"])
 
     on_host = F.col("storage_host_outage").isNotNull()
     on_database = ~on_host & F.col("instance_outage").isNull()
@@ -107,27 +101,34 @@ def _blamed_failures(log: DataFrame, instances: DataFrame) -> DataFrame:
     return failures.withColumns({"incident_id": incident_id, "cause": cause, "blamed": blamed})
 
 
-def _outages(decided: DataFrame, scope: str, member: str, fits: Column) -> DataFrame:
-    """The slots in which a ``scope`` was down, each with the slot in which that outage began.
+def _outages(decided: DataFrame, scope: str, member: str) -> DataFrame:
+    """The slots and errors that an outage of ``scope`` explains, with the slot it began in.
 
-    An outage is a run of slots in which failures that ``fit`` the scope were at least as common
-    as successes, and that hit more than one ``member``. Idle slots do not end it. The windows
-    hold one row per slot, so their size depends on the time span alone.
+    The scope is down in a slot if nothing succeeded or half of all attempts had a device error.
+    An outage is a run of such slots, idle ones aside, and explains each error that hit more than
+    one ``member`` during it. The windows hold a row per slot and error, not per attempt.
     """
-    hit_member = F.when(fits, F.nullif(member, F.lit("")))
-    slots = (
-        decided.dropna(subset=scope)
-        .where(fits | ~is_failed())
-        .groupBy(scope, "slot")
-        .agg(
-            (2 * F.count_if(fits) >= F.count("*")).alias("is_down"),
-            F.min(hit_member).alias("first_member"),
-            F.max(hit_member).alias("last_member"),
-        )
+    error, name = F.col("error_number"), F.nullif(member, F.lit(""))
+    outcomes = (
+        decided.where(F.col(scope).isNotNull() & ~error.isin(*DATABASE_ERRORS))
+        .groupBy(scope, "slot", error)
+        .agg(F.count("*").alias("attempts"), F.min(name).alias("first"), F.max(name).alias("last"))
     )
-    healthy_slots = F.count_if(~F.col("is_down")).over(Window.partitionBy(scope).orderBy("slot"))
-    down = slots.withColumn("stretch", healthy_slots).where("is_down")
-    stretch = Window.partitionBy(scope, "stretch")
-    is_shared = F.min("first_member").over(stretch) != F.max("last_member").over(stretch)
-    outage = F.when(is_shared, F.min("slot").over(stretch))
-    return down.select(scope, "slot", outage.alias("outage")).dropna()
+
+    timeline = Window.partitionBy(scope).orderBy("slot")
+
+    def in_slot(condition: Column) -> Column:
+        counted = F.when(condition, F.col("attempts")).otherwise(0)
+        return F.sum(counted).over(timeline.rangeBetween(Window.currentRow, Window.currentRow))
+
+    on_device = error.isin(*DEVICE_ERRORS)
+    is_down = (in_slot(error == 0) == 0) | (in_slot(on_device) >= in_slot(~on_device))
+    down = (
+        outcomes.withColumn("is_down", is_down)
+        .withColumn("stretch", F.count_if(~F.col("is_down")).over(timeline))
+        .where(F.col("is_down") & is_failed())
+    )
+    same_error = Window.partitionBy(scope, "stretch", error)
+    is_shared = F.min("first").over(same_error) != F.max("last").over(same_error)
+    outage = F.when(is_shared, F.min("slot").over(Window.partitionBy(scope, "stretch")))
+    return down.select(scope, "slot", error, outage.alias(f"{scope}_outage")).dropna()

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chainwright.functions.paths import file_name, folder_key
 from chainwright.operators.components import connected_components
 from chainwright.operators.joins import lookup
 from chainwright.operators.running import along, up_to
@@ -16,8 +15,7 @@ def storage_usage(files: DataFrame) -> DataFrame:
 
     Files are summed up in their own folder first, so only folders are repeated for each level.
     """
-    path = folder_key(F.col("path"))
-    parent = F.left(path, F.length(path) - F.length(file_name(path)))
+    parent = F.regexp_extract("path", r"(?s)\A(.*)[\\/][^\\/]", 1)
     totals = [
         F.sum("file_count").alias("file_count"),
         F.sum("total_bytes").alias("total_bytes"),
@@ -33,7 +31,7 @@ def storage_usage(files: DataFrame) -> DataFrame:
     levels = (
         each_file.groupBy("instance", "parent")
         .agg(*totals)
-        .withColumn("pieces", F.array_remove(F.split("parent", r"\\"), ""))
+        .withColumn("pieces", F.array_remove(F.split(F.lower("parent"), r"[\\/]"), ""))
         .select("*", F.posexplode("pieces"))
     )
     depth = F.col("pos") + 1

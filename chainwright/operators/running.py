@@ -10,6 +10,8 @@ Key columns must not be null, and the order must be unique within a key.
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from enum import Enum, auto
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -91,7 +93,9 @@ def along_ids(rows: DataFrame, keys: Sequence[str], **columns: Running) -> DataF
     A block is a fixed range of ids, so this needs no look at the data and stays lazy. ``rows``
     is read twice; if it ends in ``distinct()``, both reads share that shuffle.
     """
-    blocks = rows.withColumn(_BLOCK, F.shiftright("id", ID_BLOCK_BITS))
+    # Spark would infer this filter for one of the two reads only, and then not share them.
+    keyed = rows.where(reduce(and_, (F.col(key).isNotNull() for key in keys)))
+    blocks = keyed.withColumn(_BLOCK, F.shiftright("id", ID_BLOCK_BITS))
     return _across_blocks(blocks, keys, ["id"], columns)
 
 

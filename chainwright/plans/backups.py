@@ -16,7 +16,7 @@ from chainwright.functions.backups import (
     is_completed,
     type_rank,
 )
-from chainwright.functions.devices import devices, storage_host
+from chainwright.functions.devices import device_types, quoted_paths, storage_host, unquoted
 from chainwright.functions.statements import extension_position, restore_command
 
 COMMAND = ("instance", "id")
@@ -44,13 +44,14 @@ def once(commands: DataFrame, *columns: str | Column) -> DataFrame:
 
 def stripes(backups: DataFrame) -> DataFrame:
     """One row per device of each backup, adding stripe_no, device_type, path and storage_host."""
-    exploded = backups.select("*", F.posexplode(devices()).alias("stripe", "device"))
-    return exploded.select(
+    exploded = backups.withColumn("types", device_types()).select("*", F.posexplode(quoted_paths()))
+    files = exploded.select(
         *backups.columns,
-        (F.col("stripe") + 1).alias("stripe_no"),
-        "device.*",
-        storage_host(F.col("device.path")).alias("storage_host"),
+        (F.col("pos") + 1).alias("stripe_no"),
+        F.upper(F.get("types", "pos")).alias("device_type"),
+        unquoted(F.col("col")).alias("path"),
     )
+    return files.withColumn("storage_host", storage_host(F.col("path")))
 
 
 def completed_backups(log: DataFrame, include_copy_only: bool = True) -> DataFrame:

@@ -12,6 +12,7 @@ from chainwright.functions.backups import DIFF, FULL, id_of, is_type
 from chainwright.functions.statements import restore_command
 from chainwright.operators.running import Running, along_ids, overall, position
 from chainwright.plans.backups import DATABASE, STATEMENT_INPUTS, completed, once
+from chainwright.sources.workspace import materialize
 
 PLAN_COLUMNS = ("instance", "database_name", "step_no", "id", "backup_type", "restore_command")
 
@@ -72,6 +73,25 @@ def as_steps(members: DataFrame, *columns: str, **more: Running) -> DataFrame:
     return steps.withColumn("restore_command", restore_command()).drop("command_type", "command")
 
 
+def extend_chains(steps: DataFrame, backups: DataFrame) -> DataFrame:
+    """Add completed ``backups`` to planned ``steps``, drop what they supersede and renumber.
+
+    Steps have the plan's columns and db_key. Where a database has no full yet, the backups that a
+    late one could still need are kept, without a step_no.
+    """
+    pool = with_bounds(backups.unionByName(steps, allowMissingColumns=True))
+    needed = once(
+        pool.where(F.col("boundary_id").isNull() | is_base() | follows_base()),
+        "db_key",
+        "database_name",
+        "backup_type",
+        F.coalesce("restore_command", restore_command()).alias("restore_command"),
+        has_chain().alias("has_chain"),
+    )
+    step_no = F.when(F.col("has_chain"), F.col("step_no"))
+    return number_steps(materialize(needed)).withColumn("step_no", step_no).drop("has_chain")
+
+
 def restore_plan(log: DataFrame, include_copy_only: bool = True) -> DataFrame:
     """The ordered statements that restore every database to its latest completed backup.
 

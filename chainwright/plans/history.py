@@ -98,19 +98,18 @@ def plan_changes(log: DataFrame, runs: DataFrame) -> DataFrame:
     )
 
 
-def with_plan_extent(moments: DataFrame, log: DataFrame, time: str) -> DataFrame:
+def with_plan_extent(moments: DataFrame, periods: DataFrame, time: str) -> DataFrame:
     """Add database_count, statement_count and last_backup_id of each row's plan at ``time``.
 
-    The counts are running sums of backups entering and leaving, so no plan is ever spelled out.
-    Every chain has exactly one full, and a backup only ever gives way to a higher id.
+    The counts are running sums over the ends of the ``chain_periods``, so no plan is ever spelled
+    out. Every chain has exactly one full, and a backup only ever gives way to a higher id.
     """
     ends = F.array(
         F.struct(F.col("valid_from").alias(time), F.lit(1).alias("statement_count")),
         F.struct(F.col("valid_to").alias(time), F.lit(-1).alias("statement_count")),
     )
     changes = (
-        chain_periods(log)
-        .select("instance", "backup_type", F.col("id").alias("last_backup_id"), F.inline(ends))
+        periods.select("*", F.col("id").alias("last_backup_id"), F.inline(ends))
         .dropna(subset=time)
         .withColumn("database_count", F.when(is_type(FULL), F.col("statement_count")))
     )

@@ -64,6 +64,12 @@ def fallback_restore_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return variants.fallback_plan(Fleet(spark, data_dir).command_log)
 
 
+def standby_catch_up_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log restores that bring a standby from its instance's last run up to now."""
+    fleet = Fleet(spark, data_dir)
+    return variants.catch_up_plan(fleet.command_log, fleet.runs)
+
+
 def replica_restore_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """One chain per replicated database, across the instances that took its backups."""
     fleet = Fleet(spark, data_dir)

@@ -25,6 +25,7 @@ from chainwright.plans.chain import (
     chain_bounds,
     chain_members,
     follows_base,
+    has_chain,
     is_base,
     number_steps,
     with_bounds,
@@ -125,6 +126,41 @@ def fallback_plan(log: DataFrame) -> DataFrame:
     return as_steps(members).select(*STEP_COLUMNS)
 
 
+def available_plan(log: DataFrame, unusable: DataFrame) -> DataFrame:
+    """The plan that gets furthest without the backups whose (instance, id) is in ``unusable``.
+
+    An unusable full or differential is bridged by an older one and more logs. Nothing bridges an
+    unusable log, so the plan ends before the first.
+    """
+    flags = once(unusable, F.lit(True).alias("is_lost"))
+    backups, is_lost = lookup(completed(log), flags, COMMAND), F.col("is_lost").isNotNull()
+    candidates = lookup(backups, chain_bounds(backups.where(~is_lost)), DATABASE, "inner").where(
+        is_base() | (follows_base() & ~is_type(FULL, DIFF))
+    )
+    steps = as_steps(candidates, "is_lost", gap_id=overall(F.min, F.when(is_lost, F.col("id"))))
+    is_complete = F.col("gap_id").isNull()
+    usable = steps.where(is_complete | (F.col("id") < F.col("gap_id")))
+    return usable.select(*STEP_COLUMNS, is_complete.alias("has_all_logs"))
+
+
+def catch_up_plan(log: DataFrame, runs: DataFrame) -> DataFrame:
+    """The logs that bring a standby up to date, if it was restored at its instance's last run.
+
+    A standby that is still restoring needs no newer full or differential, only the logs since.
+    Databases that had no chain at that run are left out, as they need the whole plan.
+    """
+    last_runs = runs.groupBy("instance").agg(F.max("run_ts").alias("restored_at"))
+    was_there = F.col("end_time") <= F.col("restored_at")
+    backups = along_ids(
+        lookup(completed(log), last_runs, ["instance"], "inner"),
+        DATABASE,
+        full_id=overall(F.max, F.when(was_there, id_of(FULL))),
+        boundary_id=overall(F.max, F.when(was_there, F.col("id"))),
+    )
+    due = backups.where(has_chain() & follows_base() & is_type(LOG))
+    return as_steps(due, "restored_at").select(*STEP_COLUMNS, "restored_at")
+
+
 def replica_plan(log: DataFrame, catalog: DataFrame) -> DataFrame:
     """One chain per replicated database, from the backups of all instances that hold a replica.
 

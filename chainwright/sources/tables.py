@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from chainwright.sources.workspace import Folder
+from chainwright.operators.joins import matching
+from chainwright.sources.workspace import Folder, materialize
 
 MAX_PATCHES = 32
 
@@ -56,6 +57,12 @@ class StoredTable:
         """The rows as they are now, or none with the columns of ``like`` before the first write."""
         return self.read() if self.exists() else like.limit(0)
 
+    def read_matching(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+        """The stored rows that agree with one of ``rows`` in these columns, read just once."""
+        if not self.exists():
+            return rows.limit(0)
+        return materialize(matching(self.read(), rows.select(*columns)))
+
     def seed(self, rows: DataFrame) -> "StoredTable":
         """Write the first snapshot, unless an earlier run has."""
         if not self.exists():

@@ -35,7 +35,7 @@ class FailureAlertStream(StreamJob):
         return decided_attempts(log).select(*SERIES, "id", "error_number")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        held = matching(self.recent.read_or_empty(like=batch), batch.select(*SERIES))
+        held = self.recent.read_matching(batch, SERIES)
         pool = along_ids(batch.unionByName(held), SERIES, cleared=overall(F.max, success_id()))
         standing = pool.where(F.col("cleared").isNull() | (F.col("id") >= F.col("cleared")))
         self.recent.exchange(held, standing.select(batch.columns).distinct())

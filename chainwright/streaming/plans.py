@@ -9,18 +9,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chainwright.functions.statements import restore_command
 from chainwright.logstore.store import LogStore
 from chainwright.operators.joins import lookup, matching
-from chainwright.plans.backups import COMMAND, DATABASE, STATEMENT_INPUTS, completed, once
-from chainwright.plans.chain import (
-    PLAN_COLUMNS,
-    follows_base,
-    has_chain,
-    is_base,
-    number_steps,
-    with_bounds,
-)
+from chainwright.plans.backups import COMMAND, DATABASE, STATEMENT_INPUTS, completed
+from chainwright.plans.chain import PLAN_COLUMNS, extend_chains
 from chainwright.scripts.layout import restore_script
 from chainwright.scripts.publish import write_scripts
 from chainwright.sources.tables import StoredTable
@@ -59,22 +51,11 @@ class PlanStream(StreamJob):
         return completed(log).select(*COMMAND, "db_key", "database_name", *STATEMENT_INPUTS)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = batch.withColumns(
+        unplanned = batch.withColumns(
             {"restore_command": F.lit(None).cast("string"), "step_no": F.lit(None).cast("int")}
         )
-        held = matching(self.backups.read_or_empty(like=arrived), batch.select(*DATABASE))
-        pool = with_bounds(arrived.unionByName(held, allowMissingColumns=True))
-        needed = once(
-            pool.where(F.col("boundary_id").isNull() | is_base() | follows_base()),
-            "db_key",
-            "database_name",
-            "backup_type",
-            F.coalesce("restore_command", restore_command()).alias("restore_command"),
-            has_chain().alias("has_chain"),
-        )
-        step_no = F.when(F.col("has_chain"), F.col("step_no"))
-        steps = number_steps(needed).withColumn("step_no", step_no)
-        self.backups.exchange(held, steps.drop("has_chain"))
+        held = self.backups.read_matching(unplanned, DATABASE)
+        self.backups.exchange(held, extend_chains(held, batch))
 
     def result(self) -> DataFrame:
         return self.backups.read().where(F.col("step_no").isNotNull()).select(*PLAN_COLUMNS)

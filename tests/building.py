@@ -55,7 +55,9 @@ def at(hours: float) -> datetime:
     return DAY_ONE + timedelta(hours=hours)
 
 
-def backup(kind: str, number: int, database: str | None = "a", root: str = r"D:\B", **values) -> dict:
+def backup(
+    kind: str, number: int, database: str | None = "a", root: str = r"D:\B", **values
+) -> dict:
     """A log row that starts ``number`` hours in and takes a minute. ``path`` is its file."""
     what, folder, extension, option = _KINDS[kind.rstrip("!~?")]
     start = values.get("start_time") or at(number)

@@ -51,8 +51,8 @@ def breaks(spark, tmp_path_factory) -> dict[str, tuple]:
     extra_file("copy-only file", backup("Lc", 4.5))
     extra_file("other database's file", backup("L", 4.5, "b"))
     extra_file("file before the full", backup("L", 0))
-    unrelated_run = {"job_id": "export", "started_at": at(4.5), "finished_at": at(4.6)}
-    case("other job")["job_history"].append({**case("other job")["job_history"][0], **unrelated_run})
+    runs = case("other job")["job_history"]
+    runs.append({**runs[0], "job_id": "export", "started_at": at(4.5), "finished_at": at(4.6)})
 
     tables = {name: [row for own in cases.values() for row in own[name]] for name in case("sound")}
     found = log_chain_breaks(spark, write_fleet(tmp_path_factory.mktemp("fleet"), **tables))

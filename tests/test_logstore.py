@@ -124,7 +124,8 @@ def test_older_news_never_undoes_newer(spark, tmp_path):
     merge(change(8, "delete", backup("F", 1)), change(9, "update", backup("L!", 2)))
     merge(change(3, "update", backup("F", 1)), change(4, "update", backup("L", 2)))
     store.load(frame(spark, "command_log", backups("F L L L?") * 2))
-    assert values_of(store.read(), "id", "status") == [(2, "failed"), (3, "succeeded"), (4, "unknown")]
+    statuses = values_of(store.read(), "id", "status")
+    assert statuses == [(2, "failed"), (3, "succeeded"), (4, "unknown")]
 
 
 def test_purge_loses_and_doubles_nothing_after_a_stop(spark, small_fleet, tmp_path):

@@ -37,7 +37,8 @@ def test_distinct_databases_are_within_five_percent(spark, medium_fleet):
     for row in rows:
         assert row.backup_count == len(days[row.backup_date])
         for span, estimate in ((1, row.databases_1d), (7, row.databases_7d)):
-            exact = len({db for age in range(span) for db in days[row.backup_date - timedelta(age)]})
+            dates = [row.backup_date - timedelta(age) for age in range(span)]
+            exact = len({database for day in dates for database in days[day]})
             assert abs(estimate - exact) <= max(0.05 * exact, 2)
 
 

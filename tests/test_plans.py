@@ -78,7 +78,7 @@ def test_every_short_history_agrees_with_a_replay(spark):
     histories = {" ".join(kinds): dict(enumerate(kinds, 1)) for kinds in product("FDLX", repeat=5)}
     log = [row for kinds in histories for row in backups(kinds, instance=kinds)]
     chains = chains_by_instance(restore_plan(frame(spark, "command_log", log)))
-    assert chains == {name: replayed_chain(kinds) for name, kinds in histories.items() if "F" in name}
+    assert chains == {name: replayed_chain(histories[name]) for name in histories if "F" in name}
 
 
 def test_copy_only_backups_stay_untyped_when_switched_off(spark):
@@ -160,7 +160,7 @@ def test_lanes_are_filled_greedily_across_passes(spark, databases_per_pass):
             start, lane = min((time, lane) for lane, time in enumerate(free_at))
             free_at[lane] += took
             expected.append((*database.values(), lane + 1, start, start + took))
-    schema = {"instance": "string", "db_key": "string", "slowest_rank": "int", "restore_ms": "bigint"}
+    schema = dict(instance="string", db_key="string", slowest_rank="int", restore_ms="bigint")
     schedule = timing.lane_schedule(frame(spark, schema, estimates), 3, databases_per_pass)
     assert values_of(schedule) == expected
 

@@ -56,7 +56,7 @@ def test_a_lookup_splits_a_hot_key_even_between_aggregations(spark, settings, ca
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
         }
     )
-    rows = spark.range(100_000).withColumn("key", F.when(F.col("id") < 50, F.col("id")).otherwise(0))
+    rows = spark.range(100_000).withColumn("key", F.least("id", F.lit(50)))
     totals = rows.groupBy("key").agg(F.max("id").alias("highest"))
-    compared = lookup(rows, totals, ["key"]).groupBy("key").agg(F.sum(F.col("highest") - F.col("id")))
+    compared = lookup(rows, totals, ["key"]).groupBy("key").agg(F.expr("sum(highest - id)"))
     assert "skew=true" in final_plan(compared, capsys)

@@ -100,8 +100,9 @@ def test_only_expired_files_directly_in_a_cleaned_folder_are_listed(spark):
         ("folder below", r"\\share\SQL0\Scripts\old", at(-9)),
         ("retired computer", r"\\share\GONE\Scripts", at(-9)),
     ]
+    rows = [dict(zip(("path", "parent_dir", "modified_at"), file)) for file in files]
     listed = files_to_delete(
-        frame(spark, "script_files", (dict(path=p, parent_dir=d, modified_at=t) for p, d, t in files)),
+        frame(spark, "script_files", rows),
         frame(spark, "instances", [instance(), instance("second", computer_name="sql0")]),
         RetentionPolicy("\\\\share\\", "Scripts", hours=6),
         now=at(6),
@@ -128,7 +129,8 @@ def test_scan_takes_names_and_times_from_the_file_system(spark, tmp_path):
         (folder / name).touch()
         os.utime(folder / name, (0, written.replace(tzinfo=UTC).timestamp()))
     instances = [instance(), instance("b", computer_name="Sql0"), instance("NO-FOLDER")]
-    fleet = write_fleet(tmp_path / "fleet", instances=[*instances, instance("c", computer_name=None)])
+    instances.append(instance("c", computer_name=None))
+    fleet = write_fleet(tmp_path / "fleet", instances=instances)
 
     listing = queries.scan_script_folders(spark, fleet, str(tmp_path / "share"), now=at(49))
     assert values_of(listing) == [

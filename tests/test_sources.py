@@ -76,7 +76,7 @@ def test_the_newest_write_of_each_key_counts(table, rows):
 def test_an_exchange_writes_only_the_difference(spark, table, rows):
     table.replace(rows(same=None, changed=1, gone=2, outside=3))
     table.exchange(rows(same=None, changed=1, gone=2), rows(same=None, changed=None, new=None))
-    assert dict(values_of(table.read())) == {"same": None, "changed": None, "new": None, "outside": 3}
+    assert values_of(table.read()) == values_of(rows(same=None, changed=None, new=None, outside=3))
     patch = spark.read.parquet(str(max(Path(table.path).iterdir())))
     assert values_of(patch, "key") == ["changed", "gone", "new"]
 

@@ -57,7 +57,8 @@ def test_scripts_keep_their_earlier_versions(spark, tmp_path, deliver):
     instances = frame(spark, "instances", [instance(), instance("QUIET"), instance("IDLE")])
     job = ScriptStream(spark, str(tmp_path), instances, at(0))
     deliver(job, command_log=backups("F L L") + backups("L", instance="QUIET"))
-    newest = values_of(deliver(job, command_log=[backup("F", 4), backup("F!", 2, instance="QUIET")]))
+    later = [backup("F", 4), backup("F!", 2, instance="QUIET")]
+    newest = values_of(deliver(job, command_log=later))
 
     def versions(name: str) -> list[list[str]]:
         return [file.read_text().splitlines() for file in sorted(tmp_path.rglob(f"{name}_*.txt"))]

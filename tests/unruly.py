@@ -24,6 +24,8 @@ DATABASES = [
     *["Log", "Diff", "my.bakery", "go to Disk", "buyer's📦", "", None],
 ]
 ROOTS = [r"D:\B", r"D:\B", r"\\nas1\s", r"\\NAS1\t", r"\\nas2", "\\\\"]
+OTHER_COMMAND_TYPES = ["RESTORE_VERIFYONLY", "restore_verifyonly", "DBCC"]
+RUN_LENGTHS = [timedelta(hours=hours) for hours in (0, 2, 12, -2)]
 _TICK = timedelta(microseconds=1)
 
 
@@ -104,7 +106,7 @@ def _command_log(random: Random, name: str) -> list[dict]:
         if rows and random.random() < 0.2:
             path = random.choice(rows[-4:])["path"].upper().replace("'", "''")
             row["command"] = f"RESTORE VERIFYONLY FROM DISK = N'{path}'"
-            row["command_type"] = random.choice(["RESTORE_VERIFYONLY", "restore_verifyonly", "DBCC"])
+            row["command_type"] = random.choice(OTHER_COMMAND_TYPES)
         rows.append(row)
     return rows
 
@@ -182,7 +184,7 @@ def _job_history(random: Random, jobs: list[dict]) -> list[dict]:
             "instance": row["instance"],
             "job_id": row["job_id"],
             "started_at": start,
-            "finished_at": random.choice([None, *(start + timedelta(hours=h) for h in (0, 2, 12, -2))]),
+            "finished_at": random.choice([None, *(start + length for length in RUN_LENGTHS)]),
             "outcome": random.choice(["succeeded"] * 5 + ["failed", "Succeeded", None]),
         }
         for row in [*jobs, job("deleted", instance="N1")]
@@ -198,7 +200,7 @@ def _script_files(random: Random, history: list[dict]) -> list[dict]:
         stamp = f"{run['started_at']:%Y%m%d_%H%M%S}"
         name = random.choice(
             [f"{server}_DatabaseRestore_{stamp}.txt", f"databaserestore_{server}_{stamp}.TXT"] * 2
-            + [f"x{server}_DatabaseRestore_{stamp}.txt", f"{server}_DatabaseRestore_1.txt", "_a.tmp"]
+            + [f"x{server}_DatabaseRestore_{stamp}.txt", f"{server}_DatabaseRestore_1.txt", "_a"]
         )
         folder = random.choice(
             [rf"\\backups\{computer}\DatabaseRestore", f"//BACKUPS/{computer}/databaserestore/\\"]
@@ -210,12 +212,12 @@ def _script_files(random: Random, history: list[dict]) -> list[dict]:
 
 
 def _backup_files(random: Random, log: list[dict]) -> list[dict]:
-    spellings = {
+    files = {
         (row["instance"], spell(row["path"]))
         for row in log
         for spell in random.sample([str, str.lower, "{}.old".format], random.randrange(4))
     } | {("N1", path) for path in ("lonely.bak", "\\\\", "", "a//b\\c/")}
-    return [{"instance": name, "path": path, **_listing(random)} for name, path in sorted(spellings)]
+    return [{"instance": name, "path": path, **_listing(random)} for name, path in sorted(files)]
 
 
 def _listing(random: Random) -> dict:
