@@ -51,7 +51,7 @@ def file_stamp(time: Column) -> Column:
 def generated_stamp(time: Column) -> Column:
     """A time as it appears in script headers: ``Jan  5 2024  3:04:05:007PM``."""
     return F.format_string(
-        "%s %2d %d %2d:%02d:%02d:%03d%s",
+        "%s %2d %04d %2d:%02d:%02d:%03d%s",
         F.monthname(time),
         F.day(time),
         F.year(time),

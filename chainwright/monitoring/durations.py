@@ -51,7 +51,7 @@ def full_backup_trend(log: DataFrame, now: datetime) -> DataFrame:
     fulls = once(timed_backups(log).where(is_type(FULL)), "db_key", "start_time", "end_time")
     elapsed = seconds_between(moment(now), F.col("start_time")).cast("double")
     days, seconds = elapsed / timedelta(days=1).total_seconds(), duration_seconds().cast("double")
-    slope = F.regr_slope(seconds, days)
+    slope = F.when(F.min(seconds) == F.max(seconds), 0.0).otherwise(F.regr_slope(seconds, days))
     fits = fulls.groupBy(*DATABASE).agg(
         F.count("*").alias("full_count"),
         slope.alias("slope"),

@@ -73,7 +73,8 @@ def point_in_time_plan(log: DataFrame, target: datetime) -> DataFrame:
     steps = as_steps(candidates, "end_time", stop_id=overall(F.min, reaching_log_id))
 
     stop_id = F.col("stop_id")
-    stopping = F.regexp_replace("restore_command", r";\z", f", STOPAT = N'{target.isoformat()}';")
+    stop_at = target.isoformat(timespec="milliseconds" if target.microsecond else "seconds")
+    stopping = F.regexp_replace("restore_command", r";\z", f", STOPAT = N'{stop_at}';")
     statement = F.when(F.col("id") == stop_id, stopping).otherwise(F.col("restore_command"))
     return (
         steps.where(stop_id.isNull() | (F.col("id") <= stop_id))
