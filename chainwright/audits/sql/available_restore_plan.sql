@@ -1,12 +1,17 @@
 -- uses: good_backups, lost_backups
-WITH bases AS (
+WITH built_on AS (
     SELECT
-        instance, db_key,
-        max(id) FILTER (backup_type = 'Full') AS full_id,
-        max(id) FILTER (backup_type IN ('Full', 'Diff')) AS base_id
-    FROM good_backups ANTI JOIN lost_backups USING (instance, id)
-    GROUP BY instance, db_key
-    HAVING full_id IS NOT NULL
+        *,
+        max(id) FILTER (backup_type = 'Full') OVER (PARTITION BY instance, db_key ORDER BY id)
+            AS full_id
+    FROM good_backups
+    WHERE backup_type IN ('Full', 'Diff')
+), bases AS (
+    SELECT b.instance, db_key, max(full_id) AS full_id, max(b.id) AS base_id
+    FROM built_on b
+    ANTI JOIN lost_backups l ON l.instance = b.instance AND l.id IN (b.id, b.full_id)
+    WHERE full_id IS NOT NULL
+    GROUP BY b.instance, db_key
 )
 SELECT
     instance, db_key,

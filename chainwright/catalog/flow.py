@@ -67,23 +67,25 @@ def _walk_in_rows(flow: DataFrame) -> DataFrame:
     step = F.struct("step_id", "next_id", "on_success_action", "is_script")
     gathered = flow.groupBy(*JOB).agg(F.collect_list(step).alias("steps"))
 
-    def numbered(steps: Column | str, step_id: Column) -> Column:
-        return F.filter(steps, lambda candidate: candidate.step_id == step_id)
+    def numbered(step_id: Column) -> Column:
+        return F.filter("steps", lambda candidate: candidate.step_id == step_id)
 
     def last_of(path: Column) -> Column:
         return F.try_element_at(path, F.lit(-1))
 
     def advance(path: Column, _: Column) -> Column:
-        return F.array_union(path, numbered("steps", last_of(path).next_id))
+        next_id = last_of(path).next_id
+        is_new = ~F.array_contains(path.step_id, next_id)
+        return F.when(is_new, F.concat(path, numbered(next_id))).otherwise(path)
 
-    walked = gathered.withColumn("path", F.aggregate("steps", numbered("steps", F.lit(1)), advance))
+    walked = gathered.withColumn("path", F.aggregate("steps", numbered(F.lit(1)), advance))
     last = last_of(F.col("path"))
     return walked.select(
         *JOB,
         F.array_join(F.col("path.step_id").cast("array<string>"), ",").alias("step_path"),
         F.exists("path", lambda visited: visited.is_script).alias("writes_script"),
         last.on_success_action.alias("last_action"),
-        (F.array_size(numbered("steps", last.next_id)) > 0).alias("leads_on"),
+        (F.array_size(numbered(last.next_id)) > 0).alias("leads_on"),
     )
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from chainwright.functions.backups import DIFF, FULL, db_key, is_type
 from chainwright.logstore.store import latest_changes
-from chainwright.operators.joins import matching
+from chainwright.operators.joins import lookup, matching
 from chainwright.plans.backups import COMMAND, DATABASE, STATEMENT_INPUTS, completed
 from chainwright.plans.chain import PLAN_COLUMNS, extend_chains, restore_plan
 from chainwright.sources.tables import StoredTable
@@ -62,9 +62,9 @@ def _changed_chains(
     old = materialize(matching(plan, gained.select(*DATABASE).union(lost.select(*DATABASE))))
 
     planned = old.where(F.col("step_no") == 1)
-    first_fulls = gained.where(is_type(FULL)).join(planned, list(DATABASE), "left_anti")
+    first_fulls = lookup(gained.where(is_type(FULL)), planned, DATABASE, "left_anti")
     rebased = lost.where(is_type(FULL, DIFF)).select(*DATABASE).union(first_fulls.select(*DATABASE))
-    history = matching(completed(log), rebased).join(changed, list(COMMAND), "left_anti")
+    history = lookup(matching(completed(log), rebased), changed, COMMAND, "left_anti")
 
     columns = [*DATABASE, "id", "database_name", *STATEMENT_INPUTS]
     backups = materialize(gained.select(columns).union(history.select(columns)))

@@ -90,8 +90,9 @@ def position() -> Running:
 def along_ids(rows: DataFrame, keys: Sequence[str], **columns: Running) -> DataFrame:
     """Add running columns in order of ``id``.
 
-    A block is a fixed range of ids, so this needs no look at the data and stays lazy. ``rows``
-    is read twice; if it ends in ``distinct()``, both reads share that shuffle.
+    A block is a fixed range of ids, so this needs no look at the data and stays lazy. Ids come
+    from a counter, so a key has about one summary row per 16,384 commands of its instance at
+    most. ``rows`` is read twice; if it ends in ``distinct()``, both reads share that shuffle.
     """
     # Spark would infer this filter for one of the two reads only, and then not share them.
     keyed = rows.where(reduce(and_, (F.col(key).isNotNull() for key in keys)))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from chainwright.functions.backups import DIFF, FULL, is_type
 from chainwright.functions.statements import restore_command
-from chainwright.operators.joins import points_within
+from chainwright.operators.joins import matching, points_within
 from chainwright.operators.running import after, along, along_ids, as_of, before, overall
 from chainwright.plans.backups import COMMAND, DATABASE, completed, once
 from chainwright.plans.chain import PLAN_COLUMNS, number_steps
@@ -55,7 +55,7 @@ def plans_as_of(log: DataFrame, runs: DataFrame) -> DataFrame:
         at=F.col("run_ts"),
     )
     members = materialize(held.select(*DATABASE, "id", "run_ts"))
-    needed = completed(log).join(members.select(*COMMAND), list(COMMAND), "left_semi")
+    needed = matching(completed(log), members.select(*COMMAND))
     statement = restore_command().alias("restore_command")
     statements = once(needed, "database_name", "backup_type", statement)
     plans = number_steps(members, "run_ts").join(statements, list(COMMAND))

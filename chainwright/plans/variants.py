@@ -18,7 +18,7 @@ from chainwright.functions.backups import (
 from chainwright.functions.statements import bracketed, rebuilt_restore_command, restore_command
 from chainwright.functions.times import moment
 from chainwright.operators.joins import lookup, matching
-from chainwright.operators.running import along, along_ids, overall, position
+from chainwright.operators.running import along, along_ids, overall, position, up_to
 from chainwright.plans.backups import COMMAND, DATABASE, STATEMENT_INPUTS, completed, once
 from chainwright.plans.chain import (
     as_steps,
@@ -30,6 +30,7 @@ from chainwright.plans.chain import (
     number_steps,
     with_bounds,
 )
+from chainwright.sources.workspace import materialize
 
 STEP_COLUMNS = (*DATABASE, "step_no", "id", "backup_type", "restore_command")
 
@@ -120,24 +121,32 @@ def fallback_plan(log: DataFrame) -> DataFrame:
     """
     backups = completed(log)
     bases = once(backups.where(is_type(FULL, DIFF)), "db_key", "backup_type")
-    bounds = chain_bounds(with_bounds(bases).where(F.col("id") < F.col("full_id")))
-    members = lookup(backups, bounds, DATABASE, "inner").where(
-        is_base() | (follows_base() & ~is_type(FULL, DIFF))
-    )
-    return as_steps(members).select(*STEP_COLUMNS)
+    older_bases = with_bounds(bases).where(F.col("id") < F.col("full_id"))
+    return as_steps(_on_bases(backups, older_bases)).select(*STEP_COLUMNS)
+
+
+def _on_bases(backups: DataFrame, bases: DataFrame) -> DataFrame:
+    """The latest full and differential among ``bases``, and all later backups that are neither."""
+    bounded = lookup(backups, chain_bounds(bases), DATABASE, "inner")
+    return bounded.where(is_base() | (follows_base() & ~is_type(FULL, DIFF)))
 
 
 def available_plan(log: DataFrame, unusable: DataFrame) -> DataFrame:
     """The plan that gets furthest without the backups whose (instance, id) is in ``unusable``.
 
-    An unusable full or differential is bridged by an older one and more logs. Nothing bridges an
-    unusable log, so the plan ends before the first.
+    An unusable full or differential is bridged by an older one and more logs, and a full takes
+    its differentials with it. Nothing bridges an unusable log, so the plan ends before the first.
     """
-    flags = once(unusable, F.lit(True).alias("is_lost"))
+    flags = materialize(once(unusable, F.lit(True).alias("is_lost")))
     backups, is_lost = lookup(completed(log), flags, COMMAND), F.col("is_lost").isNotNull()
-    candidates = lookup(backups, chain_bounds(backups.where(~is_lost)), DATABASE, "inner").where(
-        is_base() | (follows_base() & ~is_type(FULL, DIFF))
+    bases = along_ids(
+        once(backups.where(is_type(FULL, DIFF)), "db_key", "backup_type", "is_lost"),
+        DATABASE,
+        own_full_id=up_to(F.max, id_of(FULL)),
+        usable_full_id=up_to(F.max, F.when(~is_lost, id_of(FULL))),
     )
+    usable_bases = bases.where(~is_lost & (F.col("own_full_id") == F.col("usable_full_id")))
+    candidates = _on_bases(backups, usable_bases)
     steps = as_steps(candidates, "is_lost", gap_id=overall(F.min, F.when(is_lost, F.col("id"))))
     is_complete = F.col("gap_id").isNull()
     usable = steps.where(is_complete | (F.col("id") < F.col("gap_id")))

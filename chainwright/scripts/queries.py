@@ -10,7 +10,7 @@ from chainwright.scripts import freshness, layout, publish, retention
 from chainwright.scripts.retention import HOURS, ROOT, SUBFOLDER, RetentionPolicy
 from chainwright.sources.fleet import Fleet
 from chainwright.sources.tables import StoredTable
-from chainwright.sources.workspace import Folder, output_folder
+from chainwright.sources.workspace import Location, output_folder
 
 
 def restore_script(
@@ -96,6 +96,6 @@ def scan_script_folders(
     """List the real files in each computer's script folder and store them as an inventory."""
     policy = RetentionPolicy(subfolder=subfolder, hours=hours)
     instances = Fleet(spark, data_dir).instances
-    listing = retention.scan_folders(instances, Folder(spark, mount).location(), policy, now)
+    listing = retention.scan_folders(instances, Location(spark, mount).absolute(), policy, now)
     path = f"{output_folder(spark, output)}/script_inventory"
     return StoredTable(spark, path, ["computer", "file_name"]).replace(listing).read()

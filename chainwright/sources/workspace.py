@@ -31,15 +31,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-class Folder:
-    """A folder on any file system that the session can write to."""
+class Location:
+    """A file or folder on any file system that the session can reach."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._path = spark._jvm.org.apache.hadoop.fs.Path(str(path))
         self._file_system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def location(self) -> str:
-        """An absolute path for a local or mounted folder, else a full URI."""
+    def absolute(self) -> str:
+        """An absolute path if it is local or mounted, else a full URI."""
         uri = self._file_system.makeQualified(self._path).toString()
         return uri.removeprefix("file:").rstrip("/")
 
@@ -49,6 +49,10 @@ class Folder:
             return []
         return [entry.getPath().getName() for entry in self._file_system.listStatus(self._path)]
 
+    def modified_ms(self) -> int:
+        """When it was last written, in milliseconds since 1970."""
+        return self._file_system.getFileStatus(self._path).getModificationTime()
+
     def holds(self, name: str) -> bool:
         """Whether this relative path exists."""
         return self._file_system.exists(self._path.suffix(f"/{name}"))
@@ -58,4 +62,4 @@ def output_folder(spark: SparkSession, output: str | None) -> str:
     """Where a job writes: the caller's folder, or a fresh one in the shared folder."""
     if output is None:
         output = f"{shared_folder(spark)}/chainwright-{uuid.uuid4().hex}"
-    return Folder(spark, output).location()
+    return Location(spark, output).absolute()

@@ -20,7 +20,7 @@ from chainwright.catalog.steps import JOB, STEP
 from chainwright.defaults import COLLECTED_AT
 from chainwright.functions import paths, statements, times
 from chainwright.functions.backups import DIFF, is_type, type_rank
-from chainwright.operators.joins import matching
+from chainwright.operators.joins import lookup, matching
 from chainwright.plans import chain
 from chainwright.plans.backups import COMMAND, DATABASE, STATEMENT_INPUTS, completed, once
 from chainwright.scripts import layout, publish
@@ -62,8 +62,9 @@ def scan_command_log(spark: SparkSession, data_dir: str) -> DataFrame:
 def scan_job_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """All jobs and steps side by side, including jobs without steps and steps without a job."""
     fleet = Fleet(spark, data_dir)
-    catalog = fleet.jobs.join(fleet.job_steps, list(JOB), "left_anti").unionByName(
-        fleet.job_steps.join(fleet.jobs, list(JOB), "left"), allowMissingColumns=True
+    stepless = fleet.jobs.join(fleet.job_steps.select(*JOB).distinct(), list(JOB), "left_anti")
+    catalog = lookup(fleet.job_steps, fleet.jobs, JOB).unionByName(
+        stepless, allowMissingColumns=True
     )
     return catalog.select(*JOB, "job_name", "step_id", "step_name", "command")
 

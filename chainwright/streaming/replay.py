@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from chainwright.sources.fleet import read_table
 from chainwright.sources.schemas import Schema, ddl
 from chainwright.sources.tables import StoredTable
+from chainwright.sources.workspace import Location
 
 BATCHES = 3
 
@@ -15,8 +16,11 @@ def follow_folder(
     spark: SparkSession, path: str, schema: Schema, files_per_batch: int | None = None
 ) -> DataFrame:
     """The Parquet files in a folder, and those that land there later, as a stream."""
-    options = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-    return spark.readStream.schema(ddl(schema)).options(**options).parquet(path)
+    # By default the source skips a file that was written a week before the newest one.
+    reader = spark.readStream.schema(ddl(schema)).option("maxFileAge", "36500d")
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(path)
 
 
 def replay(
@@ -25,11 +29,11 @@ def replay(
     """A collected table as a stream of several batches, to fill a streaming job with history.
 
     A table of enough files is read where it lies. A file source cannot divide a file, so a
-    smaller one is first spread over more files in ``spool``, with its rows unchanged.
+    smaller one is spread over more files in ``spool``, once each time that it has been written.
     """
     rows = read_table(spark, path, schema)
     if len(rows.inputFiles()) < max(batches, 2):
-        files = batches * spark.sparkContext.defaultParallelism
-        rows = StoredTable(spark, spool, key=()).seed(rows.repartition(files)).read()
-        path = rows.inputFiles()[0].rpartition("/")[0]
+        copy = StoredTable(spark, f"{spool}/{Location(spark, path).modified_ms()}", key=())
+        copy.seed(rows.repartition(batches * spark.sparkContext.defaultParallelism))
+        rows, path = copy.read(), copy.live_versions()[0]
     return follow_folder(spark, path, schema, ceil(len(rows.inputFiles()) / batches))

@@ -131,6 +131,19 @@ def test_fallback_bridges_the_latest_full_with_logs(spark):
     assert values_of(variants.fallback_plan(log), "id") == [2, 4, 5, 7, 9]
 
 
+def test_lost_bases_are_bridged_and_a_lost_log_ends_the_plan(spark):
+    log = frame(spark, "command_log", backups("F L D L F L D L L L"))
+    plan = variants.available_plan(log, unusable=log.where("id IN (3, 5, 9)"))
+    assert values_of(plan, "id", "has_all_logs") == [(n, False) for n in (1, 2, 4, 6, 8)]
+
+
+def test_a_standby_needs_only_the_logs_since_its_last_run(spark):
+    log = backups("F L L F L") + [backup("F", 6, "new"), backup("L", 7, "new")]
+    runs = frame(spark, "runs", [{"instance": "SQL0", "run_ts": at(hour)} for hour in (1.5, 2.5)])
+    plan = variants.catch_up_plan(frame(spark, "command_log", log), runs)
+    assert values_of(plan, "step_no", "id") == [(1, 3), (2, 5)]
+
+
 def test_periods_give_the_plan_of_every_moment(spark):
     random, log, expected = Random(4), [], {}
     for name in map(str, range(60)):

@@ -23,6 +23,7 @@ from tests.building import (
     step,
     stopping_at_write,
     values_of,
+    write_fleet,
 )
 from tests.comparing import assert_matches_definition
 
@@ -119,6 +120,21 @@ def test_a_run_and_its_script_may_arrive_in_either_order(spark, tmp_path, delive
     assert confirmed(run_hour=2, file_hour=1) == [(at(1), True), (at(2), True)]
 
 
+def test_a_table_that_was_collected_again_is_replayed_again(spark, tmp_path):
+    for kinds, hours in (("F", 1), ("F L L", 3)):
+        fleet = write_fleet(tmp_path / "the fleet", command_log=backups(kinds))
+        counts = queries.stream_backup_activity(spark, fleet, str(tmp_path / "the output"))
+        assert values_of(counts, "completed_count") == [1] * hours
+
+
+def test_a_table_of_many_files_is_streamed_where_it_lies(spark, tmp_path):
+    log = frame(spark, "command_log", backups("F L L L L L")).repartitionByRange(6, "id")
+    log.write.parquet(str(tmp_path / "command_log.parquet"))
+    counts = queries.stream_backup_activity(spark, str(tmp_path), str(tmp_path))
+    assert values_of(counts, "completed_count") == [1] * 6
+    assert not (tmp_path / "spool").exists()
+
+
 @pytest.mark.parametrize(
     ("name", "stopped_write"),
     [
