@@ -8,12 +8,15 @@ sequence numbers, so the job looks for other traces of what happened between two
 ``unconfirmed_backup``  the log has the backup, but without a clear outcome or database name
 ``log_reset``           the server refused a log backup because the database had no base
 ``database_recreated``  the catalog says that the database was created anew
-``missing_file``        the log backup before this one is gone from storage or empty
+``simple_recovery``     the database has stopped keeping a log since its last log backup
+``missing_file``        the earlier of the two log backups is gone from storage or empty
 ``unlogged_job_run``    the job that takes the instance's log backups ran and logged nothing
 
 The last is only a suspicion, since that job may leave this database out.
 """
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,136 +24,148 @@ from chainwright.audits.files import FILE, missing_files, with_path_key
 from chainwright.catalog.runs import successful_runs
 from chainwright.catalog.steps import JOB
 from chainwright.functions.backups import (
-    BACKUP_LOG,
     db_key,
     has_option,
     is_completed,
     is_failed,
+    is_log_backup,
     outcome,
 )
-from chainwright.operators.joins import lookup, points_within
-from chainwright.operators.running import after, along_ids, as_of, before
-from chainwright.plans.backups import DATABASE, attempts, once, stripes
+from chainwright.functions.times import moment
+from chainwright.operators.joins import lookup, matching, points_within
+from chainwright.operators.running import after, along_ids, as_of
+from chainwright.plans.backups import COMMAND, DATABASE, attempts, once, stripes
 from chainwright.plans.chain import chain_members
 from chainwright.sources.workspace import materialize
 
-# The server's error number for a log backup of a database that has no current full backup.
-NO_BASE_BACKUP = 4214
+# Server error numbers for a log backup under simple recovery, and for one without a base.
+LOG_RESET_ERRORS = (4208, 4214)
 
-_SUSPICION = "unlogged_job_run"
+_LINK = (*DATABASE, "id", "end_time", "next_id", "steps_lost")
+_UP_TO_STAMP = r"(?s)\A.*(?=_[0-9]{8}_)"
+_FOLDER = r"(?s)\A.*[\\/]"
 
 
 def log_chain_breaks(
     log: DataFrame, files: DataFrame, history: DataFrame, catalog: DataFrame
 ) -> DataFrame:
-    """One row per log step that does not follow on from the step before it.
+    """One row per chain step after which the log is broken, with the best evidence.
 
-    The row names the best evidence, says whether that is certain, and counts the steps that
-    cannot be restored, from this one to the end of the chain.
+    next_id is the log backup that does not follow on, and steps_lost counts it and all later
+    steps. A break after the last step has no next_id: it will spoil the next log backup.
     """
-    regular = chain_members(log).where(~_is_log_backup() | ~has_option("COPY_ONLY"))
-    members = materialize(
-        once(regular, "db_key", "command_type", "command", "start_time", "end_time")
-    )
-    links = materialize(_links(members))
-    log_backups = attempts(log).where(_is_log_backup() & ~has_option("COPY_ONLY"))
-
-    refused = log_backups.where(F.col("error_number") == NO_BASE_BACKUP)
-    traces = (
-        _stray_backups(log_backups, files)
-        .union(_trace(refused, "log_reset", "start_time", "id"))
-        .union(_trace(catalog.withColumn("db_key", db_key()), "database_recreated", "created_at"))
+    is_regular = ~is_log_backup() | ~has_option("COPY_ONLY")
+    members = chain_members(log).where(is_regular)
+    steps = materialize(
+        once(members, "db_key", "command_type", "command", "start_time", "end_time")
     )
+    links = materialize(_links(steps.drop("command")))
+    databases = catalog.withColumn("db_key", db_key())
+
+    traces = _traces(attempts(log).where(is_log_backup() & is_regular), files, databases)
     traced = points_within(
-        links,
-        traces.distinct(),
-        DATABASE,
-        start=F.col("previous_end"),
-        end=F.col("start_time"),
-        at=F.col("evidence_at"),
-    )
-    lost_files = missing_files(members.where(_is_log_backup()), files).select(
-        "instance",
-        F.col("id").alias("previous_id"),
-        F.lit("missing_file").alias("cause"),
-        F.col("path").alias("evidence"),
+        links, traces, DATABASE, F.col("end_time"), F.col("next_start"), at=F.col("at")
     )
-    findings = traced.unionByName(_after_silent_runs(links, log, history)).unionByName(
-        links.join(lost_files, ["instance", "previous_id"]), allowMissingColumns=True
+    simple = databases.where(F.col("recovery_model") == "SIMPLE").select(*DATABASE)
+    ended = matching(links.where(F.col("next_id").isNull()), simple)
+    lost = missing_files(steps.where(is_log_backup()), files).select(*COMMAND, "path")
+    silent = _spanning_silent_runs(links, log, history)
+    findings = (
+        _findings(traced, F.col("cause"), "evidence")
+        .union(_findings(ended, "simple_recovery", "db_key"))
+        .union(_findings(links.join(lost, list(COMMAND)), "missing_file", "path"))
+        .union(_findings(silent, "unlogged_job_run", "run.job_id", certain=False))
     )
-
-    finding = F.struct((F.col("cause") != _SUSPICION).alias("certain"), "cause", "evidence")
-    best = findings.groupBy(links.columns).agg(F.max(finding).alias("finding"))
-    return best.select(*DATABASE, "previous_id", "id", "finding.*", "previous_end", "steps_lost")
+    best = findings.groupBy(*_LINK).agg(F.max("finding").alias("finding"))
+    return best.select(*_LINK, "finding.*")
 
 
-def _is_log_backup() -> Column:
-    return F.col("command_type") == BACKUP_LOG
+def _findings(
+    links: DataFrame, cause: Column | str, evidence: str, certain: bool = True
+) -> DataFrame:
+    finding = F.struct(
+        F.lit(certain).alias("certain"),
+        F.lit(cause).alias("cause"),
+        F.col(evidence).alias("evidence"),
+    )
+    return links.select(*_LINK, finding.alias("finding"))
 
 
-def _links(members: DataFrame) -> DataFrame:
-    """Each log step with the step that it has to follow on from."""
-    steps = along_ids(
-        members.drop("command"),
-        DATABASE,
-        previous=before(F.max, F.struct("id", "end_time")),
-        later_steps=after(F.sum, F.lit(1)),
-    )
-    return steps.where(_is_log_backup() & F.col("previous").isNotNull()).select(
+def _links(steps: DataFrame) -> DataFrame:
+    """The steps that a log backup follows or is due to follow, with the time that it started."""
+    step = F.struct("id", "start_time", is_log_backup().alias("is_log"))
+    paired = along_ids(steps, DATABASE, next=after(F.min, step), later=after(F.sum, F.lit(1)))
+    return paired.where(F.coalesce("next.is_log", is_log_backup())).select(
         *DATABASE,
         "id",
-        "start_time",
-        F.col("previous.id").alias("previous_id"),
-        F.col("previous.end_time").alias("previous_end"),
-        (F.coalesce("later_steps", F.lit(0)) + 1).alias("steps_lost"),
+        "end_time",
+        F.col("next.id").alias("next_id"),
+        F.coalesce("later", F.lit(0)).alias("steps_lost"),
+        F.coalesce("next.start_time", moment(datetime.max)).alias("next_start"),
     )
 
 
-def _trace(rows: DataFrame, cause: Column | str, at: str, evidence: str | None = None) -> DataFrame:
-    return rows.select(
-        *DATABASE,
-        F.lit(cause).alias("cause"),
-        F.col(at).alias("evidence_at"),
-        F.col(evidence or at).cast("string").alias("evidence"),
+def _traces(log_backups: DataFrame, files: DataFrame, databases: DataFrame) -> DataFrame:
+    """The moments at which something else than its chain emptied a database's log."""
+
+    def trace(rows: DataFrame, cause: Column | str, at: str, evidence: str) -> DataFrame:
+        return rows.select(
+            *DATABASE,
+            F.lit(cause).alias("cause"),
+            F.col(at).alias("at"),
+            F.col(evidence).cast("string").alias("evidence"),
+        )
+
+    stray_cause = F.when(F.col("is_logged"), "unconfirmed_backup").otherwise("unlogged_backup")
+    refused = log_backups.where(F.col("error_number").isin(*LOG_RESET_ERRORS))
+    return (
+        trace(_stray_backups(log_backups, files), stray_cause, "taken_at", "path_key")
+        .union(trace(refused, "log_reset", "start_time", "id"))
+        .union(trace(databases, "database_recreated", "created_at", "created_at"))
+        .distinct()
     )
 
 
 def _stray_backups(log_backups: DataFrame, files: DataFrame) -> DataFrame:
     """Log backups that were taken, although the log does not show them as completed.
 
-    A file belongs to the database whose logged files have the same name up to the time stamp.
+    A file belongs to the one database, if there is just one, whose logged files have its name up
+    to the time stamp, or its folder and extension.
     """
     logged = with_path_key(stripes(log_backups)).select(
         *FILE,
         "db_key",
-        F.col("start_time").alias("logged_at"),
+        "start_time",
         (is_completed() | is_failed()).alias("is_settled"),
         (outcome() == "succeeded").alias("was_written"),
     )
     stored = with_path_key(files.where(~F.col("size_bytes").eqNullSafe(0))).select(
         *FILE, "modified_at", F.lit(False).alias("is_settled"), F.lit(True).alias("was_written")
     )
-    series = F.regexp_replace("path_key", r"_[0-9]{8}_[_0-9]+(?=\.[^.]*\z)", "")
-    known = materialize(
-        logged.unionByName(stored, allowMissingColumns=True)
-        .groupBy(*FILE)
-        .agg(*(F.max(name).alias(name) for name in [*logged.columns[len(FILE) :], "modified_at"]))
-        .withColumn("series", series)
+    mentions = materialize(logged.unionByName(stored, allowMissingColumns=True))
+    strays = mentions.groupBy(*FILE).agg(
+        (F.bool_or("was_written") & ~F.bool_or("is_settled")).alias("is_stray"),
+        F.max("start_time").isNotNull().alias("is_logged"),
+        F.coalesce(F.max("start_time"), F.max("modified_at")).alias("taken_at"),
     )
+
+    stems = (F.regexp_substr("path_key", F.lit(stem)) for stem in (_UP_TO_STAMP, _FOLDER))
+    extension = F.substring_index("path_key", ".", -1)
+    pattern = F.explode(F.array(*(F.concat(stem, extension) for stem in stems)))
     owners = (
-        known.groupBy("instance", "series")
-        .agg(F.min("db_key").alias("db_key"), F.max("db_key").alias("other"))
-        .where(F.col("db_key") == F.col("other"))
+        mentions.select(*DATABASE, pattern.alias("pattern"))
+        .dropna()
+        .distinct()
+        .groupBy("instance", "pattern")
+        .agg(F.min("db_key").alias("db_key"), F.count("*").alias("databases"))
+        .where(F.col("databases") == 1)
     )
-    strays = known.where(F.col("was_written") & ~F.col("is_settled")).drop("db_key")
-    owned = lookup(strays, owners, ["instance", "series"], "inner")
-    cause = F.when(F.col("logged_at").isNull(), "unlogged_backup").otherwise("unconfirmed_backup")
-    timed = owned.withColumn("taken_at", F.coalesce("logged_at", "modified_at"))
-    return _trace(timed, cause, "taken_at", "path_key")
+    candidates = strays.where("is_stray").withColumn("pattern", pattern)
+    return lookup(candidates, owners, ["instance", "pattern"], "inner")
 
 
-def _after_silent_runs(links: DataFrame, log: DataFrame, history: DataFrame) -> DataFrame:
-    """The links that span a run of a log backup job that logged nothing.
+def _spanning_silent_runs(links: DataFrame, log: DataFrame, history: DataFrame) -> DataFrame:
+    """The links that span a ``run`` of a log backup job that logged nothing.
 
     A job is taken for a log backup job if most of its runs saw a log backup start, and more of
     them than saw any other backup start.
@@ -159,8 +174,8 @@ def _after_silent_runs(links: DataFrame, log: DataFrame, history: DataFrame) ->
     starts = attempts(log).select(
         "instance",
         start.alias("finished_at"),
-        F.when(_is_log_backup(), start).alias("last_log"),
-        F.when(~_is_log_backup(), start).alias("last_other"),
+        F.when(is_log_backup(), start).alias("last_log"),
+        F.when(~is_log_backup(), start).alias("last_other"),
     )
     finished = successful_runs(history)
     runs = as_of(finished, starts, ["instance"], "finished_at", last_log=F.max, last_other=F.max)
@@ -173,13 +188,8 @@ def _after_silent_runs(links: DataFrame, log: DataFrame, history: DataFrame) ->
     log_jobs = runs.groupBy(*JOB).agg(takes_logs.alias("takes_logs")).where("takes_logs")
     silent = lookup(runs.where(~saw("last_log")), log_jobs, JOB, "inner").select(
         "instance",
-        F.col("finished_at").alias("start_time"),
+        F.col("finished_at").alias("next_start"),
         F.struct("started_at", "job_id").alias("run"),
     )
-    spanning = as_of(links, silent, ["instance"], "start_time", run=F.max)
-    return spanning.where(F.col("run.started_at") >= F.col("previous_end")).select(
-        *links.columns,
-        F.lit(_SUSPICION).alias("cause"),
-        F.col("run.started_at").alias("evidence_at"),
-        F.col("run.job_id").alias("evidence"),
-    )
+    latest = as_of(links, silent, ["instance"], "next_start", run=F.max)
+    return latest.where(F.col("run.started_at") >= F.col("end_time"))

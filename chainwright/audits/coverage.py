@@ -5,7 +5,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chainwright.functions.backups import BACKUP_LOG, FULL, db_key, is_completed, is_type
+from chainwright.functions.backups import FULL, db_key, is_completed, is_log_backup, is_type
 from chainwright.functions.findings import each_finding
 from chainwright.functions.times import moment, seconds_between
 from chainwright.operators.joins import lookup
@@ -59,9 +59,7 @@ def recovery_model_mismatches(catalog: DataFrame, log: DataFrame, since: datetim
     ``no_log_backups`` means that the log grows without end and no point in time can be restored.
     ``needless_log_backups`` means that the database keeps no log, so the attempts are in vain.
     """
-    recent = attempts(log).where(
-        (F.col("command_type") == BACKUP_LOG) & (F.col("start_time") >= moment(since))
-    )
+    recent = attempts(log).where(is_log_backup() & (F.col("start_time") >= moment(since)))
     counts = (
         once(recent, "db_key", is_completed().alias("is_completed"))
         .groupBy(*DATABASE)

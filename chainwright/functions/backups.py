@@ -39,6 +39,12 @@ def is_backup() -> Column:
     return F.upper("command_type").isin(BACKUP_LOG, BACKUP_DATABASE)
 
 
+@cache
+def is_log_backup() -> Column:
+    """The row is an attempt to back up a log, by its statement and not by its folder."""
+    return F.upper("command_type") == BACKUP_LOG
+
+
 @cache
 def is_completed() -> Column:
     """The command ended without error and names its database. Never null."""
@@ -119,11 +125,7 @@ def has_option(option: str) -> Column:
 @cache
 def statement_type() -> Column:
     """The backup type that the statement asked for, wherever its files went."""
-    return (
-        F.when(F.upper("command_type") == BACKUP_LOG, LOG)
-        .when(has_option("DIFFERENTIAL"), DIFF)
-        .otherwise(FULL)
-    )
+    return F.when(is_log_backup(), LOG).when(has_option("DIFFERENTIAL"), DIFF).otherwise(FULL)
 
 
 @cache

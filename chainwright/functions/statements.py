@@ -5,7 +5,7 @@ from functools import cache
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from chainwright.functions.backups import BACKUP_LOG, FULL, LOG, is_type
+from chainwright.functions.backups import FULL, LOG, is_log_backup, is_type
 from chainwright.functions.devices import device_types, quoted_paths
 
 # Phrases of a backup statement and what they become in a restore statement.
@@ -30,8 +30,7 @@ def through_extension() -> Column:
         wanted = rf"(?i:\Q{extension}\E)"
         return F.regexp_extract("command", rf"\A[^.]*(?:(?!{wanted})\.[^.]*)*+{wanted}", 0)
 
-    is_log = F.upper("command_type") == BACKUP_LOG
-    return F.when(is_log, through(LOG_EXTENSION)).otherwise(through(DATABASE_EXTENSION))
+    return F.when(is_log_backup(), through(LOG_EXTENSION)).otherwise(through(DATABASE_EXTENSION))
 
 
 def extension_position() -> Column:

@@ -30,23 +30,13 @@ class StoredTable:
         self._folder = Location(spark, path)
         self._schema: StructType | None = None
 
-    def live_versions(self) -> list[str]:
-        """Paths of the newest complete snapshot and of the complete patches after it."""
-        live = []
-        for name in reversed(self._version_names()):
-            if self._folder.holds(f"{name}/_SUCCESS"):
-                live.insert(0, f"{self.path}/{name}")
-                if name.endswith("snapshot"):
-                    return live
-        return []
-
     def exists(self) -> bool:
         """Whether any write has completed."""
-        return bool(self.live_versions())
+        return bool(self._live_versions())
 
     def read(self) -> DataFrame:
         """The rows as they are now. Later writes do not change the returned DataFrame."""
-        versions = self.live_versions()
+        versions = self._live_versions()
         if not versions:
             raise FileNotFoundError(f"No table has been written at {self.path}")
         snapshot, *patches = versions
@@ -104,7 +94,7 @@ class StoredTable:
         return self._patch(patch.select(*new.columns, "_removed"))
 
     def _patch(self, changes: DataFrame) -> "StoredTable":
-        versions = self.live_versions()
+        versions = self._live_versions()
         if not versions:
             return self.replace(changes.where(~F.col("_removed")).drop("_removed"))
         version = self._next_version()
@@ -120,3 +110,13 @@ class StoredTable:
 
     def _next_version(self) -> int:
         return max((int(name.split("-")[0]) for name in self._version_names()), default=0) + 1
+
+    def _live_versions(self) -> list[str]:
+        """Paths of the newest complete snapshot and of the complete patches after it."""
+        live = []
+        for name in reversed(self._version_names()):
+            if self._folder.holds(f"{name}/_SUCCESS"):
+                live.insert(0, f"{self.path}/{name}")
+                if name.endswith("snapshot"):
+                    return live
+        return []

@@ -35,5 +35,5 @@ def replay(
     if len(rows.inputFiles()) < max(batches, 2):
         copy = StoredTable(spark, f"{spool}/{Location(spark, path).modified_ms()}", key=())
         copy.seed(rows.repartition(batches * spark.sparkContext.defaultParallelism))
-        rows, path = copy.read(), copy.live_versions()[0]
+        rows, path = copy.read(), f"{spool}/*/*"
     return follow_folder(spark, path, schema, ceil(len(rows.inputFiles()) / batches))

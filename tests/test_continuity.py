@@ -48,6 +48,9 @@ def breaks(spark, tmp_path_factory) -> dict[str, tuple]:
     case("refused")["command_log"][3]["error_number"] = 4214
     case("merely failed")["command_log"][3]["error_number"] = 3013
     case("recreated")["database_catalog"][0]["created_at"] = at(4.5)
+    case("no longer logging")["database_catalog"][0]["recovery_model"] = "SIMPLE"
+    extra_file("backup by hand", backup("L", 4.5) | {"path": r"d:\b\a\log\before upgrade.trn"})
+    extra_file("stray archive", backup("L", 4.5) | {"path": backup("L", 2)["path"] + ".zip"})
     extra_file("copy-only file", backup("Lc", 4.5))
     extra_file("other database's file", backup("L", 4.5, "b"))
     extra_file("file before the full", backup("L", 0))
@@ -56,7 +59,7 @@ def breaks(spark, tmp_path_factory) -> dict[str, tuple]:
 
     tables = {name: [row for own in cases.values() for row in own[name]] for name in case("sound")}
     found = log_chain_breaks(spark, write_fleet(tmp_path_factory.mktemp("fleet"), **tables))
-    rows = values_of(found, "instance", "previous_id", "id", "cause", "certain", "steps_lost")
+    rows = values_of(found, "instance", "id", "next_id", "cause", "certain", "steps_lost")
     assert len(rows) == len({name for name, *_ in rows})
     return {name: tuple(values) for name, *values in rows}
 
@@ -65,6 +68,9 @@ def test_each_planted_break_is_found_and_nothing_else(breaks):
     assert breaks == {
         "lost row": (3, 5, "unlogged_backup", True, 2),
         "lost row and file": (3, 5, "unlogged_job_run", False, 2),
+        "lost last row": (5, None, "unlogged_backup", True, 0),
+        "backup by hand": (4, 5, "unlogged_backup", True, 2),
+        "no longer logging": (6, None, "simple_recovery", True, 0),
         "lost file": (4, 5, "missing_file", True, 2),
         "unknown outcome": (3, 5, "unconfirmed_backup", True, 2),
         "no name": (3, 5, "unconfirmed_backup", True, 2),
