@@ -1,5 +1,7 @@
 """A Spark session with the settings that suit these jobs."""
 
+import re
+
 from pyspark.sql import SparkSession
 
 PREFERRED_SETTINGS = {
@@ -13,6 +15,11 @@ PREFERRED_SETTINGS = {
 }
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs in one process instead of on a cluster."""
+    return bool(re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master))
+
+
 def build_session(app_name: str = "chainwright") -> SparkSession:
     """Start or join a session. Whatever the cluster or ``spark-submit`` has set stays as it is."""
     spark = SparkSession.builder.appName(app_name).getOrCreate()

@@ -6,10 +6,30 @@ after a stop loses nothing and counts nothing twice.
 """
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from chainwright.session import is_local
+
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
+
+@contextmanager
+def _state_partitions(spark: SparkSession) -> Iterator[None]:
+    """Start a local stream with no more partitions than cores.
+
+    Spark cannot coalesce a stream's state, and commits every partition of it in every batch.
+    """
+    configured, cores = int(spark.conf.get(_PARTITIONS)), spark.sparkContext.defaultParallelism
+    spark.conf.set(_PARTITIONS, min(configured, cores) if is_local(spark) else configured)
+    try:
+        yield
+    finally:
+        spark.conf.set(_PARTITIONS, configured)
+
 
 class StreamJob(ABC):
     """A stream that maintains tables in ``folder``, where its checkpoint lies too."""
@@ -33,14 +53,15 @@ class StreamJob(ABC):
     def start(self, *streams: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Run a batch every ``interval``, or without one, stop when all present rows are in."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        return (
+        writer = (
             self.prepare(*streams)
             .writeStream.outputMode("update")
             .option("checkpointLocation", f"{self.folder}/checkpoints/{type(self).__name__}")
             .foreachBatch(self.apply)
             .trigger(**trigger)
-            .start()
         )
+        with _state_partitions(self.spark):
+            return writer.start()
 
     def catch_up(self, *streams: DataFrame) -> DataFrame:
         """Process everything that has arrived, and return the result."""
