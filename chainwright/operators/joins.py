@@ -13,14 +13,16 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
 
     There is no broadcast hint, since every table grows with the fleet: Spark broadcasts
     ``table`` if its size allows, and otherwise cuts a hot key's partition into pieces. Adaptive
-    execution only does that to a join whose shuffles serve nothing else. Comparing null-safely
-    gives the join shuffles of its own, even next to an aggregation on the same keys.
-    Null keys match nothing, as in a plain join.
+    execution only does that to a join whose shuffles serve nothing else. Comparing a hash of the
+    keys first gives the join shuffles of its own, even next to an aggregation on the same keys,
+    and lets it sort by a number instead of by names that all begin alike.
     """
     aliases = {key: f"_lookup_{key}" for key in keys}
-    right = table.dropna(subset=list(keys)).withColumnsRenamed(aliases)
-    matches = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
-    return rows.join(right, matches, how).drop(*aliases.values())
+    matches = [
+        F.xxhash64(*aliases) == F.xxhash64(*aliases.values()),
+        *(F.col(key) == F.col(alias) for key, alias in aliases.items()),
+    ]
+    return rows.join(table.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 
 def matching(rows: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -38,27 +40,30 @@ def points_within(
 ) -> DataFrame:
     """Pair each period with the points of its key for which ``start <= at < end``.
 
-    Time is cut into bins on many scales, each four times as wide as the last. A period goes to
+    Time is cut into bins on about 30 scales, each four times as wide as the last. A period goes to
     the finest scale on which it touches at most two bins, and a point to one bin on each scale
     that its key uses. So a period meets only points near it, whether it lasts milliseconds or
     years, and the join is an equi-join that spreads a hot key over its bins.
     """
-    first, last = epoch_micros(start), epoch_micros(end) - 1
-    scale = (F.ceil(F.length(F.bin(last - first)) / 2) * 2).cast("int")
-    scaled = periods.where(start < end).withColumn("_scale", scale)
+    first, last = F.col("_first"), F.col("_last")
+    scaled = (
+        periods.where(start < end)
+        .withColumns({"_first": epoch_micros(start), "_last": epoch_micros(end) - 1})
+        .withColumn("_scale", F.ceil(F.log(4.0, last - first + 1)).cast("int"))
+    )
     scales = scaled.groupBy(*keys).agg(F.collect_set("_scale").alias("_scales"))
 
     def bin_of(micros: Column) -> Column:
-        return F.call_function("shiftright", micros, F.col("_scale"))
+        return F.call_function("shiftright", micros, 2 * F.col("_scale"))
 
     binned_periods = scaled.withColumn("_bin", F.explode(F.sequence(bin_of(first), bin_of(last))))
     binned_points = (
-        lookup(points, scales, keys, "inner")
+        lookup(points.withColumn("_at", epoch_micros(at)), scales, keys, "inner")
         .withColumn("_scale", F.explode("_scales"))
-        .withColumn("_bin", bin_of(epoch_micros(at)))
+        .withColumn("_bin", bin_of(F.col("_at")))
     )
     return (
-        binned_periods.join(binned_points, [*keys, "_scale", "_bin"])
-        .where((start <= at) & (at < end))
-        .drop("_scales", "_scale", "_bin")
+        binned_periods.join(binned_points, ["_bin", "_scale", *keys])
+        .where(F.col("_at").between(first, last))
+        .drop("_bin", "_scale", "_scales", "_first", "_last", "_at")
     )

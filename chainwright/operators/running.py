@@ -21,6 +21,7 @@ from chainwright.sources.workspace import materialize
 ID_BLOCK_BITS = 14
 
 _BLOCK = "_block"
+_HASH = "_block_hash"
 
 Fold = Callable[[Column], Column]
 
@@ -141,7 +142,9 @@ def as_of(
 def _across_blocks(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: dict[str, Running]
 ) -> DataFrame:
-    block = [*keys, _BLOCK]
+    # Sorting by a hash first is much faster than by names that all begin alike.
+    block = [_HASH, *keys, _BLOCK]
+    hashed = rows.withColumn(_HASH, F.xxhash64(*keys, _BLOCK))
     subtotals, carried, local, results = [], [], {}, {}
     for name, column in columns.items():
         outside, inside = f"_outside_{name}", f"_inside_{name}"
@@ -155,7 +158,7 @@ def _across_blocks(
             local[inside] = column.over(block, order)
             results[name] = _COMBINE[column.fold](F.col(outside), F.col(inside))
 
-    carries = rows.groupBy(*block).agg(*subtotals).select(*block, *carried)
+    carries = hashed.groupBy(*block).agg(*subtotals).select(*block, *carried)
     kept = [name for name in rows.columns if name != _BLOCK and name not in results]
-    joined = rows.join(carries, block, "left").withColumns(local)
+    joined = hashed.join(carries, block, "left").withColumns(local)
     return joined.select(*kept, *(result.alias(name) for name, result in results.items()))
