@@ -49,7 +49,8 @@ def with_script_steps(
 ) -> DataFrame:
     """All steps, after every backup job has been made to write the script right after step 1.
 
-    Later steps move up by one to make room, and so do the jumps that lead to them.
+    Later steps move up by one to make room, and so do the jumps that lead to them. The new step
+    ends the job, so those steps no longer run unless someone rewires it.
     """
     backup_jobs = (
         of_first_step(located_steps(jobs, steps, instances), "backup_dir")

@@ -65,11 +65,14 @@ def strict_plan(log: DataFrame) -> DataFrame:
 
 def point_in_time_plan(log: DataFrame, target: datetime) -> DataFrame:
     """The base that had ended by ``target``, then logs up to the first that reaches it."""
-    backups = completed(log)
-    bounds = chain_bounds(backups.where(F.col("end_time") <= moment(target)))
-    candidates = lookup(backups, bounds, DATABASE, "inner").where(
-        is_base() | (follows_base() & is_type(LOG))
+    in_time = F.col("end_time") <= moment(target)
+    backups = along_ids(
+        completed(log),
+        DATABASE,
+        full_id=overall(F.max, F.when(in_time, id_of(FULL))),
+        boundary_id=overall(F.max, F.when(in_time, id_of(FULL, DIFF))),
     )
+    candidates = backups.where(has_chain() & (is_base() | (follows_base() & is_type(LOG))))
     reaching_log_id = F.when(F.col("end_time") >= moment(target), id_of(LOG))
     steps = as_steps(candidates, "end_time", stop_id=overall(F.min, reaching_log_id))
 

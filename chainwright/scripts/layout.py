@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from chainwright.functions.backups import db_key
 from chainwright.functions.statements import bracketed
 from chainwright.functions.times import generated_stamp, moment
-from chainwright.operators.joins import lookup, matching
+from chainwright.operators.joins import lookup
 from chainwright.operators.running import along, up_to
 from chainwright.plans.backups import DATABASE
 from chainwright.sources.workspace import materialize
@@ -31,6 +31,8 @@ HEADER_LINES = 5
 LINES_BEFORE_STEPS = 3
 LINES_AFTER_STEPS = 1
 
+_STEPS_PER_SALT = 16_384
+
 
 def instance_label() -> Column:
     """The server's name, followed by the service's unless that is the default one."""
@@ -53,8 +55,8 @@ def header_lines(instances: DataFrame, run_time: datetime) -> DataFrame:
     return _consecutive(instances, F.lit(1), lines)
 
 
-def sections(plan: DataFrame) -> DataFrame:
-    """Where each database stands in its script: step n is on line banner_line + n.
+def sections(plan: DataFrame, instances: DataFrame) -> DataFrame:
+    """Where each database of ``instances`` stands: its step n is on line banner_line + n.
 
     Only these per-database rows are ordered by name. Statements get their line numbers by
     addition, so no instance's statements are ever sorted together.
@@ -65,7 +67,8 @@ def sections(plan: DataFrame) -> DataFrame:
         F.max_by("database_name", "step_no").alias("last_name"),
     )
     length = LINES_BEFORE_STEPS + F.col("step_count") + LINES_AFTER_STEPS
-    placed = along(sizes, ["instance"], ["db_key"], body_lines=up_to(F.sum, length))
+    wanted = lookup(sizes, instances.select("instance"), ["instance"], "left_semi")
+    placed = along(wanted, ["instance"], ["db_key"], body_lines=up_to(F.sum, length))
     banner_line = HEADER_LINES + F.col("body_lines") - F.col("step_count") - LINES_AFTER_STEPS
     return placed.withColumn("banner_line", banner_line).drop("body_lines")
 
@@ -85,16 +88,21 @@ def recovery_lines(placed: DataFrame) -> DataFrame:
 def restore_script(plan: DataFrame, instances: DataFrame, run_time: datetime) -> DataFrame:
     """The script of each of ``instances`` as (instance, line_no, line).
 
-    An instance without chains gets just the header.
+    An instance without chains gets just the header. Steps meet their section in a salted join,
+    for which a section is repeated only as often as its length calls for.
     """
-    steps = plan.select("instance", "database_name", "step_no", "restore_command")
-    steps = materialize(matching(steps, instances.select("instance")))
-    placed = materialize(sections(steps))
-    statements = _consecutive(
-        lookup(steps.withColumn("db_key", db_key()), placed, DATABASE),
-        F.col("banner_line") + F.col("step_no"),
-        [F.col("restore_command")],
+
+    def salt(step_no: str) -> Column:
+        return F.floor(F.col(step_no) / _STEPS_PER_SALT)
+
+    steps = materialize(plan.select("instance", "database_name", "step_no", "restore_command"))
+    placed = materialize(sections(steps, instances))
+    located = steps.withColumns({"db_key": db_key(), "salt": salt("step_no")}).join(
+        placed.withColumn("salt", F.explode(F.sequence(F.lit(0), salt("step_count")))),
+        [*DATABASE, "salt"],
     )
+    line_no = F.col("banner_line") + F.col("step_no")
+    statements = _consecutive(located, line_no, [F.col("restore_command")])
     return (
         header_lines(instances, run_time)
         .union(banner_lines(placed))

@@ -20,7 +20,7 @@ from chainwright.catalog.steps import JOB, STEP
 from chainwright.defaults import COLLECTED_AT
 from chainwright.functions import paths, statements, times
 from chainwright.functions.backups import DIFF, is_type, type_rank
-from chainwright.operators.joins import lookup, matching
+from chainwright.operators.joins import lookup
 from chainwright.plans import chain
 from chainwright.plans.backups import COMMAND, DATABASE, STATEMENT_INPUTS, completed, once
 from chainwright.scripts import layout, publish
@@ -45,8 +45,7 @@ def _per_backup(spark: SparkSession, data_dir: str, value: Column) -> DataFrame:
 
 def _sections(spark: SparkSession, data_dir: str) -> DataFrame:
     fleet = Fleet(spark, data_dir)
-    plan = chain.restore_plan(fleet.command_log)
-    return layout.sections(matching(plan, fleet.instances.select("instance")))
+    return layout.sections(chain.restore_plan(fleet.command_log), fleet.instances)
 
 
 def _located_steps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ from chainwright.plans.chain import PLAN_COLUMNS, extend_chains
 from chainwright.scripts.layout import restore_script
 from chainwright.scripts.publish import write_scripts
 from chainwright.sources.tables import StoredTable
+from chainwright.sources.workspace import materialize
 from chainwright.streaming.job import StreamJob
 
 
@@ -76,8 +77,9 @@ class ScriptStream(PlanStream):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         super().apply(batch, batch_id)
-        touched = matching(self.instances, batch.select("instance"))
-        script = restore_script(super().result(), touched, self.run_time)
+        touched = materialize(matching(self.instances, batch.select("instance")))
+        plan = matching(super().result(), touched.select("instance"))
+        script = restore_script(plan, touched, self.run_time)
         self.lines.upsert(script)
         self.newest.upsert(write_scripts(script, f"{self.folder}/scripts", self.run_time, batch_id))
 

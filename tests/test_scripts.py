@@ -55,6 +55,16 @@ def test_script_layout(spark):
     ]
 
 
+def test_a_very_long_chain_keeps_its_line_numbers(spark):
+    length = 40_000
+    plan = spark.range(1, length + 1).selectExpr(
+        "'SQL0' instance", "'a' database_name", "id step_no", "string(id) restore_command"
+    )
+    script = values_of(restore_script(plan, frame(spark, "instances", [instance()]), at(0)))
+    assert [line_no for _, line_no, _ in script] == list(range(1, length + 10))
+    assert [int(line) for *_, line in script[8:-1]] == list(range(1, length + 1))
+
+
 def test_published_files_hold_the_script(spark, small_fleet, tmp_path):
     expected = {}
     for row in sorted(defined_rows("restore_script", small_fleet), key=lambda row: row["line_no"]):

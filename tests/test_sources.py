@@ -4,10 +4,11 @@ from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
+from pyarrow import fs
 from pyspark.sql import functions as F
 
 from chainwright.plans.queries import restore_plan
-from chainwright.sources import tables
+from chainwright.sources import files, tables
 from chainwright.sources.fleet import SchemaError, from_server_log, read_table
 from chainwright.sources.schemas import COMMAND_LOG, SERVER_COLUMN_NAMES
 from chainwright.sources.tables import StoredTable
@@ -66,6 +67,26 @@ def test_a_cluster_has_to_name_its_shared_folder():
     cluster.sparkContext.setCheckpointDir.assert_called_once_with("hdfs:///shared")
 
 
+def test_a_lost_task_leaves_no_partial_file(tmp_path):
+    def pieces():
+        yield {"file": "a/done.txt", "text": b"all", "line_count": 1}
+        yield {"file": "b/cut.txt", "text": b"half", "line_count": 1}
+        raise Stopped
+
+    with pytest.raises(Stopped):
+        list(files._write(fs.LocalFileSystem(), str(tmp_path), pieces()))
+    assert [file.name for file in tmp_path.rglob("*.txt")] == ["done.txt"]
+
+
+def test_folders_are_listed_on_other_file_systems(tmp_path):
+    remote = fs.SubTreeFileSystem(str(tmp_path), fs.LocalFileSystem())
+    remote.create_dir("bucket/there/below")
+    remote.open_output_stream("bucket/there/.empty").close()
+    names = files._names(remote, "bucket", [{"folder": "there"}, {"folder": "missing"}])
+    listed = files._stat(remote, "bucket", names)
+    assert [(row["file_name"], row["size_bytes"]) for row in listed] == [(".empty", 0)]
+
+
 def test_the_newest_write_of_each_key_counts(table, rows):
     first = table.seed(rows(a=1, b=2, c=3)).seed(rows(z=0)).read()
     table.upsert(rows(b=None, d=4)).remove(rows(a=0, d=0, unknown=0)).upsert(rows(a=5))
