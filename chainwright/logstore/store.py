@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from chainwright.functions.backups import outcome
 from chainwright.functions.times import moment
-from chainwright.plans.backups import COMMAND, once
+from chainwright.plans.backups import COMMAND
 from chainwright.plans.chain import chain_members
 from chainwright.sources.schemas import COMMAND_LOG
 from chainwright.sources.tables import StoredTable
@@ -18,9 +18,9 @@ _DELETED = "deleted"
 
 
 def _as_stored(log: DataFrame) -> DataFrame:
-    return once(log, *_VALUES).withColumns(
-        {"status": outcome(), "last_change_id": F.lit(None).cast("long")}
-    )
+    """Each command once, in key order, which compresses well and lets readers skip instances."""
+    commands = log.select(*COMMAND_LOG).dropDuplicates(list(COMMAND)).sortWithinPartitions(*COMMAND)
+    return commands.withColumns({"status": outcome(), "last_change_id": F.lit(None).cast("long")})
 
 
 def latest_changes(changes: DataFrame) -> DataFrame:

@@ -4,6 +4,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.building import write_fleet
+from tests.unruly import unruly_tables
+
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
@@ -50,3 +53,13 @@ def small_fleet() -> str:
 @pytest.fixture(scope="session")
 def medium_fleet() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def unruly_fleet(tmp_path_factory) -> str:
+    return write_fleet(tmp_path_factory.mktemp("unruly"), **unruly_tables(seed=2))
+
+
+@pytest.fixture(params=["medium_fleet", "unruly_fleet"])
+def any_fleet(request) -> str:
+    return request.getfixturevalue(request.param)

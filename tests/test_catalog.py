@@ -68,13 +68,12 @@ def test_an_empty_mode_is_rejected_before_any_work(query, mode):
         query(None, "nowhere", mode=mode)
 
 
-def test_script_steps_are_installed_once(spark, tmp_path):
-    fleet = write_fleet(tmp_path / "fleet", **unruly_tables(seed=2))
+def test_script_steps_are_installed_once(spark, unruly_fleet, tmp_path):
     with stopping_at_write(2), pytest.raises(Stopped):
-        queries.install_restore_steps(spark, fleet, str(tmp_path))
+        queries.install_restore_steps(spark, unruly_fleet, str(tmp_path))
     for _ in range(2):
-        installed = queries.install_restore_steps(spark, fleet, str(tmp_path))
-        assert_matches_definition(installed, "install_restore_steps", fleet)
+        installed = queries.install_restore_steps(spark, unruly_fleet, str(tmp_path))
+        assert_matches_definition(installed, "install_restore_steps", unruly_fleet)
 
 
 def test_script_step_takes_database_and_mode(spark, tmp_path):

@@ -4,6 +4,7 @@ import pytest
 
 from chainwright.audits.queries import log_chain_breaks
 from tests.building import at, backup, backups, values_of, write_fleet
+from tests.comparing import defined_rows
 
 
 def sound_instance(name: str) -> dict[str, list[dict]]:
@@ -77,3 +78,26 @@ def test_each_planted_break_is_found_and_nothing_else(breaks):
         "refused": (3, 5, "log_reset", True, 2),
         "recreated": (4, 5, "database_recreated", True, 2),
     }
+
+
+def test_breaks_lie_between_neighbouring_steps_and_include_all_lost_logs(spark, unruly_fleet):
+    chains = {}
+    for step in sorted(defined_rows("chain_steps", unruly_fleet), key=lambda step: step["id"]):
+        if step["statement_type"] != "Log" or "COPY_ONLY" not in step["option_text"]:
+            chains.setdefault((step["instance"], step["db_key"]), []).append(step)
+
+    found = log_chain_breaks(spark, unruly_fleet).collect()
+    for row in found:
+        later = [step["id"] for step in chains[row.instance, row.db_key] if step["id"] > row.id]
+        assert (row.next_id, row.steps_lost) == (min(later, default=None), len(later))
+
+    lost = {(row["instance"], row["id"]) for row in defined_rows("lost_backups", unruly_fleet)}
+    logs_before_logs = {
+        (step["instance"], step["id"])
+        for chain in chains.values()
+        for step, following in zip(chain, chain[1:])
+        if step["statement_type"] == following["statement_type"] == "Log"
+    }
+    broken = {(row.instance, row.id) for row in found}
+    assert len(broken) == len(found)
+    assert set() < lost & logs_before_logs <= broken

@@ -1,6 +1,7 @@
 """The models' accuracy on held-out backups, and that they never see the answers."""
 
 from datetime import timedelta
+from random import Random
 
 import numpy as np
 import pandas as pd
@@ -19,12 +20,40 @@ from chainwright.sources.tables import StoredTable
 from tests.building import at, backup, backups, frame, values_of, write_fleet
 from tests.comparing import defined_table
 
-
-def test_durations_beat_the_median_per_command_type(spark, medium_fleet):
-    known = defined_table("good_backups", medium_fleet).to_pandas().query("duration_us >= 0")
+ODDITIES = [
+    {"end_time": None},
+    {"end_time": at(-1)},
+    {"error_number": None},
+    {"database_name": None},
+]
+
+
+@pytest.fixture(scope="module")
+def built_fleet(tmp_path_factory) -> str:
+    """Databases with their own size, schedule and reliability, among nulls and repeated rows."""
+    random, log = Random(7), []
+    for hour in range(0, 264, 2):
+        for number in range(48):
+            if hour % (2, 6, 24)[number % 3] == 0:
+                fails = random.random() < (0.6 if number % 4 == 0 else 0.02)
+                kind = ("L" if hour % 24 else "F") + ("!" if fails else "")
+                took = timedelta(seconds=1.15**number * random.uniform(0.8, 1.2))
+                row = backup(kind, len(log), f"db{number}", start_time=at(hour))
+                oddity = random.choice(ODDITIES) if random.random() < 0.05 else {}
+                log.append({**row, "end_time": at(hour) + took, **oddity})
+    return write_fleet(tmp_path_factory.mktemp("built"), command_log=log + log[::9])
+
+
+@pytest.fixture(params=["medium_fleet", "built_fleet"])
+def fleet(request) -> str:
+    return request.getfixturevalue(request.param)
+
+
+def test_durations_beat_the_median_per_command_type(spark, fleet):
+    known = defined_table("good_backups", fleet).to_pandas().query("duration_us >= 0")
     training = known[known.end_time < TRAINING_CUT]
     medians = training.groupby("command_type").duration_us.median() / 1e6
-    scored = queries.backup_duration_model(spark, medium_fleet).toPandas().merge(known)
+    scored = queries.backup_duration_model(spark, fleet).toPandas().merge(known)
 
     def error(predicted: pd.Series) -> float:
         return np.abs(np.log1p(predicted) - np.log1p(scored.actual_seconds)).mean()
@@ -52,8 +81,8 @@ def test_unseen_databases_get_the_duration_of_their_kind(spark, tmp_path):
     assert values_of(predicted, "predicted_seconds") == pytest.approx([60, 60], rel=0.05)
 
 
-def test_risk_ranks_failures_above_successes(spark, medium_fleet, tmp_path):
-    scored = queries.backup_failure_risk(spark, medium_fleet, str(tmp_path)).toPandas()
+def test_risk_ranks_failures_above_successes(spark, fleet, tmp_path):
+    scored = queries.backup_failure_risk(spark, fleet, str(tmp_path)).toPandas()
     failures, successes = scored.failed.sum(), (~scored.failed).sum()
     area_under_curve = (scored.risk.rank()[scored.failed].mean() - (failures + 1) / 2) / successes
     assert scored.risk.between(0, 1).all()
@@ -75,8 +104,8 @@ def test_risk_is_defined_without_any_history(spark, tmp_path):
     assert len(risks) == 2 and all(0 < risk < 1 for risk in risks)
 
 
-def test_clusters_are_tight_and_repeatable(spark, medium_fleet, tmp_path):
-    clustered = queries.backup_habit_clusters(spark, medium_fleet, str(tmp_path))
+def test_clusters_are_tight_and_repeatable(spark, fleet, tmp_path):
+    clustered = queries.backup_habit_clusters(spark, fleet, str(tmp_path))
     databases = clustered.toPandas()
     points = np.log1p(databases[list(COUNTS)])
     within = (points - points.groupby(databases.cluster_id).transform("mean")) ** 2
@@ -85,7 +114,7 @@ def test_clusters_are_tight_and_repeatable(spark, medium_fleet, tmp_path):
 
     centres = StoredTable(spark, f"{tmp_path}/habit_centres", ["cluster_id"]).read()
     assert sum(values_of(centres, "database_count")) == len(databases)
-    reshuffled = Fleet(spark, medium_fleet).command_log.repartition(5)
+    reshuffled = Fleet(spark, fleet).command_log.repartition(5)
     assert values_of(habit_clusters(reshuffled)) == values_of(clustered)
 
 

@@ -10,13 +10,13 @@ from tests.building import at, backup, instance, values_of, write_fleet
 from tests.comparing import defined_rows
 
 
-def test_quantiles_are_within_their_rank_error(spark, medium_fleet):
+def test_quantiles_are_within_their_rank_error(spark, any_fleet):
     groups = defaultdict(list)
-    for row in defined_rows("good_backups", medium_fleet):
+    for row in defined_rows("good_backups", any_fleet):
         if row["backup_type"] and row["duration_us"] >= 0:
             groups[row["end_time"].date(), row["backup_type"]].append(row["duration_us"] / 1e6)
 
-    rows = queries.approx_backup_duration_quantiles(spark, medium_fleet).collect()
+    rows = queries.approx_backup_duration_quantiles(spark, any_fleet).collect()
     assert len(rows) == len(groups)
     for row in rows:
         durations = sorted(groups[row.backup_date, row.backup_type])
@@ -27,12 +27,12 @@ def test_quantiles_are_within_their_rank_error(spark, medium_fleet):
             assert durations[lowest - 1] <= row[name] <= durations[highest - 1]
 
 
-def test_distinct_databases_are_within_five_percent(spark, medium_fleet):
+def test_distinct_databases_are_within_five_percent(spark, any_fleet):
     days = defaultdict(list)
-    for row in defined_rows("good_backups", medium_fleet):
+    for row in defined_rows("good_backups", any_fleet):
         days[row["end_time"].date()].append((row["instance"], row["db_key"]))
 
-    rows = queries.approx_protected_databases(spark, medium_fleet).collect()
+    rows = queries.approx_protected_databases(spark, any_fleet).collect()
     assert sorted(row.backup_date for row in rows) == sorted(days)
     for row in rows:
         assert row.backup_count == len(days[row.backup_date])
@@ -73,8 +73,13 @@ def test_incidents_are_blamed_on_what_was_broken(spark, tmp_path):
     ]
 
 
-def test_every_failure_is_in_exactly_one_incident(spark, medium_fleet):
-    incidents = queries.backup_incident_causes(spark, medium_fleet).collect()
-    failures = sum(row["failed"] for row in defined_rows("backup_attempts", medium_fleet))
+def test_incidents_bundle_the_sample_failures(spark, medium_fleet):
+    sizes = values_of(queries.backup_incident_causes(spark, medium_fleet), "failure_count")
+    assert len(sizes) < sum(sizes) / 2
+
+
+def test_every_failure_is_in_exactly_one_incident(spark, any_fleet):
+    incidents = queries.backup_incident_causes(spark, any_fleet).collect()
+    failures = sum(row["failed"] for row in defined_rows("backup_attempts", any_fleet))
     assert sum(row.failure_count for row in incidents) == failures
-    assert len({row.incident_id for row in incidents}) == len(incidents) < failures / 2
+    assert len({row.incident_id for row in incidents}) == len(incidents) < failures
