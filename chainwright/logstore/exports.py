@@ -16,8 +16,12 @@ _TIME = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9
 
 # Fields are read as variants, which remember whether a 1 was written as a number or as a string.
 _FIELDS = ", ".join(f"{key} variant" for key in [*SERVER_COLUMN_NAMES.values(), "_seal"])
-_SEALED_LINE = f"array<struct<{_FIELDS}>>"
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_SEALED_LINE = f"objects array<struct<{_FIELDS}>>, damage string"
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "damage",
+}
 
 
 def parse_lines(exports: DataFrame) -> DataFrame:
@@ -25,10 +29,16 @@ def parse_lines(exports: DataFrame) -> DataFrame:
     # Spark stops reading after the first JSON value. Putting a sealed value behind the line
     # proves that the line held exactly one.
     seal = F.xxhash64("line")
-    sealed = F.concat(F.lit("["), "line", F.lit(',{"_seal":'), seal.cast("string"), F.lit("}]"))
+    sealed = F.concat(
+        F.lit('{"objects":['), "line", F.lit(',{"_seal":'), seal.cast("string"), F.lit("}]}")
+    )
     parsed = exports.withColumn("json", F.from_json(sealed, _SEALED_LINE, _STRICT_JSON))
-    record, trailer = F.get("json", 0), F.get("json", 1)
-    is_one_object = record.isNotNull() & trailer["_seal"].try_cast("long").eqNullSafe(seal)
+    record, trailer = F.get("json.objects", 0), F.get("json.objects", 1)
+    is_one_object = (
+        F.col("json.damage").isNull()
+        & record.isNotNull()
+        & trailer["_seal"].try_cast("long").eqNullSafe(seal)
+    )
 
     is_valid = F.lit(True)
     for name, key in SERVER_COLUMN_NAMES.items():

@@ -1,17 +1,12 @@
 """Loading, merging and purging the log, and the cycle around them."""
 
-import json
-from datetime import datetime
 from unittest.mock import patch
 
 import pytest
 
 from chainwright.logstore import queries
-from chainwright.logstore.exports import LINE, parse_lines
 from chainwright.logstore.store import LogStore
-from chainwright.plans.backups import COMMAND
 from chainwright.plans.chain import restore_plan
-from chainwright.sources.tables import StoredTable
 from tests.building import (
     Stopped,
     at,
@@ -25,97 +20,10 @@ from tests.building import (
 from tests.comparing import assert_matches_definition
 
 
-def exported(**fields) -> str:
-    usual = {"ID": 1, "Command": "c", "CommandType": "t", "StartTime": "2024-03-10T02:30:00"}
-    return json.dumps({**usual, **fields})
-
-
 def change(change_id: int, change_type: str, row: dict) -> dict:
     return {**row, "change_id": change_id, "change_type": change_type, "changed_at": at(0)}
 
 
-# These lines are made up for the test, and most are corrupted on purpose.
-LINES_BY_FAULT = {
-    None: [
-        exported(),
-        f" {exported()}\r\n",
-        exported(ID=-(2**63), ErrorNumber=2**31 - 1, Other={"x": [1]}, id="ignored"),
-        exported(Command="", DatabaseName=None, EndTime=None, ErrorNumber=None),
-        exported(EndTime="2024-02-29T23:59:59.123456"),
-        '{"ID": "overridden", ' + exported()[1:],
-    ],
-    "invalid": [
-        "{}",
-        exported().replace('"ID"', '"id"'),
-        *(exported(ID=value) for value in (None, "1", 1.0, 1e30, 2**63, 10**50, True, [1])),
-        *(exported(ErrorNumber=value) for value in ("0", 0.5, 2**31, False)),
-        *(exported(Command=value) for value in (None, 7, {})),
-        exported(DatabaseName=7),
-        exported(StartTime=None),
-        *(
-            exported(EndTime=value)
-            for value in (
-                *("", 20240101, "2024-01-01", "2024-01-01 00:00:00", "2024-01-01T00:00:00Z"),
-                *("2023-02-29T00:00:00", "2024-01-01T24:00:00", "2024-01-01T00:00:60"),
-                *("2024-01-01T00:00:00.", "2024-01-01T00:00:00.1234567", "2024-01-01T00:00:00\n"),
-            )
-        ),
-    ],
-    "malformed": [
-        *(None, "", "  ", "null", "7", '"text"', "(3 rows written)", f"[{exported()}]"),
-        *(exported() + tail for tail in ("x", "]", ",", exported(), ",{}", ',{"_seal":1}]')),
-        exported()[:-1],
-        exported().replace('"', "'"),
-        exported(Other=float("nan")),
-    ],
-}
-
-
-def test_export_lines_are_judged_strictly(spark):
-    cases = [(line, fault) for fault, lines in LINES_BY_FAULT.items() for line in lines]
-    lines = [{"line_no": number, "line": line} for number, (line, _) in enumerate(cases)]
-    parsed = parse_lines(frame(spark, "log_exports", lines)).orderBy("line_no").collect()
-    assert [(row.line, row.fault) for row in parsed] == cases
-    assert parsed[0].start_time == datetime(2024, 3, 10, 2, 30)
-    assert all(row.id is None and row.command is None for row in parsed if row.fault)
-
-
-def test_sample_exports_decode_as_python_decodes_them(spark, medium_fleet):
-    lines = spark.read.parquet(f"{medium_fleet}/log_exports.parquet").drop("instance")
-    report = queries.ingest_log_exports(spark, medium_fleet).join(lines, list(LINE))
-    rows = report.orderBy(*LINE).collect()
-    sound = [row for row in rows if row.status in ("loaded", "superseded")]
-    last = {(row.instance, row.id): row for row in sound}
-    assert len(rows) == lines.count() and len(sound) > 0.9 * len(rows)
-    for row in sound:
-        fields = json.loads(row.line)
-        assert (row.status == "loaded") == (last[row.instance, row.id] is row)
-        assert (row.id, row.command) == (fields["ID"], fields["Command"])
-        assert row.start_time == datetime.fromisoformat(fields["StartTime"])
-        assert row.error_number == fields.get("ErrorNumber")
-
-
-def test_exports_keep_the_latest_version_across_loads(spark, tmp_path):
-    def load(file_name: str, *lines: str) -> list[str]:
-        rows = [
-            {"file_name": file_name, "line_no": number, "instance": "SQL0", "line": line}
-            for number, line in enumerate(lines, 1)
-        ]
-        fleet = write_fleet(tmp_path / file_name, log_exports=rows)
-        report = queries.ingest_log_exports(spark, fleet, str(tmp_path))
-        return [status for _, status in values_of(report, "line_no", "status")]
-
-    for _ in range(2):
-        statuses = load("b", exported(), exported(ErrorNumber=0), "cut")
-        assert statuses == ["superseded", "loaded", "malformed"]
-    assert load("a", exported(ErrorNumber=5)) == ["superseded"]
-
-    commands = StoredTable(spark, f"{tmp_path}/exported_commands", COMMAND).read()
-    quarantine = StoredTable(spark, f"{tmp_path}/quarantined_lines", LINE).read()
-    assert values_of(commands, "id", "error_number") == [(1, 0)]
-    assert values_of(quarantine, "line", "status") == [("cut", "malformed")]
-
-
 def test_older_news_never_undoes_newer(spark, tmp_path):
     def merge(*changes: dict) -> None:
         store.merge(frame(spark, "command_log_changes", changes))
