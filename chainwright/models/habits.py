@@ -1,5 +1,7 @@
 """Finding the fleet's backup regimes by clustering databases on their backup counts."""
 
+from math import ceil
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -12,9 +14,9 @@ from chainwright.sources.workspace import materialize
 
 COUNTS = {"full_count": FULL, "diff_count": DIFF, "log_count": LOG}
 
-# K-means draws its start per partition, so a repeatable result needs a fixed layout.
-_PARTITIONS = 8
-_SEED = 1
+_HABITS_PER_PARTITION = 100_000
+# A single start can end in a poor local optimum, so the best of several is taken.
+_STARTS = 4
 
 
 def habit_clusters(log: DataFrame, clusters: int = 6) -> DataFrame:
@@ -27,17 +29,20 @@ def habit_clusters(log: DataFrame, clusters: int = 6) -> DataFrame:
         .groupBy(*DATABASE)
         .agg(*(F.count_if(is_type(kind)).alias(name) for name, kind in COUNTS.items()))
     )
+    weighted = databases.groupBy(*COUNTS).count()
+    habit_count = weighted.count()
+    if habit_count < 2:
+        return databases.withColumn("cluster_id", F.lit(0))
+    # K-means draws its start per partition, so the layout may depend on nothing but the data.
     habits = materialize(
-        databases.groupBy(*COUNTS)
-        .count()
-        .repartition(_PARTITIONS, *COUNTS)
+        weighted.repartition(ceil(habit_count / _HABITS_PER_PARTITION), *COUNTS)
         .sortWithinPartitions(*COUNTS)
         .withColumn("features", array_to_vector(F.array(*map(F.log1p, COUNTS))))
     )
-    if habits.count() < 2:
-        return databases.withColumn("cluster_id", F.lit(0))
-    k_means = KMeans(k=clusters, weightCol="count", predictionCol="cluster_id", seed=_SEED)
-    assigned = k_means.fit(habits).transform(habits).select(*COUNTS, "cluster_id")
+    k_means = KMeans(k=clusters, weightCol="count", predictionCol="cluster_id")
+    fits = [k_means.setSeed(seed).fit(habits) for seed in range(_STARTS)]
+    tightest = min(fits, key=lambda fit: fit.summary.trainingCost)
+    assigned = tightest.transform(habits).select(*COUNTS, "cluster_id")
     return lookup(databases, assigned, list(COUNTS))
 
 
