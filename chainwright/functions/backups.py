@@ -98,14 +98,14 @@ def folder_text() -> Column:
 
 
 @cache
-def folder_type(text: str, include_copy_only: bool = True) -> Column:
+def folder_type(include_copy_only: bool = True) -> Column:
     """The backup type that the folders in the ``folder_text`` column imply, if any.
 
     With ``include_copy_only`` off, the copy-only folders imply no type.
     """
     return F.coalesce(
         *(
-            F.when(in_folder(F.col(text), folder), backup_type)
+            F.when(in_folder(F.col("folder_text"), folder), backup_type)
             for folder, backup_type in TYPE_FOLDERS.items()
             if include_copy_only or not folder.endswith("COPY_ONLY")
         )

@@ -6,7 +6,7 @@ A failure belongs to the first of these that applies:
 ``instance``      its instance was down, and the same error hit several of its databases
 ``database``      neither; the incident lasts until the database's next success of that kind
 
-Successes count as much as failures do: a host that others write to meanwhile is not to blame.
+Successes count as much as failures do: a host that takes most backups meanwhile is not to blame.
 """
 
 from datetime import timedelta
@@ -47,6 +47,12 @@ def incident_causes(log: DataFrame, history: DataFrame, instances: DataFrame) ->
         F.mode("error_number", deterministic=True).alias("main_error"),
     )
 
+    report = incidents.join(_failed_job_runs(failures, history), "incident_id")
+    return report.select(*("blamed.*" if name == "blamed" else name for name in report.columns))
+
+
+def _failed_job_runs(failures: DataFrame, history: DataFrame) -> DataFrame:
+    """Per incident, the failed job runs that started on its instances in the slots it touched."""
     failed_runs = (
         history.where(F.col("outcome") == "failed")
         .select(*RUN)
@@ -55,13 +61,11 @@ def incident_causes(log: DataFrame, history: DataFrame, instances: DataFrame) ->
         .count()
     )
     hit = failures.select("incident_id", "instance", "slot").distinct()
-    run_counts = (
+    return (
         lookup(hit, failed_runs, ["instance", "slot"])
         .groupBy("incident_id")
         .agg(F.coalesce(F.sum("count"), F.lit(0)).alias("failed_job_runs"))
     )
-    report = incidents.join(run_counts, "incident_id")
-    return report.select(*("blamed.*" if name == "blamed" else name for name in report.columns))
 
 
 def _blamed_failures(log: DataFrame, instances: DataFrame) -> DataFrame:

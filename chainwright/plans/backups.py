@@ -27,9 +27,9 @@ STATEMENT_INPUTS = ("backup_type", "command_type", "command")
 def attempts(log: DataFrame, include_copy_only: bool = True) -> DataFrame:
     """Every backup command, with db_key, backup_type and an upper-cased command_type."""
     backups = log.where(is_backup()).withColumns(
-        {"command_type": F.upper("command_type"), "db_key": db_key(), "backup_type": folder_text()}
+        {"command_type": F.upper("command_type"), "db_key": db_key(), "folder_text": folder_text()}
     )
-    return backups.withColumn("backup_type", folder_type("backup_type", include_copy_only))
+    return backups.withColumn("backup_type", folder_type(include_copy_only)).drop("folder_text")
 
 
 def completed(log: DataFrame, include_copy_only: bool = True) -> DataFrame:
