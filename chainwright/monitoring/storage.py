@@ -28,14 +28,10 @@ def storage_usage(files: DataFrame) -> DataFrame:
         F.coalesce("size_bytes", F.lit(0)).alias("total_bytes"),
         F.col("modified_at").alias("newest_at"),
     )
-    levels = (
-        each_file.groupBy("instance", "parent")
-        .agg(*totals)
-        .withColumn("pieces", F.array_remove(F.split(F.lower("parent"), r"[\\/]"), ""))
-        .select("*", F.posexplode("pieces"))
-    )
+    pieces = F.array_remove(F.split(F.lower("parent"), r"[\\/]"), "")
+    levels = each_file.groupBy("instance", "parent").agg(*totals).select("*", F.posexplode(pieces))
     depth = F.col("pos") + 1
-    folder = F.array_join(F.slice("pieces", 1, depth), "\\")
+    folder = F.array_join(F.slice(pieces, 1, depth), "\\")
     return levels.groupBy("instance", folder.alias("folder"), depth.alias("depth")).agg(*totals)
 
 

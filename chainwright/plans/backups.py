@@ -56,10 +56,14 @@ def stripes(backups: DataFrame) -> DataFrame:
 
 def completed_backups(log: DataFrame, include_copy_only: bool = True) -> DataFrame:
     """Each successful backup with its type, the type's rank and its file extension's position."""
-    backups = once(completed(log, include_copy_only), "database_name", "db_key", *STATEMENT_INPUTS)
-    return backups.withColumns(
-        {"backup_type_order": type_rank(), "filechar": extension_position()}
-    ).drop("command_type", "command")
+    return once(
+        completed(log, include_copy_only),
+        "database_name",
+        "db_key",
+        "backup_type",
+        type_rank().alias("backup_type_order"),
+        extension_position().alias("filechar"),
+    )
 
 
 def restore_statements(log: DataFrame) -> DataFrame:

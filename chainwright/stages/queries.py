@@ -6,7 +6,7 @@ come in the order of the work: reading, choosing the chain, wording it, and plac
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainwright.catalog import steps
@@ -22,7 +22,7 @@ from chainwright.functions import paths, statements, times
 from chainwright.functions.backups import DIFF, is_type, type_rank
 from chainwright.operators.joins import lookup
 from chainwright.plans import chain
-from chainwright.plans.backups import COMMAND, DATABASE, STATEMENT_INPUTS, completed, once
+from chainwright.plans.backups import DATABASE, completed, once
 from chainwright.scripts import layout, publish
 from chainwright.scripts.queries import restore_script
 from chainwright.scripts.retention import HOURS, RetentionPolicy
@@ -39,10 +39,6 @@ def _bounded_backups(spark: SparkSession, data_dir: str) -> DataFrame:
     return chain.with_bounds(backups).where(chain.has_chain())
 
 
-def _per_backup(spark: SparkSession, data_dir: str, value: Column) -> DataFrame:
-    return once(_backups(spark, data_dir), *STATEMENT_INPUTS).select(*COMMAND, value)
-
-
 def _sections(spark: SparkSession, data_dir: str) -> DataFrame:
     fleet = Fleet(spark, data_dir)
     return layout.sections(chain.restore_plan(fleet.command_log), fleet.instances)
@@ -146,18 +142,18 @@ def restore_order(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extension_position(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the first backup file extension stands in each completed backup's statement."""
-    return _per_backup(spark, data_dir, statements.extension_position().alias("filechar"))
+    return once(_backups(spark, data_dir), statements.extension_position().alias("filechar"))
 
 
 def truncate_command(spark: SparkSession, data_dir: str) -> DataFrame:
     """The part of each completed backup's statement that its restore statement is made from."""
-    return _per_backup(spark, data_dir, statements.truncated_command().alias("kept_text"))
+    return once(_backups(spark, data_dir), statements.truncated_command().alias("kept_text"))
 
 
 def rewrite_verbs(spark: SparkSession, data_dir: str) -> DataFrame:
     """That part of each statement, with its backup phrases turned into restore phrases."""
     rewritten = statements.rewrite_verbs(statements.truncated_command())
-    return _per_backup(spark, data_dir, rewritten.alias("rewritten_text"))
+    return once(_backups(spark, data_dir), rewritten.alias("rewritten_text"))
 
 
 def restore_options(spark: SparkSession, data_dir: str) -> DataFrame:
