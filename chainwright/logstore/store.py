@@ -84,10 +84,12 @@ class LogStore:
     def merge(self, changes: DataFrame) -> "LogStore":
         """Apply inserts, updates and deletes, in whichever order and however often they come.
 
-        Only rows that were changed before need a look, and Parquet statistics skip the others.
+        Only a stored change that is at least as new as the oldest of these can outrank one, so
+        Parquet statistics let the comparison skip nearly all of the table.
         """
-        applied = self.table.read().select(*COMMAND, F.col("last_change_id").alias("applied"))
-        applied = applied.where(F.col("applied").isNotNull())
+        oldest = changes.agg(F.min("change_id")).first()[0]
+        recent = self.table.read().where(F.col("last_change_id") >= oldest)
+        applied = recent.select(*COMMAND, F.col("last_change_id").alias("applied"))
         compared = latest_changes(changes).join(applied, list(COMMAND), "left")
         is_newer = F.col("applied").isNull() | (F.col("last_change_id") > F.col("applied"))
         self.table.upsert(compared.where(is_newer).drop("applied"))

@@ -15,9 +15,11 @@ from pyspark.sql.types import StructType
 from chainwright.operators.joins import matching
 from chainwright.sources.workspace import Location, materialize
 
+# So many patches are folded into one, or into the snapshot once they have this share of its size.
 MAX_PATCHES = 32
+REWRITE_SHARE = 0.1
 
-_VERSION_NAME = re.compile(r"\d{10}-(snapshot|patch)")
+_VERSION_NAME = re.compile(r"\d{10}-(snapshot|patch|folded)")
 
 
 class StoredTable:
@@ -40,18 +42,12 @@ class StoredTable:
         if not versions:
             raise FileNotFoundError(f"No table has been written at {self.path}")
         snapshot, *patches = versions
-        self._schema = self._schema or self.spark.read.parquet(snapshot).schema
-        rows = self.spark.read.schema(self._schema).parquet(snapshot)
+        rows = self._read(snapshot, [snapshot])
         if not patches:
             return rows
-        patch_schema = f"{self._schema.toNullable().toDDL()}, _removed boolean, _version int"
-        changes = self.spark.read.schema(patch_schema).parquet(*patches)
-        untouched = rows.join(changes, self.key, "left_anti").select(rows.columns)
-        if len(patches) > 1:
-            newest_first = Window.partitionBy(self.key).orderBy(F.desc("_version"))
-            changes = changes.withColumn("_age", F.row_number().over(newest_first))
-            changes = changes.where(F.col("_age") == 1)
-        return untouched.unionByName(changes.where(~F.col("_removed")).select(rows.columns))
+        untouched = rows.join(self._read(snapshot, patches), self.key, "left_anti")
+        changed = self._newest_changes(snapshot, patches).where(~F.col("_removed"))
+        return untouched.select(rows.columns).union(changed.select(rows.columns))
 
     def read_or_empty(self, like: DataFrame) -> DataFrame:
         """The rows as they are now, or none with the columns of ``like`` before the first write."""
@@ -99,7 +95,29 @@ class StoredTable:
             return self.replace(changes.where(~F.col("_removed")).drop("_removed"))
         version = self._next_version()
         self._write(changes.withColumn("_version", F.lit(version)), version, "patch")
-        return self.replace(self.read()) if len(versions) >= MAX_PATCHES else self
+        return self._fold_patches() if len(versions) >= MAX_PATCHES else self
+
+    def _fold_patches(self) -> "StoredTable":
+        snapshot, *patches = versions = self._live_versions()
+        snapshot_size, *patch_sizes = (Location(self.spark, path).size_bytes() for path in versions)
+        if sum(patch_sizes) > REWRITE_SHARE * snapshot_size:
+            return self.replace(self.read())
+        self._write(self._newest_changes(snapshot, patches), self._next_version(), "folded")
+        return self
+
+    def _newest_changes(self, snapshot: str, patches: list[str]) -> DataFrame:
+        """The last change that the patches make to each key."""
+        changes = self._read(snapshot, patches, "_removed boolean", "_version int")
+        if len(patches) == 1:
+            return changes
+        age = F.row_number().over(Window.partitionBy(self.key).orderBy(F.desc("_version")))
+        return changes.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
+
+    def _read(self, snapshot: str, paths: list[str], *more_columns: str) -> DataFrame:
+        """The files at ``paths`` with the columns of the snapshot."""
+        self._schema = self._schema or self.spark.read.parquet(snapshot).schema
+        columns = ", ".join([self._schema.toNullable().toDDL(), *more_columns])
+        return self.spark.read.schema(columns).parquet(*paths)
 
     def _write(self, rows: DataFrame, version: int, kind: str) -> None:
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
@@ -112,11 +130,13 @@ class StoredTable:
         return max((int(name.split("-")[0]) for name in self._version_names()), default=0) + 1
 
     def _live_versions(self) -> list[str]:
-        """Paths of the newest complete snapshot and of the complete patches after it."""
+        """Paths of the newest complete snapshot and of the patches that still apply to it."""
         live = []
         for name in reversed(self._version_names()):
-            if self._folder.holds(f"{name}/_SUCCESS"):
+            is_snapshot = name.endswith("snapshot")
+            was_folded = not is_snapshot and live and live[0].endswith("folded")
+            if not was_folded and self._folder.holds(f"{name}/_SUCCESS"):
                 live.insert(0, f"{self.path}/{name}")
-                if name.endswith("snapshot"):
+                if is_snapshot:
                     return live
         return []

@@ -54,6 +54,10 @@ class Location:
         """When it was last written, in milliseconds since 1970."""
         return self._file_system.getFileStatus(self._path).getModificationTime()
 
+    def size_bytes(self) -> int:
+        """The size of the file, or of all files in the folder."""
+        return self._file_system.getContentSummary(self._path).getLength()
+
     def holds(self, name: str) -> bool:
         """Whether this relative path exists."""
         return self._file_system.exists(self._path.suffix(f"/{name}"))

@@ -118,3 +118,12 @@ def test_many_patches_are_folded_into_a_snapshot(table, rows, monkeypatch):
     table.upsert(rows(a=1)).upsert(rows(b=2)).upsert(rows(a=3))
     assert values_of(table.read()) == [("a", 3), ("b", 2)]
     assert all("4-snapshot" in file for file in table.read().inputFiles())
+
+
+def test_small_patches_are_folded_without_rewriting_the_snapshot(table, rows, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_PATCHES", 2)
+    table.replace(rows(gone=0, **{f"key{number}": number + 10 for number in range(10_000)}))
+    table.upsert(rows(a=1)).remove(rows(gone=0)).upsert(rows(a=2, b=3))
+    assert values_of(table.read().where("value < 10")) == [("a", 2), ("b", 3)]
+    versions = {Path(file).parent.name.lstrip("0") for file in table.read().inputFiles()}
+    assert versions == {"1-snapshot", "6-folded"}
