@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from chainwright.operators.joins import lookup
 from chainwright.plans.backups import COMMAND, DATABASE, completed, once, stripes
-from chainwright.plans.chain import has_chain, in_chain, with_bounds
+from chainwright.plans.chain import chain_steps, has_chain, in_chain, with_bounds
 from chainwright.plans.history import chain_periods, with_plan_extent
 
 FILE = ("instance", "path_key")
@@ -45,6 +45,21 @@ def recoverable_points(members: DataFrame, files: DataFrame) -> DataFrame:
     )
 
 
+def outage_impact(log: DataFrame) -> DataFrame:
+    """Per storage host and database with a file on it: how far the plan gets without that host.
+
+    One stripe is enough to lose a backup, and the plan stops at the first that is lost. A null
+    storage_host stands for the server's own disks, which go down with the server.
+    """
+    files = stripes(chain_steps(completed(log)))
+    held = files.select("storage_host", *DATABASE, "step_count", "step_no", "id").distinct()
+    return held.groupBy("storage_host", *DATABASE, "step_count").agg(
+        F.count("*").alias("steps_on_host"),
+        F.min("id").alias("first_lost_id"),
+        (F.min("step_no").cast("long") - 1).alias("usable_steps"),
+    )
+
+
 def spoiled_scripts(runs: DataFrame, log: DataFrame, files: DataFrame) -> DataFrame:
     """The ``script_runs`` whose script restores some backup that is no longer in storage."""
     lost = missing_files(completed(log), files)

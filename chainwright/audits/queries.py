@@ -89,6 +89,11 @@ def available_restore_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return available_plan(fleet.command_log, lost)
 
 
+def storage_outage_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each database's plan gets if a storage host, or the server's own disk, is lost."""
+    return files.outage_impact(Fleet(spark, data_dir).command_log)
+
+
 def spoiled_scripts(spark: SparkSession, data_dir: str, mode: str = BESIDE_BACKUPS) -> DataFrame:
     """Scripts of earlier job runs that no longer work, because backups in them are gone."""
     location, fleet = ScriptLocation(mode), Fleet(spark, data_dir)

@@ -88,6 +88,11 @@ def position() -> Running:
     return up_to(F.sum, F.lit(1))
 
 
+def id_block(id_column: str = "id") -> Column:
+    """The number of the fixed range of ids that holds this one."""
+    return F.shiftright(id_column, ID_BLOCK_BITS)
+
+
 def along_ids(rows: DataFrame, keys: Sequence[str], **columns: Running) -> DataFrame:
     """Add running columns in order of ``id``.
 
@@ -97,7 +102,7 @@ def along_ids(rows: DataFrame, keys: Sequence[str], **columns: Running) -> DataF
     """
     # Spark would infer this filter for one of the two reads only, and then not share them.
     keyed = rows.where(reduce(and_, (F.col(key).isNotNull() for key in keys)))
-    blocks = keyed.withColumn(_BLOCK, F.shiftright("id", ID_BLOCK_BITS))
+    blocks = keyed.withColumn(_BLOCK, id_block())
     return _across_blocks(blocks, keys, ["id"], columns)
 
 

@@ -5,17 +5,19 @@ The last of its full and differential is the chain's boundary. Latest means high
 time, since server clocks get set back.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chainwright.functions.backups import DIFF, FULL, id_of, is_type
 from chainwright.functions.statements import restore_command
-from chainwright.operators.running import Running, along_ids, overall, position
-from chainwright.plans.backups import DATABASE, STATEMENT_INPUTS, completed, once
-from chainwright.sources.workspace import materialize
+from chainwright.operators.running import Running, along_ids, before, id_block, overall, position
+from chainwright.plans.backups import COMMAND, DATABASE, STATEMENT_INPUTS, completed, once
 
 PLAN_COLUMNS = ("instance", "database_name", "step_no", "id", "backup_type", "restore_command")
 
+# One database's backups in one range of ids. The hash comes first since it is fastest to sort by.
+_BLOCK = ("block_hash", *DATABASE, "block")
+
 
 def chain_bounds(backups: DataFrame) -> DataFrame:
     """One row per database that has a full backup, with full_id and boundary_id."""
@@ -73,23 +75,80 @@ def as_steps(members: DataFrame, *columns: str, **more: Running) -> DataFrame:
     return steps.withColumn("restore_command", restore_command()).drop("command_type", "command")
 
 
+def chain_steps(backups: DataFrame, keep_waiting: bool = False) -> DataFrame:
+    """The completed ``backups`` that a chain needs, once, with step_no, step_count and bounds.
+
+    Whole rows are shuffled just once, by database and block of ids: what a block has to know
+    about the rest of its chain comes from summaries. With ``keep_waiting``, a database without a
+    full keeps the backups that a late one could still need, without a step_no.
+    """
+    rows = backups.withColumns(
+        {"block": id_block(), "block_hash": F.xxhash64(*DATABASE, id_block())}
+    )
+    blocks = _live_blocks(rows)
+    needed = rows.join(blocks if keep_waiting else blocks.where(has_chain()), list(_BLOCK)).where(
+        F.col("boundary_id").isNull() | is_base() | follows_base()
+    )
+    in_block = Window.partitionBy(*_BLOCK).orderBy("id")
+    numbered = needed.withColumns(
+        {
+            "step_no": F.when(has_chain(), F.col("steps_before") + F.dense_rank().over(in_block)),
+            "is_repeat": F.lag("id").over(in_block).eqNullSafe(F.col("id")),
+        }
+    )
+    steps = numbered.where(~F.col("is_repeat")).withColumn("step_no", F.col("step_no").cast("int"))
+    return steps.drop("block_hash", "block", "steps_before", "is_repeat")
+
+
+def _live_blocks(rows: DataFrame) -> DataFrame:
+    """The blocks with backups that are not superseded, with bounds, steps_before and step_count.
+
+    A block's steps are the chain's full and differential, if it has them, and from the boundary
+    on its tail: the backups after its own last base. A block's set of ids is bounded by its width.
+    """
+    own_full, own_base = F.col("own_full_id"), F.col("own_base_id")
+    summaries = rows.groupBy(*_BLOCK).agg(
+        F.max(id_of(FULL)).alias("own_full_id"),
+        F.max(id_of(FULL, DIFF)).alias("own_base_id"),
+        F.collect_set("id").alias("ids"),
+    )
+    tail = F.filter("ids", lambda backup_id: own_base.isNull() | (backup_id > own_base))
+    counted = summaries.withColumn("tail_length", F.array_size(tail)).drop("ids")
+    database = Window.partitionBy(*DATABASE)
+    bounded = counted.withColumns(
+        {"full_id": F.max(own_full).over(database), "boundary_id": F.max(own_base).over(database)}
+    )
+    full, boundary = F.col("full_id"), F.col("boundary_id")
+    own_steps = (
+        F.when(own_full == full, 1).otherwise(0)
+        + F.when((own_base == boundary) & ~boundary.eqNullSafe(full), 1).otherwise(0)
+        + F.when(F.col("block") < id_block("boundary_id"), 0).otherwise(F.col("tail_length"))
+    )
+    earlier = before(F.sum, own_steps).over(DATABASE, ["block"])
+    return bounded.where(own_steps > 0).select(
+        *_BLOCK,
+        full,
+        boundary,
+        F.coalesce(earlier, F.lit(0)).alias("steps_before"),
+        F.sum(own_steps).over(database).alias("step_count"),
+    )
+
+
 def extend_chains(steps: DataFrame, backups: DataFrame) -> DataFrame:
     """Add completed ``backups`` to planned ``steps``, drop what they supersede and renumber.
 
     Steps have the plan's columns and db_key. Where a database has no full yet, the backups that a
     late one could still need are kept, without a step_no.
     """
-    pool = with_bounds(backups.unionByName(steps, allowMissingColumns=True))
-    needed = once(
-        pool.where(F.col("boundary_id").isNull() | is_base() | follows_base()),
+    pool = backups.unionByName(steps, allowMissingColumns=True)
+    return chain_steps(pool, keep_waiting=True).select(
+        *COMMAND,
         "db_key",
         "database_name",
         "backup_type",
         F.coalesce("restore_command", restore_command()).alias("restore_command"),
-        has_chain().alias("has_chain"),
+        "step_no",
     )
-    step_no = F.when(F.col("has_chain"), F.col("step_no"))
-    return number_steps(materialize(needed)).withColumn("step_no", step_no).drop("has_chain")
 
 
 def restore_plan(log: DataFrame, include_copy_only: bool = True) -> DataFrame:
@@ -105,7 +164,8 @@ def restore_plan(log: DataFrame, include_copy_only: bool = True) -> DataFrame:
     * The statement is cut at the first extension, which drops further stripes and ruins names
       that hold ``.bak``. Phrases are rewritten in names too, and ``TO URL`` is left as it is.
     """
-    return as_steps(chain_members(log, include_copy_only), "database_name").select(*PLAN_COLUMNS)
+    steps = chain_steps(completed(log, include_copy_only))
+    return steps.withColumn("restore_command", restore_command()).select(*PLAN_COLUMNS)
 
 
 def chain_bases(log: DataFrame) -> DataFrame:

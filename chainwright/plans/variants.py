@@ -23,7 +23,7 @@ from chainwright.plans.backups import COMMAND, DATABASE, STATEMENT_INPUTS, compl
 from chainwright.plans.chain import (
     as_steps,
     chain_bounds,
-    chain_members,
+    chain_steps,
     follows_base,
     has_chain,
     is_base,
@@ -93,14 +93,13 @@ def tail_log_plan(log: DataFrame, catalog: DataFrame) -> DataFrame:
         *LOGGED_RECOVERY_MODELS
     )
     databases = catalog.where(can_save_tail).select("instance", db_key().alias("db_key"))
-    members = matching(chain_members(log), databases)
-    steps = as_steps(members, "database_name", last_id=overall(F.max, F.col("id")))
+    steps = matching(chain_steps(completed(log)), databases)
 
-    without_replace = F.regexp_replace("restore_command", r", REPLACE;\z", ";")
+    without_replace = F.regexp_replace(restore_command(), r", REPLACE;\z", ";")
     member = F.struct("step_no", "id", "backup_type", without_replace.alias("statement"))
     save_tail = _tail_step(F.lit(0), "BACKUP LOG %s TO DISK")
     restore_tail = _tail_step(F.col("step_no") + 1, "RESTORE LOG %s FROM DISK")
-    is_last = F.col("id") == F.col("last_id")
+    is_last = F.col("step_no") == F.col("step_count")
     emitted = F.when(is_last, F.array(save_tail, member, restore_tail)).otherwise(F.array(member))
     return steps.select(*DATABASE, F.inline(emitted))
 

@@ -22,7 +22,7 @@ from chainwright.functions import paths, statements, times
 from chainwright.functions.backups import DIFF, is_type, type_rank
 from chainwright.operators.joins import lookup
 from chainwright.plans import chain
-from chainwright.plans.backups import DATABASE, completed, once
+from chainwright.plans.backups import COMMAND, DATABASE, completed, once
 from chainwright.scripts import layout, publish
 from chainwright.scripts.queries import restore_script
 from chainwright.scripts.retention import HOURS, RetentionPolicy
@@ -136,8 +136,8 @@ def chain_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def restore_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """The step number of each backup in its database's restore."""
-    members = chain.chain_members(Fleet(spark, data_dir).command_log)
-    return chain.number_steps(once(members, "db_key"))
+    steps = chain.chain_steps(completed(Fleet(spark, data_dir).command_log))
+    return steps.select(*COMMAND, "db_key", "step_no")
 
 
 def extension_position(spark: SparkSession, data_dir: str) -> DataFrame:

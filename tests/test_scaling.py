@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from chainwright.operators.joins import lookup
 from chainwright.operators.running import ID_BLOCK_BITS
 from chainwright.plans import queries
-from chainwright.plans.chain import number_steps
+from chainwright.plans.chain import chain_steps, number_steps
 from chainwright.registry import jobs
 
 
@@ -49,6 +49,23 @@ def test_one_long_chain_is_numbered_in_many_tasks(spark):
     assert all(task.right and task.rows < length / 2 for task in tasks.collect())
 
 
+def test_the_plan_shuffles_rows_once_and_summaries_three_times(spark, small_fleet, capsys):
+    plan = final_plan(queries.restore_plan(spark, small_fleet), capsys)
+    assert plan.count("Exchange hashpartitioning") == 4
+
+
+def test_one_long_chain_is_planned_in_many_tasks(spark):
+    length = 24 << ID_BLOCK_BITS
+    backup_type = F.when(F.col("id") == 0, "Full").otherwise("Log")
+    backups = spark.range(length).withColumns(
+        {"instance": F.lit("i"), "db_key": F.lit("hot"), "backup_type": backup_type}
+    )
+    tasks = chain_steps(backups).groupBy(F.spark_partition_id()).agg(
+        F.count("*").alias("rows"), F.bool_and(F.col("step_no") == F.col("id") + 1).alias("right")
+    )
+    assert all(task.right and task.rows < length / 2 for task in tasks.collect())
+
+
 def test_a_lookup_splits_a_hot_key_even_between_aggregations(spark, settings, capsys):
     settings(
         {
