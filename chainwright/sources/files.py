@@ -73,6 +73,13 @@ def list_files(folders: DataFrame, root: str) -> DataFrame:
     return _on_files(spread, _stat, root, f"{named}, modified_at timestamp_ntz, size_bytes bigint")
 
 
+def open_root(root: str) -> tuple[fs.FileSystem, str]:
+    """Arrow's file system for a root, and the root's path in it."""
+    if root.startswith("/"):
+        return fs.LocalFileSystem(), root
+    return fs.FileSystem.from_uri(root.replace("s3a://", "s3://", 1))
+
+
 def _on_files(rows: DataFrame, step: Callable[..., Rows], root: str, schema: str) -> DataFrame:
     result = StructType.fromDDL(schema)
     return rows.mapInArrow(partial(_run_step, step, root, to_arrow_schema(result)), result)
@@ -82,10 +89,7 @@ def _on_files(rows: DataFrame, step: Callable[..., Rows], root: str, schema: str
 def _run_step(
     step: Callable[..., Rows], root: str, schema: pa.Schema, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    if root.startswith("/"):
-        file_system, base = fs.LocalFileSystem(), root
-    else:
-        file_system, base = fs.FileSystem.from_uri(root.replace("s3a://", "s3://", 1))
+    file_system, base = open_root(root)
     rows = (row for batch in batches for row in batch.to_pylist())
     for results in batched(step(file_system, base, rows), _ROWS_PER_BATCH):
         yield pa.RecordBatch.from_pylist(list(results), schema)

@@ -62,6 +62,10 @@ class Location:
         """Whether this relative path exists."""
         return self._file_system.exists(self._path.suffix(f"/{name}"))
 
+    def remove(self) -> None:
+        """Delete it with all that it holds. This is only for what the running job has made."""
+        self._file_system.delete(self._path, True)
+
 
 def output_folder(spark: SparkSession, output: str | None) -> str:
     """Where a job writes: the caller's folder, or a fresh one in the shared folder."""
