@@ -3,33 +3,35 @@
 The algorithm is DC3 (Kärkkäinen, Sanders and Burkhardt, 2006), spread out as by Kulla and Sanders
 (2007). Triples at positions 1 and 2 modulo 3 are sorted and named by their order. The suffixes of
 the string of names are ranked by recursion. With those ranks, any two suffixes compare in constant
-time, which merges in the remaining third. The recursion ends once a name covers ``depth`` bytes,
-so suffixes are in order of their first ``depth`` bytes, and in no particular order beyond.
+time, which merges in the remaining third. The recursion ends where a few names cover ``depth``
+bytes, so suffixes are in order of their first ``depth`` bytes, and in no particular order beyond.
 
 The text lies in blocks, and a suffix ends with its block. Every sort is a sample sort over all
 blocks: records go to ranges between sampled splitters, and their ranks return to the blocks.
 
 The two strings of names stay interleaved instead of being joined end to end. So each level doubles
-the ``stride`` from a symbol to its successor, and a name never has to leave its block.
+the distance from a symbol to its successor, and a name never has to leave its block.
 """
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import pairwise
 
 import numpy as np
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
 from chainwright.llm.parcels import (
-    Inbox,
+    Contents,
     Parcel,
     Scratch,
+    contents_of,
     deliver,
+    open_each,
     run_starts,
     scatter,
     stable_order,
-    unpack,
 )
 
 OFFSET_BITS = 32
@@ -37,136 +39,234 @@ OFFSET_MASK = (1 << OFFSET_BITS) - 1
 
 # A rank is its range's number followed by its place in that range, so no counts are exchanged.
 _PLACE_BITS = 26
-_SAMPLES_PER_RANGE = 32
-# The last sort is the widest. Doing it in parts lowers the shuffle space that is held at once.
-_LAST_SORT_PARTS = 2
-_SUFFIX_FIELDS = 6
-_NOTHING = np.zeros((1, 0), np.int64)
+_SAMPLES_PER_RANGE = 60
+# A sort takes its ranges in so many turns, which divides the shuffle space that it holds at once.
+_TURNS = 4
+# Sorting by up to so many symbols is cheaper than another level of recursion.
+_LONGEST_TUPLE = 6
 
-Describe = Callable[[Inbox], np.ndarray]
-MakeRecords = Callable[[int, Inbox, Callable[[np.ndarray], np.ndarray]], np.ndarray]
-Order = Callable[[np.ndarray], np.ndarray]
+Wanted = Callable[[Contents], np.ndarray]
+Carry = Callable[[Contents, np.ndarray], Sequence[np.ndarray]]
+Visit = Callable[[np.ndarray], Iterable[Parcel]]
 
 
 @dataclass(frozen=True)
-class SuffixSorter:
-    """Sorts by the first ``depth`` bytes, in ranges of about ``range_size`` suffixes."""
+class _Naming:
+    """Sorts the ``width`` symbols at each sampled position, and names them by their order."""
 
-    scratch: Scratch
-    depth: int
-    range_size: int
+    level: int
+    width: int
 
-    def scan(
-        self, blocks: DataFrame, describe: Describe, visit: Callable[[np.ndarray], Iterable[Parcel]]
-    ) -> DataFrame:
-        """Show ``visit`` the suffix array, range by range, and return the parcels that it sends.
+    def fields(self, block: Contents) -> list[np.ndarray]:
+        symbols, stride = _symbols(self.level, block), 1 << self.level
+        return [_sampled(symbols, stride, skip) for skip in range(self.width)]
 
-        ``blocks`` holds each block's bytes as a parcel labelled "symbols". ``describe`` gives the
-        offsets of the suffixes that are wanted from a block, and below them any fields to carry
-        along. ``visit`` gets positions, ``block << OFFSET_BITS | offset``, above those fields.
-        """
-        names = self.scratch.write(deliver(blocks, _name_byte_triples))
-        ranks = self._rank(names, stride=2, covered=3)
-        known, make = blocks.union(ranks), partial(_described_suffixes, describe)
-        splitters = self._splitters(known, make, _suffix_order)
-        results = []
-        for part in range(_LAST_SORT_PARTS):
-            ranges = deliver(known, partial(_deal_suffixes, make, splitters, _LAST_SORT_PARTS, part))
-            results.append(self.scratch.write(deliver(ranges, partial(_visit_range, visit))))
-        self.scratch.remove(ranks)
-        return reduce(DataFrame.union, results)
-
-    def _rank(self, symbols: DataFrame, stride: int, covered: int) -> DataFrame:
-        """Replace a table of symbols, which cover so many bytes each, by their suffixes' ranks."""
-        if covered >= self.depth:
-            return self._replace([symbols], symbols.replace("symbols", "ranks", "label"))
-        sample_ranks = self._rank(self._name_triples(symbols, stride), 2 * stride, 3 * covered)
-        known, make = symbols.union(sample_ranks), partial(_all_suffixes, stride)
-        splitters = self._splitters(known, make, _suffix_order)
-        ranges = deliver(known, partial(_deal_suffixes, make, splitters, 1, 0))
-        ranks = deliver(deliver(ranges, _rank_range), partial(_gather, "ranks"))
-        return self._replace([symbols, sample_ranks], ranks)
-
-    def _name_triples(self, symbols: DataFrame, stride: int) -> DataFrame:
-        make = partial(_sampled_triples, stride)
-        splitters = self._splitters(symbols, make, _triple_order)
-        ranges = deliver(symbols, partial(_deal_triples, make, splitters))
-        names = deliver(deliver(ranges, _name_range), partial(_gather, "symbols"))
-        return self.scratch.write(names)
-
-    def _splitters(self, blocks: DataFrame, make: MakeRecords, order: Order) -> Broadcast:
-        """Records that cut the sorted whole into even ranges, from a few samples per range."""
-        share = min(1.0, _SAMPLES_PER_RANGE / self.range_size)
-        drawn = deliver(blocks, partial(_draw, make, share)).select("data").toArrow()["data"]
-        sample = np.concatenate([unpack(data) for data in drawn.to_pylist()], axis=1)
-        sample = sample[:, stable_order(sample[0])]
-        chosen = np.sort(order(sample)[_SAMPLES_PER_RANGE::_SAMPLES_PER_RANGE])
-        return self.scratch.spark.sparkContext.broadcast(sample[:, chosen])
-
-    def _replace(self, used: list[DataFrame], rows: DataFrame) -> DataFrame:
-        table = self.scratch.write(rows)
-        self.scratch.remove(*used)
-        return table
+    def records(self, block: Contents, fields: list, chosen: np.ndarray) -> np.ndarray:
+        at = np.flatnonzero(chosen)
+        return np.array([at, *(field[at] for field in fields)])
 
+    def splitters(self, sample: np.ndarray) -> np.ndarray:
+        chosen = sample[:, stable_order(*sample[1:])[_SAMPLES_PER_RANGE::_SAMPLES_PER_RANGE]]
+        return chosen[:, run_starts(*chosen[1:])]
 
-def _residues(count: int, stride: int) -> np.ndarray:
-    period = np.arange(3, dtype=np.int8).repeat(stride)
-    return np.tile(period, count // len(period) + 1)[:count]
+    def ranges(self, records: np.ndarray, splitters: np.ndarray, block: int) -> np.ndarray:
+        return _splitters_before(records[1:], splitters[1:], winning_ties=splitters.shape[1])
 
+    def send(self, records: np.ndarray, ranges: np.ndarray, splitters: np.ndarray) -> Iterator:
+        """Symbols that equal a splitter, as all frequent ones do, are named without being moved."""
+        below = np.pad(splitters[1:], ((0, 0), (1, 0)), constant_values=-1)
+        named = np.flatnonzero(records[1] == below[0][ranges])
+        named = named[(records[1:, named] == below[:, ranges[named]]).all(axis=0)]
+        yield from scatter(np.delete(ranges, named), "records", np.delete(records, named, axis=1))
+        if len(named):
+            names = np.array([records[0, named], ranges[named] << _PLACE_BITS])
+            yield -1 - names.item(0), {"named": names}
 
-def _everything(records: np.ndarray) -> np.ndarray:
-    return records
+    def finish(self, number: int, contents: Contents) -> Iterable[Parcel]:
+        if "named" in contents:
+            return _send_home(*contents["named"])
+        records = contents["records"].take(stable_order(*contents["records"][1:]), axis=1)
+        return _send_home(records[0], _ranks_in(number, run_starts(*records[1:])))
 
 
-def _draw(make: MakeRecords, share: float, block: int, inbox: Inbox) -> Iterator[Parcel]:
-    def some(records: np.ndarray) -> np.ndarray:
-        random, count = np.random.default_rng(block), records.shape[-1]
-        return records[..., random.choice(count, random.binomial(count, share), replace=False)]
+@dataclass(frozen=True)
+class _Merging:
+    """Sorts all suffixes of a string, given the ranks of the sampled ones, and ranks them."""
+
+    level: int
+
+    def fields(self, block: Contents) -> list[np.ndarray]:
+        """Two symbols, the residue, and the ranks of the next two sampled suffixes from here."""
+        first, stride = _symbols(self.level, block), 1 << self.level
+        periods = len(first) // (3 * stride) + 1
+        ranks = _padded(block["ranks"][0], 2 * stride * (periods + 1)).reshape(-1, 2, stride)
+        one, two, next_one = ranks[:-1, 0], ranks[:-1, 1], ranks[1:, 0]
+        residue = np.tile(np.arange(3, dtype=np.int8).repeat(stride), periods)
+        near, far = np.hstack([one, one, two]).ravel(), np.hstack([two, two, next_one]).ravel()
+        return [first, _padded(first[stride:], len(first)), residue, near, far]
+
+    records = _Naming.records
+
+    def splitters(self, sample: np.ndarray) -> np.ndarray:
+        """Only suffixes of residue 1, which any other compares with by one rank, by position."""
+        ones, step = sample[:, sample[3] == 1], _SAMPLES_PER_RANGE // 3
+        chosen = ones[:, stable_order(ones[4], ones[0])[step::step]]
+        return chosen[:, stable_order(chosen[0])]
+
+    def ranges(self, records: np.ndarray, splitters: np.ndarray, block: int) -> np.ndarray:
+        """Ties fall by block, so that a crowd of equal suffixes spreads over several ranges."""
+        _, first, _, residue, near, *_ = records
+        position, their_first, _, _, their_near, their_far, *_ = splitters
+        earlier = np.searchsorted(position, block << OFFSET_BITS)
+        sampled, remaining = np.flatnonzero(residue), np.flatnonzero(residue == 0)
+        ranges = np.empty_like(residue)
+        ranges[sampled] = _splitters_before([near[sampled]], [their_near], earlier)
+        keys = [first[remaining], near[remaining]]
+        ranges[remaining] = _splitters_before(keys, [their_first, their_far], earlier)
+        return ranges
+
+    def send(self, records: np.ndarray, ranges: np.ndarray, splitters: np.ndarray) -> Iterator:
+        return scatter(ranges, "records", records)
+
+    def finish(self, number: int, contents: Contents) -> Iterable[Parcel]:
+        positions = contents["records"][0][_suffix_order(contents["records"])]
+        return _send_home(positions, _ranks_in(number, np.ones(len(positions), bool)))
+
 
-    yield block, "sample", make(block, inbox, some)
+@dataclass(frozen=True)
+class _Visiting(_Merging):
+    """The last merge, which takes only the wanted suffixes and shows them to a caller."""
 
+    wanted: Wanted
+    carry: Carry
+    visit: Visit
 
-def _sampled_triples(stride: int, block: int, inbox: Inbox, choose: Callable) -> np.ndarray:
-    """Records of a position in the string of names, and the three symbols to be named."""
-    symbols = inbox["symbols"][0]
-    sampled = np.flatnonzero(_residues(len(symbols), stride))
-    chosen = choose(np.arange(len(sampled)))
-    padded, at = np.pad(symbols, (0, 2 * stride)), sampled[chosen]
-    triple = (padded[step * stride :][at] for step in range(3))
-    return np.array([block << OFFSET_BITS | chosen, *triple])
+    def records(self, block: Contents, fields: list, chosen: np.ndarray) -> np.ndarray:
+        at = np.flatnonzero(chosen & self.wanted(block))
+        return np.array([at, *(field[at] for field in fields), *self.carry(block, at)])
 
+    def finish(self, number: int, contents: Contents) -> Iterable[Parcel]:
+        position, _, _, _, _, _, *carried = contents["records"]
+        order = _suffix_order(contents["records"])
+        return self.visit(np.array([field[order] for field in (position, *carried)]))
 
-def _triple_order(triples: np.ndarray) -> np.ndarray:
-    return stable_order(*triples[1:])
 
+@dataclass(frozen=True)
+class SuffixSorter:
+    """Sorts by the first ``depth`` bytes, in ranges of about ``range_size`` suffixes."""
 
-def _name_byte_triples(block: int, inbox: Inbox) -> Iterator[Parcel]:
-    """Read as one number, three bytes are already a name that keeps their order."""
-    _, first, second, third = _sampled_triples(1, block, inbox, _everything)
-    yield block, "symbols", (first << 16 | second << 8 | third)[None]
+    scratch: Scratch
+    depth: int
+    range_size: int
 
+    def scan(self, blocks: DataFrame, wanted: Wanted, carry: Carry, visit: Visit) -> DataFrame:
+        """Show ``visit`` the suffix array, range by range, and return the parcels that it sends.
 
-def _suffixes(stride: int, block: int, inbox: Inbox, at: np.ndarray) -> list[np.ndarray]:
-    """Position, residue, two symbols, and the ranks of the next two sampled suffixes from here."""
-    symbols = np.pad(inbox["symbols"][0], (0, 2 * stride))
-    residues = _residues(len(symbols) - 2 * stride, stride)
-    ranks = np.zeros_like(symbols)
-    ranks[np.flatnonzero(residues)] = inbox.get("ranks", _NOTHING)[0]
-    residue = residues[at]
-    near = ranks[at + stride * (residue == 0)]
-    far = ranks[stride:][at + stride * (residue != 1)]
-    return [block << OFFSET_BITS | at, residue, symbols[at], symbols[stride:][at], near, far]
+        ``blocks`` has a parcel per block, with its bytes under "text". ``wanted`` marks the
+        suffixes of a block that matter, and ``carry`` gives fields to take along for some offsets.
+        ``visit`` gets positions, ``block << OFFSET_BITS | offset``, above those fields.
+        """
+        ranked = self._with_sample_ranks(blocks, level=0)
+        sent = self._sort(ranked, _Visiting(0, wanted, carry, visit))
+        self.scratch.remove(ranked)
+        return reduce(DataFrame.union, sent)
+
+    def _with_sample_ranks(self, strings: DataFrame, level: int) -> DataFrame:
+        """The blocks of this level's string, with the ranks of its sampled suffixes."""
+        deciding_symbols = -(-self.depth // 3**level)
+        if deciding_symbols <= _LONGEST_TUPLE:
+            ranks = self._sort(strings, _Naming(level, deciding_symbols))
+        else:
+            ranked = self._reduce(strings, level)
+            ranks = self._sort(ranked, _Merging(level + 1))
+            self.scratch.remove(ranked)
+        return self._gather("ranks", ranks, strings)
+
+    def _reduce(self, strings: DataFrame, level: int) -> DataFrame:
+        """The next level's string, which names this one's sampled triples, with sample ranks."""
+        if level == 0:
+            return self._with_sample_ranks(strings, 1)
+        names = self._gather("names", self._sort(strings, _Naming(level, 3)))
+        ranked = self._with_sample_ranks(names, level + 1)
+        self.scratch.remove(names)
+        return ranked
+
+    def _sort(self, blocks: DataFrame, kind: _Naming | _Merging) -> list[DataFrame]:
+        """A table for each turn, with the parcels that its sorted ranges send."""
+        share = min(1.0, _SAMPLES_PER_RANGE / self.range_size)
+        drawn = contents_of(open_each(blocks, partial(_draw, kind, share)).toArrow().to_pylist())
+        if not drawn:
+            return [self.scratch.write(blocks)]
+        splitters = kind.splitters(drawn["sample"])
+        shared, ranges = self.scratch.spark.sparkContext.broadcast(splitters), len(splitters[0]) + 1
+        borders = sorted({ranges * turn // _TURNS for turn in range(_TURNS + 1)})
+        dealt = (open_each(blocks, partial(_deal, kind, shared, *turn)) for turn in pairwise(borders))
+        return [self.scratch.write(deliver(parcels, kind.finish)) for parcels in dealt]
+
+    def _gather(self, label: str, returned: list[DataFrame], *kept: DataFrame) -> DataFrame:
+        """Put returned values in their places, in one parcel per block with what ``kept`` holds."""
+        parcels = reduce(DataFrame.union, [*returned, *kept])
+        table = self.scratch.write(deliver(parcels, partial(_put_in_place, label)))
+        self.scratch.remove(*returned)
+        return table
 
 
-def _all_suffixes(stride: int, block: int, inbox: Inbox, choose: Callable) -> np.ndarray:
-    return np.array(_suffixes(stride, block, inbox, choose(np.arange(inbox["symbols"].size))))
+def _padded(values: np.ndarray, length: int) -> np.ndarray:
+    return np.concatenate([values, np.zeros(length - len(values), np.int64)])
 
 
-def _described_suffixes(
-    describe: Describe, block: int, inbox: Inbox, choose: Callable
+def _sampled(symbols: np.ndarray, stride: int, skip: int) -> np.ndarray:
+    """For each sampled position, the symbol that stands ``skip`` successors further on."""
+    periods, rest = divmod(len(symbols), 3 * stride)
+    grid = _padded(symbols[skip * stride :], 3 * stride * (periods + 1)).reshape(-1, 3 * stride)
+    return grid[:, stride:].ravel()[: 2 * stride * periods + max(rest - stride, 0)]
+
+
+def _symbols(level: int, block: Contents) -> np.ndarray:
+    """Read as one number, three bytes are a name that keeps their order, and need no sorting."""
+    if level == 1:
+        text = block["text"][0]
+        names = text << 16
+        names[:-1] |= text[1:] << 8
+        names[:-2] |= text[2:]
+        return _sampled(names, stride=1, skip=0)
+    return block["names" if level else "text"][0]
+
+
+def _draw(kind: _Naming | _Merging, share: float, number: int, block: Contents) -> Iterator[Parcel]:
+    fields = kind.fields(block)
+    chosen = np.random.default_rng(number).random(len(fields[0]), np.float32) < share
+    records = kind.records(block, fields, chosen)
+    records[0] |= number << OFFSET_BITS
+    yield number, {"sample": records}
+
+
+def _deal(
+    kind: _Naming | _Merging, shared: Broadcast, low: int, end: int, number: int, block: Contents
+) -> Iterator[Parcel]:
+    """Send a block's records to the ranges from ``low`` to before ``end``."""
+    splitters, fields = shared.value, kind.fields(block)
+    bounds = np.concatenate([[0], np.sort(splitters[1]), [np.iinfo(np.int64).max]])
+    records = kind.records(block, fields, (fields[0] >= bounds[low]) & (fields[0] <= bounds[end]))
+    records[0] |= number << OFFSET_BITS
+    ranges = kind.ranges(records, splitters, number)
+    due = np.flatnonzero((ranges >= low) & (ranges < end))
+    due = due[stable_order(ranges[due])]
+    return kind.send(records.take(due, axis=1), ranges[due], splitters)
+
+
+def _splitters_before(
+    keys: Sequence[np.ndarray], splitters: Sequence[np.ndarray], winning_ties: int
 ) -> np.ndarray:
-    at, *carried = choose(describe(inbox))
-    return np.array([*_suffixes(1, block, inbox, at), *carried])
+    """How many splitters precede each key. The first ``winning_ties`` also precede equal keys."""
+    fields = [
+        np.concatenate([theirs[:winning_ties], own, theirs[winning_ties:]])
+        for own, theirs in zip(keys, splitters)
+    ]
+    order, end = stable_order(*fields), winning_ties + len(keys[0])
+    counts = np.empty_like(order)
+    counts[order] = ((order < winning_ties) | (order >= end)).cumsum()
+    return counts[winning_ties:end]
 
 
 def _suffix_order(suffixes: np.ndarray) -> np.ndarray:
@@ -174,7 +274,7 @@ def _suffix_order(suffixes: np.ndarray) -> np.ndarray:
 
     One symbol further on, residues 0 and 1 are both sampled, and two further on, 0 and 2 are.
     """
-    _, residue, first, second, near, far = suffixes[:_SUFFIX_FIELDS]
+    _, first, second, residue, near, far, *_ = suffixes
     is_sampled = residue != 0
     sampled = np.flatnonzero(is_sampled)
     sampled = sampled[stable_order(near[sampled])]
@@ -196,66 +296,6 @@ def _suffix_order(suffixes: np.ndarray) -> np.ndarray:
     return order
 
 
-def _among_splitters(
-    records: np.ndarray, block: int, splitters: np.ndarray, order: Order
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Records and splitters together, their order, and which places in it are splitters.
-
-    Ties fall by position, so that a crowd of equal records spreads over several ranges.
-    """
-    earlier = np.searchsorted(splitters[0], block << OFFSET_BITS)
-    together = np.concatenate([splitters[:, :earlier], records, splitters[:, earlier:]], axis=1)
-    in_order = order(together)
-    return together, in_order, (in_order < earlier) | (in_order >= earlier + records.shape[1])
-
-
-def _deal_triples(
-    make: MakeRecords, splitters: Broadcast, block: int, inbox: Inbox
-) -> Iterator[Parcel]:
-    """A triple that equals a splitter, as every frequent one does, is named without being moved."""
-    together, order, is_splitter = _among_splitters(
-        make(block, inbox, _everything), block, splitters.value, _triple_order
-    )
-    triples = together.take(order, axis=1)
-    is_new = run_starts(*triples[1:])
-    value = is_new.cumsum()
-    is_border = np.zeros(len(value) + 1, bool)
-    is_border[value[is_splitter]] = True
-    ranges, on_border = is_border.cumsum()[value], is_border[value]
-    yield from scatter(ranges[~on_border], "triples", triples.compress(~on_border, axis=1))
-    named = on_border & ~is_splitter
-    yield -1 - block, "named", np.array([triples[0, named], ranges[named] << _PLACE_BITS])
-
-
-def _deal_suffixes(
-    make: MakeRecords, splitters: Broadcast, parts: int, part: int, block: int, inbox: Inbox
-) -> Iterator[Parcel]:
-    together, order, is_splitter = _among_splitters(
-        make(block, inbox, _everything), block, splitters.value, _suffix_order
-    )
-    ranges = is_splitter.cumsum()
-    sent = np.flatnonzero(~is_splitter & (ranges % parts == part))
-    return scatter(ranges[sent], "suffixes", together.take(order[sent], axis=1))
-
-
-def _name_range(number: int, inbox: Inbox) -> Iterator[Parcel]:
-    if "named" in inbox:
-        return _send_home(*inbox["named"])
-    triples = inbox["triples"].take(_triple_order(inbox["triples"]), axis=1)
-    return _send_home(triples[0], _ranks_in(number, run_starts(*triples[1:])))
-
-
-def _rank_range(number: int, inbox: Inbox) -> Iterator[Parcel]:
-    order = _suffix_order(inbox["suffixes"])
-    return _send_home(inbox["suffixes"][0][order], _ranks_in(number, np.ones(len(order), bool)))
-
-
-def _visit_range(visit: Callable, number: int, inbox: Inbox) -> Iterable[Parcel]:
-    suffixes = inbox["suffixes"]
-    order = _suffix_order(suffixes)
-    return visit(np.array([field[order] for field in (suffixes[0], *suffixes[_SUFFIX_FIELDS:])]))
-
-
 def _ranks_in(number: int, is_new: np.ndarray) -> np.ndarray:
     if len(is_new) >> _PLACE_BITS:
         raise ValueError(f"A range of {len(is_new)} suffixes is too large; use smaller blocks")
@@ -263,13 +303,13 @@ def _ranks_in(number: int, is_new: np.ndarray) -> np.ndarray:
 
 
 def _send_home(positions: np.ndarray, values: np.ndarray) -> Iterator[Parcel]:
-    order = stable_order(positions >> OFFSET_BITS)
+    order = stable_order(positions)
     records = np.array([positions[order], values[order]])
     return scatter(records[0] >> OFFSET_BITS, "values", records)
 
 
-def _gather(label: str, block: int, inbox: Inbox) -> Iterator[Parcel]:
-    positions, values = inbox["values"]
+def _put_in_place(label: str, number: int, contents: Contents) -> Iterator[Parcel]:
+    positions, values = contents.pop("values", np.zeros((2, 0), np.int64))
     in_place = np.empty_like(values)
     in_place[positions & OFFSET_MASK] = values
-    yield block, label, in_place[None]
+    yield number, contents | {label: in_place[None]}

@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 
 from chainwright.llm.parcels import (
     PARCELS,
-    Inbox,
+    Contents,
     Parcel,
     as_rows,
+    deliver,
     deliver_as_rows,
     run_starts,
     scatter,
@@ -25,36 +26,52 @@ from chainwright.llm.parcels import (
 )
 from chainwright.llm.tasks import Rows, in_batches, map_rows
 
-_HASH_BITS = 48
+# Hashes are cut to so many bits beyond those of the corpus's size. A collision only costs time.
+_SPARE_HASH_BITS = 11
 _CHUNK_BYTES = 1 << 15
-_TEXT_BYTES_AT_ONCE = 8 << 20
+_TEXT_BYTES_AT_ONCE = 4 << 20
+_BUCKETS_PER_MERGER = 4
 _MULTIPLIERS = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
 
 
 def window_hashes(data: bytes, length: int) -> np.ndarray:
     """A 64-bit hash of every ``length`` consecutive bytes, built up by doubling."""
-    count = max(len(data) - min(length, 8) + 1, 0)
-    hashes = np.ndarray(count, "<u8", data + bytes(8), strides=(1,)) << 8 * max(8 - length, 0)
+    hashes = _words(data, length)
     for step in _doublings(8, length):
         hashes = _mix(hashes[:-step]) + hashes[step:]
     return _mix(hashes)
 
 
+def hashes_at(data: bytes, offsets: np.ndarray, length: int) -> np.ndarray:
+    """A 64-bit hash of the ``length`` bytes at each of some offsets."""
+    words, hashes = _words(data, length), np.zeros(len(offsets), np.uint64)
+    for skip in (*range(0, length - 8, 8), max(length - 8, 0)):
+        hashes = _mix(hashes + words[skip:][offsets])
+    return hashes.view(np.int64)
+
+
 def overlapping_cuts(start: int, end: int, length: int, windows: int) -> Iterator[slice]:
     """Cut a span of bytes into parts of at most so many windows, each window in exactly one."""
     for first in range(start, end - length + 1, windows):
         yield slice(first, min(first + windows + length - 1, end))
 
 
-def possible_repeats(texts: DataFrame, length: int) -> DataFrame:
+def possible_repeats(texts: DataFrame, size: int, length: int) -> DataFrame:
     """(doc_id, first, last): ranges of window starts that include every window of two documents.
 
-    ``texts`` has a doc_id and a binary text. Ranges can overlap.
+    ``texts`` has a doc_id and a binary text, and ``size`` is about the number of their bytes.
     """
-    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    step = partial(_send_minimizers, length, size // _TEXT_BYTES_AT_ONCE + 1)
+    bits, buckets = min(size.bit_length() + _SPARE_HASH_BITS, 62), size // _TEXT_BYTES_AT_ONCE + 1
+    step = partial(_send_minimizers, length, bits, buckets)
     parcels = map_rows(texts.select("doc_id", "text"), step, PARCELS)
-    return deliver_as_rows(parcels, _shared_minimizers, ["doc_id", "first", "last"])
+    shared = deliver(parcels, partial(_send_shared, buckets // _BUCKETS_PER_MERGER + 1))
+    return deliver_as_rows(shared, _join_neighbours, ["doc_id", "first", "last"])
+
+
+def _words(data: bytes, length: int) -> np.ndarray:
+    """The next eight bytes at each offset as a number, or just ``length`` if that is fewer."""
+    count = max(len(data) - min(length, 8) + 1, 0)
+    return np.ndarray(count, "<u8", data + bytes(8), strides=(1,)) << 8 * max(8 - length, 0)
 
 
 def _doublings(covered: int, wanted: int) -> Iterator[int]:
@@ -71,20 +88,21 @@ def _mix(values: np.ndarray) -> np.ndarray:
     return values
 
 
-def _send_minimizers(length: int, buckets: int, docs: Rows) -> Rows:
+def _send_minimizers(length: int, bits: int, buckets: int, docs: Rows) -> Rows:
     chunks = (
         {"doc_id": doc["doc_id"], "start": cut.start, "text": doc["text"][cut]}
         for doc in docs
         for cut in overlapping_cuts(0, len(doc["text"]), length, _CHUNK_BYTES)
     )
     for batch in in_batches(chunks, ["text"], _TEXT_BYTES_AT_ONCE):
-        found = [_minimizers(few, length) for few in in_batches(batch, ["text"], _CHUNK_BYTES)]
-        yield from as_rows(_deal(np.concatenate(found, axis=1), buckets))
+        cache_sized = in_batches(batch, ["text"], _CHUNK_BYTES)
+        found = np.hstack([_minimizers(few, length, bits) for few in cache_sized])
+        yield from as_rows(_deal(found, (1 << bits) // buckets + 1))
 
 
-def _minimizers(chunks: list[dict], length: int) -> np.ndarray:
+def _minimizers(chunks: list[dict], length: int, bits: int) -> np.ndarray:
     """Records of a hash, a doc_id, the first window that has it, and how many more follow."""
-    seed_length = (3 * length + 4) // 5
+    seed_length = (7 * length + 9) // 10
     lowest = window_hashes(b"".join(chunk["text"] for chunk in chunks), seed_length)
     for step in _doublings(1, length - seed_length + 1):
         lowest = np.minimum(lowest[:-step], lowest[step:])
@@ -96,15 +114,15 @@ def _minimizers(chunks: list[dict], length: int) -> np.ndarray:
     is_border[begins] = is_border[past_last_window] = True
     borders = np.flatnonzero(is_border)
     first, chunk = borders[:-1], np.searchsorted(begins, borders[:-1], "right") - 1
-    hashes = (_mix(lowest[first]) >> 64 - _HASH_BITS).view(np.int64)
+    hashes = (_mix(lowest[first]) >> 64 - bits).view(np.int64)
     records = [hashes, doc_ids[chunk], first + (starts - begins)[chunk], np.diff(borders) - 1]
     return np.array(records).compress(first < past_last_window[chunk], axis=1)
 
 
-def _deal(found: np.ndarray, buckets: int) -> Iterator[Parcel]:
-    """Send each hash to its bucket, from at most two documents, which is enough to prove it shared.
+def _deal(found: np.ndarray, bucket_width: int) -> Iterator[Parcel]:
+    """Send each hash to its bucket from at most two documents, which is enough to prove it shared.
 
-    The records of further documents are known to be wanted and go to a bucket of their own.
+    The records of further documents are known to be wanted, and bypass that bucket.
     """
     hashes, doc_ids, first, more = found.take(stable_order(found[0]), axis=1)
     starts = np.flatnonzero(run_starts(hashes, doc_ids))
@@ -113,18 +131,29 @@ def _deal(found: np.ndarray, buckets: int) -> Iterator[Parcel]:
     is_proven = np.zeros(len(starts), bool)
     is_proven[2:] = records[0, 2:] == records[0, :-2]
     asked = records.compress(~is_proven, axis=1)
-    yield from scatter(asked[0] // ((1 << _HASH_BITS) // buckets + 1), "asked", asked)
-    yield -1 - abs(hash(doc_ids.item(0))), "proven", records[1:].compress(is_proven, axis=1)
+    yield from scatter(asked[0] // bucket_width, "asked", asked)
+    yield -1 - abs(hash(found.item(1, 0))), {"proven": records[1:].compress(is_proven, axis=1)}
 
 
-def _shared_minimizers(bucket: int, inbox: Inbox) -> tuple[np.ndarray, ...]:
-    if "proven" in inbox:
-        doc_ids, first, more = inbox["proven"]
-    else:
-        order = stable_order(inbox["asked"][0])
-        is_new, doc_ids = run_starts(inbox["asked"][0][order]), inbox["asked"][1][order]
+def _send_shared(mergers: int, bucket: int, contents: Contents) -> Iterator[Parcel]:
+    """Send the windows of the hashes that several documents have to their document's merger."""
+    if (shared := contents.get("proven")) is None:
+        asked = contents["asked"]
+        order = stable_order(asked[0])
+        is_new = run_starts(asked[0][order])
         value = is_new.cumsum()
         is_shared = np.zeros(len(value) + 1, bool)
-        is_shared[value[run_starts(doc_ids) & ~is_new]] = True
-        doc_ids, first, more = inbox["asked"][1:].take(order[is_shared[value]], axis=1)
-    return doc_ids, first, first + more
+        is_shared[value[run_starts(asked[1][order]) & ~is_new]] = True
+        shared = asked[1:].take(order[is_shared[value]], axis=1)
+    addresses = (_mix(shared[0].view(np.uint64)) % mergers).view(np.int64)
+    order = stable_order(addresses)
+    return scatter(addresses[order], "windows", shared.take(order, axis=1))
+
+
+def _join_neighbours(merger: int, contents: Contents) -> tuple[np.ndarray, ...]:
+    doc_ids, first, _ = windows = contents["windows"]
+    order = stable_order(np.unique(doc_ids, return_inverse=True)[1], first)
+    doc_ids, first, more = windows.take(order, axis=1)
+    last = first + more
+    starts = np.flatnonzero(run_starts(doc_ids) | (first > np.roll(last, 1) + 1))
+    return doc_ids[starts], first[starts], np.maximum.reduceat(last, starts)

@@ -2,7 +2,7 @@
 
 With a record per byte of text, a Spark row for each would cost many times the record itself. So a
 task packs all records that have the same address into one row, a parcel, and Spark shuffles those.
-Records are the columns of an int64 matrix, which has one row per field.
+Records are the columns of an int64 matrix, which has one row per field, and carry a label.
 """
 
 import uuid
@@ -13,14 +13,16 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from chainwright.llm.tasks import Rows, map_rows
 from chainwright.sources.workspace import Location, shared_folder
 
-PARCELS = "address long, label string, data binary"
+PARCELS = "address long, contents map<string, binary>"
 
-Parcel = tuple[int, str, np.ndarray]
-Inbox = dict[str, np.ndarray]
+Contents = dict[str, np.ndarray]
+Parcel = tuple[int, Contents]
+Step = Callable[[int, Contents], Iterable[Parcel]]
 
-_SCHEMA = pa.schema({"address": pa.int64(), "label": pa.string(), "data": pa.binary()})
+_SCHEMA = pa.schema({"address": pa.int64(), "contents": pa.map_(pa.string(), pa.binary())})
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # Parquet measures its buffers only every so many rows, which is too late for rows of megabytes.
 _LARGE_VALUES = {
@@ -32,57 +34,87 @@ _LARGE_VALUES = {
 
 
 def pack(records: np.ndarray) -> bytes:
-    """Store each field less its minimum, in only the bytes it needs, equal places together."""
+    """Store each field less its minimum, in only the bytes it needs, equal places together.
+
+    If the first field ascends, its steps are stored instead.
+    """
     lowest = records.min(axis=1) if records.size else np.zeros(len(records), np.int64)
     shifted = np.subtract(records, lowest[:, None], order="C")
+    ascends = (records[0, 1:] >= records[0, :-1]).all()
+    if ascends:
+        shifted[0, 1:] = records[0, 1:] - records[0, :-1]
     used = np.bitwise_or.reduce(shifted, axis=1)
     planes = _byte_planes(shifted)[used.view(np.uint8).reshape(-1, 8) > 0]
-    header = np.concatenate([records.shape, lowest, used])
+    header = np.concatenate([records.shape, [ascends], lowest, used])
     return header.tobytes() + pa.compress(planes.tobytes(), "zstd", asbytes=True)
 
 
 def unpack(data: bytes) -> np.ndarray:
     """The records that were packed."""
-    fields, count = np.frombuffer(data, np.int64, 2).tolist()
-    lowest, used = np.frombuffer(data, np.int64, 2 * fields, 16).reshape(2, fields)
+    fields, count, ascends = np.frombuffer(data, np.int64, 3).tolist()
+    header = np.frombuffer(data, np.int64, 3 + 2 * fields)
+    lowest, used = header[3:].reshape(2, fields)
     is_stored = used.view(np.uint8).reshape(-1, 8) > 0
     stored = np.count_nonzero(is_stored)
-    planes = pa.decompress(memoryview(data)[16 * (fields + 1) :], stored * count, "zstd")
+    planes = pa.decompress(memoryview(data)[header.nbytes :], stored * count, "zstd")
     records = np.zeros((fields, count), np.int64)
     _byte_planes(records)[is_stored] = np.frombuffer(planes, np.uint8).reshape(stored, count)
+    if ascends:
+        records[0].cumsum(out=records[0])
     records += lowest[:, None]
     return records
 
 
-def as_rows(parcels: Iterable[Parcel]) -> Iterator[dict]:
+def as_rows(parcels: Iterable[Parcel]) -> Rows:
     """Parcels as rows of the schema ``PARCELS``."""
-    for address, label, records in parcels:
-        yield {"address": address, "label": label, "data": pack(records)}
+    for address, contents in parcels:
+        packed = [(label, pack(records)) for label, records in contents.items()]
+        yield {"address": address, "contents": packed}
+
+
+def contents_of(rows: Iterable[dict]) -> Contents:
+    """The records in some rows of that schema, joined by label."""
+    parts = defaultdict(list)
+    for row in rows:
+        for label, data in row["contents"]:
+            parts[label].append(unpack(data))
+    return {label: np.hstack(part) if part[1:] else part[0] for label, part in parts.items()}
 
 
 def scatter(addresses: np.ndarray, label: str, records: np.ndarray) -> Iterator[Parcel]:
     """One parcel for each run of records with the same address."""
     starts = np.flatnonzero(run_starts(addresses))
     for address, part in zip(addresses[starts].tolist(), np.split(records, starts[1:], axis=1)):
-        yield address, label, part
+        yield address, {label: part}
+
 
+def open_each(parcels: DataFrame, step: Step) -> DataFrame:
+    """Give ``step`` each parcel where it lies, and return the parcels that it sends."""
 
-def deliver(parcels: DataFrame, step: Callable[[int, Inbox], Iterable[Parcel]]) -> DataFrame:
-    """Give ``step`` each address with its records by label, and return the parcels it sends."""
+    def handle(rows: Rows) -> Rows:
+        for row in rows:
+            yield from as_rows(step(row["address"], contents_of([row])))
+
+    return map_rows(parcels, handle, PARCELS)
+
+
+def deliver(parcels: DataFrame, step: Step) -> DataFrame:
+    """Give ``step`` each address with all that was sent to it, and return the parcels it sends."""
 
     def handle(key: tuple, arrived: pa.Table) -> pa.Table:
-        return pa.Table.from_pylist(list(as_rows(step(key[0].as_py(), _open(arrived)))), _SCHEMA)
+        sent = step(key[0].as_py(), contents_of(arrived.to_pylist()))
+        return pa.Table.from_pylist(list(as_rows(sent)), _SCHEMA)
 
     return parcels.groupBy("address").applyInArrow(handle, PARCELS)
 
 
 def deliver_as_rows(
-    parcels: DataFrame, step: Callable[[int, Inbox], Sequence[np.ndarray]], names: Sequence[str]
+    parcels: DataFrame, step: Callable[[int, Contents], Sequence[np.ndarray]], names: Sequence[str]
 ) -> DataFrame:
     """Like ``deliver``, for a last step whose records become rows with these long columns."""
 
     def handle(key: tuple, arrived: pa.Table) -> pa.Table:
-        return pa.table(list(step(key[0].as_py(), _open(arrived))), list(names))
+        return pa.table(list(step(key[0].as_py(), contents_of(arrived.to_pylist()))), list(names))
 
     schema = ", ".join(f"{name} long" for name in names)
     return parcels.groupBy("address").applyInArrow(handle, schema)
@@ -151,13 +183,6 @@ def _byte_planes(records: np.ndarray) -> np.ndarray:
     return records.view(np.uint8).reshape(*records.shape, 8).transpose(0, 2, 1)
 
 
-def _open(arrived: pa.Table) -> Inbox:
-    parts = defaultdict(list)
-    for label, data in zip(arrived["label"].to_pylist(), arrived["data"].to_pylist()):
-        parts[label].append(unpack(data))
-    return {label: np.concatenate(records, axis=1) for label, records in parts.items()}
-
-
 def _digits(fields: Sequence[np.ndarray], width: int) -> Iterator[np.ndarray]:
     """The bits in which the fields vary, regrouped into digits, least significant first."""
     digit, filled = 0, 0

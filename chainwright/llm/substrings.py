@@ -1,8 +1,8 @@
 """Removing passages that an earlier document already holds, with a suffix array.
 
 1. Text that cannot be repeated anywhere is set aside (see ``minimizers``), which loses nothing.
-2. The remaining segments are packed into blocks. Identical segments are sorted only once, under
-   their smallest doc_id, so a passage in a third of all documents costs no more than any other.
+2. The remaining segments are packed into blocks. Identical texts and identical segments are sorted
+   only once, under their smallest doc_id, so a crowd of copies costs no more than one of them.
 3. Their suffixes are sorted across the cluster (see ``difference_cover``).
 4. Neighbours in the suffix array are compared by a 64-bit hash of their prefix. In each run of
    equal prefixes, all but those of the smallest doc_id are repeats.
@@ -16,10 +16,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chainwright.llm.difference_cover import OFFSET_BITS, OFFSET_MASK, SuffixSorter
-from chainwright.llm.minimizers import overlapping_cuts, possible_repeats, window_hashes
+from chainwright.llm.minimizers import hashes_at, overlapping_cuts, possible_repeats
 from chainwright.llm.parcels import (
     PARCELS,
-    Inbox,
+    Contents,
     Parcel,
     Scratch,
     as_rows,
@@ -30,15 +30,18 @@ from chainwright.llm.parcels import (
 )
 from chainwright.llm.tasks import Rows, map_rows
 from chainwright.llm.texts import identified
+from chainwright.operators.joins import lookup
 
-# Each block adds two splitters to a broadcast, and 64 samples to those that they are chosen from.
+# Each block adds two splitters to a broadcast, and 120 samples to those that they are chosen from.
 MAX_BLOCKS = 1 << 18
 
 _SEGMENTS_PER_BLOCK = 16
+_VERSION = ["doc_id", "text_hash"]
+_SEGMENTS = "doc_id long, text_hash long, start long, bytes binary"
 _RESULT = "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
 
 
-def remove_repeats(docs: DataFrame, min_length: int = 50, block_bytes: int = 1 << 19) -> DataFrame:
+def remove_repeats(docs: DataFrame, min_length: int = 50, block_bytes: int = 1 << 20) -> DataFrame:
     """(doc_id, n_bytes, removed, kept) for every document, whose text is taken as UTF-8 bytes.
 
     A byte goes if it lies in ``min_length`` bytes that a document with a smaller doc_id also has.
@@ -47,7 +50,7 @@ def remove_repeats(docs: DataFrame, min_length: int = 50, block_bytes: int = 1 <
 
     A null text is empty. Rows that share a doc_id count as one document, and each gives a row.
     Rows without one are left out. No documents give no rows. ``block_bytes`` does not change the
-    result; a task needs about 300 times that much memory.
+    result; a task needs about 200 times that much memory.
     """
     if min_length < 1 or block_bytes < _SEGMENTS_PER_BLOCK:
         raise ValueError(f"A repeat has at least 1 byte, and a block {_SEGMENTS_PER_BLOCK}")
@@ -55,23 +58,40 @@ def remove_repeats(docs: DataFrame, min_length: int = 50, block_bytes: int = 1 <
     texts = identified(docs).select(
         "doc_id", F.xxhash64("text").alias("text_hash"), F.col("text").cast("binary")
     )
-    segments = _segments(texts, scratch, min_length, block_bytes // _SEGMENTS_PER_BLOCK)
-    placed = scratch.write(_place_in_blocks(segments, block_bytes))
-    repeats = _repeated_windows(placed, scratch, min_length, block_bytes // 2)
-
-    # Every window of a later copy of a segment repeats the same window of its owner.
-    owners = placed.select("digest", F.col("owner").alias("doc_id"), "block", "offset")
-    copies = segments.join(owners, ["digest", "doc_id"], "left_anti").withColumns(
-        {"first": F.lit(0), "last": F.col("size") - min_length}
-    )
-    originals = segments.join(owners.join(repeats, ["block", "offset"]), ["digest", "doc_id"])
-    windows = copies.unionByName(originals.select(copies.columns)).withColumns(
+    later_texts, size = _later_copies(texts, scratch, min_length)
+    first_texts = texts.join(later_texts, _VERSION, "left_anti")
+    ranges = scratch.write(_listed(possible_repeats(first_texts, size, min_length), "doc_id"))
+    cut = partial(_cut_segments, min_length, block_bytes // _SEGMENTS_PER_BLOCK)
+    segments = map_rows(texts.join(ranges, "doc_id"), cut, _SEGMENTS)
+    blocks, uses = _pack_into_blocks(segments, scratch, block_bytes)
+    repeats = _repeated_windows(blocks, scratch, min_length, block_bytes // 2)
+
+    # Every window of a later copy repeats the same window of its owner.
+    is_owner = F.col("doc_id") == F.col("owner")
+    copies = uses.where(~is_owner).unionByName(later_texts, allowMissingColumns=True)
+    copied = copies.withColumns({"first": F.lit(0), "last": F.col("size") - min_length})
+    found = uses.where(is_owner).join(repeats, ["block", "offset"])
+    windows = found.unionByName(copied.fillna(0, "start").select(found.columns)).withColumns(
         {end: F.col("start") + F.col(end) for end in ("first", "last")}
     )
-    listed = scratch.write(_listed(windows, "doc_id", "text_hash"))
+    listed = scratch.write(_listed(windows, *_VERSION))
     scratch.remove_all_but(listed)
-    paired = texts.join(listed, ["doc_id", "text_hash"], "left")
-    return map_rows(paired, partial(_cut_out, min_length), _RESULT)
+    return map_rows(texts.join(listed, _VERSION, "left"), partial(_cut_out, min_length), _RESULT)
+
+
+def _described(rows: DataFrame, content: str) -> DataFrame:
+    return rows.withColumns(
+        {"digest": F.unhex(F.sha2(content, 256)), "size": F.octet_length(content)}
+    )
+
+
+def _later_copies(texts: DataFrame, scratch: Scratch, length: int) -> tuple[DataFrame, int]:
+    """The texts of ``length`` bytes or more that a smaller doc_id has too, and the size of all."""
+    long_enough = _described(texts, "text").where(F.col("size") >= length)
+    digests = scratch.write(long_enough.drop("text").distinct())
+    owners = digests.groupBy("digest").agg(F.min("doc_id").alias("owner"))
+    later = lookup(digests, owners, ["digest"]).where(F.col("doc_id") > F.col("owner"))
+    return scratch.write(later.select(*_VERSION, "size")), digests.agg(F.sum("size")).first()[0] or 0
 
 
 def _listed(windows: DataFrame, *document: str) -> DataFrame:
@@ -91,19 +111,6 @@ def _covered(length: int, doc: dict) -> list[tuple[int, int]]:
     return list(zip(starts.tolist(), ends.tolist()))
 
 
-def _segments(texts: DataFrame, scratch: Scratch, length: int, max_windows: int) -> DataFrame:
-    ranges = scratch.write(_listed(possible_repeats(texts, length), "doc_id"))
-    cut = map_rows(
-        texts.join(ranges, "doc_id"),
-        partial(_cut_segments, length, max_windows),
-        "doc_id long, text_hash long, start long, bytes binary",
-    )
-    described = {"digest": F.unhex(F.sha2("bytes", 256)), "size": F.octet_length("bytes")}
-    segments = scratch.write(cut.withColumns(described))
-    scratch.remove(ranges)
-    return segments
-
-
 def _cut_segments(length: int, max_windows: int, docs: Rows) -> Rows:
     for doc in docs:
         source = {"doc_id": doc["doc_id"], "text_hash": doc["text_hash"]}
@@ -112,52 +119,60 @@ def _cut_segments(length: int, max_windows: int, docs: Rows) -> Rows:
                 yield source | {"start": cut.start, "bytes": doc["text"][cut]}
 
 
-def _place_in_blocks(segments: DataFrame, block_bytes: int) -> DataFrame:
-    """Each distinct segment with its owner, the smallest doc_id, and its block and offset."""
+def _pack_into_blocks(
+    segments: DataFrame, scratch: Scratch, block_bytes: int
+) -> tuple[DataFrame, DataFrame]:
+    """Blocks of the distinct segments, and each segment with its owner, block and offset."""
+    segments = scratch.write(_described(segments, "bytes"))
     size = segments.select("digest", "size").distinct().agg(F.sum("size")).first()[0] or 0
-    blocks = size // block_bytes + 1
-    if blocks > MAX_BLOCKS:
+    count = size // block_bytes + 1
+    if count > MAX_BLOCKS:
         raise ValueError(f"{size} bytes need sorting; raise block_bytes above {size // MAX_BLOCKS}")
     distinct = segments.groupBy("digest", "size", "bytes").agg(F.min("doc_id").alias("owner"))
     end = F.sum("size").over(Window.partitionBy("block").orderBy("digest"))
-    dealt = distinct.withColumn("block", F.pmod(F.xxhash64("digest"), F.lit(blocks)))
-    return dealt.withColumn("offset", end - F.col("size"))
+    dealt = distinct.withColumn("block", F.pmod(F.xxhash64("digest"), F.lit(count)))
+    placed = scratch.write(dealt.withColumn("offset", end - F.col("size")))
 
-
-def _repeated_windows(
-    placed: DataFrame, scratch: Scratch, length: int, range_size: int
-) -> DataFrame:
-    """(block, offset, first, last): windows of the segment at that place that a smaller owner has."""
     members = F.sort_array(F.collect_list(F.struct("offset", "size", "owner", "bytes")))
     grouped = placed.groupBy("block").agg(members.alias("segments"))
-    found = blocks = scratch.write(map_rows(grouped, _pack_blocks, PARCELS))
-    if not blocks.isEmpty():
-        sorter = SuffixSorter(scratch, length, range_size)
-        found = sorter.scan(blocks, partial(_whole_windows, length), _compare_neighbours)
+    blocks = scratch.write(map_rows(grouped, _pack_blocks, PARCELS))
+    uses = lookup(segments.drop("bytes"), placed.drop("bytes", "size"), ["digest"])
+    uses = scratch.write(uses.drop("digest"))
+    scratch.remove(segments, placed)
+    return blocks, uses
 
-    def labelled(parcels: DataFrame, label: str) -> DataFrame:
-        return parcels.where(F.col("label") == label)
 
-    repeats = labelled(found, "repeats").union(deliver(labelled(found, "open"), _close_run))
-    returned = repeats.union(labelled(blocks, "segments"))
-    return deliver_as_rows(returned, _window_ranges, ["block", "offset", "first", "last"])
+def _repeated_windows(
+    blocks: DataFrame, scratch: Scratch, length: int, range_size: int
+) -> DataFrame:
+    """(block, offset, first, last): windows of the segment at that place that a smaller owner has."""
+    sorter = SuffixSorter(scratch, length, range_size)
+    wanted, carry = partial(_is_whole_window, length), partial(_prefix_and_owner, length)
+    found = sorter.scan(blocks, wanted, carry, _compare_neighbours)
+    is_open = F.map_contains_key("contents", "open")
+    repeats = found.where(~is_open).union(deliver(found.where(is_open), _close_run))
+    names = ["block", "offset", "first", "last"]
+    return deliver_as_rows(repeats.union(blocks), _window_ranges, names)
 
 
 def _pack_blocks(blocks: Rows) -> Rows:
     for row in blocks:
         *layout, texts = zip(*(segment.values() for segment in row["segments"]))
-        symbols = np.frombuffer(b"".join(texts), np.uint8).astype(np.int64)[None]
-        block = row["block"]
-        yield from as_rows([(block, "symbols", symbols), (block, "segments", np.array(layout))])
+        text = np.frombuffer(b"".join(texts), np.uint8).astype(np.int64)[None]
+        yield from as_rows([(row["block"], {"text": text, "segments": np.array(layout)})])
+
+
+def _is_whole_window(length: int, block: Contents) -> np.ndarray:
+    """Which suffixes have ``length`` bytes left in their segment."""
+    _, sizes, _ = block["segments"]
+    counts = np.column_stack([sizes - length + 1, np.full_like(sizes, length - 1)])
+    return np.tile([True, False], len(sizes)).repeat(counts.ravel())
 
 
-def _whole_windows(length: int, inbox: Inbox) -> np.ndarray:
-    """Offset, prefix hash and owner of the suffixes with ``length`` bytes left in their segment."""
-    offsets, sizes, owners = inbox["segments"]
-    windows = sizes - length + 1
-    at = np.arange(windows.sum()) + (offsets - windows.cumsum() + windows).repeat(windows)
-    hashes = window_hashes(inbox["symbols"].astype(np.uint8).tobytes(), length).view(np.int64)
-    return np.array([at, hashes[at], owners.repeat(windows)])
+def _prefix_and_owner(length: int, block: Contents, at: np.ndarray) -> list[np.ndarray]:
+    offsets, _, owners = block["segments"]
+    prefixes = hashes_at(block["text"].astype(np.uint8).tobytes(), at, length)
+    return [prefixes, owners.repeat(np.diff(np.searchsorted(at, offsets), append=len(at)))]
 
 
 def _compare_neighbours(suffixes: np.ndarray) -> Iterator[Parcel]:
@@ -171,8 +186,8 @@ def _compare_neighbours(suffixes: np.ndarray) -> Iterator[Parcel]:
     yield from scatter(prefixes[is_open], "open", suffixes[:, is_open])
 
 
-def _close_run(prefix: int, inbox: Inbox) -> Iterator[Parcel]:
-    positions, _, owners = inbox["open"]
+def _close_run(prefix: int, contents: Contents) -> Iterator[Parcel]:
+    positions, _, owners = contents["open"]
     return _report(positions[owners > owners.min()])
 
 
@@ -181,9 +196,9 @@ def _report(positions: np.ndarray) -> Iterator[Parcel]:
     return scatter(positions >> OFFSET_BITS, "repeats", positions[None])
 
 
-def _window_ranges(block: int, inbox: Inbox) -> tuple[np.ndarray, ...]:
-    at = np.sort(inbox["repeats"][0] & OFFSET_MASK) if "repeats" in inbox else np.arange(0)
-    offsets = inbox["segments"][0]
+def _window_ranges(block: int, contents: Contents) -> tuple[np.ndarray, ...]:
+    at = np.sort(contents["repeats"][0] & OFFSET_MASK) if "repeats" in contents else np.arange(0)
+    offsets = contents["segments"][0]
     offset = offsets[np.searchsorted(offsets, at, "right") - 1]
     is_first = run_starts(offset, at - np.arange(len(at)))
     first, last = (at - offset)[is_first], (at - offset)[np.roll(is_first, -1)]

@@ -2,7 +2,7 @@
 
 import pickle
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence, Sized
 from functools import partial
 from itertools import chain
 
@@ -47,7 +47,7 @@ def in_batches(
     batch, size = [], 0
     for row in rows:
         batch.append(row)
-        size += _ROW_BYTES + sum(len(row[name]) for name in sized if row.get(name) is not None)
+        size += _ROW_BYTES + sum(_length(row.get(name)) for name in sized)
         if size >= limit:
             yield batch
             batch, size = [], 0
@@ -99,6 +99,12 @@ def _run(
         yield pa.RecordBatch.from_pylist(results, schema)
 
 
+def _length(value: object) -> int:
+    if isinstance(value, list | tuple):
+        return sum(map(_length, value))
+    return len(value) if isinstance(value, Sized) else 1
+
+
 def _rows_of(batch: pa.RecordBatch) -> Rows:
     step = max(1, batch.num_rows * _BATCH_BYTES // max(batch.nbytes, 1))
     for start in range(0, batch.num_rows, step):
