@@ -143,7 +143,8 @@ def _verify(max_distance: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
     links, count = [], 0
     for batch in batches:
         for left, right in zip(*(side.to_numpy(zero_copy_only=False) for side in batch.columns)):
-            rows, columns = (np.bitwise_count(left[:, None] ^ right) <= max_distance).nonzero()
+            distances = np.bitwise_count((left[:, None] ^ right).view(np.uint64))
+            rows, columns = (distances <= max_distance).nonzero()
             if len(rows):
                 links.append((left[rows], right[columns]))
                 count += len(rows)
