@@ -2,22 +2,24 @@
 
 import argparse
 import inspect
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime
 
 from chainwright.registry import jobs
 from chainwright.session import build_session
 
+Jobs = Mapping[str, Callable]
+
 _PREVIEW_ROWS = 20
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(offered: Jobs | None = None) -> argparse.ArgumentParser:
     """A parser whose subcommands and options mirror the jobs' signatures."""
     parser = argparse.ArgumentParser(
         prog="chainwright", description="Restore planning for a fleet of database servers."
     )
     subcommands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in jobs().items():
+    for name, job in (offered or jobs()).items():
         summary = inspect.getdoc(job)
         command = subcommands.add_parser(name, help=summary, description=summary)
         command.add_argument("data_dir", help="folder with the fleet's Parquet tables")
@@ -40,13 +42,14 @@ def _option(parameter: inspect.Parameter) -> dict:
     return {**reading, "default": default, "help": "default: %(default)s"}
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one job, and save or preview its result."""
-    parser = build_parser()
+def main(arguments: Sequence[str] | None = None, offered: Jobs | None = None) -> None:
+    """Run one of the fleet's jobs, or of those ``offered``, and save or preview its result."""
+    offered = offered or jobs()
+    parser = build_parser(offered)
     options = vars(parser.parse_args(arguments))
     name, save_as = options.pop("job"), options.pop("save_as")
     try:
-        result = jobs()[name](build_session(f"chainwright {name}"), **options)
+        result = offered[name](build_session(f"chainwright {name}"), **options)
     except ValueError as error:
         parser.exit(2, f"chainwright {name}: {error}\n")
     if save_as:

@@ -11,6 +11,7 @@ from collections.abc import Callable
 from functools import cache
 from graphlib import TopologicalSorter
 from importlib import import_module, resources
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -33,9 +34,13 @@ _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 def jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every job by name."""
     modules = [import_module(f"chainwright.{package}.queries") for package in PACKAGES]
+    return {name: job for module in modules for name, job in jobs_in(module).items()}
+
+
+def jobs_in(module: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """The jobs that one ``queries`` module defines, by name."""
     return {
         name: function
-        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
