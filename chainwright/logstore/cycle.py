@@ -16,15 +16,22 @@ from chainwright.sources.fleet import Fleet
 from chainwright.sources.tables import StoredTable
 
 
-def run_cycle(fleet: Fleet, folder: str, run_time: datetime, policy: RetentionPolicy) -> DataFrame:
+def run_cycle(
+    fleet: Fleet,
+    folder: str,
+    run_time: datetime,
+    policy: RetentionPolicy,
+    include_copy_only: bool = True,
+) -> DataFrame:
     """Merge the log, plan, write scripts and list expired files; count the outputs per instance.
 
-    Each stage can be repeated, so a stopped cycle is simply run again. Old scripts are listed
-    for deletion only once the new ones are in place.
+    After the first cycle, only the databases that the log's news touch are planned again. Each
+    stage can be repeated, so a stopped cycle is simply run again. Old scripts are listed for
+    deletion only once the new ones are in place.
     """
     spark, instances = fleet.spark, fleet.instances
-    log = LogStore(spark, folder).seed(fleet.command_log).merge(fleet.command_log_changes).read()
-    plan = PlanStore(spark, folder).rebuild(log).read()
+    log = LogStore(spark, folder).load(fleet.command_log).merge(fleet.command_log_changes)
+    plan = PlanStore(log, folder, include_copy_only).refresh().read()
     lines = restore_script(plan, instances, run_time)
     scripts = write_scripts(lines, f"{folder}/scripts", run_time)
     deletions = StoredTable(spark, f"{folder}/script_deletions", ["path"])
@@ -37,7 +44,7 @@ def run_cycle(fleet: Fleet, folder: str, run_time: datetime, policy: RetentionPo
         ["folder"],
     )
     for counts in (
-        log.groupBy("instance").agg(F.count("*").alias("log_rows")),
+        log.read().groupBy("instance").agg(F.count("*").alias("log_rows")),
         plan.groupBy("instance").agg(
             F.count_if(F.col("step_no") == 1).alias("database_count"),
             F.count("*").alias("statement_count"),

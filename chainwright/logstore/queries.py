@@ -37,7 +37,7 @@ def ingest_log_exports(spark: SparkSession, data_dir: str, output: str | None =
 def merge_command_log(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Apply collected inserts, completions, corrections and deletes to the stored log."""
     fleet = Fleet(spark, data_dir)
-    store = LogStore(spark, output_folder(spark, output)).seed(fleet.command_log)
+    store = LogStore(spark, output_folder(spark, output)).load(fleet.command_log)
     return store.merge(fleet.command_log_changes).read().drop("status")
 
 
@@ -50,7 +50,7 @@ def purge_command_log(
 ) -> DataFrame:
     """Archive old rows of the stored log, except those that a restore still needs."""
     log, cutoff = Fleet(spark, data_dir).command_log, now - timedelta(days=days)
-    kept = LogStore(spark, output_folder(spark, output)).seed(log).purge(cutoff).read()
+    kept = LogStore(spark, output_folder(spark, output)).load(log).purge(cutoff).read()
     return kept.withColumn("kept_for", kept_for(cutoff)).drop("status", "last_change_id")
 
 
@@ -60,12 +60,14 @@ def log_id_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_restore_plan(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, include_copy_only: bool = True
 ) -> DataFrame:
     """Update the stored restore plan for the databases that collected changes touch."""
-    fleet = Fleet(spark, data_dir)
-    store = PlanStore(spark, output_folder(spark, output)).seed(fleet.command_log)
-    return store.refresh(fleet.command_log, fleet.command_log_changes)
+    fleet, folder = Fleet(spark, data_dir), output_folder(spark, output)
+    log = LogStore(spark, folder).load(fleet.command_log)
+    plan = PlanStore(log, folder, include_copy_only).seed()
+    log.merge(fleet.command_log_changes)
+    return plan.refresh().read_with_news()
 
 
 def standby_refresh_cycle(
@@ -76,7 +78,8 @@ def standby_refresh_cycle(
     root: str = ROOT,
     subfolder: str = SUBFOLDER,
     hours: int = HOURS,
+    include_copy_only: bool = True,
 ) -> DataFrame:
-    """Merge new log rows, rebuild the plans, write the scripts and list expired files."""
-    policy = RetentionPolicy(root, subfolder, hours)
-    return run_cycle(Fleet(spark, data_dir), output_folder(spark, output), run_time, policy)
+    """Merge new log rows, refresh the plans, write the scripts and list expired files."""
+    policy, fleet = RetentionPolicy(root, subfolder, hours), Fleet(spark, data_dir)
+    return run_cycle(fleet, output_folder(spark, output), run_time, policy, include_copy_only)

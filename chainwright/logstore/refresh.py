@@ -1,10 +1,10 @@
 """Bringing a stored restore plan up to date without planning the whole fleet again."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chainwright.functions.backups import DIFF, FULL, db_key, is_type
-from chainwright.logstore.store import latest_changes
+from chainwright.logstore.store import LogStore
 from chainwright.operators.joins import lookup, matching
 from chainwright.plans.backups import COMMAND, DATABASE, STATEMENT_INPUTS, completed
 from chainwright.plans.chain import PLAN_COLUMNS, extend_chains, restore_plan
@@ -13,58 +13,87 @@ from chainwright.sources.workspace import materialize
 
 
 class PlanStore:
-    """The restore plan as a table. Each step remembers which refresh added it."""
+    """The restore plan of a stored log, as a table.
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.table = StoredTable(spark, f"{folder}/restore_plan", COMMAND)
+    A second table says up to which version of the log the plan is current. It is written last, so
+    a stopped refresh is repeated, together with whatever has reached the log since.
+    """
+
+    def __init__(self, log: LogStore, folder: str, include_copy_only: bool = True):
+        self.log = log
+        self.include_copy_only = include_copy_only
+        self.table = StoredTable(log.table.spark, f"{folder}/restore_plan", COMMAND)
+        self.progress = StoredTable(log.table.spark, f"{folder}/restore_plan_progress", [])
 
     def read(self) -> DataFrame:
         """The plan as it is now."""
         return self.table.read().select(*PLAN_COLUMNS)
 
-    def rebuild(self, log: DataFrame) -> "PlanStore":
-        """Plan every database of ``log`` afresh."""
-        self.table.replace(restore_plan(log).withColumn("added_by", F.lit(None).cast("long")))
-        return self
-
-    def seed(self, log: DataFrame) -> "PlanStore":
-        """Write the first plan, unless there is one."""
-        return self if self.table.exists() else self.rebuild(log)
+    def read_with_news(self) -> DataFrame:
+        """The plan with ``is_new``: the last refresh that had any changes added the step."""
+        is_new = F.col("added_after") == F.lit(self.progress.read().first().previous_version)
+        return self.table.read().select(*PLAN_COLUMNS, is_new.eqNullSafe(True).alias("is_new"))
 
-    def refresh(self, log: DataFrame, changes: DataFrame) -> DataFrame:
-        """Replace the chains that ``changes`` affect, and return the plan with ``is_new``.
-
-        ``log`` with the ``changes`` on top has to be the log as it is now. A refresh is known by
-        its highest change_id, so repeating it marks the same steps as new.
-        """
-        changed = materialize(latest_changes(changes))
-        old, new = _changed_chains(self.table.read().withColumn("db_key", db_key()), log, changed)
-
-        this_refresh = F.lit(changed.agg(F.max("last_change_id")).first()[0]).cast("long")
-        known = old.select(*COMMAND, "added_by", F.lit(True).alias("was_planned"))
-        added_by = F.when(F.col("was_planned"), F.col("added_by")).otherwise(this_refresh)
-        steps = new.join(known, list(COMMAND), "left").withColumn("added_by", added_by)
-        self.table.exchange(old, steps.select(*PLAN_COLUMNS, "added_by"))
+    def seed(self) -> "PlanStore":
+        """Plan every database, unless there is a plan with this setting of the copy-only switch."""
+        if self._planned_version() is None:
+            self._rebuild()
+        return self
 
-        is_new = F.coalesce(F.col("added_by") == this_refresh, F.lit(False))
-        return self.table.read().select(*PLAN_COLUMNS, is_new.alias("is_new"))
+    def refresh(self) -> "PlanStore":
+        """Replace the chains that are affected by what the log has gained since the last time."""
+        planned, latest = self._planned_version(), self.log.table.version()
+        if planned is None:
+            return self._rebuild()
+        changed = self.log.table.upserted_since(planned)
+        if changed.isEmpty():
+            return self
+        plan = self.table.read().withColumn("db_key", db_key())
+        old, new = _changed_chains(plan, self.log.read(), changed, self.include_copy_only)
+        known = old.select(*COMMAND, "added_after", F.lit(True).alias("was_planned"))
+        added_after = F.when(F.col("was_planned"), F.col("added_after")).otherwise(planned)
+        steps = new.join(known, list(COMMAND), "left").withColumn("added_after", added_after)
+        self.table.exchange(old, steps.select(*PLAN_COLUMNS, "added_after"))
+        return self._record(latest, previous_version=planned)
+
+    def _planned_version(self) -> int | None:
+        state = self.progress.read().first() if self.progress.exists() else None
+        return state.version if state and state.copy_only == self.include_copy_only else None
+
+    def _rebuild(self) -> "PlanStore":
+        if self.progress.exists():
+            self._record(None)
+        latest = self.log.table.version()
+        plan = restore_plan(self.log.read(), self.include_copy_only)
+        self.table.replace(plan.withColumn("added_after", F.lit(None).cast("long")))
+        return self._record(latest)
+
+    def _record(self, version: int | None, previous_version: int | None = None) -> "PlanStore":
+        state = self.table.spark.range(1, numPartitions=1).select(
+            F.lit(version).cast("long").alias("version"),
+            F.lit(previous_version).cast("long").alias("previous_version"),
+            F.lit(self.include_copy_only).alias("copy_only"),
+        )
+        self.progress.replace(state)
+        return self
 
 
 def _changed_chains(
-    plan: DataFrame, log: DataFrame, changed: DataFrame
+    plan: DataFrame, log: DataFrame, changed: DataFrame, include_copy_only: bool
 ) -> tuple[DataFrame, DataFrame]:
     """The steps of the databases that gain a backup or lose a step, before and after.
 
     Most chains just grow or are superseded, which the plan and the changes settle between them.
     Only a database that loses its full or differential, or gains its first full, needs the log.
     """
-    gained, lost = completed(changed), plan.join(changed, list(COMMAND), "left_semi")
+    gained = completed(changed, include_copy_only)
+    lost = plan.join(changed, list(COMMAND), "left_semi")
     old = materialize(matching(plan, gained.select(*DATABASE).union(lost.select(*DATABASE))))
 
     planned = old.where(F.col("step_no") == 1)
     first_fulls = lookup(gained.where(is_type(FULL)), planned, DATABASE, "left_anti")
     rebased = lost.where(is_type(FULL, DIFF)).select(*DATABASE).union(first_fulls.select(*DATABASE))
-    history = lookup(matching(completed(log), rebased), changed, COMMAND, "left_anti")
+    history = matching(completed(log, include_copy_only), rebased)
 
     columns = [*DATABASE, "id", "database_name", *STATEMENT_INPUTS]
     backups = materialize(gained.select(columns).union(history.select(columns)))

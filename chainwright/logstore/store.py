@@ -61,23 +61,21 @@ class LogStore:
         """The commands in the log now."""
         return self.table.read().where(F.col("status") != _DELETED)
 
-    def seed(self, log: DataFrame) -> "LogStore":
-        """Start from a collected log, unless the store already exists."""
-        self.table.seed(_as_stored(log))
-        return self
-
     def load(self, log: DataFrame) -> "LogStore":
-        """Add a collected log. It updates commands too, but never undoes an applied change."""
+        """Add a collected log. It updates commands too, but never undoes a change or a purge."""
+        collected = _as_stored(log)
         if not self.table.exists():
-            return self.seed(log)
+            self.table.replace(collected)
+            return self
         stored = self.table.read().select(
             *COMMAND,
             F.struct(*_VALUES).alias("stored"),
             F.col("last_change_id").alias("applied_change"),
         )
-        collected = _as_stored(log)
         is_news = F.col("applied_change").isNull() & ~F.col("stored").eqNullSafe(F.struct(*_VALUES))
         news = collected.join(stored, list(COMMAND), "left").where(is_news)
+        if self.archive.exists():
+            news = news.join(self.archive.read(), list(COMMAND), "left_anti")
         self.table.upsert(news.select(collected.columns))
         return self
 

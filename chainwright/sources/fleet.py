@@ -77,6 +77,7 @@ class Fleet:
     runs = _table("runs", schemas.RUNS)
     script_files = _table("script_files", schemas.SCRIPT_FILES)
     backup_files = _table("backup_files", schemas.BACKUP_FILES)
+    backup_headers = _table("backup_headers", schemas.BACKUP_HEADERS)
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark

@@ -106,6 +106,17 @@ BACKUP_FILES: Schema = {
     "size_bytes": "bigint",
 }
 
+BACKUP_HEADERS: Schema = {
+    "set_id": "bigint",
+    "instance": "string",
+    "id": "bigint",
+    "backup_type": "string",
+    "first_lsn": "bigint",
+    "last_lsn": "bigint",
+    "base_lsn": "bigint",
+    "finished_at": "timestamp_ntz",
+}
+
 
 def ddl(schema: Schema) -> str:
     """The schema as Spark's readers take it."""

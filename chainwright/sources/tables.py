@@ -3,32 +3,46 @@
 Every write goes to a new numbered folder and counts once Spark has marked it a success. A write
 is either a snapshot of all rows or a patch of changed ones, so an update costs what it changes,
 not what the table holds. Nothing is overwritten or deleted. A table has one writer at a time.
+
+A table that is looked up by part of its key can keep its snapshots in hash buckets of that part.
+A lookup then reads only the buckets that it touches, and the patches.
 """
 
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from chainwright.operators.joins import matching
+from chainwright.operators.joins import lookup, matching
 from chainwright.sources.workspace import Location, materialize
 
 # So many patches are folded into one, or into the snapshot once they have this share of its size.
 MAX_PATCHES = 32
 REWRITE_SHARE = 0.1
 
+# A snapshot gets more buckets as the table grows, so that each has about this size.
+BUCKET_BYTES = 256 << 20
+MIN_BUCKETS = 16
+
+_BUCKET_NAME = re.compile(r"bucket_of_(?P<count>\d+)=(?P<number>\d+)")
 _VERSION_NAME = re.compile(r"\d{10}-(snapshot|patch|folded)")
 
 
 class StoredTable:
-    """A table at ``path`` whose rows are identified by the non-null ``key`` columns."""
+    """A table at ``path`` whose rows are identified by the non-null ``key`` columns.
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str]):
+    ``bucket_by`` names some of those columns, and has to be the same for everyone who gives it.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, key: Sequence[str], bucket_by: Sequence[str] = ()
+    ):
         self.spark = spark
         self.path = path
         self.key = list(key)
+        self.bucket_by = list(bucket_by)
         self._folder = Location(spark, path)
         self._schema: StructType | None = None
 
@@ -42,22 +56,63 @@ class StoredTable:
         if not versions:
             raise FileNotFoundError(f"No table has been written at {self.path}")
         snapshot, *patches = versions
-        rows = self._read(snapshot, [snapshot])
-        if not patches:
-            return rows
-        untouched = rows.join(self._read(snapshot, patches), self.key, "left_anti")
-        changed = self._newest_changes(snapshot, patches).where(~F.col("_removed"))
-        return untouched.select(rows.columns).union(changed.select(rows.columns))
+        return self._patched(self._read(snapshot, [snapshot]), snapshot, patches, F.lit(True))
 
     def read_or_empty(self, like: DataFrame) -> DataFrame:
         """The rows as they are now, or none with the columns of ``like`` before the first write."""
         return self.read() if self.exists() else like.limit(0)
 
-    def read_matching(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-        """The stored rows that agree with one of ``rows`` in these columns, read just once."""
+    def read_buckets(self, wanted: DataFrame) -> DataFrame:
+        """The rows in the buckets that ``wanted`` falls into, or all if there are no buckets."""
+        snapshot, *patches = self._live_versions()
+        names = filter(None, map(_BUCKET_NAME.fullmatch, Location(self.spark, snapshot).names()))
+        folders = {int(name["number"]): name for name in names}
+        if not folders or not self.bucket_by:
+            return self.read()
+        bucket = self._bucket(int(folders[min(folders)]["count"]))
+        touched = wanted.agg(F.collect_set(bucket)).first()[0]
+        paths = [f"{snapshot}/{folders[number][0]}" for number in touched if number in folders]
+        return self._patched(self._read(snapshot, paths), snapshot, patches, bucket.isin(touched))
+
+    def read_matching(self, wanted: DataFrame, like: DataFrame) -> DataFrame:
+        """The stored rows that agree with one of ``wanted`` in all of its columns, read just once.
+
+        Before the first write there are none, with the columns of ``like``.
+        """
         if not self.exists():
-            return rows.limit(0)
-        return materialize(matching(self.read(), rows.select(*columns)))
+            return like.limit(0)
+        return materialize(matching(self.read_buckets(wanted), wanted))
+
+    def version(self) -> int:
+        """The number of the last complete write."""
+        return _number(self._live_versions()[-1])
+
+    def upserted_since(self, version: int) -> DataFrame:
+        """The last row that patches after that version have written for each key."""
+        later = (name for name in self._version_names() if _number(name) > version)
+        patches = [f"{self.path}/{n}" for n in later if n.endswith("patch") and self._is_complete(n)]
+        changes = self._newest_changes(self._live_versions()[0], patches, F.lit(True))
+        return changes.where(~F.col("_removed")).drop("_removed", "_version")
+
+    def take_in(self, collected: DataFrame, unit: Sequence[str]) -> "StoredTable":
+        """Keep a copy of a collected table current, without undoing work that was done on it.
+
+        Rows that agree in the ``unit`` columns belong together. Units that are new, changed or
+        gone since the last collection become as collected, and all others stay as stored.
+        """
+        content = F.bit_xor(F.xxhash64(F.to_json(F.struct(*collected.columns))))
+        digests = collected.groupBy(*unit).agg(content.alias("digest"))
+        seen = StoredTable(self.spark, f"{self.path}/collected", unit)
+        if self.exists():
+            earlier = seen.read_or_empty(like=digests)
+            differing = digests.subtract(earlier).union(earlier.subtract(digests))
+            units = materialize(differing.select(*unit).distinct())
+            old, new = (lookup(rows, units, unit, "left_semi") for rows in (self.read(), collected))
+            self.exchange(old, new)
+        else:
+            self.replace(collected)
+        seen.replace(digests)
+        return self
 
     def seed(self, rows: DataFrame) -> "StoredTable":
         """Write the first snapshot, unless an earlier run has."""
@@ -102,12 +157,22 @@ class StoredTable:
         snapshot_size, *patch_sizes = (Location(self.spark, path).size_bytes() for path in versions)
         if sum(patch_sizes) > REWRITE_SHARE * snapshot_size:
             return self.replace(self.read())
-        self._write(self._newest_changes(snapshot, patches), self._next_version(), "folded")
+        folded = self._newest_changes(snapshot, patches, F.lit(True))
+        self._write(folded, self._next_version(), "folded")
         return self
 
-    def _newest_changes(self, snapshot: str, patches: list[str]) -> DataFrame:
-        """The last change that the patches make to each key."""
-        changes = self._read(snapshot, patches, "_removed boolean", "_version int")
+    def _patched(
+        self, rows: DataFrame, snapshot: str, patches: list[str], among: Column
+    ) -> DataFrame:
+        if not patches:
+            return rows
+        untouched = rows.join(self._read(snapshot, patches).where(among), self.key, "left_anti")
+        changed = self._newest_changes(snapshot, patches, among).where(~F.col("_removed"))
+        return untouched.select(rows.columns).union(changed.select(rows.columns))
+
+    def _newest_changes(self, snapshot: str, patches: list[str], among: Column) -> DataFrame:
+        """The last change that the patches make to each key ``among`` some."""
+        changes = self._read(snapshot, patches, "_removed boolean", "_version int").where(among)
         if len(patches) == 1:
             return changes
         age = F.row_number().over(Window.partitionBy(self.key).orderBy(F.desc("_version")))
@@ -115,19 +180,33 @@ class StoredTable:
 
     def _read(self, snapshot: str, paths: list[str], *more_columns: str) -> DataFrame:
         """The files at ``paths`` with the columns of the snapshot."""
-        self._schema = self._schema or self.spark.read.parquet(snapshot).schema
+        reader = self.spark.read.option("recursiveFileLookup", "true")
+        self._schema = self._schema or reader.parquet(snapshot).schema
         columns = ", ".join([self._schema.toNullable().toDDL(), *more_columns])
-        return self.spark.read.schema(columns).parquet(*paths)
+        return reader.schema(columns).parquet(*paths)
 
     def _write(self, rows: DataFrame, version: int, kind: str) -> None:
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer = rows.write
+        if self.bucket_by and kind == "snapshot":
+            size = sum(Location(self.spark, path).size_bytes() for path in self._live_versions())
+            count = max(MIN_BUCKETS, size // BUCKET_BYTES)
+            name = f"bucket_of_{count}"
+            bucketed = rows.withColumn(name, self._bucket(count)).hint("rebalance", name)
+            writer = bucketed.write.partitionBy(name)
+        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(f"{self.path}/{version:010d}-{kind}")
 
+    def _bucket(self, count: int) -> Column:
+        return F.pmod(F.xxhash64(*self.bucket_by), F.lit(count))
+
+    def _is_complete(self, name: str) -> bool:
+        return self._folder.holds(f"{name}/_SUCCESS")
+
     def _version_names(self) -> list[str]:
         return sorted(filter(_VERSION_NAME.fullmatch, self._folder.names()))
 
     def _next_version(self) -> int:
-        return max((int(name.split("-")[0]) for name in self._version_names()), default=0) + 1
+        return max(map(_number, self._version_names()), default=0) + 1
 
     def _live_versions(self) -> list[str]:
         """Paths of the newest complete snapshot and of the patches that still apply to it."""
@@ -135,8 +214,12 @@ class StoredTable:
         for name in reversed(self._version_names()):
             is_snapshot = name.endswith("snapshot")
             was_folded = not is_snapshot and live and live[0].endswith("folded")
-            if not was_folded and self._folder.holds(f"{name}/_SUCCESS"):
+            if not was_folded and self._is_complete(name):
                 live.insert(0, f"{self.path}/{name}")
                 if is_snapshot:
                     return live
         return []
+
+
+def _number(version: str) -> int:
+    return int(version.rpartition("/")[2].partition("-")[0])

@@ -1,20 +1,21 @@
 """Live warnings: databases that keep failing or have gone silent, and scripts that never came."""
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainwright.catalog.runs import RUN, has_succeeded
 from chainwright.catalog.steps import JOB, scripted_jobs
 from chainwright.functions.backups import is_failed
-from chainwright.functions.times import file_stamp
+from chainwright.functions.times import file_stamp, moment
 from chainwright.monitoring.failures import SERIES, decided_attempts, success_id
 from chainwright.operators.joins import lookup, matching
 from chainwright.operators.running import along_ids, overall
 from chainwright.plans.backups import COMMAND, DATABASE, completed
 from chainwright.scripts.freshness import instance_servers, scripts_by_server
 from chainwright.sources.tables import StoredTable
+from chainwright.sources.workspace import materialize
 from chainwright.streaming.job import StreamJob
 
 
@@ -28,26 +29,29 @@ class FailureAlertStream(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, threshold: int):
         super().__init__(spark, folder)
         self.threshold = threshold
-        self.recent = StoredTable(spark, f"{folder}/recent_attempts", COMMAND)
-        self.alerts = StoredTable(spark, f"{folder}/failure_alerts", SERIES)
+        self.recent = StoredTable(spark, f"{folder}/recent_attempts", COMMAND, ["instance"])
+        self.alerts = StoredTable(spark, f"{folder}/failure_alerts", SERIES, ["instance"])
 
     def prepare(self, log: DataFrame) -> DataFrame:
         return decided_attempts(log).select(*SERIES, "id", "error_number")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        held = self.recent.read_matching(batch, SERIES)
+        touched = batch.select(*SERIES)
+        held = self.recent.read_matching(touched, like=batch)
         pool = along_ids(batch.unionByName(held), SERIES, cleared=overall(F.max, success_id()))
         standing = pool.where(F.col("cleared").isNull() | (F.col("id") >= F.col("cleared")))
-        self.recent.exchange(held, standing.select(batch.columns).distinct())
+        standing = materialize(standing.select(batch.columns).distinct())
+        self.recent.exchange(held, standing)
 
-        failures = self.recent.read().where(is_failed())
+        failures = standing.where(is_failed())
         streaks = failures.groupBy(*SERIES).agg(
             F.count("*").alias("failure_count"),
             F.min("id").alias("first_id"),
             F.max("id").alias("last_id"),
             F.max_by("error_number", "id").alias("last_error"),
         )
-        self.alerts.replace(streaks.where(F.col("failure_count") >= self.threshold))
+        alerts = streaks.where(F.col("failure_count") >= self.threshold)
+        self.alerts.exchange(self.alerts.read_matching(touched, like=alerts), alerts)
 
     def result(self) -> DataFrame:
         return self.alerts.read()
@@ -57,23 +61,35 @@ class OverdueStream(StreamJob):
     """Lists the databases without a backup for longer than ``limit``.
 
     The clock is the fleet's latest backup, so a database becomes overdue through the rows of
-    others, and a pause in the feed itself raises no alarm.
+    others, and a pause in the feed itself raises no alarm. A batch looks at its own databases, and
+    at those whose deadline it has moved the clock past.
     """
 
     def __init__(self, spark: SparkSession, folder: str, limit: timedelta):
         super().__init__(spark, folder)
         self.limit = limit
         self.latest = StoredTable(spark, f"{folder}/latest_backups", DATABASE)
-        self.overdue = StoredTable(spark, f"{folder}/overdue_databases", DATABASE)
+        self.overdue = StoredTable(spark, f"{folder}/overdue_databases", DATABASE, DATABASE)
+        self.clock = StoredTable(spark, f"{folder}/overdue_clock", [])
 
     def prepare(self, log: DataFrame) -> DataFrame:
         return completed(log).groupBy(*DATABASE).agg(F.max("end_time").alias("last_backup_at"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        latest = self.latest.upsert(batch).read()
-        clock = latest.agg(F.max("last_backup_at")).scalar()
-        due = latest.withColumn("overdue_since", F.col("last_backup_at") + self.limit)
-        self.overdue.replace(due.where(F.col("overdue_since") < clock))
+        changed = materialize(batch)
+        last = F.col("last_backup_at")
+        earlier = self.clock.read_or_empty(like=changed.select(last))
+        clock = earlier.union(changed.select(last)).agg(F.max(last).alias("last_backup_at"))
+        before, now = (rows.agg(F.max(last)).first()[0] for rows in (earlier, clock))
+
+        def is_overdue(at: datetime | None) -> Column:
+            return last < moment(at - self.limit) if at else F.lit(False)
+
+        passed = self.latest.upsert(changed).read().where(is_overdue(now) & ~is_overdue(before))
+        due = passed.union(changed.where(is_overdue(now))).distinct()
+        due = due.withColumn("overdue_since", last + self.limit)
+        self.overdue.exchange(self.overdue.read_matching(changed.select(*DATABASE), like=due), due)
+        self.clock.replace(clock)
 
     def result(self) -> DataFrame:
         return self.overdue.read()
@@ -92,8 +108,8 @@ class ConfirmationStream(StreamJob):
         super().__init__(spark, folder)
         self.jobs = scripted_jobs(steps).select(*JOB)
         self.servers = instance_servers(instances)
-        self.scripts = StoredTable(spark, f"{folder}/seen_scripts", ["server_key", "path"])
-        self.runs = StoredTable(spark, f"{folder}/script_confirmations", RUN)
+        self.scripts = StoredTable(spark, f"{folder}/seen_scripts", [*self._MATCH, "path"], ["stamp"])
+        self.runs = StoredTable(spark, f"{folder}/script_confirmations", [*RUN, "stamp"], ["stamp"])
 
     def prepare(self, history: DataFrame, files: DataFrame) -> DataFrame:
         runs = history.where(has_succeeded()).select(*RUN)
@@ -102,12 +118,13 @@ class ConfirmationStream(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         new_scripts = batch.select(*self._MATCH, "path").dropna().distinct()
-        scripts = self.scripts.upsert(new_scripts).read()
+        self.scripts.upsert(new_scripts)
 
         stamped = batch.select(*RUN, file_stamp(F.col("started_at")).alias("stamp")).dropna()
         new_runs = lookup(matching(stamped, self.jobs), self.servers, ["instance"])
-        known_runs = self.runs.read_or_empty(like=new_runs).select(new_runs.columns)
-        affected = new_runs.union(matching(known_runs, new_scripts.select(*self._MATCH))).distinct()
+        known_runs = self.runs.read_matching(new_scripts.select(*self._MATCH), like=new_runs)
+        affected = materialize(new_runs.union(known_runs.select(new_runs.columns)).distinct())
+        scripts = self.scripts.read_matching(affected.select(*self._MATCH), like=new_scripts)
         first_paths = scripts.groupBy(*self._MATCH).agg(F.min("path").alias("script_path"))
         self.runs.upsert(lookup(affected, first_paths, self._MATCH))
 

@@ -12,23 +12,26 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from chainwright.session import is_local
-
-_PARTITIONS = "spark.sql.shuffle.partitions"
+# The jobs accept rows however late, so their state has to live on disk and not on the heap.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 @contextmanager
-def _state_partitions(spark: SparkSession) -> Iterator[None]:
-    """Start a local stream with no more partitions than cores.
-
-    Spark cannot coalesce a stream's state, and commits every partition of it in every batch.
-    """
-    configured, cores = int(spark.conf.get(_PARTITIONS)), spark.sparkContext.defaultParallelism
-    spark.conf.set(_PARTITIONS, min(configured, cores) if is_local(spark) else configured)
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Fill in the settings that the caller has not chosen, while a stream takes its copy of them."""
+    missing = STATE_SETTINGS.keys() - spark.conf.getAll.keys()
+    for name in missing:
+        spark.conf.set(name, STATE_SETTINGS[name])
     try:
         yield
     finally:
-        spark.conf.set(_PARTITIONS, configured)
+        for name in missing:
+            spark.conf.unset(name)
 
 
 class StreamJob(ABC):
@@ -60,7 +63,7 @@ class StreamJob(ABC):
             .foreachBatch(self.apply)
             .trigger(**trigger)
         )
-        with _state_partitions(self.spark):
+        with _state_on_disk(self.spark):
             return writer.start()
 
     def catch_up(self, *streams: DataFrame) -> DataFrame:

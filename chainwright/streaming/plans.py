@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainwright.logstore.store import LogStore
-from chainwright.operators.joins import lookup, matching
+from chainwright.operators.joins import matching
 from chainwright.plans.backups import COMMAND, DATABASE, STATEMENT_INPUTS, completed
 from chainwright.plans.chain import PLAN_COLUMNS, extend_chains
 from chainwright.scripts.layout import restore_script
@@ -21,11 +21,11 @@ from chainwright.streaming.job import StreamJob
 
 
 class LogStream(StreamJob):
-    """Applies a stream of log changes to the stored log, which starts from ``log``."""
+    """Applies a stream of log changes to the stored log, into which ``log`` is loaded first."""
 
     def __init__(self, spark: SparkSession, folder: str, log: DataFrame):
         super().__init__(spark, folder)
-        self.store = LogStore(spark, folder).seed(log)
+        self.store = LogStore(spark, folder).load(log)
 
     def prepare(self, changes: DataFrame) -> DataFrame:
         return changes
@@ -41,25 +41,28 @@ class PlanStream(StreamJob):
     """Keeps every database's chain current from a stream of log rows.
 
     A chain's boundary only rises, so a superseded backup is dropped for good. Backups that came
-    before their database's first full wait in the table without a step_no.
+    before their database's first full wait in the table without a step_no. The two settings of
+    the copy-only switch drop different backups, so each has its own state.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        self.backups = StoredTable(spark, f"{folder}/chain_backups", COMMAND)
+    def __init__(self, spark: SparkSession, folder: str, include_copy_only: bool = True):
+        super().__init__(spark, folder if include_copy_only else f"{folder}/without_copy_only")
+        self.include_copy_only = include_copy_only
+        self.backups = StoredTable(spark, f"{self.folder}/chain_backups", COMMAND, ["instance"])
 
     def prepare(self, log: DataFrame) -> DataFrame:
-        return completed(log).select(*COMMAND, "db_key", "database_name", *STATEMENT_INPUTS)
+        backups = completed(log, self.include_copy_only)
+        return backups.select(*COMMAND, "db_key", "database_name", *STATEMENT_INPUTS)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         unplanned = batch.withColumns(
             {"restore_command": F.lit(None).cast("string"), "step_no": F.lit(None).cast("int")}
         )
-        held = self.backups.read_matching(unplanned, DATABASE)
+        held = self.backups.read_matching(batch.select(*DATABASE), like=unplanned)
         self.backups.exchange(held, extend_chains(held, batch))
 
     def result(self) -> DataFrame:
-        return self.backups.read().where(F.col("step_no").isNotNull()).select(*PLAN_COLUMNS)
+        return _planned(self.backups.read())
 
 
 class ScriptStream(PlanStream):
@@ -68,22 +71,31 @@ class ScriptStream(PlanStream):
     Versions are numbered by batch, so a repeated batch writes the same files again.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, instances: DataFrame, run_time: datetime):
-        super().__init__(spark, folder)
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        instances: DataFrame,
+        run_time: datetime,
+        include_copy_only: bool = True,
+    ):
+        super().__init__(spark, folder, include_copy_only)
         self.instances = instances
         self.run_time = run_time
-        self.lines = StoredTable(spark, f"{folder}/script_lines", ["instance", "line_no"])
-        self.newest = StoredTable(spark, f"{folder}/newest_scripts", ["instance"])
+        self.newest = StoredTable(spark, f"{self.folder}/newest_scripts", ["instance"])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         super().apply(batch, batch_id)
         touched = materialize(matching(self.instances, batch.select("instance")))
-        plan = matching(super().result(), touched.select("instance"))
+        plan = matching(_planned(self.backups.read_buckets(touched)), touched.select("instance"))
         script = restore_script(plan, touched, self.run_time)
-        self.lines.upsert(script)
         self.newest.upsert(write_scripts(script, f"{self.folder}/scripts", self.run_time, batch_id))
 
     def result(self) -> DataFrame:
-        """The lines of each instance's newest script."""
-        lines = lookup(self.lines.read(), self.newest.read(), ["instance"], "inner")
-        return lines.where(F.col("line_no") <= F.col("line_count")).drop("file", "line_count")
+        """The lines of each instance's newest script, which is that of its stored chains."""
+        scripted = matching(self.instances, self.newest.read().select("instance"))
+        return restore_script(super().result(), scripted, self.run_time)
+
+
+def _planned(backups: DataFrame) -> DataFrame:
+    return backups.where(F.col("step_no").isNotNull()).select(*PLAN_COLUMNS)

@@ -27,9 +27,11 @@ def _catch_up(job: StreamJob, data_dir: str, **tables: schemas.Schema) -> DataFr
     return job.catch_up(*streams)
 
 
-def stream_restore_plan(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_restore_plan(
+    spark: SparkSession, data_dir: str, output: str | None = None, include_copy_only: bool = True
+) -> DataFrame:
     """Keep every database's restore chain current as backups complete."""
-    job = PlanStream(spark, output_folder(spark, output))
+    job = PlanStream(spark, output_folder(spark, output), include_copy_only)
     return _catch_up(job, data_dir, command_log=schemas.COMMAND_LOG)
 
 
@@ -38,10 +40,11 @@ def stream_restore_scripts(
     data_dir: str,
     output: str | None = None,
     run_time: datetime = COLLECTED_AT,
+    include_copy_only: bool = True,
 ) -> DataFrame:
     """Write a new version of an instance's script whenever its backups complete."""
     instances = Fleet(spark, data_dir).instances
-    job = ScriptStream(spark, output_folder(spark, output), instances, run_time)
+    job = ScriptStream(spark, output_folder(spark, output), instances, run_time, include_copy_only)
     return _catch_up(job, data_dir, command_log=schemas.COMMAND_LOG)
 
 

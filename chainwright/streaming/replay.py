@@ -3,37 +3,49 @@
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from chainwright.sources.fleet import read_table
 from chainwright.sources.schemas import Schema, ddl
 from chainwright.sources.tables import StoredTable
-from chainwright.sources.workspace import Location
 
-BATCHES = 3
+MIN_BATCHES = 3
+MAX_ROWS_PER_FILE = 1_000_000
 
 
 def follow_folder(
     spark: SparkSession, path: str, schema: Schema, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The Parquet files in a folder, and those that land there later, as a stream."""
+    """The Parquet files in a folder, and those that land there later, as a stream.
+
+    Files are read where they lie and only once, so they must not be rewritten. A batch has one
+    file for each of the cluster's cores, unless ``files_per_batch`` says otherwise.
+    """
     # By default the source skips a file that was written a week before the newest one.
     reader = spark.readStream.schema(ddl(schema)).option("maxFileAge", "36500d")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+    limit = files_per_batch or spark.sparkContext.defaultParallelism
+    return reader.option("maxFilesPerTrigger", limit).parquet(path)
 
 
 def replay(
-    spark: SparkSession, path: str, schema: Schema, spool: str, batches: int = BATCHES
+    spark: SparkSession, path: str, schema: Schema, spool: str, min_batches: int = MIN_BATCHES
 ) -> DataFrame:
-    """A collected table as a stream of several batches, to fill a streaming job with history.
+    """A collected table, whose files may be rewritten between runs, as a stream of its new rows.
 
-    A table of enough files is read where it lies. A file source cannot divide a file, so a
-    smaller one is spread over more files in ``spool``, once each time that it has been written.
+    A file is new if its name, write time or size has not been seen. Its rows are copied to files
+    in ``spool`` that never change, and the stream follows those. The copies are cut so that they
+    fill ``min_batches`` batches, or as many more as it takes to keep a batch bounded. Files that
+    are younger than a new one are read again with it, which the streaming jobs do not mind.
     """
+    files = spark.read.format("binaryFile").load(path).select("path", "modificationTime", "length")
     rows = read_table(spark, path, schema)
-    if len(rows.inputFiles()) < max(batches, 2):
-        copy = StoredTable(spark, f"{spool}/{Location(spark, path).modified_ms()}", key=())
-        copy.seed(rows.repartition(batches * spark.sparkContext.defaultParallelism))
-        rows, path = copy.read(), f"{spool}/*/*"
-    return follow_folder(spark, path, schema, ceil(len(rows.inputFiles()) / batches))
+    seen = StoredTable(spark, f"{spool}/seen", ["path"])
+    unseen = files.subtract(seen.read()) if seen.exists() else files
+    oldest = unseen.agg(F.unix_micros(F.min("modificationTime"))).first()[0]
+    if oldest is not None:
+        new = rows.where(F.unix_micros("_metadata.file_modification_time") >= oldest)
+        even_share = ceil(new.count() / (min_batches * spark.sparkContext.defaultParallelism))
+        writer = new.write.option("maxRecordsPerFile", min(even_share, MAX_ROWS_PER_FILE))
+        writer.parquet(f"{spool}/rows", mode="append")
+        seen.replace(files)
+    return follow_folder(spark, f"{spool}/rows", schema)

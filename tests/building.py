@@ -27,6 +27,7 @@ TABLES = {
     "runs": schemas.RUNS,
     "script_files": schemas.SCRIPT_FILES,
     "backup_files": schemas.BACKUP_FILES,
+    "backup_headers": schemas.BACKUP_HEADERS,
 }
 
 _ARROW_TYPES = {
@@ -83,6 +84,28 @@ def backups(kinds: str, **values) -> list[dict]:
     return [backup(kind, number, **values) for number, kind in enumerate(kinds.split(), 1)]
 
 
+def edited(row: dict, old: str, new: str) -> dict:
+    """The log row with a change to its command."""
+    return {**row, "command": row["command"].replace(old, new)}
+
+
+def stored(log: Iterable[dict], lost: Iterable[int] = ()) -> list[dict]:
+    """The listing of these backups' files, without those of the ``lost`` ids."""
+    return [{**row, "size_bytes": 9} for row in log if row["id"] not in lost]
+
+
+def database(name: str = "a", **values) -> dict:
+    """A catalog row for an online database that keeps a log."""
+    usual = {"instance": "SQL0", "recovery_model": "FULL", "state": "ONLINE", "created_at": at(-99)}
+    return {**usual, "database_name": name, **values}
+
+
+def job_run(start: float, end: float, job_id: str = "j", **values) -> dict:
+    """A successful run between those hours."""
+    times = {"started_at": at(start), "finished_at": at(end)}
+    return {"instance": "SQL0", "job_id": job_id, "outcome": "succeeded", **times, **values}
+
+
 def instance(name: str = "SQL0", **values) -> dict:
     """A default instance on a computer of its own."""
     return {

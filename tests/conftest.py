@@ -4,7 +4,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from tests.building import write_fleet
+from chainwright.registry import jobs
+from tests.building import TABLES, write_fleet
 from tests.unruly import unruly_tables
 
 
@@ -45,14 +46,31 @@ def settings(spark):
             spark.conf.unset(name)
 
 
+@pytest.fixture
+def run(spark, tmp_path):
+    """A function that collects some tables into the test's fleet folder and runs a job on it."""
+
+    def collect_and_run(name: str, **arguments):
+        tables = {table: arguments.pop(table) for table in TABLES if table in arguments}
+        return jobs()[name](spark, write_fleet(tmp_path / "fleet", **tables), **arguments)
+
+    return collect_and_run
+
+
+def sample_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 @pytest.fixture(scope="session")
 def small_fleet() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return sample_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_fleet() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -1,10 +1,12 @@
 """Loading, merging and purging the log, and the cycle around them."""
 
+from random import Random
 from unittest.mock import patch
 
 import pytest
 
 from chainwright.logstore import queries
+from chainwright.logstore.refresh import PlanStore
 from chainwright.logstore.store import LogStore
 from chainwright.plans.chain import restore_plan
 from tests.building import (
@@ -13,6 +15,7 @@ from tests.building import (
     backup,
     backups,
     frame,
+    instance,
     stopping_at_write,
     values_of,
     write_fleet,
@@ -64,6 +67,47 @@ def test_refresh_brings_back_older_backups_and_can_be_repeated(spark, tmp_path):
         ]
 
 
+def test_a_refresh_remembers_the_changes_of_earlier_ones(run, tmp_path):
+    def refreshed(*changes: dict) -> list:
+        tables = {"command_log": backups("F L"), "command_log_changes": changes}
+        return values_of(run("refresh_restore_plan", output=str(tmp_path), **tables), "id", "is_new")
+
+    inserts = [change(row["id"], "insert", row) for row in backups("F L L F L")[2:]]
+    assert refreshed(*inserts) == [(4, True), (5, True)]
+    failure = change(6, "update", backup("F!", 4))
+    assert refreshed(failure) == [(1, True), (2, True), (3, True), (5, False)]
+
+
+def test_the_stored_plan_follows_loads_and_merges_also_after_stops(spark, tmp_path):
+    def some_backup(number: int) -> dict:
+        return backup(random.choice(["F", "Fc", "D", "L", "L", "F!"]), number, f"db{number % 9}")
+
+    random, log = Random(7), LogStore(spark, str(tmp_path))
+    collected = [some_backup(number) for number in range(80)]
+    plan = PlanStore(log.load(frame(spark, "command_log", collected[:50])), str(tmp_path)).seed()
+    for turn in (1, 2):
+        kinds = enumerate(random.choices(["update", "delete"], k=25), 100 * turn)
+        rows = [change(number, kind, some_backup(random.randrange(90))) for number, kind in kinds]
+        log.merge(frame(spark, "command_log_changes", rows))
+        with stopping_at_write(turn), pytest.raises(Stopped):
+            plan.refresh()
+        log.load(frame(spark, "command_log", collected[: 50 + 15 * turn]))
+        assert values_of(plan.refresh().read()) == values_of(restore_plan(log.read()))
+    switched = PlanStore(log, str(tmp_path), include_copy_only=False).refresh().read()
+    assert values_of(switched) == values_of(restore_plan(log.read(), include_copy_only=False))
+
+
+def test_a_second_cycle_plans_only_the_changed_databases(spark, run, tmp_path):
+    log = [backup("F", 1, "busy"), backup("F", 2, "quiet")]
+    tables = {"command_log": log, "instances": [instance()], "script_files": []}
+    run("standby_refresh_cycle", output=str(tmp_path), command_log_changes=[], **tables)
+    changes = [change(1, "insert", backup("L", 3, "busy"))]
+    with patch("chainwright.logstore.refresh.restore_plan", side_effect=AssertionError):
+        summary = run("standby_refresh_cycle", output=str(tmp_path), command_log_changes=changes)
+    assert values_of(summary, "statement_count") == [3]
+    assert values_of(spark.read.parquet(f"{tmp_path}/restore_plan/*-patch"), "id") == [3]
+
+
 def test_cycle_lists_deletions_only_after_its_scripts(spark, small_fleet, tmp_path):
     failing_share = patch("chainwright.logstore.cycle.write_scripts", side_effect=Stopped)
     with failing_share, pytest.raises(Stopped):

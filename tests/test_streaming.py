@@ -1,15 +1,16 @@
 """Late rows, repeated rows and restarts. Each delivery restarts the job from its checkpoint."""
 
 from datetime import timedelta
-from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from chainwright.streaming import queries
+from chainwright.streaming import queries, replay
 from chainwright.streaming.activity import ActivityStream, SessionStream
 from chainwright.streaming.alerts import ConfirmationStream, FailureAlertStream, OverdueStream
+from chainwright.streaming.job import STATE_SETTINGS
 from chainwright.streaming.plans import PlanStream, ScriptStream
 from chainwright.streaming.replay import follow_folder
 from tests.building import (
@@ -120,33 +121,83 @@ def test_a_run_and_its_script_may_arrive_in_either_order(spark, tmp_path, delive
     assert confirmed(run_hour=2, file_hour=1) == [(at(1), True), (at(2), True)]
 
 
-def test_a_table_that_was_collected_again_is_replayed_again(spark, tmp_path):
-    for kinds, hours in (("F", 1), ("F L L", 3)):
-        fleet = write_fleet(tmp_path / "the fleet", command_log=backups(kinds))
-        counts = queries.stream_backup_activity(spark, fleet, str(tmp_path / "the output"))
-        assert values_of(counts, "completed_count") == [1] * hours
+@pytest.mark.parametrize("file_count", [1, 3, 12])
+def test_files_that_were_collected_again_are_read_again(spark, tmp_path, file_count):
+    folder = tmp_path / "the fleet" / "command_log.parquet"
+    folder.mkdir(parents=True)
+    for length in (12, 24):
+        log = backups("F" + " L" * (length - 1))
+        for number in range(file_count):
+            rows = arrow_table(TABLES["command_log"], log[number::file_count])
+            pq.write_table(rows, folder / f"{number}.parquet")
+        plan = queries.stream_restore_plan(spark, str(folder.parent), str(tmp_path / "the output"))
+        assert values_of(plan, "step_no", "id") == [(n, n) for n in range(1, length + 1)]
+
+
+def test_batches_are_bounded_and_only_unseen_files_are_replayed(spark, tmp_path, monkeypatch):
+    def batch_sizes() -> list[int]:
+        rows = replay.replay(spark, str(table), {"id": "bigint"}, str(tmp_path / "spool"))
+        writer = rows.writeStream.option("checkpointLocation", str(tmp_path / "checkpoint"))
+        query = writer.format("noop").trigger(availableNow=True).start()
+        query.awaitTermination()
+        return [batch.numInputRows for batch in query.recentProgress if batch.numInputRows]
+
+    monkeypatch.setattr(replay, "MAX_ROWS_PER_FILE", 5)
+    (table := tmp_path / "table").mkdir()
+    pq.write_table(pa.table({"id": range(100)}), table / "first.parquet")
+    assert batch_sizes() == [20] * 5
+    assert batch_sizes() == []
+    pq.write_table(pa.table({"id": [100]}), table / "second.parquet")
+    assert batch_sizes() == [1]
+
+
+def test_a_one_row_batch_reads_only_its_bucket(spark, tmp_path, deliver):
+    job = PlanStream(spark, str(tmp_path))
+    deliver(job, command_log=[backup("F", 1, instance=f"SQL{n}") for n in range(50)])
+    buckets = {file: pq.read_table(file) for file in tmp_path.glob("chain_backups/*/*/*.parquet")}
+    others = [file for file, rows in buckets.items() if "SQL0" not in rows["instance"].to_pylist()]
+    assert len(others) == len(buckets) - 1 > 8
+    # The other buckets are corrupted on purpose, so that reading one would fail the batch.
+    for file in others:
+        file.write_bytes(b"corrupted")
+    deliver(job, command_log=[backup("L", 2)])
+    own = job.backups.read_buckets(frame(spark, "instances", [instance()]))
+    assert values_of(own.where("instance = 'SQL0'"), "step_no") == [1, 2]
+
+
+def test_state_lies_in_rocksdb_on_a_plain_session(spark, tmp_path, deliver):
+    deliver(ActivityStream(spark, str(tmp_path)), command_log=backups("F"))
+    assert list(tmp_path.rglob("*.changelog")) and not list(tmp_path.rglob("*.delta"))
+    assert not STATE_SETTINGS.keys() & spark.conf.getAll.keys()
 
 
-def test_a_table_of_many_files_is_streamed_where_it_lies(spark, tmp_path):
-    log = frame(spark, "command_log", backups("F L L L L L")).repartitionByRange(6, "id")
-    log.write.parquet(str(tmp_path / "command_log.parquet"))
-    counts = queries.stream_backup_activity(spark, str(tmp_path), str(tmp_path))
-    assert values_of(counts, "completed_count") == [1] * 6
-    assert not (tmp_path / "spool").exists()
+def test_the_copy_only_switch_reaches_the_scripts(spark, tmp_path, deliver):
+    instances = frame(spark, "instances", [instance()])
+    job = ScriptStream(spark, str(tmp_path), instances, at(0), include_copy_only=False)
+    script = deliver(job, command_log=backups("F L Fc"))
+    assert script.where("line LIKE '%NORECOVERY%'").count() == 3
 
 
 @pytest.mark.parametrize(
     ("name", "stopped_write"),
     [
-        ("stream_backup_activity", 2),
-        ("stream_merge_command_log", 4),
+        ("stream_backup_activity", 3),
+        ("stream_backup_sessions", 3),
         ("stream_failure_alerts", 5),
+        ("stream_merge_command_log", 4),
+        ("stream_overdue_databases", 7),
         ("stream_restore_plan", 3),
+        ("stream_restore_scripts", 5),
+        ("stream_script_confirmations", 6),
     ],
 )
-def test_a_stopped_stream_resumes(spark, small_fleet, tmp_path, name, stopped_write):
+def test_a_stream_stopped_in_mid_batch_resumes(spark, small_fleet, tmp_path, name, stopped_write):
+    def finished_batches() -> int:
+        return len(list(tmp_path.glob("checkpoints/*/commits/[0-9]")))
+
     query = getattr(queries, name)
     with stopping_at_write(stopped_write), pytest.raises(StreamingQueryException):
         query(spark, small_fleet, str(tmp_path))
+    assert finished_batches() == 1
     assert_matches_definition(query(spark, small_fleet, str(tmp_path)), name, small_fleet)
-    assert len(list(Path(tmp_path).glob("checkpoints/*/commits/[0-9]"))) == 3
+    assert finished_batches() == 3

@@ -50,6 +50,7 @@ def unruly_tables(seed: int) -> dict[str, list[dict]]:
         ],
         "script_files": _script_files(random, history),
         "backup_files": _with_repeats(random, _backup_files(random, log)),
+        "backup_headers": _with_repeats(random, _headers(random, log)),
     }
 
 
@@ -220,6 +221,25 @@ def _backup_files(random: Random, log: list[dict]) -> list[dict]:
     return [{"instance": name, "path": path, **_listing(random)} for name, path in sorted(files)]
 
 
+def _headers(random: Random, log: list[dict]) -> list[dict]:
+    def lsn() -> int:
+        return 2**60 + random.randrange(12)
+
+    return [
+        {
+            "set_id": -set_id,
+            "instance": row["instance"],
+            "id": random.choice([row["id"]] * 9 + [None]),
+            "backup_type": random.choice(["Full", "Diff", "Log", "Log"]),
+            "first_lsn": (first := lsn()),
+            "last_lsn": first + random.randint(-1, 3),
+            "base_lsn": random.choice([lsn()] * 9 + [None]),
+            "finished_at": _moment(random),
+        }
+        for set_id, row in enumerate(log, 1)
+    ]
+
+
 def _listing(random: Random) -> dict:
     return {
         "modified_at": random.choice([_moment(random)] * 6 + [None]),
