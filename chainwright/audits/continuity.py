@@ -2,20 +2,22 @@
 
 A regular log backup empties the database's log. If one was taken that the chain lacks, the next
 one in the chain cannot be restored, although all ids are in order. The command log records no
-sequence numbers, so the job looks for other traces of what happened between two steps:
+sequence numbers, so the job looks for other traces of what happened between two steps. Where there
+are several, it names the first of these, which is the hardest to repair:
 
-``unlogged_backup``     a log backup file of the database is in storage, but not in the log
-``unconfirmed_backup``  the log has the backup, but without a clear outcome or database name
-``log_reset``           the server refused a log backup because the database had no base
 ``database_recreated``  the catalog says that the database was created anew
+``log_reset``           the server refused a log backup because the database had no base
 ``simple_recovery``     the database has stopped keeping a log since its last log backup
 ``missing_file``        the earlier of the two log backups is gone from storage or empty
+``failover``            another replica of the database took a regular log backup
+``unlogged_backup``     a log backup file of the database is in storage, but not in the log
+``unconfirmed_backup``  the log has the backup, but without a clear outcome or database name
 ``unlogged_job_run``    the job that takes the instance's log backups ran and logged nothing
 
 The last is only a suspicion, since that job may leave this database out.
 """
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,8 +27,8 @@ from chainwright.catalog.runs import successful_runs
 from chainwright.catalog.steps import JOB
 from chainwright.functions.backups import (
     db_key,
-    has_option,
     is_completed,
+    is_copy_only,
     is_failed,
     is_log_backup,
     outcome,
@@ -41,6 +43,18 @@ from chainwright.sources.workspace import materialize
 # Server error numbers for a log backup under simple recovery, and for one without a base.
 LOG_RESET_ERRORS = (4208, 4214)
 
+# The causes of a break, in the order in which they are preferred.
+CAUSES = (
+    "database_recreated",
+    "log_reset",
+    "simple_recovery",
+    "missing_file",
+    "failover",
+    "unlogged_backup",
+    "unconfirmed_backup",
+    "unlogged_job_run",
+)
+
 _LINK = (*DATABASE, "id", "end_time", "next_id", "steps_lost")
 _UP_TO_STAMP = r"(?s)\A.*(?=_[0-9]{8}_)"
 _FOLDER = r"(?s)\A.*[\\/]"
@@ -54,7 +68,7 @@ def log_chain_breaks(
     next_id is the log backup that does not follow on, and steps_lost counts it and all later
     steps. A break after the last step has no next_id: it will spoil the next log backup.
     """
-    is_regular = ~is_log_backup() | ~has_option("COPY_ONLY")
+    is_regular = ~is_log_backup() | ~is_copy_only()
     members = chain_members(log).where(is_regular)
     steps = materialize(
         once(members, "db_key", "command_type", "command", "start_time", "end_time")
@@ -62,7 +76,8 @@ def log_chain_breaks(
     links = materialize(_links(steps.drop("command")))
     databases = catalog.withColumn("db_key", db_key())
 
-    traces = _traces(attempts(log).where(is_log_backup() & is_regular), files, databases)
+    log_backups = attempts(log).where(is_log_backup() & is_regular)
+    traces = _traces(log_backups, files, databases)
     traced = points_within(
         links, traces, DATABASE, F.col("end_time"), F.col("next_start"), at=F.col("at")
     )
@@ -70,20 +85,23 @@ def log_chain_breaks(
     ended = matching(links.where(F.col("next_id").isNull()), simple)
     lost = missing_files(steps.where(is_log_backup()), files).select(*COMMAND, "path")
     silent = _spanning_silent_runs(links, log, history)
+    moved = _spanning_failovers(links, log_backups.where(is_completed()), databases)
     findings = (
         _findings(traced, F.col("cause"), "evidence")
         .union(_findings(ended, "simple_recovery", "db_key"))
         .union(_findings(links.join(lost, list(COMMAND)), "missing_file", "path"))
+        .union(_findings(moved, "failover", "replica.instance"))
         .union(_findings(silent, "unlogged_job_run", "run.job_id", certain=False))
     )
-    best = findings.groupBy(*_LINK).agg(F.max("finding").alias("finding"))
-    return best.select(*_LINK, "finding.*")
+    best = findings.groupBy(*_LINK).agg(F.min("finding").alias("finding"))
+    return best.select(*_LINK, "finding.*").drop("rank")
 
 
 def _findings(
     links: DataFrame, cause: Column | str, evidence: str, certain: bool = True
 ) -> DataFrame:
     finding = F.struct(
+        F.array_position(F.lit(list(CAUSES)), F.lit(cause)).alias("rank"),
         F.lit(certain).alias("certain"),
         F.lit(cause).alias("cause"),
         F.col(evidence).alias("evidence"),
@@ -164,6 +182,25 @@ def _stray_backups(log_backups: DataFrame, files: DataFrame) -> DataFrame:
     return lookup(candidates, owners, ["instance", "pattern"], "inner")
 
 
+def _spanning_failovers(links: DataFrame, log_backups: DataFrame, databases: DataFrame) -> DataFrame:
+    """The links that span a log backup on another ``replica``.
+
+    A link spans no backup of its own instance, so it is compared only with its replicas' last one.
+    """
+    replicated = ["replica_group", "db_key"]
+    replicas = databases.select("instance", *replicated).dropna().distinct()
+    taken = lookup(log_backups, replicas, DATABASE, "inner").select(
+        *replicated,
+        (F.col("start_time") + timedelta(microseconds=1)).alias("next_start"),
+        F.struct("start_time", "instance").alias("replica"),
+    )
+    probes = lookup(links, replicas, DATABASE, "inner")
+    return as_of(probes, taken, replicated, "next_start", replica=F.max).where(
+        (F.col("replica.start_time") >= F.col("end_time"))
+        & (F.col("replica.instance") != F.col("instance"))
+    )
+
+
 def _spanning_silent_runs(links: DataFrame, log: DataFrame, history: DataFrame) -> DataFrame:
     """The links that span a ``run`` of a log backup job that logged nothing.
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chainwright.functions.devices import first_path
 from chainwright.operators.joins import lookup
 from chainwright.plans.backups import COMMAND, DATABASE, completed, once, stripes
 from chainwright.plans.chain import chain_steps, has_chain, in_chain, with_bounds
@@ -32,6 +33,12 @@ def missing_files(backups: DataFrame, files: DataFrame) -> DataFrame:
     )
 
 
+def unavailable(backups: DataFrame, files: DataFrame) -> DataFrame:
+    """(instance, id) of the backups that lack a stripe, or whose statement names no file at all."""
+    nameless = backups.where(first_path().isNull())
+    return missing_files(backups, files).select(*COMMAND).union(nameless.select(*COMMAND))
+
+
 def recoverable_points(members: DataFrame, files: DataFrame) -> DataFrame:
     """Per database of the ``chain_members``: how far a restore gets before a file fails it."""
     breaks = missing_files(members, files).groupBy(*DATABASE).agg(F.min("id").alias("broken_id"))
@@ -61,7 +68,7 @@ def outage_impact(log: DataFrame) -> DataFrame:
 
 
 def spoiled_scripts(runs: DataFrame, log: DataFrame, files: DataFrame) -> DataFrame:
-    """The ``script_runs`` whose script restores some backup that is no longer in storage."""
+    """The ``written_scripts`` that restore some backup that is no longer in storage."""
     lost = missing_files(completed(log), files)
     lost_periods = chain_periods(log).join(lost, list(COMMAND), "left_semi")
     counted = with_plan_extent(runs, lost_periods, "finished_at")

@@ -4,11 +4,10 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chainwright.audits import continuity, coverage, defects, files
+from chainwright.audits import continuity, coverage, defects, files, windows
 from chainwright.audits.coverage import EXPOSURE_LIMIT_HOURS
 from chainwright.audits.readiness import readiness_report
-from chainwright.catalog.destinations import BESIDE_BACKUPS, ScriptLocation, located_steps
-from chainwright.catalog.runs import script_runs
+from chainwright.catalog.runs import written_scripts
 from chainwright.defaults import COLLECTED_AT
 from chainwright.plans.backups import completed
 from chainwright.plans.chain import chain_members
@@ -85,20 +84,25 @@ def recoverable_points(spark: SparkSession, data_dir: str) -> DataFrame:
 def available_restore_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best plan from the files that are really in storage, with older bases if need be."""
     fleet = Fleet(spark, data_dir)
-    lost = files.missing_files(completed(fleet.command_log), fleet.backup_files)
+    lost = files.unavailable(completed(fleet.command_log), fleet.backup_files)
     return available_plan(fleet.command_log, lost)
 
 
+def recovery_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every past period to which a database can still be restored, proved by sequence numbers."""
+    fleet = Fleet(spark, data_dir)
+    return windows.recovery_windows(fleet.command_log, fleet.backup_files, fleet.backup_headers)
+
+
 def storage_outage_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each database's plan gets if a storage host, or the server's own disk, is lost."""
     return files.outage_impact(Fleet(spark, data_dir).command_log)
 
 
-def spoiled_scripts(spark: SparkSession, data_dir: str, mode: str = BESIDE_BACKUPS) -> DataFrame:
-    """Scripts of earlier job runs that no longer work, because backups in them are gone."""
-    location, fleet = ScriptLocation(mode), Fleet(spark, data_dir)
-    located = located_steps(fleet.jobs, fleet.job_steps, fleet.instances)
-    runs = script_runs(fleet.job_history, located, location)
+def spoiled_scripts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scripts that job runs wrote and that no longer work, because backups in them are gone."""
+    fleet = Fleet(spark, data_dir)
+    runs = written_scripts(fleet.job_history, fleet.jobs, fleet.job_steps, fleet.instances)
     return files.spoiled_scripts(runs, fleet.command_log, fleet.backup_files)
 
 

@@ -1,26 +1,23 @@
--- uses: good_backups, lost_backups
-WITH built_on AS (
+-- uses: stated_backups, lost_backups
+WITH backups AS (
     SELECT
-        *,
-        max(id) FILTER (backup_type = 'Full') OVER (PARTITION BY instance, db_key ORDER BY id)
-            AS full_id
-    FROM good_backups
-    WHERE backup_type IN ('Full', 'Diff')
+        b.*,
+        l.id IS NOT NULL OR restore_command IS NULL AS is_lost,
+        if(backup_type = 'Full', b.id, max(b.id) FILTER (backup_type = 'Full' AND NOT copy_only)
+            OVER (PARTITION BY b.instance, db_key ORDER BY b.id)) AS own_full_id
+    FROM stated_backups b LEFT JOIN lost_backups l USING (instance, id)
 ), bases AS (
-    SELECT b.instance, db_key, max(full_id) AS full_id, max(b.id) AS base_id
-    FROM built_on b
-    ANTI JOIN lost_backups l ON l.instance = b.instance AND l.id IN (b.id, b.full_id)
-    WHERE full_id IS NOT NULL
-    GROUP BY b.instance, db_key
+    SELECT b.instance, b.db_key, arg_max(f.id, b.id) AS full_id, max(b.id) AS base_id
+    FROM backups b JOIN backups f ON f.instance = b.instance AND f.id = b.own_full_id
+    WHERE b.backup_type <> 'Log' AND NOT b.is_lost AND NOT f.is_lost
+    GROUP BY b.instance, b.db_key
 )
 SELECT
     instance, db_key,
     row_number() OVER so_far::INT AS step_no,
     id, backup_type, restore_command,
-    count(is_lost) OVER (PARTITION BY instance, db_key) = 0 AS has_all_logs
-FROM good_backups
-JOIN bases USING (instance, db_key)
-LEFT JOIN (SELECT *, true AS is_lost FROM lost_backups) USING (instance, id)
-WHERE id IN (full_id, base_id) OR id > base_id AND coalesce(backup_type, 'Log') = 'Log'
+    NOT bool_or(is_lost) OVER (PARTITION BY instance, db_key) AS has_all_logs
+FROM backups JOIN bases USING (instance, db_key)
+WHERE id IN (full_id, base_id) OR id > base_id AND backup_type = 'Log' AND NOT copy_only
 WINDOW so_far AS (PARTITION BY instance, db_key ORDER BY id)
-QUALIFY count(is_lost) OVER so_far = 0
+QUALIFY NOT bool_or(is_lost) OVER so_far

@@ -35,6 +35,16 @@ def token_values(started_at: Column) -> dict[str, Column]:
     }
 
 
+def output_file(started_at: Column) -> Column:
+    """The path that a step's output_file_name stands for in a run, given its instance's settings."""
+    return expand_tokens(reduce_backslashes(F.col("output_file_name")), token_values(started_at))
+
+
+def path_scope() -> Column:
+    """Whose an output_path is: its instance's, or on a share the whole fleet's, written as ''."""
+    return F.when(F.col("output_path").startswith("\\\\"), "").otherwise(F.col("instance"))
+
+
 @dataclass(frozen=True)
 class ScriptLocation:
     """Where scripts go: ``Backup_Dir``, ``Error_Log``, or a directory of the caller's choice."""
@@ -100,6 +110,4 @@ def compare_locations(
 def step_output_paths(steps: DataFrame, instances: DataFrame, run_time: datetime) -> DataFrame:
     """The real path behind each step's output file template, with unknown tokens left in."""
     templated = lookup(steps.dropna(subset="output_file_name"), instances, ["instance"])
-    template = reduce_backslashes(F.col("output_file_name"))
-    path = expand_tokens(template, token_values(moment(run_time)))
-    return templated.select(*STEP, path.alias("output_path"))
+    return templated.select(*STEP, output_file(moment(run_time)).alias("output_path"))

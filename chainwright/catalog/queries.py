@@ -77,7 +77,7 @@ def install_restore_steps(
     """Add the script-writing step to every backup job in the stored steps, and return them."""
     location, fleet = ScriptLocation(mode), Fleet(spark, data_dir)
     stored = StoredTable(spark, f"{output_folder(spark, output)}/job_steps", STEP)
-    current = stored.seed(fleet.job_steps).read()
+    current = stored.take_in(fleet.job_steps, JOB).read()
     installed = install.with_script_steps(fleet.jobs, current, fleet.instances, location, database)
     return stored.exchange(current, installed).read()
 
@@ -93,8 +93,8 @@ def install_cleanup_jobs(
     """Add the script cleanup job to the stored catalog of every instance that lacks it."""
     policy, fleet = RetentionPolicy(root, subfolder, hours), Fleet(spark, data_dir)
     folder = output_folder(spark, output)
-    stored_jobs = StoredTable(spark, f"{folder}/jobs", JOB).seed(fleet.jobs)
-    stored_steps = StoredTable(spark, f"{folder}/job_steps", STEP).seed(fleet.job_steps)
+    stored_jobs = StoredTable(spark, f"{folder}/jobs", JOB).take_in(fleet.jobs, JOB)
+    stored_steps = StoredTable(spark, f"{folder}/job_steps", STEP).take_in(fleet.job_steps, JOB)
     return install.install_cleanup_jobs(stored_jobs, stored_steps, fleet.instances, policy)
 
 

@@ -3,8 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chainwright.catalog.destinations import ScriptLocation
-from chainwright.catalog.steps import JOB, of_first_step
+from chainwright.catalog.destinations import ScriptLocation, output_file, path_scope
+from chainwright.catalog.flow import script_step_reachability
+from chainwright.catalog.steps import JOB, is_script_step, of_first_step
 from chainwright.functions.backups import BACKUP_DATABASE, BACKUP_LOG
 from chainwright.operators.joins import lookup
 from chainwright.operators.running import as_of
@@ -32,6 +33,18 @@ def script_runs(history: DataFrame, located: DataFrame, location: ScriptLocation
     return runs.select(*RUN, "finished_at", location.path(F.col("started_at")).alias("output_path"))
 
 
+def written_scripts(
+    history: DataFrame, jobs: DataFrame, steps: DataFrame, instances: DataFrame
+) -> DataFrame:
+    """Successful runs of the backup jobs that get to a script step, with the file that it names."""
+    writers = script_step_reachability(jobs, steps).where("writes_script").select(*JOB)
+    outputs = of_first_step(steps.where(is_script_step()), "output_file_name")
+    settings = lookup(outputs.join(writers, list(JOB)), instances, ["instance"])
+    runs = lookup(successful_runs(history), settings, JOB, "inner")
+    path = output_file(F.col("started_at")).alias("output_path")
+    return runs.select(*RUN, "finished_at", path).dropna(subset="output_path")
+
+
 def script_extents(runs: DataFrame, log: DataFrame) -> DataFrame:
     """For each of the ``script_runs``, how much the script that it wrote covered."""
     line_count = (
@@ -44,14 +57,10 @@ def script_extents(runs: DataFrame, log: DataFrame) -> DataFrame:
 
 
 def destination_collisions(runs: DataFrame) -> DataFrame:
-    """Paths that several of the ``script_runs`` wrote.
-
-    A path on a share is one file for the whole fleet. Any other belongs to its instance.
-    """
-    scope = F.when(F.col("output_path").startswith("\\\\"), "").otherwise(F.col("instance"))
+    """Paths that several of the ``script_runs`` wrote."""
     return (
         runs.dropna(subset="output_path")
-        .groupBy(scope.alias("scope"), F.lower("output_path").alias("path_key"))
+        .groupBy(path_scope().alias("scope"), F.lower("output_path").alias("path_key"))
         .agg(
             F.count("*").alias("run_count"),
             F.count_distinct("instance").alias("instance_count"),

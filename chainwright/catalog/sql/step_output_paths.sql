@@ -1,20 +1,9 @@
-WITH templates AS (
-    SELECT
-        *,
-        if(starts_with(output_file_name, '\\'), '\', '') || replace(output_file_name, '\\', '\')
-            AS template
-    FROM job_steps LEFT JOIN instances USING (instance)
-    WHERE output_file_name IS NOT NULL
-)
-SELECT instance, job_id, step_id, list_reduce(
-    regexp_extract_all(template, '(?s)\$\(ESCAPE_SQUOTE\([A-Z]+\)\)|.'),
-    lambda done, piece: done || CASE piece
-        WHEN '$(ESCAPE_SQUOTE(SRVR))' THEN server_name
-        WHEN '$(ESCAPE_SQUOTE(SQLLOGDIR))' THEN error_log_dir
+-- uses: output_templates
+SELECT instance, job_id, step_id, list_reduce([
+    CASE piece.token
         WHEN '$(ESCAPE_SQUOTE(STRTDT))' THEN '20240131'
         WHEN '$(ESCAPE_SQUOTE(STRTTM))' THEN '000000'
-        ELSE piece
-    END,
-    ''
-) AS output_path
-FROM templates
+        ELSE piece.text
+    END FOR piece IN pieces
+], lambda done, part: done || part, '') AS output_path
+FROM output_templates

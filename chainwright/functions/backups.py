@@ -122,6 +122,12 @@ def has_option(option: str) -> Column:
     return F.upper(F.substring_index("command", "'", -1)).contains(option)
 
 
+@cache
+def is_copy_only() -> Column:
+    """The statement asked for a backup outside the database's regular sequence."""
+    return has_option("COPY_ONLY")
+
+
 @cache
 def statement_type() -> Column:
     """The backup type that the statement asked for, wherever its files went."""

@@ -5,13 +5,16 @@ The last of its full and differential is the chain's boundary. Latest means high
 time, since server clocks get set back.
 """
 
+from collections.abc import Mapping
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chainwright.functions.backups import DIFF, FULL, id_of, is_type
 from chainwright.functions.statements import restore_command
 from chainwright.operators.running import Running, along_ids, before, id_block, overall, position
-from chainwright.plans.backups import COMMAND, DATABASE, STATEMENT_INPUTS, completed, once
+from chainwright.plans.backups import COMMAND, DATABASE, completed, once
 
 PLAN_COLUMNS = ("instance", "database_name", "step_no", "id", "backup_type", "restore_command")
 
@@ -19,6 +22,30 @@ PLAN_COLUMNS = ("instance", "database_name", "step_no", "id", "backup_type", "re
 _BLOCK = ("block_hash", *DATABASE, "block")
 
 
+@dataclass(frozen=True)
+class ChainRule:
+    """How a kind of plan picks its steps.
+
+    Each entry of ``latest`` is a test on backups, and names the highest id that passes it in a
+    database. ``full_id`` and ``boundary_id`` each pick one of those by name. After the boundary
+    come the backups that pass ``follows``, up to and including the first that passes ``stops``.
+    """
+
+    latest: Mapping[str, Column]
+    full_id: Column
+    boundary_id: Column
+    follows: Column
+    stops: Column | None = None
+
+
+def latest_bases(
+    among: Column | bool = True, follows: Column | bool = True, stops: Column | None = None
+) -> ChainRule:
+    """The rule that starts from the latest full and differential ``among`` some backups."""
+    latest = {"last_full": is_type(FULL) & among, "last_base": is_type(FULL, DIFF) & among}
+    return ChainRule(latest, F.col("last_full"), F.col("last_base"), F.lit(follows), stops)
+
+
 def chain_bounds(backups: DataFrame) -> DataFrame:
     """One row per database that has a full backup, with full_id and boundary_id."""
     bounds = backups.groupBy(*DATABASE).agg(
@@ -63,32 +90,32 @@ def chain_members(log: DataFrame, include_copy_only: bool = True) -> DataFrame:
     return with_bounds(completed(log, include_copy_only)).where(in_chain())
 
 
-def number_steps(members: DataFrame, *scope: str, **more: Running) -> DataFrame:
+def number_steps(members: DataFrame, *scope: str) -> DataFrame:
     """Add step_no, counting distinct members from 1 per database and further ``scope`` columns."""
-    numbered = along_ids(members, [*DATABASE, *scope], step_no=position(), **more)
+    numbered = along_ids(members, [*DATABASE, *scope], step_no=position())
     return numbered.withColumn("step_no", F.col("step_no").cast("int"))
 
 
-def as_steps(members: DataFrame, *columns: str, **more: Running) -> DataFrame:
-    """Turn chosen log rows into numbered steps with a restore_command, keeping ``columns``."""
-    steps = number_steps(once(members, "db_key", *columns, *STATEMENT_INPUTS), **more)
-    return steps.withColumn("restore_command", restore_command()).drop("command_type", "command")
-
-
-def chain_steps(backups: DataFrame, keep_waiting: bool = False) -> DataFrame:
+def chain_steps(
+    backups: DataFrame, keep_waiting: bool = False, rule: ChainRule | None = None
+) -> DataFrame:
     """The completed ``backups`` that a chain needs, once, with step_no, step_count and bounds.
 
     Whole rows are shuffled just once, by database and block of ids: what a block has to know
     about the rest of its chain comes from summaries. With ``keep_waiting``, a database without a
-    full keeps the backups that a late one could still need, without a step_no.
+    full keeps the backups that a late one could still need, without a step_no. A ``rule`` that
+    stops adds stop_id, and step_count then includes the steps that the stop cuts off.
     """
+    rule = rule or latest_bases()
     rows = backups.withColumns(
         {"block": id_block(), "block_hash": F.xxhash64(*DATABASE, id_block())}
     )
-    blocks = _live_blocks(rows)
+    blocks = _live_blocks(rows, rule)
     needed = rows.join(blocks if keep_waiting else blocks.where(has_chain()), list(_BLOCK)).where(
-        F.col("boundary_id").isNull() | is_base() | follows_base()
+        F.col("boundary_id").isNull() | is_base() | (follows_base() & rule.follows)
     )
+    if rule.stops is not None:
+        needed = needed.where(F.col("id") <= F.coalesce("stop_id", "id"))
     in_block = Window.partitionBy(*_BLOCK).orderBy("id")
     numbered = needed.withColumns(
         {
@@ -100,35 +127,53 @@ def chain_steps(backups: DataFrame, keep_waiting: bool = False) -> DataFrame:
     return steps.drop("block_hash", "block", "steps_before", "is_repeat")
 
 
-def _live_blocks(rows: DataFrame) -> DataFrame:
+def _live_blocks(rows: DataFrame, rule: ChainRule) -> DataFrame:
     """The blocks with backups that are not superseded, with bounds, steps_before and step_count.
 
     A block's steps are the chain's full and differential, if it has them, and from the boundary
-    on its tail: the backups after its own last base. A block's set of ids is bounded by its width.
+    on its tail. If the boundary lies in the block, it is one of the block's own latest ids, so the
+    summary has a tail for each of those. A block's set of ids is bounded by its width.
     """
-    own_full, own_base = F.col("own_full_id"), F.col("own_base_id")
+
+    def ids(test: Column) -> Column:
+        return F.when(test, F.col("id"))
+
+    def tail(after: Column) -> Column:
+        later = {name: F.filter(name, lambda own: after.isNull() | (own > after)) for name in sets}
+        stop = [F.array_min(later["stops"]).alias("stop_id")] if "stops" in sets else []
+        return F.struct(F.array_size(later["followers"]).alias("length"), *stop)
+
+    sets = {"followers": rule.follows}
+    if rule.stops is not None:
+        sets["stops"] = rule.follows & rule.stops
     summaries = rows.groupBy(*_BLOCK).agg(
-        F.max(id_of(FULL)).alias("own_full_id"),
-        F.max(id_of(FULL, DIFF)).alias("own_base_id"),
-        F.collect_set("id").alias("ids"),
+        *(F.max(ids(test)).alias(f"own_{name}") for name, test in rule.latest.items()),
+        *(F.collect_set(ids(test)).alias(name) for name, test in sets.items()),
     )
-    tail = F.filter("ids", lambda backup_id: own_base.isNull() | (backup_id > own_base))
-    counted = summaries.withColumn("tail_length", F.array_size(tail)).drop("ids")
+    tails = {f"after_{name}": tail(F.col(f"own_{name}")) for name in rule.latest}
+    counted = summaries.withColumns(tails | {"whole": tail(F.lit(None))}).drop(*sets)
     database = Window.partitionBy(*DATABASE)
     bounded = counted.withColumns(
-        {"full_id": F.max(own_full).over(database), "boundary_id": F.max(own_base).over(database)}
-    )
-    full, boundary = F.col("full_id"), F.col("boundary_id")
+        {name: F.max(f"own_{name}").over(database) for name in rule.latest}
+    ).withColumns({"full_id": rule.full_id, "boundary_id": rule.boundary_id})
+
+    block, full, boundary = F.col("block"), F.col("full_id"), F.col("boundary_id")
+    own_tail = F.when(block < id_block("boundary_id"), None)
+    for name in rule.latest:
+        own_tail = own_tail.when(F.col(f"own_{name}") == boundary, F.col(f"after_{name}"))
+    own_tail = own_tail.otherwise(F.col("whole"))
     own_steps = (
-        F.when(own_full == full, 1).otherwise(0)
-        + F.when((own_base == boundary) & ~boundary.eqNullSafe(full), 1).otherwise(0)
-        + F.when(F.col("block") < id_block("boundary_id"), 0).otherwise(F.col("tail_length"))
+        F.when(block == id_block("full_id"), 1).otherwise(0)
+        + F.when((block == id_block("boundary_id")) & ~boundary.eqNullSafe(full), 1).otherwise(0)
+        + F.coalesce(own_tail["length"], F.lit(0))
     )
     earlier = before(F.sum, own_steps).over(DATABASE, ["block"])
+    stop_id = [F.min(own_tail["stop_id"]).over(database).alias("stop_id")] if "stops" in sets else []
     return bounded.where(own_steps > 0).select(
         *_BLOCK,
         full,
         boundary,
+        *stop_id,
         F.coalesce(earlier, F.lit(0)).alias("steps_before"),
         F.sum(own_steps).over(database).alias("step_count"),
     )

@@ -43,31 +43,33 @@ def chain_bases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def strict_restore_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """A plan with types taken from the statements and with every stripe restored."""
-    return variants.strict_plan(Fleet(spark, data_dir).command_log)
+    return variants.strict_plan(Fleet(spark, data_dir).command_log).drop("database_name")
 
 
 def point_in_time_restore_plan(
     spark: SparkSession, data_dir: str, target: datetime = RECOVERY_TARGET
 ) -> DataFrame:
     """The statements that take every database back to one moment, such as before a bad change."""
-    return variants.point_in_time_plan(Fleet(spark, data_dir).command_log, target)
+    plan = variants.point_in_time_plan(Fleet(spark, data_dir).command_log, target)
+    return plan.drop("database_name")
 
 
 def tail_log_restore_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The plan that loses no data, for databases whose log tail can still be saved."""
     fleet = Fleet(spark, data_dir)
-    return variants.tail_log_plan(fleet.command_log, fleet.database_catalog)
+    plan = variants.tail_log_plan(fleet.command_log, fleet.database_catalog)
+    return plan.drop("database_name").withColumnRenamed("restore_command", "statement")
 
 
 def fallback_restore_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The plan to use when a database's latest full backup cannot be read."""
-    return variants.fallback_plan(Fleet(spark, data_dir).command_log)
+    return variants.fallback_plan(Fleet(spark, data_dir).command_log).drop("database_name")
 
 
 def standby_catch_up_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log restores that bring a standby from its instance's last run up to now."""
     fleet = Fleet(spark, data_dir)
-    return variants.catch_up_plan(fleet.command_log, fleet.runs)
+    return variants.catch_up_plan(fleet.command_log, fleet.runs).drop("database_name")
 
 
 def replica_restore_plan(spark: SparkSession, data_dir: str) -> DataFrame:

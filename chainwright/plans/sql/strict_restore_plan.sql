@@ -1,33 +1,19 @@
--- uses: good_backups, backup_media_files
-WITH backups AS (
-    SELECT *, contains(option_text, 'COPY_ONLY') AS copy_only FROM good_backups
-), fulls AS (
+-- uses: stated_backups
+WITH fulls AS (
     SELECT instance, db_key, id AS full_id, copy_only AS full_is_copy
-    FROM backups
-    WHERE statement_type = 'Full'
+    FROM stated_backups
+    WHERE backup_type = 'Full'
     QUALIFY row_number() OVER (PARTITION BY instance, db_key ORDER BY copy_only, id DESC) = 1
 ), members AS (
     SELECT
         *,
-        max(id) FILTER (id = full_id OR statement_type = 'Diff' AND NOT full_is_copy)
+        max(id) FILTER (id = full_id OR backup_type = 'Diff' AND NOT full_is_copy)
             OVER (PARTITION BY instance, db_key) AS base_id
-    FROM backups JOIN fulls USING (instance, db_key)
-    QUALIFY id IN (full_id, base_id) OR id > base_id AND statement_type = 'Log' AND NOT copy_only
-), sources AS (
-    SELECT
-        instance, id,
-        string_agg(
-            device_type || ' = N''' || replace(path, '''', '''''') || '''', ', ' ORDER BY stripe_no
-        ) AS device_list
-    FROM backup_media_files
-    GROUP BY instance, id
+    FROM stated_backups JOIN fulls USING (instance, db_key)
+    QUALIFY id IN (full_id, base_id) OR id > base_id AND backup_type = 'Log' AND NOT copy_only
 )
 SELECT
     instance, db_key,
     row_number() OVER (PARTITION BY instance, db_key ORDER BY id)::INT AS step_no,
-    id,
-    statement_type AS backup_type,
-    if(statement_type = 'Log', 'RESTORE LOG [', 'RESTORE DATABASE [')
-        || replace(database_name, ']', ']]') || '] FROM ' || device_list || ' WITH NORECOVERY'
-        || if(statement_type = 'Full', ', REPLACE;', ';') AS restore_command
-FROM members LEFT JOIN sources USING (instance, id)
+    id, backup_type, restore_command
+FROM members

@@ -10,29 +10,20 @@ from chainwright.functions.backups import (
     FULL,
     LOG,
     db_key,
-    has_option,
     id_of,
+    is_copy_only,
     is_type,
     statement_type,
 )
 from chainwright.functions.statements import bracketed, rebuilt_restore_command, restore_command
 from chainwright.functions.times import moment
 from chainwright.operators.joins import lookup, matching
-from chainwright.operators.running import along, along_ids, overall, position, up_to
+from chainwright.operators.running import along, along_ids, position, up_to
 from chainwright.plans.backups import COMMAND, DATABASE, STATEMENT_INPUTS, completed, once
-from chainwright.plans.chain import (
-    as_steps,
-    chain_bounds,
-    chain_steps,
-    follows_base,
-    has_chain,
-    is_base,
-    number_steps,
-    with_bounds,
-)
+from chainwright.plans.chain import ChainRule, chain_steps, follows_base, latest_bases
 from chainwright.sources.workspace import materialize
 
-STEP_COLUMNS = (*DATABASE, "step_no", "id", "backup_type", "restore_command")
+STEP_COLUMNS = (*DATABASE, "database_name", "step_no", "id", "backup_type", "restore_command")
 
 # Recovery models that keep a log whose tail can be saved.
 LOGGED_RECOVERY_MODELS = ("FULL", "BULK_LOGGED")
@@ -43,52 +34,47 @@ def strict_plan(log: DataFrame) -> DataFrame:
 
     A copy-only full is used only when there is no other, and then without a differential.
     """
-    is_regular = ~F.col("copy_only")
-    backups = completed(log).withColumns(
-        {"backup_type": statement_type(), "copy_only": has_option("COPY_ONLY")}
-    )
-    latest = along_ids(
-        backups,
-        DATABASE,
-        regular_full_id=overall(F.max, F.when(is_regular, id_of(FULL))),
-        any_full_id=overall(F.max, id_of(FULL)),
-        diff_id=overall(F.max, id_of(DIFF)),
+    regular_full, last_diff = F.col("regular_full"), F.col("last_diff")
+    full_id = F.coalesce(regular_full, "any_full")
+    rule = ChainRule(
+        _kinds_of_base(),
+        full_id,
+        boundary_id=F.when(last_diff > regular_full, last_diff).otherwise(full_id),
+        follows=is_type(LOG) & ~F.col("copy_only"),
     )
-    full_id = F.coalesce("regular_full_id", "any_full_id")
-    usable_diff_id = F.when(F.col("diff_id") > F.col("regular_full_id"), F.col("diff_id"))
-    members = latest.withColumns(
-        {"full_id": full_id, "boundary_id": F.coalesce(usable_diff_id, full_id)}
-    ).where(is_base() | (follows_base() & is_type(LOG) & is_regular))
-    steps = number_steps(once(members, "db_key", "database_name", "backup_type", "command"))
+    steps = chain_steps(_as_stated(log), rule=rule)
     return steps.withColumn("restore_command", rebuilt_restore_command()).select(*STEP_COLUMNS)
 
 
+def _as_stated(log: DataFrame) -> DataFrame:
+    """The completed backups, with backup_type and copy_only as their statements give them."""
+    return completed(log).withColumns({"backup_type": statement_type(), "copy_only": is_copy_only()})
+
+
+def _kinds_of_base() -> dict[str, Column]:
+    regular_full = is_type(FULL) & ~F.col("copy_only")
+    return {"regular_full": regular_full, "any_full": is_type(FULL), "last_diff": is_type(DIFF)}
+
+
 def point_in_time_plan(log: DataFrame, target: datetime) -> DataFrame:
     """The base that had ended by ``target``, then logs up to the first that reaches it."""
-    in_time = F.col("end_time") <= moment(target)
-    backups = along_ids(
-        completed(log),
-        DATABASE,
-        full_id=overall(F.max, F.when(in_time, id_of(FULL))),
-        boundary_id=overall(F.max, F.when(in_time, id_of(FULL, DIFF))),
-    )
-    candidates = backups.where(has_chain() & (is_base() | (follows_base() & is_type(LOG))))
-    reaching_log_id = F.when(F.col("end_time") >= moment(target), id_of(LOG))
-    steps = as_steps(candidates, "end_time", stop_id=overall(F.min, reaching_log_id))
+    ended, then = F.col("end_time"), moment(target)
+    rule = latest_bases(among=ended <= then, follows=is_type(LOG), stops=ended >= then)
+    steps = chain_steps(completed(log), rule=rule).withColumn("restore_command", restore_command())
 
     stop_id = F.col("stop_id")
     stop_at = target.isoformat(timespec="milliseconds" if target.microsecond else "seconds")
     stopping = F.regexp_replace("restore_command", r";\z", f", STOPAT = N'{stop_at}';")
     statement = F.when(F.col("id") == stop_id, stopping).otherwise(F.col("restore_command"))
-    return (
-        steps.where(stop_id.isNull() | (F.col("id") <= stop_id))
-        .withColumn("restore_command", statement)
-        .select(*STEP_COLUMNS, stop_id.isNotNull().alias("reaches_target"))
-    )
+    stopped = steps.withColumn("restore_command", statement)
+    return stopped.select(*STEP_COLUMNS, stop_id.isNotNull().alias("reaches_target"))
 
 
 def tail_log_plan(log: DataFrame, catalog: DataFrame) -> DataFrame:
-    """For online databases that keep a log: save its tail, restore the chain, then the tail."""
+    """For online databases that keep a log: save its tail, restore the chain, then the tail.
+
+    Saving the tail is step 0. Both tail steps are in no log, so they have no id or database_name.
+    """
     can_save_tail = (F.col("state") == "ONLINE") & F.col("recovery_model").isin(
         *LOGGED_RECOVERY_MODELS
     )
@@ -96,7 +82,9 @@ def tail_log_plan(log: DataFrame, catalog: DataFrame) -> DataFrame:
     steps = matching(chain_steps(completed(log)), databases)
 
     without_replace = F.regexp_replace(restore_command(), r", REPLACE;\z", ";")
-    member = F.struct("step_no", "id", "backup_type", without_replace.alias("statement"))
+    member = F.struct(
+        "database_name", "step_no", "id", "backup_type", without_replace.alias("restore_command")
+    )
     save_tail = _tail_step(F.lit(0), "BACKUP LOG %s TO DISK")
     restore_tail = _tail_step(F.col("step_no") + 1, "RESTORE LOG %s FROM DISK")
     is_last = F.col("step_no") == F.col("step_count")
@@ -109,10 +97,11 @@ def _tail_step(step_no: Column, opening: str) -> Column:
         f"{opening} = N'tail_%d.trn' WITH NORECOVERY;", bracketed(F.col("database_name")), "id"
     )
     return F.struct(
+        F.lit(None).cast("string").alias("database_name"),
         step_no.alias("step_no"),
         F.lit(None).cast("long").alias("id"),
         F.lit("Tail").alias("backup_type"),
-        statement.alias("statement"),
+        statement.alias("restore_command"),
     )
 
 
@@ -121,56 +110,70 @@ def fallback_plan(log: DataFrame) -> DataFrame:
 
     Differentials after the latest full build on it, so they are lost with it.
     """
-    backups = completed(log)
-    bases = once(backups.where(is_type(FULL, DIFF)), "db_key", "backup_type")
-    older_bases = with_bounds(bases).where(F.col("id") < F.col("full_id"))
-    return as_steps(_on_bases(backups, older_bases)).select(*STEP_COLUMNS)
-
-
-def _on_bases(backups: DataFrame, bases: DataFrame) -> DataFrame:
-    """The latest full and differential among ``bases``, and all later backups that are neither."""
-    bounded = lookup(backups, chain_bounds(bases), DATABASE, "inner")
-    return bounded.where(is_base() | (follows_base() & ~is_type(FULL, DIFF)))
+    backups = completed(log).select(*DATABASE, "id", "database_name", *STATEMENT_INPUTS)
+    bases = materialize(backups.where(is_type(FULL, DIFF)))
+    latest = bases.groupBy(*DATABASE).agg(F.max(id_of(FULL)).alias("lost_id"))
+    older = lookup(bases, latest, DATABASE).where(F.col("id") < F.col("lost_id")).drop("lost_id")
+    steps = chain_steps(materialize(older).union(backups.where(~is_type(FULL, DIFF))))
+    return steps.withColumn("restore_command", restore_command()).select(*STEP_COLUMNS)
 
 
 def available_plan(log: DataFrame, unusable: DataFrame) -> DataFrame:
     """The plan that gets furthest without the backups whose (instance, id) is in ``unusable``.
 
-    An unusable full or differential is bridged by an older one and more logs, and a full takes
-    its differentials with it. Nothing bridges an unusable log, so the plan ends before the first.
+    Types and statements are those of ``strict_plan``. The plan starts from the latest usable base.
+    That may be a copy-only full; a differential needs the regular full before it. Copy-only logs
+    are never needed. Nothing bridges an unusable regular log, so the plan ends before the first.
     """
-    flags = materialize(once(unusable, F.lit(True).alias("is_lost")))
-    backups, is_lost = lookup(completed(log), flags, COMMAND), F.col("is_lost").isNotNull()
+    backups, is_lost = _as_stated(log), F.col("is_lost").isNotNull()
+    flags = once(unusable, F.lit(True).alias("is_lost"))
+    kinds = backups.select(*DATABASE, "id", "backup_type", "copy_only")
+    kinds = materialize(lookup(kinds, flags, COMMAND))
+    regular_full_id = F.when(~F.col("copy_only"), id_of(FULL))
     bases = along_ids(
-        once(backups.where(is_type(FULL, DIFF)), "db_key", "backup_type", "is_lost"),
+        kinds.where(is_type(FULL, DIFF)).distinct(),
         DATABASE,
-        own_full_id=up_to(F.max, id_of(FULL)),
-        usable_full_id=up_to(F.max, F.when(~is_lost, id_of(FULL))),
+        own_full_id=up_to(F.max, regular_full_id),
+        usable_full_id=up_to(F.max, F.when(~is_lost, regular_full_id)),
+    )
+    has_its_full = is_type(FULL) | (F.col("own_full_id") == F.col("usable_full_id"))
+    usable_bases = materialize(bases.where(~is_lost & has_its_full).select(kinds.columns))
+
+    any_full, last_diff = F.col("any_full"), F.col("last_diff")
+    rule = ChainRule(
+        _kinds_of_base(),
+        full_id=F.when(last_diff > any_full, F.col("regular_full")).otherwise(any_full),
+        boundary_id=F.greatest(any_full, last_diff),
+        follows=is_type(LOG) & ~F.col("copy_only"),
+        stops=is_lost,
+    )
+    steps = chain_steps(usable_bases.union(kinds.where(is_type(LOG))), rule=rule).where(~is_lost)
+    texts = backups.select(*COMMAND, "database_name", "command")
+    return (
+        steps.join(texts, list(COMMAND))
+        .withColumn("restore_command", rebuilt_restore_command())
+        .select(*STEP_COLUMNS, F.col("stop_id").isNull().alias("has_all_logs"))
+        .distinct()
     )
-    usable_bases = bases.where(~is_lost & (F.col("own_full_id") == F.col("usable_full_id")))
-    candidates = _on_bases(backups, usable_bases)
-    steps = as_steps(candidates, "is_lost", gap_id=overall(F.min, F.when(is_lost, F.col("id"))))
-    is_complete = F.col("gap_id").isNull()
-    usable = steps.where(is_complete | (F.col("id") < F.col("gap_id")))
-    return usable.select(*STEP_COLUMNS, is_complete.alias("has_all_logs"))
 
 
 def catch_up_plan(log: DataFrame, runs: DataFrame) -> DataFrame:
     """The logs that bring a standby up to date, if it was restored at its instance's last run.
 
-    A standby that is still restoring needs no newer full or differential, only the logs since.
-    Databases that had no chain at that run are left out, as they need the whole plan.
+    A standby that is still restoring needs no newer full or differential, only the logs since,
+    wherever their files went. Statements are those of ``strict_plan``. Databases that had no full
+    at that run are left out, as they need the whole plan.
     """
     last_runs = runs.groupBy("instance").agg(F.max("run_ts").alias("restored_at"))
+    backups = lookup(_as_stated(log), last_runs, ["instance"], "inner")
     was_there = F.col("end_time") <= F.col("restored_at")
-    backups = along_ids(
-        lookup(completed(log), last_runs, ["instance"], "inner"),
-        DATABASE,
-        full_id=overall(F.max, F.when(was_there, id_of(FULL))),
-        boundary_id=overall(F.max, F.when(was_there, F.col("id"))),
-    )
-    due = backups.where(has_chain() & follows_base() & is_type(LOG))
-    return as_steps(due, "restored_at").select(*STEP_COLUMNS, "restored_at")
+    latest = {"restored_full": was_there & is_type(FULL), "restored": was_there}
+    rule = ChainRule(latest, F.col("restored_full"), F.col("restored"), follows=is_type(LOG))
+    steps_done = F.when(F.col("full_id") == F.col("boundary_id"), 1).otherwise(2)
+    due = chain_steps(backups, rule=rule).where(follows_base())
+    return due.withColumns(
+        {"step_no": F.col("step_no") - steps_done, "restore_command": rebuilt_restore_command()}
+    ).select(*STEP_COLUMNS, "restored_at")
 
 
 def replica_plan(log: DataFrame, catalog: DataFrame) -> DataFrame:

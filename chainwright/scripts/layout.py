@@ -20,8 +20,10 @@ GENERATED = "Generated "
 WARNING = (
     "Script does not perform a tail log backup. Dataloss may occur, use only for emergency DR."
 )
+TAIL_LOG_NOTICE = "Script performs a tail log backup."
 HEADER_BOTTOM = "*" * 66 + "/"
 BANNER = "-" * 8 + "%s" + "-" * 13
+NO_DEVICE = "-- no device for backup %d"
 RECOVERY = "RESTORE DATABASE %s WITH RECOVERY;"
 
 # The service name of a server's unnamed instance.
@@ -43,13 +45,13 @@ def instance_label() -> Column:
     return F.concat("server_name", suffix)
 
 
-def header_lines(instances: DataFrame, run_time: datetime) -> DataFrame:
+def header_lines(instances: DataFrame, run_time: datetime, notice: str = WARNING) -> DataFrame:
     """The comment block that opens each instance's script. A nameless server has no title."""
     lines = [
         F.lit(HEADER_TOP),
         F.coalesce(F.concat(F.lit(TITLE), instance_label()), F.lit("")),
         F.concat(F.lit(GENERATED), generated_stamp(moment(run_time))),
-        F.lit(WARNING),
+        F.lit(notice),
         F.lit(HEADER_BOTTOM),
     ]
     return _consecutive(instances, F.lit(1), lines)
@@ -61,10 +63,11 @@ def sections(plan: DataFrame, instances: DataFrame) -> DataFrame:
     Only these per-database rows are ordered by name. Statements get their line numbers by
     addition, so no instance's statements are ever sorted together.
     """
-    sizes = plan.groupBy("instance", db_key().alias("db_key")).agg(
+    named_step = F.when(F.col("database_name").isNotNull(), F.col("step_no"))
+    sizes = _keyed(plan).groupBy(*DATABASE).agg(
         F.count("*").alias("step_count"),
-        F.min_by("database_name", "step_no").alias("first_name"),
-        F.max_by("database_name", "step_no").alias("last_name"),
+        F.min_by("database_name", named_step).alias("first_name"),
+        F.max_by("database_name", named_step).alias("last_name"),
     )
     length = LINES_BEFORE_STEPS + F.col("step_count") + LINES_AFTER_STEPS
     wanted = lookup(sizes, instances.select("instance"), ["instance"], "left_semi")
@@ -85,8 +88,10 @@ def recovery_lines(placed: DataFrame) -> DataFrame:
     return _consecutive(placed, F.col("banner_line") + F.col("step_count") + 1, [line])
 
 
-def restore_script(plan: DataFrame, instances: DataFrame, run_time: datetime) -> DataFrame:
-    """The script of each of ``instances`` as (instance, line_no, line).
+def restore_script(
+    plan: DataFrame, instances: DataFrame, run_time: datetime, notice: str = WARNING
+) -> DataFrame:
+    """The script of each of ``instances`` as (instance, line_no, line), for steps counted from 1.
 
     An instance without chains gets just the header. Steps meet their section in a salted join,
     for which a section is repeated only as often as its length calls for.
@@ -95,22 +100,26 @@ def restore_script(plan: DataFrame, instances: DataFrame, run_time: datetime) ->
     def salt(step_no: str) -> Column:
         return F.floor(F.col(step_no) / _STEPS_PER_SALT)
 
-    steps = materialize(plan.select("instance", "database_name", "step_no", "restore_command"))
+    steps = materialize(_keyed(plan).select(*DATABASE, "database_name", "step_no", "restore_command"))
     placed = materialize(sections(steps, instances))
-    located = steps.withColumns({"db_key": db_key(), "salt": salt("step_no")}).join(
+    located = steps.withColumn("salt", salt("step_no")).join(
         placed.withColumn("salt", F.explode(F.sequence(F.lit(0), salt("step_count")))),
         [*DATABASE, "salt"],
     )
     line_no = F.col("banner_line") + F.col("step_no")
     statements = _consecutive(located, line_no, [F.col("restore_command")])
     return (
-        header_lines(instances, run_time)
+        header_lines(instances, run_time, notice)
         .union(banner_lines(placed))
         .union(statements)
         .union(recovery_lines(placed))
     )
 
 
+def _keyed(plan: DataFrame) -> DataFrame:
+    return plan if "db_key" in plan.columns else plan.withColumn("db_key", db_key())
+
+
 def _consecutive(rows: DataFrame, first_line_no: Column, lines: list[Column]) -> DataFrame:
     numbered = (
         F.struct((first_line_no + offset).cast("int").alias("line_no"), line.alias("line"))

@@ -13,24 +13,31 @@ LINE_END = "\r\n"
 _READABLE_NAME_LENGTH = 80
 
 
-def script_file(run_time: datetime, version: int | None = None) -> Column:
-    """An instance's script file for one run, relative to the output root.
+def instance_folder(instance: str = "instance") -> Column:
+    """The name of a folder that belongs to one instance.
 
     Instance names may hold separators or differ only in case, so the folder is a harmless
     spelling of the name plus a hash of the exact one.
     """
-    harmless = F.regexp_replace(F.translate("instance", "\\", "$"), r"[^A-Za-z0-9$-]", "-")
-    name = F.substring(harmless, 1, _READABLE_NAME_LENGTH)
+    return F.concat_ws("-", _readable(instance), F.substring(F.sha2(instance, 256), 1, 16))
+
+
+def script_file(run_time: datetime, version: int | None = None) -> Column:
+    """An instance's script file for one run, relative to the output root."""
     suffix = "" if version is None else f"_v{version:06d}"
     return F.format_string(
-        f"%s-%s/%s_DatabaseRestore_%s{suffix}.txt",
-        name,
-        F.substring(F.sha2("instance", 256), 1, 16),
-        name,
+        f"%s/%s_DatabaseRestore_%s{suffix}.txt",
+        instance_folder(),
+        _readable("instance"),
         file_stamp(moment(run_time)),
     )
 
 
+def _readable(instance: str) -> Column:
+    harmless = F.regexp_replace(F.translate(instance, "\\", "$"), r"[^A-Za-z0-9$-]", "-")
+    return F.substring(harmless, 1, _READABLE_NAME_LENGTH)
+
+
 def write_scripts(
     script: DataFrame, root: str, run_time: datetime, version: int | None = None
 ) -> DataFrame:
@@ -44,7 +51,8 @@ def write_scripts(
 
 
 def read_back(written: DataFrame, root: str) -> DataFrame:
-    """The path, size and SHA-256 of each written script, taken from the file itself."""
+    """Each written script with the path, size and SHA-256 that are taken from the file itself."""
+    described = written.drop("file", "line_count").columns
     return digest_files(written, root).select(
-        "instance", F.concat(F.lit(f"{root}/"), "file").alias("file_path"), "byte_count", "sha256"
+        *described, F.concat(F.lit(f"{root}/"), "file").alias("file_path"), "byte_count", "sha256"
     )

@@ -4,9 +4,11 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chainwright.defaults import COLLECTED_AT
+from chainwright.catalog.destinations import BESIDE_BACKUPS
+from chainwright.catalog.queries import script_destinations
+from chainwright.defaults import COLLECTED_AT, RECOVERY_TARGET
 from chainwright.plans.chain import restore_plan
-from chainwright.scripts import freshness, layout, publish, retention
+from chainwright.scripts import delivery, freshness, layout, publish, recovery, retention
 from chainwright.scripts.retention import HOURS, ROOT, SUBFOLDER, RetentionPolicy
 from chainwright.sources.fleet import Fleet
 from chainwright.sources.tables import StoredTable
@@ -14,11 +16,15 @@ from chainwright.sources.workspace import Location, output_folder
 
 
 def restore_script(
-    spark: SparkSession, data_dir: str, run_time: datetime = COLLECTED_AT
+    spark: SparkSession,
+    data_dir: str,
+    run_time: datetime = COLLECTED_AT,
+    include_copy_only: bool = True,
 ) -> DataFrame:
     """The complete emergency restore script of every instance, line by line."""
     fleet = Fleet(spark, data_dir)
-    return layout.restore_script(restore_plan(fleet.command_log), fleet.instances, run_time)
+    plan = restore_plan(fleet.command_log, include_copy_only)
+    return layout.restore_script(plan, fleet.instances, run_time)
 
 
 def publish_restore_scripts(
@@ -26,11 +32,53 @@ def publish_restore_scripts(
     data_dir: str,
     output: str | None = None,
     run_time: datetime = COLLECTED_AT,
+    include_copy_only: bool = True,
 ) -> DataFrame:
     """Write each instance's script as a time-stamped file, and report its size and checksum."""
     root = f"{output_folder(spark, output)}/scripts"
-    written = publish.write_scripts(restore_script(spark, data_dir, run_time), root, run_time)
-    return publish.read_back(written, root)
+    script = restore_script(spark, data_dir, run_time, include_copy_only)
+    return publish.read_back(publish.write_scripts(script, root, run_time), root)
+
+
+def publish_recovery_scripts(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    plans: str = ",".join(recovery.PLANS),
+    target: datetime = RECOVERY_TARGET,
+    run_time: datetime = COLLECTED_AT,
+) -> DataFrame:
+    """Write the tail-log, point-in-time, strict and no-copy-only plans as scripts; list the lines."""
+    lines = recovery.recovery_scripts(Fleet(spark, data_dir), plans.split(","), target, run_time)
+    return recovery.publish(lines, f"{output_folder(spark, output)}/recovery_scripts", run_time)
+
+
+def deliver_restore_scripts(
+    spark: SparkSession,
+    data_dir: str,
+    root: str | None = None,
+    mode: str = BESIDE_BACKUPS,
+    run_time: datetime = COLLECTED_AT,
+    include_copy_only: bool = True,
+) -> DataFrame:
+    """Write each script to its backup jobs' destinations, in a root that mirrors their storage."""
+    destinations = script_destinations(spark, data_dir, mode, run_time)
+    script = restore_script(spark, data_dir, run_time, include_copy_only)
+    return delivery.deliver(script, destinations, output_folder(spark, root))
+
+
+def scan_delivered_scripts(
+    spark: SparkSession,
+    data_dir: str,
+    root: str,
+    mode: str = BESIDE_BACKUPS,
+    hours: int = HOURS,
+    now: datetime = COLLECTED_AT,
+) -> DataFrame:
+    """List the real files in the delivery folders, and mark the scripts that are due for deletion."""
+    destinations = script_destinations(spark, data_dir, mode, now)
+    mount = Location(spark, root).absolute()
+    return delivery.scan(destinations, mount, RetentionPolicy(hours=hours), now)
 
 
 def script_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,9 +113,10 @@ def apply_script_retention(
     """Move expired files from the stored inventory to a deletion list; return what stays."""
     fleet, policy = Fleet(spark, data_dir), RetentionPolicy(root, subfolder, hours)
     folder = output_folder(spark, output)
-    inventory = StoredTable(spark, f"{folder}/script_files", ["path"]).seed(fleet.script_files)
+    inventory = StoredTable(spark, f"{folder}/script_files", ["path"])
     deletions = StoredTable(spark, f"{folder}/script_deletions", ["path"])
-    retention.apply_retention(inventory, deletions, fleet.instances, policy, now)
+    files, instances = fleet.script_files, fleet.instances
+    retention.apply_retention(files, inventory, deletions, instances, policy, now)
     return inventory.read()
 
 

@@ -46,6 +46,11 @@ class RetentionPolicy:
         return instances.select("instance", folder_key(self.cleanup_dir()).alias("folder"))
 
 
+def is_script_name(name: Column) -> Column:
+    """The file name is that of a restore script."""
+    return F.lower(name).contains("databaserestore_") & F.lower(name).endswith(".txt")
+
+
 def _old_files(files: DataFrame, policy: RetentionPolicy, now: datetime) -> DataFrame:
     return files.where(policy.is_expired(now)).withColumn("folder", folder_key(F.col("parent_dir")))
 
@@ -59,28 +64,29 @@ def files_to_delete(
 
 
 def apply_retention(
+    files: DataFrame,
     inventory: StoredTable,
     deletions: StoredTable,
     instances: DataFrame,
     policy: RetentionPolicy,
     now: datetime,
 ) -> None:
-    """Move expired files from the stored inventory to the deletion list.
+    """Divide the listed ``files`` between the stored inventory and the deletion list.
 
-    The list is written first and is keyed by path, so after a stop in between, the next run
-    finds the same files and lists none of them twice.
+    A file stays on the deletion list until it is gone or has been written again. The list is
+    written first and is keyed by path, so after a stop in between, no file is listed twice.
     """
-    expired = files_to_delete(inventory.read(), instances, policy, now)
-    deletions.upsert(expired)
-    inventory.remove(expired)
+    held, listed = inventory.seed(files).read(), deletions.read_or_empty(like=files)
+    due = files_to_delete(files, instances, policy, now).union(files.intersect(listed)).distinct()
+    deletions.exchange(listed, due)
+    inventory.exchange(held, files.join(deletions.read(), "path", "left_anti"))
 
 
 def unswept_folders(
     files: DataFrame, instances: DataFrame, policy: RetentionPolicy, now: datetime
 ) -> DataFrame:
     """Folders that hold expired restore scripts but that no cleanup looks at."""
-    name = F.lower(file_name(F.col("path")))
-    scripts = files.where(name.contains("databaserestore_") & name.endswith(".txt"))
+    scripts = files.where(is_script_name(file_name(F.col("path"))))
     folders = (
         _old_files(scripts, policy, now)
         .groupBy("folder")

@@ -69,7 +69,7 @@ def test_an_empty_mode_is_rejected_before_any_work(query, mode):
 
 
 def test_script_steps_are_installed_once(spark, unruly_fleet, tmp_path):
-    with stopping_at_write(2), pytest.raises(Stopped):
+    with stopping_at_write(3), pytest.raises(Stopped):
         queries.install_restore_steps(spark, unruly_fleet, str(tmp_path))
     for _ in range(2):
         installed = queries.install_restore_steps(spark, unruly_fleet, str(tmp_path))
@@ -98,7 +98,7 @@ def test_cleanup_jobs_are_never_left_without_their_step(spark, tmp_path):
     )
     jobs = StoredTable(spark, f"{tmp_path}/jobs", JOB)
     steps = StoredTable(spark, f"{tmp_path}/job_steps", STEP)
-    with stopping_at_write(4), pytest.raises(Stopped):
+    with stopping_at_write(6), pytest.raises(Stopped):
         queries.install_cleanup_jobs(spark, fleet, str(tmp_path))
     assert jobs.read().count() == 3
 
@@ -118,6 +118,29 @@ def test_cleanup_jobs_are_never_left_without_their_step(spark, tmp_path):
     assert values_of(again) == values_of(report.withColumn("action", F.lit("exists")))
 
 
+def test_a_later_installation_takes_in_new_changed_and_dropped_jobs(run, tmp_path):
+    def installed(*steps: dict) -> list:
+        tables = {"jobs": list(map(job, "abcd")), "job_steps": steps, "instances": [instance()]}
+        result = run("install_restore_steps", output=str(tmp_path), **tables)
+        return [(job_id, name[0]) for job_id, _, name in values_of(result, *STEP[1:], "step_name")]
+
+    installed(step(1, "a"), step(1, "b"), step(1, "c"))
+    later = [step(1, "a"), step(1, "b"), step(2, "b", step_name="Other"), step(1, "d")]
+    for _ in range(2):
+        assert installed(*later) == list(zip("aabbbdd", "DGDGODG"))
+
+
+def test_a_later_installation_sees_a_new_instances_own_cleanup_job(run, tmp_path):
+    def installed(names: list[str], *jobs: dict) -> list:
+        tables = {"instances": list(map(instance, names)), "jobs": jobs, "job_steps": []}
+        report = run("install_cleanup_jobs", output=str(tmp_path), **tables)
+        return values_of(report, "instance", "action", "job_count")
+
+    assert installed(["A"]) == [("A", "created", 1)]
+    later = installed(["A", "B", "C"], job(instance="B", job_name=CLEANUP_JOB_NAME))
+    assert later == [("A", "exists", 1), ("B", "exists", 1), ("C", "created", 1)]
+
+
 def test_walking_by_joins_agrees_with_the_definition(spark, tmp_path):
     tables = unruly_tables(seed=3)
     route = [1, *Random(6).sample(range(2, 41), 39)]

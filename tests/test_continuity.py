@@ -3,7 +3,7 @@
 import pytest
 
 from chainwright.audits.queries import log_chain_breaks
-from tests.building import at, backup, backups, values_of, write_fleet
+from tests.building import at, backup, backups, database, stored, values_of, write_fleet
 from tests.comparing import defined_rows
 
 
@@ -80,6 +80,23 @@ def test_each_planted_break_is_found_and_nothing_else(breaks):
     }
 
 
+def test_a_regular_log_backup_on_another_replica_breaks_the_chain(run):
+    def on(name: str, **kinds: str) -> list[dict]:
+        return [backup(kind, int(hour[1:]), instance=name) for hour, kind in kinds.items()]
+
+    log = on("A", h1="F", h2="L", h5="L", h7="L", h9="L") + on("B", h3="F", h4="L", h6="Lc")
+    log += on("STRANGER", h8="L")
+    catalog = [database(instance=name, replica_group="g") for name in "AB"]
+    tables = {"command_log": log, "backup_files": stored(log, lost=[4]), "job_history": []}
+    found = run("log_chain_breaks", database_catalog=catalog, **tables)
+    assert values_of(found, "instance", "id", "next_id", "cause") == [
+        ("A", 2, 5, "failover"),
+        ("B", 4, None, "missing_file"),
+    ]
+    found = run("log_chain_breaks", backup_files=stored(log))
+    assert values_of(found, "instance", "id", "evidence") == [("A", 2, "B"), ("B", 4, "A")]
+
+
 def test_breaks_lie_between_neighbouring_steps_and_include_all_lost_logs(spark, unruly_fleet):
     chains = {}
     for step in sorted(defined_rows("chain_steps", unruly_fleet), key=lambda step: step["id"]):

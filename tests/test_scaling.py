@@ -49,8 +49,11 @@ def test_one_long_chain_is_numbered_in_many_tasks(spark):
     assert all(task.right and task.rows < length / 2 for task in tasks.collect())
 
 
-def test_the_plan_shuffles_rows_once_and_summaries_three_times(spark, small_fleet, capsys):
-    plan = final_plan(queries.restore_plan(spark, small_fleet), capsys)
+@pytest.mark.parametrize(
+    "name", ["restore_plan", "strict_restore_plan", "point_in_time_restore_plan"]
+)
+def test_a_plan_shuffles_rows_once_and_summaries_three_times(spark, small_fleet, capsys, name):
+    plan = final_plan(jobs()[name](spark, small_fleet), capsys)
     assert plan.count("Exchange hashpartitioning") == 4
 
 

@@ -131,6 +131,19 @@ def test_retention_completes_after_a_stop_and_lists_nothing_twice(spark, small_f
         assert_matches_definition(listed, "retention_plan", small_fleet)
 
 
+def test_retention_follows_a_new_listing(spark, run, tmp_path):
+    def divided(**ages: int) -> tuple[list, list]:
+        folder = r"\\backups\SQL0\DatabaseRestore"
+        files = [{"path": n, "parent_dir": folder, "modified_at": at(-ages[n])} for n in ages]
+        tables = {"script_files": files, "instances": [instance()]}
+        kept = run("apply_script_retention", output=str(tmp_path), now=at(0), **tables)
+        listed = StoredTable(spark, f"{tmp_path}/script_deletions", ["path"]).read()
+        return values_of(kept, "path"), values_of(listed, "path")
+
+    assert divided(young=1, gone=99, rewritten=99) == (["young"], ["gone", "rewritten"])
+    assert divided(young=1, rewritten=0, added=99) == (["rewritten", "young"], ["added"])
+
+
 def test_scan_takes_names_and_times_from_the_file_system(spark, tmp_path):
     folder = tmp_path / "share" / "sql0" / "databaserestore"
     (folder / "old").mkdir(parents=True)
