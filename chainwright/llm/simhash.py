@@ -77,7 +77,9 @@ def fingerprint_links(prints: DataFrame, max_distance: int, tile_size: int) -> D
         key = {name: f"{side}_{name}" for name in _TILE}
         members = tiles.select(*_TILE, F.col("members").alias(side)).withColumnsRenamed(key)
         pairs = lookup(pairs, members, list(key.values()), "inner")
-    spread = pairs.repartition(task_count(prints), *pairs.drop("left", "right").columns)
+    # In a fixed order, a task that is run again finds the same forest.
+    names = pairs.drop("left", "right").columns
+    spread = pairs.repartition(task_count(prints), *names).sortWithinPartitions(*names)
     return spread.select("left", "right").mapInArrow(
         partial(_verify, max_distance), "left long, right long"
     )

@@ -78,7 +78,8 @@ def count_tokens(
         summaries, ["file"], count=before(F.sum, F.col("count")), end=before(F.max, F.col("end"))
     )
     previous_ends = F.array_prepend("ends", F.coalesce("end", F.lit(-1)))
-    documents = scanned.join(carried, ["file", "id"]).select(
+    # Spark estimates the blocks by the list of file names, and would broadcast them at any size.
+    documents = scanned.join(carried.hint("merge"), ["file", "id"]).select(
         "file",
         "tokens",
         "count",

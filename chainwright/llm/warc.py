@@ -121,7 +121,8 @@ def resolve_revisits(records: DataFrame, columns: Sequence[str] = ("payload",))
     )
     is_revisit = F.col("record_type") == "revisit"
     revisits = records.where(is_revisit).withColumn("_target", F.col("refers_to_record"))
-    resolved = lookup(revisits, responses, ["_target"]).withColumns(
+    # Spark estimates the records by their small index, and would broadcast payloads of any size.
+    resolved = lookup(revisits, responses.hint("merge"), ["_target"]).withColumns(
         {name: F.col("_response")[name] for name in columns}
         | {"refers_to": F.col("_response.page_id")}
     )
