@@ -182,7 +182,9 @@ def _stray_backups(log_backups: DataFrame, files: DataFrame) -> DataFrame:
     return lookup(candidates, owners, ["instance", "pattern"], "inner")
 
 
-def _spanning_failovers(links: DataFrame, log_backups: DataFrame, databases: DataFrame) -> DataFrame:
+def _spanning_failovers(
+    links: DataFrame, log_backups: DataFrame, databases: DataFrame
+) -> DataFrame:
     """The links that span a log backup on another ``replica``.
 
     A link spans no backup of its own instance, so it is compared only with its replicas' last one.

@@ -85,7 +85,7 @@ def available_restore_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best plan from the files that are really in storage, with older bases if need be."""
     fleet = Fleet(spark, data_dir)
     lost = files.unavailable(completed(fleet.command_log), fleet.backup_files)
-    return available_plan(fleet.command_log, lost)
+    return available_plan(fleet.command_log, lost).drop("database_name")
 
 
 def recovery_windows(spark: SparkSession, data_dir: str) -> DataFrame:

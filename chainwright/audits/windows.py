@@ -52,7 +52,8 @@ def _restorable(log: DataFrame, files: DataFrame, headers: DataFrame) -> DataFra
         .select(*DATABASE, "id", "header.*")
     )
     fulls = described.where(is_type(FULL)).select(*DATABASE, F.col("first_lsn").alias("base_lsn"))
-    return described.where(is_type(FULL, LOG)).union(matching(described.where(is_type(DIFF)), fulls))
+    diffs = matching(described.where(is_type(DIFF)), fulls)
+    return described.where(is_type(FULL, LOG)).union(diffs)
 
 
 def _with_stretch(backups: DataFrame) -> DataFrame:

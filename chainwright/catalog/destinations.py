@@ -36,7 +36,7 @@ def token_values(started_at: Column) -> dict[str, Column]:
 
 
 def output_file(started_at: Column) -> Column:
-    """The path that a step's output_file_name stands for in a run, given its instance's settings."""
+    """What a step's output_file_name stands for in a run, given its instance's settings."""
     return expand_tokens(reduce_backslashes(F.col("output_file_name")), token_values(started_at))
 
 

@@ -168,12 +168,12 @@ def _live_blocks(rows: DataFrame, rule: ChainRule) -> DataFrame:
         + F.coalesce(own_tail["length"], F.lit(0))
     )
     earlier = before(F.sum, own_steps).over(DATABASE, ["block"])
-    stop_id = [F.min(own_tail["stop_id"]).over(database).alias("stop_id")] if "stops" in sets else []
+    stop = [F.min(own_tail["stop_id"]).over(database).alias("stop_id")] if "stops" in sets else []
     return bounded.where(own_steps > 0).select(
         *_BLOCK,
         full,
         boundary,
-        *stop_id,
+        *stop,
         F.coalesce(earlier, F.lit(0)).alias("steps_before"),
         F.sum(own_steps).over(database).alias("step_count"),
     )

@@ -48,7 +48,8 @@ def strict_plan(log: DataFrame) -> DataFrame:
 
 def _as_stated(log: DataFrame) -> DataFrame:
     """The completed backups, with backup_type and copy_only as their statements give them."""
-    return completed(log).withColumns({"backup_type": statement_type(), "copy_only": is_copy_only()})
+    stated = {"backup_type": statement_type(), "copy_only": is_copy_only()}
+    return completed(log).withColumns(stated)
 
 
 def _kinds_of_base() -> dict[str, Column]:

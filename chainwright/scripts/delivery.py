@@ -35,7 +35,8 @@ def deliver(script: DataFrame, destinations: DataFrame, root: str) -> DataFrame:
     others get the status ``collision`` instead of overwriting it.
     """
     path = F.col("output_path")
-    steps = materialize(destinations.withColumns({"scope": path_scope(), "path_key": F.lower(path)}))
+    identity = {"scope": path_scope(), "path_key": F.lower(path)}
+    steps = materialize(destinations.withColumns(identity))
     claims = steps.dropna(subset="output_path").groupBy(*_FILE)
     owned = claims.agg(F.min(F.struct("instance", path)).alias("first")).select(*_FILE, "first.*")
     file = F.concat_ws("/", _mirror(path), _safe_name(F.substring_index(path, "\\", -1)))

@@ -100,7 +100,8 @@ def restore_script(
     def salt(step_no: str) -> Column:
         return F.floor(F.col(step_no) / _STEPS_PER_SALT)
 
-    steps = materialize(_keyed(plan).select(*DATABASE, "database_name", "step_no", "restore_command"))
+    needed = (*DATABASE, "database_name", "step_no", "restore_command")
+    steps = materialize(_keyed(plan).select(*needed))
     placed = materialize(sections(steps, instances))
     located = steps.withColumn("salt", salt("step_no")).join(
         placed.withColumn("salt", F.explode(F.sequence(F.lit(0), salt("step_count")))),

@@ -48,7 +48,7 @@ def publish_recovery_scripts(
     target: datetime = RECOVERY_TARGET,
     run_time: datetime = COLLECTED_AT,
 ) -> DataFrame:
-    """Write the tail-log, point-in-time, strict and no-copy-only plans as scripts; list the lines."""
+    """Write the tail-log, point-in-time, strict and no-copy-only plans as script files."""
     lines = recovery.recovery_scripts(Fleet(spark, data_dir), plans.split(","), target, run_time)
     return recovery.publish(lines, f"{output_folder(spark, output)}/recovery_scripts", run_time)
 
@@ -75,7 +75,7 @@ def scan_delivered_scripts(
     hours: int = HOURS,
     now: datetime = COLLECTED_AT,
 ) -> DataFrame:
-    """List the real files in the delivery folders, and mark the scripts that are due for deletion."""
+    """List the real files in the delivery folders, and mark the scripts due for deletion."""
     destinations = script_destinations(spark, data_dir, mode, now)
     mount = Location(spark, root).absolute()
     return delivery.scan(destinations, mount, RetentionPolicy(hours=hours), now)

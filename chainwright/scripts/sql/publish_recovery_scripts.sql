@@ -9,7 +9,8 @@ WITH plans AS (
     SELECT instance, 'strict', db_key, step_no, id, restore_command FROM strict_restore_plan
     UNION ALL
     SELECT
-        instance, 'without_copy_only', lower(rtrim(database_name, ' ')), step_no, id, restore_command
+        instance, 'without_copy_only', lower(rtrim(database_name, ' ')), step_no, id,
+        restore_command
     FROM restore_plan_without_copy_only
 ), sections AS (
     SELECT

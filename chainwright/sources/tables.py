@@ -89,8 +89,11 @@ class StoredTable:
 
     def upserted_since(self, version: int) -> DataFrame:
         """The last row that patches after that version have written for each key."""
-        later = (name for name in self._version_names() if _number(name) > version)
-        patches = [f"{self.path}/{n}" for n in later if n.endswith("patch") and self._is_complete(n)]
+        patches = [
+            f"{self.path}/{name}"
+            for name in self._version_names()
+            if _number(name) > version and name.endswith("patch") and self._is_complete(name)
+        ]
         changes = self._newest_changes(self._live_versions()[0], patches, F.lit(True))
         return changes.where(~F.col("_removed")).drop("_removed", "_version")
 

@@ -108,7 +108,8 @@ class ConfirmationStream(StreamJob):
         super().__init__(spark, folder)
         self.jobs = scripted_jobs(steps).select(*JOB)
         self.servers = instance_servers(instances)
-        self.scripts = StoredTable(spark, f"{folder}/seen_scripts", [*self._MATCH, "path"], ["stamp"])
+        script = [*self._MATCH, "path"]
+        self.scripts = StoredTable(spark, f"{folder}/seen_scripts", script, ["stamp"])
         self.runs = StoredTable(spark, f"{folder}/script_confirmations", [*RUN, "stamp"], ["stamp"])
 
     def prepare(self, history: DataFrame, files: DataFrame) -> DataFrame:

@@ -23,7 +23,7 @@ STATE_SETTINGS = {
 
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Fill in the settings that the caller has not chosen, while a stream takes its copy of them."""
+    """Fill in the settings that the caller has not chosen, while a stream copies them."""
     missing = STATE_SETTINGS.keys() - spark.conf.getAll.keys()
     for name in missing:
         spark.conf.set(name, STATE_SETTINGS[name])

@@ -179,7 +179,7 @@ def stopping_at_write(number: int):
         write(table, rows, version, kind)
         writes.append(version)
         if len(writes) == number:
-            (max(Path(table.path).iterdir()) / "_SUCCESS").unlink()
+            (max(Path(table.path).glob("[0-9]*")) / "_SUCCESS").unlink()
             raise Stopped("stopped on purpose")
 
     with patch.object(StoredTable, "_write", write_or_stop):

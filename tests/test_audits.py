@@ -43,13 +43,19 @@ def test_each_defect_of_a_statement_is_named(run):
 def test_the_last_later_verification_decides(run):
     def verify(number: int, row: dict, **values) -> dict:
         command = f"RESTORE VERIFYONLY FROM DISK = N'{row['path'].upper()}'"
-        return backup("F", number, None, command=command, command_type="restore_verifyonly", **values)
+        values |= {"command": command, "command_type": "restore_verifyonly"}
+        return backup("F", number, None, **values)
 
     log = first, second, third, fourth = backups("F L L L")
     checks = [verify(0, first), verify(5, second), verify(6, second, error_number=1)]
     checks += [verify(7, third, error_number=1), verify(8, third), verify(9, fourth, end_time=None)]
-    verdicts = values_of(run("chain_verification", command_log=log + checks), "id", "verify_id", "status")
-    assert verdicts == [(1, None, "none"), (2, 6, "failed"), (3, 8, "verified"), (4, 9, "unfinished")]
+    verdicts = run("chain_verification", command_log=log + checks)
+    assert values_of(verdicts, "id", "verify_id", "status") == [
+        (1, None, "none"),
+        (2, 6, "failed"),
+        (3, 8, "verified"),
+        (4, 9, "unfinished"),
+    ]
 
 
 def test_backups_that_only_touch_do_not_overlap(run):
@@ -164,7 +170,8 @@ def test_only_scripts_that_were_written_can_be_spoiled(run):
 
     names = ["writes", "no file", "no step", "quits early"]
     steps = [step(1, name, on_success_action=1 if name == "quits early" else 3) for name in names]
-    steps += [script_step(name, r"C:\$(ESCAPE_SQUOTE(STRTTM))") for name in ("writes", "quits early")]
+    template = r"C:\$(ESCAPE_SQUOTE(STRTTM))"
+    steps += [script_step(name, template) for name in ("writes", "quits early")]
     log = backups("F L F")
     spoiled = run(
         "spoiled_scripts",
@@ -186,8 +193,8 @@ def test_a_script_is_stale_only_after_a_strictly_later_backup(run):
 
     files = [script("A", 1, 9), script("A", 2, 9), script("B", 1, 9), script("C", 3, 0)]
     log = [lasting("F", 1, 0, 2, instance=name) for name in "ABC"]
-    states = run("script_freshness", instances=map(instance, "ABC"), script_files=files, command_log=log)
-    assert values_of(states) == [
+    tables = {"instances": map(instance, "ABC"), "script_files": files, "command_log": log}
+    assert values_of(run("script_freshness", **tables)) == [
         ("A", 2, at(2), 0, "current"),
         ("B", 1, at(1), 1, "stale"),
         ("C", 0, None, 1, "no_script"),

@@ -24,8 +24,8 @@ def catalog(*destinations: tuple[str, str]) -> dict[str, list[dict]]:
 
 def test_a_shared_file_belongs_to_the_first_instance_and_local_ones_to_each(run, tmp_path):
     instances = [instance(name, server_name="Clone") for name in "AB"]
-    shared, local = [("A", r"\\NAS\b"), ("A", r"\\nas\B"), ("B", r"\\nas\b")], [("A", "D:"), ("B", "D:")]
-    tables = catalog(*shared, *local, ("UNLISTED", "D:"))
+    shared = [("A", r"\\NAS\b"), ("A", r"\\nas\B"), ("B", r"\\nas\b")]
+    tables = catalog(*shared, ("A", "D:"), ("B", "D:"), ("UNLISTED", "D:"))
     tables |= {"instances": instances, "command_log": backups("F L Fc", instance="A")}
     report = run("deliver_restore_scripts", root=str(tmp_path), include_copy_only=False, **tables)
     rows = report.orderBy("job_id").collect()
@@ -45,9 +45,10 @@ def test_no_destination_leaves_the_root_or_meets_another(run, tmp_path):
     directories = [r"..\..\up", "../../up", "..%2F..%2Fup", "/etc", "\\", "\\\\", ".", "nul\0"]
     directories += ["📦" * 99, "📦" * 100, "long\\" * 2000]
     tables = catalog(*(("SQL0", directory) for directory in directories))
+    tables |= {"instances": [instance()], "command_log": []}
     root = tmp_path / "deep" / "root"
     for _ in range(2):
-        report = run("deliver_restore_scripts", root=str(root), instances=[instance()], command_log=[], **tables)
+        report = run("deliver_restore_scripts", root=str(root), **tables)
     paths = {Path(path).resolve() for path in values_of(report, "file_path")}
     assert len(paths) == len(directories)
     assert paths == set(root.rglob("*.txt")) == set(tmp_path.rglob("*.txt"))
@@ -78,7 +79,8 @@ def test_recovery_scripts_close_each_database_and_are_written_as_returned(run, t
     for _, plan, _, line in values_of(lines):
         scripts.setdefault(plan, []).append(line)
 
-    assert scripts["strict"][-2:] == ["-- no device for backup 2", "RESTORE DATABASE [A] WITH RECOVERY;"]
+    assert scripts["strict"][-2] == "-- no device for backup 2"
+    assert scripts["strict"][-1] == "RESTORE DATABASE [A] WITH RECOVERY;"
     assert scripts["tail_log"][3] == "Script performs a tail log backup."
     assert [line.split(" [")[0] for line in scripts["tail_log"][7:]] == [
         "--------a-------------",

@@ -70,7 +70,8 @@ def test_refresh_brings_back_older_backups_and_can_be_repeated(spark, tmp_path):
 def test_a_refresh_remembers_the_changes_of_earlier_ones(run, tmp_path):
     def refreshed(*changes: dict) -> list:
         tables = {"command_log": backups("F L"), "command_log_changes": changes}
-        return values_of(run("refresh_restore_plan", output=str(tmp_path), **tables), "id", "is_new")
+        plan = run("refresh_restore_plan", output=str(tmp_path), **tables)
+        return values_of(plan, "id", "is_new")
 
     inserts = [change(row["id"], "insert", row) for row in backups("F L L F L")[2:]]
     assert refreshed(*inserts) == [(4, True), (5, True)]

@@ -33,7 +33,8 @@ def test_the_strict_plan_never_puts_a_differential_on_a_copy(run):
 
 def test_the_strict_plan_names_every_stripe(run):
     full = edited(backup("F", 1, "a]"), *STRIPE)
-    plan = run("strict_restore_plan", command_log=[full, edited(backup("L", 2, "a]"), "DISK", "TAPE")])
+    on_tape = edited(backup("L", 2, "a]"), "DISK", "TAPE")
+    plan = run("strict_restore_plan", command_log=[full, on_tape])
     assert values_of(plan, "restore_command") == [
         f"RESTORE DATABASE [a]]] FROM DISK = N'{full['path']}', "
         "URL = N'https://example.com/it''s' WITH NORECOVERY, REPLACE;",
@@ -43,7 +44,7 @@ def test_the_strict_plan_names_every_stripe(run):
 
 def test_the_available_plan_gets_as_far_as_the_files_allow(run):
     logs = {kinds: backups(kinds, instance=kinds) for kinds in AVAILABLE_CHAINS}
-    files = [row for kinds, (lost, _) in AVAILABLE_CHAINS.items() for row in stored(logs[kinds], lost)]
+    files = [row for kinds in logs for row in stored(logs[kinds], AVAILABLE_CHAINS[kinds][0])]
     plan = run("available_restore_plan", command_log=sum(logs.values(), []), backup_files=files)
     assert chains_by_instance(plan) == {k: ids for k, (_, ids) in AVAILABLE_CHAINS.items() if ids}
     assert set(values_of(plan.where("NOT has_all_logs"), "instance")) == {"F L X L L"}
@@ -76,10 +77,11 @@ def test_the_tail_is_saved_first_and_restored_last(run):
 
 
 def test_replicas_are_pooled_by_time_and_then_by_name(run):
-    taken = [("A", "F", 7, 1), ("A", "L", 8, 2), ("B", "D", 1, 2), ("C", "L", 1, 2), ("A", "L", 9, 3)]
+    taken = [("A", "F", 7, 1), ("A", "L", 8, 2), ("A", "L", 9, 3)]
+    taken += [("B", "D", 1, 2), ("C", "L", 1, 2)]
     log = [backup(kind, n, instance=name, end_time=at(hour)) for name, kind, n, hour in taken]
-    catalog = [database(instance=name, replica_group="g") for name in "ABC"]
-    tables = {"command_log": [*log, *log, backup("F", 9)], "database_catalog": [*catalog, database()]}
+    catalog = [database(instance=name, replica_group="g") for name in "ABC"] + [database()]
+    tables = {"command_log": [*log, *log, backup("F", 9)], "database_catalog": catalog}
     steps = values_of(run("replica_restore_plan", **tables), "step_no", "instance", "id")
     assert steps == [(1, "A", 7), (2, "B", 1), (3, "C", 1), (4, "A", 9)]
 
