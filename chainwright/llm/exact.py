@@ -47,7 +47,7 @@ def exact_duplicates(
         raise ValueError("keep is 'smallest' or 'largest', and fan_in is at least 2")
 
     def rank(doc_id: str) -> Column:
-        """The tree retains smallest values. The complement reverses the order, and undoes itself."""
+        """The tree retains smallest values. A complement reverses the order and undoes itself."""
         return F.col(doc_id) if keep == "smallest" else F.bitwise_not(doc_id)
 
     texts = identified(docs).withColumn("text", normalize(F.col("text")))

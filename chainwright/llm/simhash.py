@@ -99,7 +99,7 @@ def _fingerprint_rows(shingle_words: int, docs: Rows) -> Rows:
 
 
 def _tiles(prints: DataFrame, segment_count: int, tile_size: int) -> DataFrame:
-    """The fingerprints that agree in the bits from ``low`` to ``high``, in parts if they are many."""
+    """The fingerprints that agree in the bits from ``low`` to ``high``, in parts if many."""
 
     def segment(low: int, end: int) -> Column:
         mask = F.shiftleft(F.shiftrightunsigned(F.lit(-1).cast("long"), BITS - end + low), low)

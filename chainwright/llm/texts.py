@@ -55,7 +55,7 @@ def word_count(text: Column) -> Column:
 
 
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with ``value`` computed once, even if an array function uses it per element."""
+    """``body(value)`` with ``value`` computed once, also if it is used for each element."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 

@@ -71,9 +71,8 @@ def count_tokens(
     schema = "file string, id long, tokens long, ends array<long>"
     scanned = materialize(map_rows(blocks, partial(_scan, root, layout, block_tokens), schema))
 
-    summaries = scanned.select(
-        "file", "id", F.size("ends").alias("count"), F.try_element_at("ends", F.lit(-1)).alias("end")
-    )
+    last_end = F.try_element_at("ends", F.lit(-1))
+    summaries = scanned.select("file", "id", F.size("ends").alias("count"), last_end.alias("end"))
     carried = along_ids(
         summaries, ["file"], count=before(F.sum, F.col("count")), end=before(F.max, F.col("end"))
     )

@@ -81,7 +81,8 @@ class Segmenter:
         spelling, unknown_score = self.automaton.spelling, min(scores.values()) - UNKNOWN_PENALTY
         self._score = np.array([scores.get(text, unknown_score) for text in spelling])
         self._length = np.array([max(len(text), 1) for text in spelling])
-        self._fallback = np.array([-np.inf if t[-1:] in scores else unknown_score for t in spelling])
+        ends_in_piece = [text[-1:] in scores for text in spelling]
+        self._fallback = np.where(ends_in_piece, -np.inf, unknown_score)
         self._verdicts, self._new_verdicts = pd.Series({UNKNOWN: True}), {}
 
     def split(self, codes: np.ndarray, offsets: np.ndarray) -> np.ndarray:

@@ -21,7 +21,8 @@ def test_job_matches_its_definition(spark, medium_fleet, name):
     result = getattr(queries, name)(spark, medium_fleet)
     with connect(medium_fleet) as database:
         expected = database.sql(definition(name))
-        assert (result.columns, values_of(result)) == (expected.columns, sorted(expected.fetchall()))
+        assert result.columns == expected.columns
+        assert values_of(result) == sorted(expected.fetchall())
 
 
 @pytest.mark.parametrize("job", [queries.line_dedup, queries.personal_data])

@@ -20,7 +20,8 @@ def counted(rows: list[tuple], min_documents: int) -> list[tuple]:
     for doc_id, own in split:
         for line in own:
             holders.setdefault(key(line), set()).add(doc_id)
-    owners = {k: max(ids) for k, ids in holders.items() if len(k) >= 20 and len(ids) >= min_documents}
+    common = (text for text, ids in holders.items() if len(ids) >= min_documents)
+    owners = {text: max(holders[text]) for text in common if len(text) >= 20}
     for doc_id, own in split:
         kept = [line for line in own if owners.get(key(line), doc_id) == doc_id]
         results.append((doc_id, "\n".join(kept), len(own), len(own) - len(kept)))

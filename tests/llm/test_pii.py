@@ -79,7 +79,8 @@ def test_context_moves_the_score_but_base_spans_stay(spark):
 
 
 def test_very_long_runs_and_very_many_spans(spark):
-    texts = ["a" * 500_000, "7" * 500_000, "1 " * 200_000, "a@b" + ".c" * 200_000, "a@b.c " * 30_000]
+    texts = ["a" * 500_000, "7" * 500_000, "1 " * 200_000, "a@b" + ".c" * 200_000]
+    texts.append("a@b.c " * 30_000)
     found = pii.find_personal_data(documents(spark, enumerate(texts))).orderBy("doc_id").collect()
     assert [len(row.spans) for row in found] == [0, 0, 0, 1, 30_000]
     assert found[-1].spans[-1][:3] == ("email", 179_994, 179_999)

@@ -59,7 +59,7 @@ def test_only_selected_records_are_read(archive):
 
 
 def test_near_ranges_are_coalesced_up_to_a_bound(spark):
-    places = [("a", 30), ("a", 0), ("a", 15), ("a", 46), ("a", 95), ("a", 105), ("b", 0), ("b", None)]
+    places = [("a", offset) for offset in (30, 0, 15, 46, 95, 105)] + [("b", 0), ("b", None)]
     rows = ({"file": file, "offset": offset, "length": 10} for file, offset in places)
     selected = frame(spark, {"file": "string", "offset": "bigint", "length": "bigint"}, rows)
     reads = values_of(warc.plan_reads(selected, max_gap=5, span=100), "file", "start", "end")
