@@ -4,7 +4,7 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chainwright.audits import continuity, coverage, defects, files, windows
+from chainwright.audits import continuity, coverage, defects, files, standbys, windows
 from chainwright.audits.coverage import EXPOSURE_LIMIT_HOURS
 from chainwright.audits.readiness import readiness_report
 from chainwright.catalog.runs import written_scripts
@@ -94,6 +94,18 @@ def recovery_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     return windows.recovery_windows(fleet.command_log, fleet.backup_files, fleet.backup_headers)
 
 
+def proved_chain_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Steps of the plan whose sequence numbers prove that they do not fit the step before."""
+    fleet = Fleet(spark, data_dir)
+    return windows.proved_breaks(fleet.command_log, fleet.backup_headers)
+
+
+def standby_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many log backups each standby copy is behind, and whether their files are all there."""
+    fleet = Fleet(spark, data_dir)
+    return standbys.standby_lag(fleet.standby_databases, fleet.command_log, fleet.backup_files)
+
+
 def storage_outage_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each database's plan gets if a storage host, or the server's own disk, is lost."""
     return files.outage_impact(Fleet(spark, data_dir).command_log)

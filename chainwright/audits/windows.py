@@ -1,4 +1,4 @@
-"""The periods to which a database can still be restored, proved by log sequence numbers (LSNs).
+"""What the log sequence numbers (LSNs) in the backups' headers prove about restores.
 
 A log backup covers the LSNs from its first to its last, and a base covers just its last. Backups
 that share an LSN, directly or through others, form a stretch. From a stretch's first base to its
@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from chainwright.audits.files import unavailable
 from chainwright.functions.backups import DIFF, FULL, LOG, is_type
 from chainwright.operators.joins import lookup, matching
-from chainwright.operators.running import along, before, up_to
+from chainwright.operators.running import along, along_ids, before, up_to
 from chainwright.plans.backups import COMMAND, DATABASE, completed, once
+from chainwright.plans.chain import chain_steps
 from chainwright.sources.workspace import materialize
 
 _HEADER = ("backup_type", "first_lsn", "last_lsn", "base_lsn", "finished_at")
@@ -40,16 +41,47 @@ def recovery_windows(log: DataFrame, files: DataFrame, headers: DataFrame) -> Da
     )
 
 
+def proved_breaks(log: DataFrame, headers: DataFrame) -> DataFrame:
+    """The steps of the plain plan that cannot be restored onto the step before them.
+
+    ``wrong_base`` is a differential that builds on another full, and ``lsn_gap`` a log that starts
+    beyond all that the steps before it reach. A step without a header proves nothing about the
+    next. steps_lost counts the step and all later ones.
+    """
+    steps = chain_steps(completed(log)).select(*DATABASE, "id", "step_no", "step_count")
+    paired = along_ids(
+        materialize(steps.join(_latest_headers(headers), list(COMMAND))),
+        DATABASE,
+        previous=before(F.max, F.struct("step_no", "id", "backup_type", "first_lsn")),
+        reached=before(F.max, F.col("last_lsn")),
+    )
+    previous = F.col("previous")
+    on_other_full = (previous["backup_type"] == FULL) & (F.col("base_lsn") != previous["first_lsn"])
+    cause = F.when(is_type(DIFF) & on_other_full, "wrong_base").when(
+        is_type(LOG) & (F.col("first_lsn") > F.col("reached")), "lsn_gap"
+    )
+    return paired.where((previous["step_no"] == F.col("step_no") - 1) & cause.isNotNull()).select(
+        *DATABASE,
+        previous["id"].alias("previous_id"),
+        "id",
+        cause.alias("cause"),
+        (F.col("step_count") - previous["step_no"]).alias("steps_lost"),
+    )
+
+
+def _latest_headers(headers: DataFrame) -> DataFrame:
+    sound = headers.where(F.col("id").isNotNull() & (F.col("first_lsn") <= F.col("last_lsn")))
+    latest = sound.groupBy(*COMMAND).agg(F.max_by(F.struct(*_HEADER), "set_id").alias("header"))
+    return latest.select(*COMMAND, "header.*")
+
+
 def _restorable(log: DataFrame, files: DataFrame, headers: DataFrame) -> DataFrame:
     """The available logs and bases, each as its latest header describes it."""
     backups = completed(log)
-    sound = headers.where(F.col("id").isNotNull() & (F.col("first_lsn") <= F.col("last_lsn")))
-    latest = sound.groupBy(*COMMAND).agg(F.max_by(F.struct(*_HEADER), "set_id").alias("header"))
     described = materialize(
         once(backups, "db_key")
         .join(unavailable(backups, files), list(COMMAND), "left_anti")
-        .join(latest, list(COMMAND))
-        .select(*DATABASE, "id", "header.*")
+        .join(_latest_headers(headers), list(COMMAND))
     )
     fulls = described.where(is_type(FULL)).select(*DATABASE, F.col("first_lsn").alias("base_lsn"))
     diffs = matching(described.where(is_type(DIFF)), fulls)

@@ -78,6 +78,7 @@ class Fleet:
     script_files = _table("script_files", schemas.SCRIPT_FILES)
     backup_files = _table("backup_files", schemas.BACKUP_FILES)
     backup_headers = _table("backup_headers", schemas.BACKUP_HEADERS)
+    standby_databases = _table("standby_databases", schemas.STANDBY_DATABASES)
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark

@@ -117,6 +117,14 @@ BACKUP_HEADERS: Schema = {
     "finished_at": "timestamp_ntz",
 }
 
+STANDBY_DATABASES: Schema = {
+    "standby_id": "bigint",
+    "standby_server": "string",
+    "instance": "string",
+    "database_name": "string",
+    "last_applied_id": "bigint",
+}
+
 
 def ddl(schema: Schema) -> str:
     """The schema as Spark's readers take it."""

@@ -28,6 +28,7 @@ TABLES = {
     "script_files": schemas.SCRIPT_FILES,
     "backup_files": schemas.BACKUP_FILES,
     "backup_headers": schemas.BACKUP_HEADERS,
+    "standby_databases": schemas.STANDBY_DATABASES,
 }
 
 _ARROW_TYPES = {

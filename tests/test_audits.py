@@ -21,6 +21,15 @@ def lasting(kind: str, number: int, start: float, end: float, **values) -> dict:
     return backup(kind, number, start_time=at(start), end_time=at(end), **values)
 
 
+def headers(log: list[dict], described: list[tuple | None]) -> list[dict]:
+    columns = ("backup_type", "first_lsn", "last_lsn", "base_lsn")
+    return [
+        {**row, **dict(zip(columns, values)), "set_id": row["id"], "finished_at": at(row["id"])}
+        for row, values in zip(log, described)
+        if values
+    ]
+
+
 def test_each_defect_of_a_statement_is_named(run):
     log = [
         *backups("Fc D X L"),
@@ -104,16 +113,36 @@ def test_windows_end_where_no_available_backup_shares_a_sequence_number(run):
         ("Diff", 55, 60, 6),
         ("Log", 60, 70, None),
     ]
-    columns, log = ("backup_type", "first_lsn", "last_lsn", "base_lsn"), backups("X " * 10)
-    headers = [
-        {**row, **dict(zip(columns, values)), "set_id": row["id"], "finished_at": at(row["id"])}
-        for row, values in zip(log, described)
-    ]
-    tables = {"backup_files": stored(log, lost=[4]), "backup_headers": headers * 2}
+    log = backups("X " * 10)
+    tables = {"backup_files": stored(log, lost=[4]), "backup_headers": headers(log, described) * 2}
     windows = run("recovery_windows", command_log=log * 2, **tables).drop("instance", "db_key")
     assert values_of(windows) == [(10, 20, at(2), at(3), 1, 1), (40, 50, at(6), at(8), 2, 1)]
 
 
+def test_only_neighbours_with_headers_prove_a_break(run):
+    described = [("Full", 1, 5), ("Diff", 8, 9, 2), ("Log", 9, 20), ("Log", 21, 30), None]
+    log = backups("F D L L L L")
+    tables = {"command_log": log, "backup_headers": headers(log, [*described, ("Log", 40, 50)])}
+    found = run("proved_chain_breaks", **tables).drop("instance", "db_key")
+    assert values_of(found) == [(1, 2, "wrong_base", 5), (3, 4, "lsn_gap", 3)]
+
+
+def test_a_standby_is_behind_by_the_regular_logs_after_its_last_restore(run):
+    log = backups("F L Lc X F L")
+    copies = [
+        {**database("A "), "standby_id": number, "last_applied_id": applied}
+        for number, applied in enumerate([None, 1, 2, 6])
+    ]
+    tables = {"command_log": log * 2, "backup_files": stored(log, lost=[2, 3])}
+    lags = run("standby_lag", standby_databases=copies, **tables)
+    assert values_of(lags, "standby_id", "logs_behind", "next_id", "first_lost_id", "status") == [
+        (0, None, None, None, "not_started"),
+        (1, 3, 2, 2, "cut_off"),
+        (2, 2, 4, None, "behind"),
+        (3, 0, None, None, "current"),
+    ]
+
+
 def test_one_fault_of_any_kind_makes_an_instance_unready(run):
     names = ["defective", "empty", "exposed", "lost", "ready", "uncovered"]
     log = [lasting("F", 1, 0, 1, instance=name) for name in ("defective", "ready", "uncovered")]

@@ -51,6 +51,16 @@ def unruly_tables(seed: int) -> dict[str, list[dict]]:
         "script_files": _script_files(random, history),
         "backup_files": _with_repeats(random, _backup_files(random, log)),
         "backup_headers": _with_repeats(random, _headers(random, log)),
+        "standby_databases": [
+            {
+                "standby_id": -number,
+                "standby_server": "DR",
+                "instance": row["instance"],
+                "database_name": row["database_name"] or "dropped",
+                "last_applied_id": random.choice([row["id"]] * 5 + [None, 2**63 - 1, -(2**63)]),
+            }
+            for number, row in enumerate(random.sample(log, 80), 1)
+        ],
     }
 
 
