@@ -21,6 +21,7 @@ from itertools import pairwise
 import numpy as np
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from chainwright.llm.parcels import (
     Contents,
@@ -40,12 +41,11 @@ OFFSET_MASK = (1 << OFFSET_BITS) - 1
 # A rank is its range's number followed by its place in that range, so no counts are exchanged.
 _PLACE_BITS = 26
 _SAMPLES_PER_RANGE = 60
-# A sort takes its ranges in so many turns, which divides the shuffle space that it holds at once.
-_TURNS = 4
+# The larger sorts take their ranges in turns, which divides the shuffle space held at once.
+_MOST_TURNS = 4
 # Sorting by up to so many symbols is cheaper than another level of recursion.
 _LONGEST_TUPLE = 6
 
-Wanted = Callable[[Contents], np.ndarray]
 Carry = Callable[[Contents, np.ndarray], Sequence[np.ndarray]]
 Visit = Callable[[np.ndarray], Iterable[Parcel]]
 
@@ -56,28 +56,44 @@ class _Naming:
 
     level: int
     width: int
+    is_last: bool = False
 
-    def fields(self, block: Contents) -> list[np.ndarray]:
-        symbols, stride = _symbols(self.level, block), 1 << self.level
-        return [_sampled(symbols, stride, skip) for skip in range(self.width)]
+    @property
+    def turns(self) -> int:
+        return -(-self.width // 3)
 
-    def records(self, block: Contents, fields: list, chosen: np.ndarray) -> np.ndarray:
-        at = np.flatnonzero(chosen)
-        return np.array([at, *(field[at] for field in fields)])
+    def candidates(self, block: Contents, count: int) -> np.ndarray:
+        stride = 1 << self.level
+        sampled = np.tile(np.arange(3 * stride) >= stride, count // (3 * stride) + 1)[:count]
+        if not self.is_last:
+            return sampled
+        return sampled & _mask(_spans(self.level, block) + [[0], [2 * stride]], count)
+
+    def records(self, block: Contents, symbols: np.ndarray, at: np.ndarray) -> list[np.ndarray]:
+        """The position in the string of names, and the symbols."""
+        stride = 1 << self.level
+        following = (symbols.take(at + skip * stride, mode="clip") for skip in range(self.width))
+        return [_sampled_before(at, stride), *following]
 
     def splitters(self, sample: np.ndarray) -> np.ndarray:
         chosen = sample[:, stable_order(*sample[1:])[_SAMPLES_PER_RANGE::_SAMPLES_PER_RANGE]]
         return chosen[:, run_starts(*chosen[1:])]
 
     def ranges(self, records: np.ndarray, splitters: np.ndarray, block: int) -> np.ndarray:
-        return _splitters_before(records[1:], splitters[1:], winning_ties=splitters.shape[1])
+        """Only records that begin like some splitter need to be sorted by all their symbols."""
+        count = splitters.shape[1]
+        ranges = _splitters_before(records[1:2], splitters[1:2], count)
+        tied = np.flatnonzero(records[1] == np.append(-1, splitters[1])[ranges])
+        ranges[tied] = _splitters_before(records[1:].take(tied, axis=1), splitters[1:], count)
+        return ranges
 
     def send(self, records: np.ndarray, ranges: np.ndarray, splitters: np.ndarray) -> Iterator:
         """Symbols that equal a splitter, as all frequent ones do, are named without being moved."""
         below = np.pad(splitters[1:], ((0, 0), (1, 0)), constant_values=-1)
         named = np.flatnonzero(records[1] == below[0][ranges])
         named = named[(records[1:, named] == below[:, ranges[named]]).all(axis=0)]
-        yield from scatter(np.delete(ranges, named), "records", np.delete(records, named, axis=1))
+        moved = np.delete(np.arange(len(ranges)), named)
+        yield from scatter(ranges[moved], "records", records.take(moved, axis=1))
         if len(named):
             names = np.array([records[0, named], ranges[named] << _PLACE_BITS])
             yield -1 - names.item(0), {"named": names}
@@ -95,17 +111,21 @@ class _Merging:
 
     level: int
 
-    def fields(self, block: Contents) -> list[np.ndarray]:
-        """Two symbols, the residue, and the ranks of the next two sampled suffixes from here."""
-        first, stride = _symbols(self.level, block), 1 << self.level
-        periods = len(first) // (3 * stride) + 1
-        ranks = _padded(block["ranks"][0], 2 * stride * (periods + 1)).reshape(-1, 2, stride)
-        one, two, next_one = ranks[:-1, 0], ranks[:-1, 1], ranks[1:, 0]
-        residue = np.tile(np.arange(3, dtype=np.int8).repeat(stride), periods)
-        near, far = np.hstack([one, one, two]).ravel(), np.hstack([two, two, next_one]).ravel()
-        return [first, _padded(first[stride:], len(first)), residue, near, far]
+    @property
+    def turns(self) -> int:
+        return max(_MOST_TURNS - self.level, 1)
 
-    records = _Naming.records
+    def candidates(self, block: Contents, count: int) -> np.ndarray:
+        return _mask(_spans(self.level, block), count)
+
+    def records(self, block: Contents, symbols: np.ndarray, at: np.ndarray) -> list[np.ndarray]:
+        """Position, two symbols, residue, and the ranks of the next two sampled suffixes."""
+        stride, ranks = 1 << self.level, block["ranks"][0]
+        period = at // (3 * stride)
+        residue = (at >> self.level) - 3 * period
+        nearest = at - stride * (period + (residue != 0))
+        near, far = (ranks.take(place, mode="clip") for place in (nearest, nearest + stride))
+        return [at, symbols[at], symbols.take(at + stride, mode="clip"), residue, near, far]
 
     def splitters(self, sample: np.ndarray) -> np.ndarray:
         """Only suffixes of residue 1, which any other compares with by one rank, by position."""
@@ -137,13 +157,11 @@ class _Merging:
 class _Visiting(_Merging):
     """The last merge, which takes only the wanted suffixes and shows them to a caller."""
 
-    wanted: Wanted
     carry: Carry
     visit: Visit
 
-    def records(self, block: Contents, fields: list, chosen: np.ndarray) -> np.ndarray:
-        at = np.flatnonzero(chosen & self.wanted(block))
-        return np.array([at, *(field[at] for field in fields), *self.carry(block, at)])
+    def records(self, block: Contents, symbols: np.ndarray, at: np.ndarray) -> list[np.ndarray]:
+        return [*_Merging.records(self, block, symbols, at), *self.carry(block, at)]
 
     def finish(self, number: int, contents: Contents) -> Iterable[Parcel]:
         position, _, _, _, _, _, *carried = contents["records"]
@@ -159,15 +177,15 @@ class SuffixSorter:
     depth: int
     range_size: int
 
-    def scan(self, blocks: DataFrame, wanted: Wanted, carry: Carry, visit: Visit) -> DataFrame:
+    def scan(self, blocks: DataFrame, carry: Carry, visit: Visit) -> DataFrame:
         """Show ``visit`` the suffix array, range by range, and return the parcels that it sends.
 
-        ``blocks`` has a parcel per block, with its bytes under "text". ``wanted`` marks the
-        suffixes of a block that matter, and ``carry`` gives fields to take along for some offsets.
+        ``blocks`` has a parcel per block, with its bytes under "text", and under "spans" the starts
+        and ends of the wanted offsets. ``carry`` gives fields to take along for some offsets.
         ``visit`` gets positions, ``block << OFFSET_BITS | offset``, above those fields.
         """
         ranked = self._with_sample_ranks(blocks, level=0)
-        sent = self._sort(ranked, _Visiting(0, wanted, carry, visit))
+        sent = self._sort(ranked, _Visiting(0, carry, visit))
         self.scratch.remove(ranked)
         return reduce(DataFrame.union, sent)
 
@@ -175,7 +193,7 @@ class SuffixSorter:
         """The blocks of this level's string, with the ranks of its sampled suffixes."""
         deciding_symbols = -(-self.depth // 3**level)
         if deciding_symbols <= _LONGEST_TUPLE:
-            ranks = self._sort(strings, _Naming(level, deciding_symbols))
+            ranks = self._sort(strings, _Naming(level, deciding_symbols, is_last=True))
         else:
             ranked = self._reduce(strings, level)
             ranks = self._sort(ranked, _Merging(level + 1))
@@ -186,7 +204,9 @@ class SuffixSorter:
         """The next level's string, which names this one's sampled triples, with sample ranks."""
         if level == 0:
             return self._with_sample_ranks(strings, 1)
-        names = self._gather("names", self._sort(strings, _Naming(level, 3)))
+        spans = F.map_filter("contents", lambda label, _: label == "spans")
+        named = self._sort(strings, _Naming(level, 3))
+        names = self._gather("names", named, strings.withColumn("contents", spans))
         ranked = self._with_sample_ranks(names, level + 1)
         self.scratch.remove(names)
         return ranked
@@ -199,56 +219,78 @@ class SuffixSorter:
             return [self.scratch.write(blocks)]
         splitters = kind.splitters(drawn["sample"])
         shared, ranges = self.scratch.spark.sparkContext.broadcast(splitters), len(splitters[0]) + 1
-        borders = sorted({ranges * turn // _TURNS for turn in range(_TURNS + 1)})
-        dealt = (open_each(blocks, partial(_deal, kind, shared, *turn)) for turn in pairwise(borders))
+        borders = sorted({ranges * turn // kind.turns for turn in range(kind.turns + 1)})
+        steps = (partial(_deal, kind, shared, *turn) for turn in pairwise(borders))
+        dealt = (open_each(blocks, step) for step in steps)
         return [self.scratch.write(deliver(parcels, kind.finish)) for parcels in dealt]
 
-    def _gather(self, label: str, returned: list[DataFrame], *kept: DataFrame) -> DataFrame:
+    def _gather(self, label: str, returned: list[DataFrame], kept: DataFrame) -> DataFrame:
         """Put returned values in their places, in one parcel per block with what ``kept`` holds."""
-        parcels = reduce(DataFrame.union, [*returned, *kept])
+        parcels = reduce(DataFrame.union, [*returned, kept])
         table = self.scratch.write(deliver(parcels, partial(_put_in_place, label)))
         self.scratch.remove(*returned)
         return table
 
 
-def _padded(values: np.ndarray, length: int) -> np.ndarray:
-    return np.concatenate([values, np.zeros(length - len(values), np.int64)])
+def _sampled_before(at: np.ndarray | int, stride: int) -> np.ndarray:
+    periods = at // (3 * stride)
+    return np.maximum(at - stride * (periods + 1), 2 * stride * periods)
+
 
+def _symbols(level: int, block: Contents) -> np.ndarray:
+    """A level's string and a closing 0, which also stands for everything beyond its end.
 
-def _sampled(symbols: np.ndarray, stride: int, skip: int) -> np.ndarray:
-    """For each sampled position, the symbol that stands ``skip`` successors further on."""
-    periods, rest = divmod(len(symbols), 3 * stride)
-    grid = _padded(symbols[skip * stride :], 3 * stride * (periods + 1)).reshape(-1, 3 * stride)
-    return grid[:, stride:].ravel()[: 2 * stride * periods + max(rest - stride, 0)]
+    Read as one number, three bytes are a name that keeps their order, and need no sorting.
+    """
+    if level != 1:
+        return block["names"][0] if level else np.append(block["text"][0], np.uint8(0))
+    text = block["text"].tobytes()
+    words = np.ndarray((len(text) // 3 + 1, 2), ">u4", text + bytes(6), offset=1, strides=(3, 1))
+    names = np.column_stack([words[:, 0] >> 8, words[:, 1] >> 8])
+    return names.ravel()[: _sampled_before(len(text), 1) + 1]
 
 
-def _symbols(level: int, block: Contents) -> np.ndarray:
-    """Read as one number, three bytes are a name that keeps their order, and need no sorting."""
-    if level == 1:
-        text = block["text"][0]
-        names = text << 16
-        names[:-1] |= text[1:] << 8
-        names[:-2] |= text[2:]
-        return _sampled(names, stride=1, skip=0)
-    return block["names" if level else "text"][0]
+def _spans(level: int, block: Contents) -> np.ndarray:
+    """Where this level's string has the suffixes whose ranks the wanted suffixes depend on."""
+    spans = block["spans"]
+    for stride in 1 << np.arange(level):
+        spans = _sampled_before(spans + [[0], [2 * stride]], stride)
+    return spans
 
 
-def _draw(kind: _Naming | _Merging, share: float, number: int, block: Contents) -> Iterator[Parcel]:
-    fields = kind.fields(block)
-    chosen = np.random.default_rng(number).random(len(fields[0]), np.float32) < share
-    records = kind.records(block, fields, chosen)
+def _mask(spans: np.ndarray, count: int) -> np.ndarray:
+    borders = np.minimum(np.maximum.accumulate(spans.T.ravel()), count)
+    lengths = np.diff(borders, prepend=0, append=count)
+    return (np.arange(len(lengths)) % 2 == 1).repeat(lengths)
+
+
+def _records(
+    kind: _Naming | _Merging, number: int, block: Contents, choose: Callable[..., np.ndarray]
+) -> np.ndarray:
+    """The records at the candidate positions that ``choose`` marks, given the block's symbols."""
+    symbols = _symbols(kind.level, block)
+    at = np.flatnonzero(kind.candidates(block, len(symbols) - 1) & choose(symbols[:-1]))
+    records = np.array(kind.records(block, symbols, at), np.int64)
     records[0] |= number << OFFSET_BITS
-    yield number, {"sample": records}
+    return records
+
+
+def _draw(kind: _Naming | _Merging, share: float, number: int, block: Contents) -> Iterator[Parcel]:
+    def at_random(symbols: np.ndarray) -> np.ndarray:
+        random, chosen = np.random.default_rng(number), np.zeros(len(symbols), bool)
+        chosen[random.integers(len(symbols), size=random.binomial(len(symbols), share))] = True
+        return chosen
+
+    yield number, {"sample": _records(kind, number, block, at_random)}
 
 
 def _deal(
     kind: _Naming | _Merging, shared: Broadcast, low: int, end: int, number: int, block: Contents
 ) -> Iterator[Parcel]:
     """Send a block's records to the ranges from ``low`` to before ``end``."""
-    splitters, fields = shared.value, kind.fields(block)
-    bounds = np.concatenate([[0], np.sort(splitters[1]), [np.iinfo(np.int64).max]])
-    records = kind.records(block, fields, (fields[0] >= bounds[low]) & (fields[0] <= bounds[end]))
-    records[0] |= number << OFFSET_BITS
+    splitters = shared.value
+    firsts = [0, *np.sort(splitters[1]).tolist(), 1 << 62]
+    records = _records(kind, number, block, lambda own: (own >= firsts[low]) & (own <= firsts[end]))
     ranges = kind.ranges(records, splitters, number)
     due = np.flatnonzero((ranges >= low) & (ranges < end))
     due = due[stable_order(ranges[due])]
@@ -309,7 +351,9 @@ def _send_home(positions: np.ndarray, values: np.ndarray) -> Iterator[Parcel]:
 
 
 def _put_in_place(label: str, number: int, contents: Contents) -> Iterator[Parcel]:
+    """Like a string of symbols, the values get a closing 0."""
     positions, values = contents.pop("values", np.zeros((2, 0), np.int64))
-    in_place = np.empty_like(values)
-    in_place[positions & OFFSET_MASK] = values
+    offsets = positions & OFFSET_MASK
+    in_place = np.zeros(offsets.max(initial=-1) + 2, np.int64)
+    in_place[offsets] = values
     yield number, contents | {label: in_place[None]}

@@ -30,6 +30,7 @@ from chainwright.llm.tasks import Rows, in_batches, map_rows
 _SPARE_HASH_BITS = 11
 _CHUNK_BYTES = 1 << 15
 _TEXT_BYTES_AT_ONCE = 4 << 20
+_RECORDS_PER_HOLDER = 16
 _BUCKETS_PER_MERGER = 4
 _MULTIPLIERS = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
 
@@ -59,11 +60,13 @@ def overlapping_cuts(start: int, end: int, length: int, windows: int) -> Iterato
 def possible_repeats(texts: DataFrame, size: int, length: int) -> DataFrame:
     """(doc_id, first, last): ranges of window starts that include every window of two documents.
 
-    ``texts`` has a doc_id and a binary text, and ``size`` is about the number of their bytes.
+    ``texts`` has a doc_id, a text_hash and a binary text. ``size`` is about their bytes in all.
     """
     bits, buckets = min(size.bit_length() + _SPARE_HASH_BITS, 62), size // _TEXT_BYTES_AT_ONCE + 1
     step = partial(_send_minimizers, length, bits, buckets)
-    parcels = map_rows(texts.select("doc_id", "text"), step, PARCELS)
+    # In a fixed order, a task that is run again sends the same parcels.
+    ordered = texts.sortWithinPartitions("doc_id", "text_hash").select("doc_id", "text")
+    parcels = map_rows(ordered, step, PARCELS)
     shared = deliver(parcels, partial(_send_shared, buckets // _BUCKETS_PER_MERGER + 1))
     return deliver_as_rows(shared, _join_neighbours, ["doc_id", "first", "last"])
 
@@ -71,7 +74,8 @@ def possible_repeats(texts: DataFrame, size: int, length: int) -> DataFrame:
 def _words(data: bytes, length: int) -> np.ndarray:
     """The next eight bytes at each offset as a number, or just ``length`` if that is fewer."""
     count = max(len(data) - min(length, 8) + 1, 0)
-    return np.ndarray(count, "<u8", data + bytes(8), strides=(1,)) << 8 * max(8 - length, 0)
+    words = np.ndarray(count, "<u8", data + bytes(8), strides=(1,))
+    return words if length >= 8 else words << 8 * (8 - length)
 
 
 def _doublings(covered: int, wanted: int) -> Iterator[int]:
@@ -122,14 +126,17 @@ def _minimizers(chunks: list[dict], length: int, bits: int) -> np.ndarray:
 def _deal(found: np.ndarray, bucket_width: int) -> Iterator[Parcel]:
     """Send each hash to its bucket from at most two documents, which is enough to prove it shared.
 
-    The records of further documents are known to be wanted, and bypass that bucket.
+    The records of further documents are known to be wanted, and bypass that bucket. Where one
+    document has a hash many times, its last record stands for all the rest and what lies between.
     """
     hashes, doc_ids, first, more = found.take(stable_order(found[0]), axis=1)
-    starts = np.flatnonzero(run_starts(hashes, doc_ids))
+    holder = run_starts(hashes, doc_ids).cumsum()
+    is_separate = np.ones(len(holder), bool)
+    is_separate[_RECORDS_PER_HOLDER:] = holder[_RECORDS_PER_HOLDER:] > holder[:-_RECORDS_PER_HOLDER]
+    starts = np.flatnonzero(is_separate)
     first, last = np.minimum.reduceat(first, starts), np.maximum.reduceat(first + more, starts)
     records = np.array([hashes[starts], doc_ids[starts], first, last - first])
-    is_proven = np.zeros(len(starts), bool)
-    is_proven[2:] = records[0, 2:] == records[0, :-2]
+    is_proven = (holder - np.maximum.accumulate(holder * run_starts(hashes)) >= 2)[starts]
     asked = records.compress(~is_proven, axis=1)
     yield from scatter(asked[0] // bucket_width, "asked", asked)
     yield -1 - abs(hash(found.item(1, 0))), {"proven": records[1:].compress(is_proven, axis=1)}

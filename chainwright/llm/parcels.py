@@ -2,9 +2,10 @@
 
 With a record per byte of text, a Spark row for each would cost many times the record itself. So a
 task packs all records that have the same address into one row, a parcel, and Spark shuffles those.
-Records are the columns of an int64 matrix, which has one row per field, and carry a label.
+Records are the columns of a labelled matrix of int64 or bytes, which has one row per field.
 """
 
+import struct
 import uuid
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -38,30 +39,35 @@ def pack(records: np.ndarray) -> bytes:
 
     If the first field ascends, its steps are stored instead.
     """
-    lowest = records.min(axis=1) if records.size else np.zeros(len(records), np.int64)
+    lowest = records.min(axis=1) if records.size else np.zeros(len(records), records.dtype)
     shifted = np.subtract(records, lowest[:, None], order="C")
     ascends = (records[0, 1:] >= records[0, :-1]).all()
     if ascends:
-        shifted[0, 1:] = records[0, 1:] - records[0, :-1]
-    used = np.bitwise_or.reduce(shifted, axis=1)
-    planes = _byte_planes(shifted)[used.view(np.uint8).reshape(-1, 8) > 0]
-    header = np.concatenate([records.shape, [ascends], lowest, used])
-    return header.tobytes() + pa.compress(planes.tobytes(), "zstd", asbytes=True)
-
-
-def unpack(data: bytes) -> np.ndarray:
-    """The records that were packed."""
-    fields, count, ascends = np.frombuffer(data, np.int64, 3).tolist()
-    header = np.frombuffer(data, np.int64, 3 + 2 * fields)
-    lowest, used = header[3:].reshape(2, fields)
-    is_stored = used.view(np.uint8).reshape(-1, 8) > 0
-    stored = np.count_nonzero(is_stored)
-    planes = pa.decompress(memoryview(data)[header.nbytes :], stored * count, "zstd")
-    records = np.zeros((fields, count), np.int64)
-    _byte_planes(records)[is_stored] = np.frombuffer(planes, np.uint8).reshape(stored, count)
-    if ascends:
-        records[0].cumsum(out=records[0])
-    records += lowest[:, None]
+        np.subtract(records[0, 1:], records[0, :-1], out=shifted[0, 1:])
+    used = np.bitwise_or.reduce(shifted, axis=1).astype(np.int64)
+    planes = np.concatenate([np.empty(0, np.uint8), *_byte_planes(shifted, used)])
+    header = np.concatenate([records.shape, [records.itemsize, ascends], lowest, used])
+    return header.tobytes() + pa.compress(planes, "zstd", asbytes=True)
+
+
+def unpack(*packed: bytes) -> np.ndarray:
+    """The records that were packed, of all parts together."""
+    shapes = [struct.unpack_from("4q", data) for data in packed]
+    fields, _, itemsize, _ = shapes[0]
+    dtype = np.uint8 if itemsize == 1 else np.int64
+    records, start = np.empty((fields, sum(shape[1] for shape in shapes)), dtype), 0
+    for data, (_, count, _, ascends) in zip(packed, shapes):
+        header = np.frombuffer(data, np.int64, 4 + 2 * fields)
+        lowest, used = header[4:].reshape(2, fields)
+        part = np.zeros((fields, count), dtype)
+        planes = _byte_planes(part, used)
+        stored = pa.decompress(memoryview(data)[header.nbytes :], len(planes) * count, "zstd")
+        for number, plane in enumerate(planes):
+            plane[:] = np.frombuffer(stored, np.uint8, count, number * count)
+        if ascends:
+            part[0].cumsum(out=part[0])
+        np.add(part, lowest.astype(dtype)[:, None], out=records[:, start : start + count])
+        start += count
     return records
 
 
@@ -77,8 +83,8 @@ def contents_of(rows: Iterable[dict]) -> Contents:
     parts = defaultdict(list)
     for row in rows:
         for label, data in row["contents"]:
-            parts[label].append(unpack(data))
-    return {label: np.hstack(part) if part[1:] else part[0] for label, part in parts.items()}
+            parts[label].append(data)
+    return {label: unpack(*packed) for label, packed in parts.items()}
 
 
 def scatter(addresses: np.ndarray, label: str, records: np.ndarray) -> Iterator[Parcel]:
@@ -138,7 +144,8 @@ def stable_order(*fields: np.ndarray) -> np.ndarray:
     index = order = np.arange(len(fields[0]))
     index_bits = len(index).bit_length()
     for digit in _digits(fields, 63 - index_bits) if len(index) else ():
-        words = (digit if order is index else digit[order]) << index_bits
+        words = digit if order is index else digit[order]
+        words <<= index_bits
         words |= index
         words.sort()
         words &= (1 << index_bits) - 1
@@ -179,19 +186,28 @@ class Scratch:
         self.remove(*(table for table in self._paths if table is not kept))
 
 
-def _byte_planes(records: np.ndarray) -> np.ndarray:
-    return records.view(np.uint8).reshape(*records.shape, 8).transpose(0, 2, 1)
+def _byte_planes(records: np.ndarray, used: np.ndarray) -> list[np.ndarray]:
+    """A view of each field's n-th bytes, for every n at which its ``used`` bits have any set."""
+    as_bytes, width = records.view(np.uint8), records.itemsize
+    places = (divmod(place, 8) for place, bits in enumerate(used.tobytes()) if bits)
+    return [as_bytes[field, byte::width] for field, byte in places]
 
 
 def _digits(fields: Sequence[np.ndarray], width: int) -> Iterator[np.ndarray]:
     """The bits in which the fields vary, regrouped into digits, least significant first."""
-    digit, filled = 0, 0
+    digit, filled = None, 0
     for field in reversed(fields):
         rest = field - field.min()
         bits = int(rest.max()).bit_length()
-        while filled + bits > width:
-            room = width - filled
-            yield digit | (rest & ((1 << room) - 1)) << filled
-            rest, bits, digit, filled = rest >> room, bits - room, 0, 0
-        digit, filled = digit | rest << filled, filled + bits
+        if digit is not None and filled + bits <= width:
+            rest <<= filled
+            digit |= rest
+            filled += bits
+            continue
+        if digit is not None:
+            yield digit
+        while bits > width:
+            yield rest & ((1 << width) - 1)
+            rest, bits = rest >> width, bits - width
+        digit, filled = rest, bits
     yield digit

@@ -63,7 +63,7 @@ def remove_repeats(docs: DataFrame, min_length: int = 50, block_bytes: int = 1 <
     ranges = scratch.write(_listed(possible_repeats(first_texts, size, min_length), "doc_id"))
     cut = partial(_cut_segments, min_length, block_bytes // _SEGMENTS_PER_BLOCK)
     segments = map_rows(texts.join(ranges, "doc_id"), cut, _SEGMENTS)
-    blocks, uses = _pack_into_blocks(segments, scratch, block_bytes)
+    blocks, uses = _pack_into_blocks(segments, scratch, min_length, block_bytes)
     repeats = _repeated_windows(blocks, scratch, min_length, block_bytes // 2)
 
     # Every window of a later copy repeats the same window of its owner.
@@ -91,7 +91,8 @@ def _later_copies(texts: DataFrame, scratch: Scratch, length: int) -> tuple[Data
     digests = scratch.write(long_enough.drop("text").distinct())
     owners = digests.groupBy("digest").agg(F.min("doc_id").alias("owner"))
     later = lookup(digests, owners, ["digest"]).where(F.col("doc_id") > F.col("owner"))
-    return scratch.write(later.select(*_VERSION, "size")), digests.agg(F.sum("size")).first()[0] or 0
+    size = digests.agg(F.sum("size")).first()[0] or 0
+    return scratch.write(later.select(*_VERSION, "size")), size
 
 
 def _listed(windows: DataFrame, *document: str) -> DataFrame:
@@ -120,7 +121,7 @@ def _cut_segments(length: int, max_windows: int, docs: Rows) -> Rows:
 
 
 def _pack_into_blocks(
-    segments: DataFrame, scratch: Scratch, block_bytes: int
+    segments: DataFrame, scratch: Scratch, length: int, block_bytes: int
 ) -> tuple[DataFrame, DataFrame]:
     """Blocks of the distinct segments, and each segment with its owner, block and offset."""
     segments = scratch.write(_described(segments, "bytes"))
@@ -135,7 +136,7 @@ def _pack_into_blocks(
 
     members = F.sort_array(F.collect_list(F.struct("offset", "size", "owner", "bytes")))
     grouped = placed.groupBy("block").agg(members.alias("segments"))
-    blocks = scratch.write(map_rows(grouped, _pack_blocks, PARCELS))
+    blocks = scratch.write(map_rows(grouped, partial(_pack_blocks, length), PARCELS))
     uses = lookup(segments.drop("bytes"), placed.drop("bytes", "size"), ["digest"])
     uses = scratch.write(uses.drop("digest"))
     scratch.remove(segments, placed)
@@ -145,32 +146,29 @@ def _pack_into_blocks(
 def _repeated_windows(
     blocks: DataFrame, scratch: Scratch, length: int, range_size: int
 ) -> DataFrame:
-    """(block, offset, first, last): windows of the segment at that place that a smaller owner has."""
+    """(block, offset, first, last): windows of the segment there that a smaller owner has."""
     sorter = SuffixSorter(scratch, length, range_size)
-    wanted, carry = partial(_is_whole_window, length), partial(_prefix_and_owner, length)
-    found = sorter.scan(blocks, wanted, carry, _compare_neighbours)
+    found = sorter.scan(blocks, partial(_prefix_and_owner, length), _compare_neighbours)
     is_open = F.map_contains_key("contents", "open")
     repeats = found.where(~is_open).union(deliver(found.where(is_open), _close_run))
     names = ["block", "offset", "first", "last"]
     return deliver_as_rows(repeats.union(blocks), _window_ranges, names)
 
 
-def _pack_blocks(blocks: Rows) -> Rows:
+def _pack_blocks(length: int, blocks: Rows) -> Rows:
+    """The suffixes that matter are those with ``length`` bytes left in their segment."""
     for row in blocks:
-        *layout, texts = zip(*(segment.values() for segment in row["segments"]))
-        text = np.frombuffer(b"".join(texts), np.uint8).astype(np.int64)[None]
-        yield from as_rows([(row["block"], {"text": text, "segments": np.array(layout)})])
-
-
-def _is_whole_window(length: int, block: Contents) -> np.ndarray:
-    """Which suffixes have ``length`` bytes left in their segment."""
-    _, sizes, _ = block["segments"]
-    counts = np.column_stack([sizes - length + 1, np.full_like(sizes, length - 1)])
-    return np.tile([True, False], len(sizes)).repeat(counts.ravel())
+        offsets, sizes, owners, texts = zip(*(segment.values() for segment in row["segments"]))
+        contents = {
+            "text": np.frombuffer(b"".join(texts), np.uint8)[None],
+            "spans": np.array([offsets, np.add(offsets, sizes) - length + 1]),
+            "owners": np.array([owners]),
+        }
+        yield from as_rows([(row["block"], contents)])
 
 
 def _prefix_and_owner(length: int, block: Contents, at: np.ndarray) -> list[np.ndarray]:
-    offsets, _, owners = block["segments"]
+    offsets, owners = block["spans"][0], block["owners"][0]
     prefixes = hashes_at(block["text"].astype(np.uint8).tobytes(), at, length)
     return [prefixes, owners.repeat(np.diff(np.searchsorted(at, offsets), append=len(at)))]
 
@@ -198,7 +196,7 @@ def _report(positions: np.ndarray) -> Iterator[Parcel]:
 
 def _window_ranges(block: int, contents: Contents) -> tuple[np.ndarray, ...]:
     at = np.sort(contents["repeats"][0] & OFFSET_MASK) if "repeats" in contents else np.arange(0)
-    offsets = contents["segments"][0]
+    offsets = contents["spans"][0]
     offset = offsets[np.searchsorted(offsets, at, "right") - 1]
     is_first = run_starts(offset, at - np.arange(len(at)))
     first, last = (at - offset)[is_first], (at - offset)[np.roll(is_first, -1)]

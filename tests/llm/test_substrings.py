@@ -49,13 +49,15 @@ def test_ranges_cut_one_suffix_array_and_share_a_crowd_of_equal_suffixes(spark):
     random, depth = Random(4), 60
     texts = [bytes(random.choices(b"\0ab", k=size)) for size in (1, 2, 3, 79, 80, 81, 700)]
     texts += [texts[-1][5:400] + b"\xff", b"abc" * 100, *[b"a" * 500] * 8]
-    blocks = ((number, {"text": np.array([list(text)])}) for number, text in enumerate(texts))
+    blocks = enumerate(
+        {"text": np.uint8([list(text)]), "spans": np.array([[0], [max(len(text) - depth + 1, 0)]])}
+        for text in texts
+    )
     ranges = SuffixSorter(parcels.Scratch(spark), depth, range_size=300).scan(
         spark.createDataFrame(
             [(row["address"], dict(row["contents"])) for row in parcels.as_rows(blocks)],
             parcels.PARCELS,
         ),
-        wanted=lambda block: np.arange(block["text"].size) <= block["text"].size - depth,
         carry=lambda block, offsets: [],
         visit=lambda suffixes: [(0, {"positions": suffixes})],
     )
