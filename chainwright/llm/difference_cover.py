@@ -13,6 +13,7 @@ The two strings of names stay interleaved instead of being joined end to end. So
 the distance from a symbol to its successor, and a name never has to leave its block.
 """
 
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -26,12 +27,12 @@ from pyspark.sql import functions as F
 from chainwright.llm.parcels import (
     Contents,
     Parcel,
+    Route,
     Scratch,
     contents_of,
     deliver,
     open_each,
     run_starts,
-    scatter,
     stable_order,
 )
 
@@ -41,20 +42,57 @@ OFFSET_MASK = (1 << OFFSET_BITS) - 1
 # A rank is its range's number followed by its place in that range, so no counts are exchanged.
 _PLACE_BITS = 26
 _SAMPLES_PER_RANGE = 60
-# The larger sorts take their ranges in turns, which divides the shuffle space held at once.
 _MOST_TURNS = 4
 # Sorting by up to so many symbols is cheaper than another level of recursion.
 _LONGEST_TUPLE = 6
 
 Carry = Callable[[Contents, np.ndarray], Sequence[np.ndarray]]
-Visit = Callable[[np.ndarray], Iterable[Parcel]]
+Visit = Callable[[int, np.ndarray], Iterable[Parcel]]
+Send = Callable[[np.ndarray, np.ndarray], Iterable[Parcel]]
 
 
 @dataclass(frozen=True)
-class _Naming:
-    """Sorts the ``width`` symbols at each sampled position, and names them by their order."""
+class _Sort(ABC):
+    """The parts of one sample sort. Its records begin with a position and the symbol there."""
 
     level: int
+
+    @property
+    @abstractmethod
+    def turns(self) -> int:
+        """In how many turns the ranges are taken, which divides the shuffle space held at once."""
+
+    @abstractmethod
+    def candidates(self, block: Contents, count: int) -> np.ndarray:
+        """Which of the ``count`` positions in a block's string take part."""
+
+    @abstractmethod
+    def records(self, block: Contents, symbols: np.ndarray, at: np.ndarray) -> list[np.ndarray]:
+        """The fields of the records for some of those positions."""
+
+    @abstractmethod
+    def splitters(self, sample: np.ndarray) -> np.ndarray:
+        """The sampled records that cut the whole into even ranges."""
+
+    @abstractmethod
+    def ranges(self, records: np.ndarray, splitters: np.ndarray, block: int) -> np.ndarray:
+        """The number of each record's range."""
+
+    def send(
+        self, records: np.ndarray, ranges: np.ndarray, splitters: np.ndarray, to_ranges: Send
+    ) -> Iterable[Parcel]:
+        """The parcels for a block's records, which come in the order of their ranges."""
+        return to_ranges(ranges, records)
+
+    @abstractmethod
+    def finish(self, home: Route, number: int, contents: Contents) -> Iterable[Parcel]:
+        """Sort what has reached one range, and send on the outcome."""
+
+
+@dataclass(frozen=True)
+class _Naming(_Sort):
+    """Sorts the ``width`` symbols at each sampled position, and names them by their order."""
+
     width: int
     is_last: bool = False
 
@@ -87,30 +125,30 @@ class _Naming:
         ranges[tied] = _splitters_before(records[1:].take(tied, axis=1), splitters[1:], count)
         return ranges
 
-    def send(self, records: np.ndarray, ranges: np.ndarray, splitters: np.ndarray) -> Iterator:
+    def send(
+        self, records: np.ndarray, ranges: np.ndarray, splitters: np.ndarray, to_ranges: Send
+    ) -> Iterable[Parcel]:
         """Symbols that equal a splitter, as all frequent ones do, are named without being moved."""
         below = np.pad(splitters[1:], ((0, 0), (1, 0)), constant_values=-1)
         named = np.flatnonzero(records[1] == below[0][ranges])
         named = named[(records[1:, named] == below[:, ranges[named]]).all(axis=0)]
         moved = np.delete(np.arange(len(ranges)), named)
-        yield from scatter(ranges[moved], "records", records.take(moved, axis=1))
+        yield from to_ranges(ranges[moved], records.take(moved, axis=1))
         if len(named):
             names = np.array([records[0, named], ranges[named] << _PLACE_BITS])
             yield -1 - names.item(0), {"named": names}
 
-    def finish(self, number: int, contents: Contents) -> Iterable[Parcel]:
+    def finish(self, home: Route, number: int, contents: Contents) -> Iterable[Parcel]:
         if "named" in contents:
-            return _send_home(*contents["named"])
+            return _send_home(home, number, *contents["named"])
         records = contents["records"].take(stable_order(*contents["records"][1:]), axis=1)
-        return _send_home(records[0], _ranks_in(number, run_starts(*records[1:])))
+        return _send_home(home, number, records[0], _ranks_in(number, run_starts(*records[1:])))
 
 
 @dataclass(frozen=True)
-class _Merging:
+class _Merging(_Sort):
     """Sorts all suffixes of a string, given the ranks of the sampled ones, and ranks them."""
 
-    level: int
-
     @property
     def turns(self) -> int:
         return max(_MOST_TURNS - self.level, 1)
@@ -145,12 +183,9 @@ class _Merging:
         ranges[remaining] = _splitters_before(keys, [their_first, their_far], earlier)
         return ranges
 
-    def send(self, records: np.ndarray, ranges: np.ndarray, splitters: np.ndarray) -> Iterator:
-        return scatter(ranges, "records", records)
-
-    def finish(self, number: int, contents: Contents) -> Iterable[Parcel]:
+    def finish(self, home: Route, number: int, contents: Contents) -> Iterable[Parcel]:
         positions = contents["records"][0][_suffix_order(contents["records"])]
-        return _send_home(positions, _ranks_in(number, np.ones(len(positions), bool)))
+        return _send_home(home, number, positions, _ranks_in(number, np.ones(len(positions), bool)))
 
 
 @dataclass(frozen=True)
@@ -163,17 +198,21 @@ class _Visiting(_Merging):
     def records(self, block: Contents, symbols: np.ndarray, at: np.ndarray) -> list[np.ndarray]:
         return [*_Merging.records(self, block, symbols, at), *self.carry(block, at)]
 
-    def finish(self, number: int, contents: Contents) -> Iterable[Parcel]:
+    def finish(self, home: Route, number: int, contents: Contents) -> Iterable[Parcel]:
         position, _, _, _, _, _, *carried = contents["records"]
         order = _suffix_order(contents["records"])
-        return self.visit(np.array([field[order] for field in (position, *carried)]))
+        return self.visit(number, np.array([field[order] for field in (position, *carried)]))
 
 
 @dataclass(frozen=True)
 class SuffixSorter:
-    """Sorts by the first ``depth`` bytes, in ranges of about ``range_size`` suffixes."""
+    """Sorts by the first ``depth`` bytes, in ranges of about ``range_size`` suffixes.
+
+    Blocks have numbers below ``block_count``.
+    """
 
     scratch: Scratch
+    block_count: int
     depth: int
     range_size: int
 
@@ -182,7 +221,7 @@ class SuffixSorter:
 
         ``blocks`` has a parcel per block, with its bytes under "text", and under "spans" the starts
         and ends of the wanted offsets. ``carry`` gives fields to take along for some offsets.
-        ``visit`` gets positions, ``block << OFFSET_BITS | offset``, above those fields.
+        ``visit`` gets a range's number, and ``block << OFFSET_BITS | offset`` above those fields.
         """
         ranked = self._with_sample_ranks(blocks, level=0)
         sent = self._sort(ranked, _Visiting(0, carry, visit))
@@ -211,7 +250,7 @@ class SuffixSorter:
         self.scratch.remove(names)
         return ranked
 
-    def _sort(self, blocks: DataFrame, kind: _Naming | _Merging) -> list[DataFrame]:
+    def _sort(self, blocks: DataFrame, kind: _Sort) -> list[DataFrame]:
         """A table for each turn, with the parcels that its sorted ranges send."""
         share = min(1.0, _SAMPLES_PER_RANGE / self.range_size)
         drawn = contents_of(open_each(blocks, partial(_draw, kind, share)).toArrow().to_pylist())
@@ -220,13 +259,19 @@ class SuffixSorter:
         splitters = kind.splitters(drawn["sample"])
         shared, ranges = self.scratch.spark.sparkContext.broadcast(splitters), len(splitters[0]) + 1
         borders = sorted({ranges * turn // kind.turns for turn in range(kind.turns + 1)})
-        steps = (partial(_deal, kind, shared, *turn) for turn in pairwise(borders))
-        dealt = (open_each(blocks, step) for step in steps)
-        return [self.scratch.write(deliver(parcels, kind.finish)) for parcels in dealt]
+        out, tables = Route.to(ranges, "records"), []
+        for turn in pairwise(borders):
+            dealt = out.relay(open_each(blocks, partial(_deal, kind, shared, out, range(*turn))))
+            tables.append(self.scratch.write(deliver(dealt, partial(kind.finish, self._home))))
+        return tables
+
+    @property
+    def _home(self) -> Route:
+        return Route.to(self.block_count, "values")
 
     def _gather(self, label: str, returned: list[DataFrame], kept: DataFrame) -> DataFrame:
         """Put returned values in their places, in one parcel per block with what ``kept`` holds."""
-        parcels = reduce(DataFrame.union, [*returned, kept])
+        parcels = self._home.relay(reduce(DataFrame.union, returned)).union(kept)
         table = self.scratch.write(deliver(parcels, partial(_put_in_place, label)))
         self.scratch.remove(*returned)
         return table
@@ -265,7 +310,7 @@ def _mask(spans: np.ndarray, count: int) -> np.ndarray:
 
 
 def _records(
-    kind: _Naming | _Merging, number: int, block: Contents, choose: Callable[..., np.ndarray]
+    kind: _Sort, number: int, block: Contents, choose: Callable[..., np.ndarray]
 ) -> np.ndarray:
     """The records at the candidate positions that ``choose`` marks, given the block's symbols."""
     symbols = _symbols(kind.level, block)
@@ -275,7 +320,7 @@ def _records(
     return records
 
 
-def _draw(kind: _Naming | _Merging, share: float, number: int, block: Contents) -> Iterator[Parcel]:
+def _draw(kind: _Sort, share: float, number: int, block: Contents) -> Iterator[Parcel]:
     def at_random(symbols: np.ndarray) -> np.ndarray:
         random, chosen = np.random.default_rng(number), np.zeros(len(symbols), bool)
         chosen[random.integers(len(symbols), size=random.binomial(len(symbols), share))] = True
@@ -285,16 +330,16 @@ def _draw(kind: _Naming | _Merging, share: float, number: int, block: Contents)
 
 
 def _deal(
-    kind: _Naming | _Merging, shared: Broadcast, low: int, end: int, number: int, block: Contents
-) -> Iterator[Parcel]:
-    """Send a block's records to the ranges from ``low`` to before ``end``."""
-    splitters = shared.value
+    kind: _Sort, shared: Broadcast, route: Route, turn: range, number: int, block: Contents
+) -> Iterable[Parcel]:
+    """Send a block's records to the ranges whose turn it is."""
+    splitters, low, end = shared.value, turn.start, turn.stop
     firsts = [0, *np.sort(splitters[1]).tolist(), 1 << 62]
     records = _records(kind, number, block, lambda own: (own >= firsts[low]) & (own <= firsts[end]))
     ranges = kind.ranges(records, splitters, number)
     due = np.flatnonzero((ranges >= low) & (ranges < end))
     due = due[stable_order(ranges[due])]
-    return kind.send(records.take(due, axis=1), ranges[due], splitters)
+    return kind.send(records.take(due, axis=1), ranges[due], splitters, partial(route.send, number))
 
 
 def _splitters_before(
@@ -344,10 +389,12 @@ def _ranks_in(number: int, is_new: np.ndarray) -> np.ndarray:
     return number << _PLACE_BITS | is_new.cumsum()
 
 
-def _send_home(positions: np.ndarray, values: np.ndarray) -> Iterator[Parcel]:
+def _send_home(
+    home: Route, sender: int, positions: np.ndarray, values: np.ndarray
+) -> Iterator[Parcel]:
     order = stable_order(positions)
     records = np.array([positions[order], values[order]])
-    return scatter(records[0] >> OFFSET_BITS, "values", records)
+    return home.send(sender, records[0] >> OFFSET_BITS, records)
 
 
 def _put_in_place(label: str, number: int, contents: Contents) -> Iterator[Parcel]:

@@ -17,11 +17,11 @@ from chainwright.llm.parcels import (
     PARCELS,
     Contents,
     Parcel,
+    Route,
     as_rows,
     deliver,
     deliver_as_rows,
     run_starts,
-    scatter,
     stable_order,
 )
 from chainwright.llm.tasks import Rows, in_batches, map_rows
@@ -63,11 +63,13 @@ def possible_repeats(texts: DataFrame, size: int, length: int) -> DataFrame:
     ``texts`` has a doc_id, a text_hash and a binary text. ``size`` is about their bytes in all.
     """
     bits, buckets = min(size.bit_length() + _SPARE_HASH_BITS, 62), size // _TEXT_BYTES_AT_ONCE + 1
-    step = partial(_send_minimizers, length, bits, buckets)
+    mergers = buckets // _BUCKETS_PER_MERGER + 1
+    to_buckets, to_mergers = Route.to(buckets, "asked"), Route.to(mergers, "windows")
+    step = partial(_send_minimizers, length, bits, buckets, to_buckets)
     # In a fixed order, a task that is run again sends the same parcels.
     ordered = texts.sortWithinPartitions("doc_id", "text_hash").select("doc_id", "text")
-    parcels = map_rows(ordered, step, PARCELS)
-    shared = deliver(parcels, partial(_send_shared, buckets // _BUCKETS_PER_MERGER + 1))
+    parcels = to_buckets.relay(map_rows(ordered, step, PARCELS))
+    shared = to_mergers.relay(deliver(parcels, partial(_send_shared, mergers, to_mergers)))
     return deliver_as_rows(shared, _join_neighbours, ["doc_id", "first", "last"])
 
 
@@ -92,7 +94,7 @@ def _mix(values: np.ndarray) -> np.ndarray:
     return values
 
 
-def _send_minimizers(length: int, bits: int, buckets: int, docs: Rows) -> Rows:
+def _send_minimizers(length: int, bits: int, buckets: int, route: Route, docs: Rows) -> Rows:
     chunks = (
         {"doc_id": doc["doc_id"], "start": cut.start, "text": doc["text"][cut]}
         for doc in docs
@@ -101,7 +103,7 @@ def _send_minimizers(length: int, bits: int, buckets: int, docs: Rows) -> Rows:
     for batch in in_batches(chunks, ["text"], _TEXT_BYTES_AT_ONCE):
         cache_sized = in_batches(batch, ["text"], _CHUNK_BYTES)
         found = np.hstack([_minimizers(few, length, bits) for few in cache_sized])
-        yield from as_rows(_deal(found, (1 << bits) // buckets + 1))
+        yield from as_rows(_deal(found, (1 << bits) // buckets + 1, route))
 
 
 def _minimizers(chunks: list[dict], length: int, bits: int) -> np.ndarray:
@@ -123,7 +125,7 @@ def _minimizers(chunks: list[dict], length: int, bits: int) -> np.ndarray:
     return np.array(records).compress(first < past_last_window[chunk], axis=1)
 
 
-def _deal(found: np.ndarray, bucket_width: int) -> Iterator[Parcel]:
+def _deal(found: np.ndarray, bucket_width: int, route: Route) -> Iterator[Parcel]:
     """Send each hash to its bucket from at most two documents, which is enough to prove it shared.
 
     The records of further documents are known to be wanted, and bypass that bucket. Where one
@@ -138,11 +140,12 @@ def _deal(found: np.ndarray, bucket_width: int) -> Iterator[Parcel]:
     records = np.array([hashes[starts], doc_ids[starts], first, last - first])
     is_proven = (holder - np.maximum.accumulate(holder * run_starts(hashes)) >= 2)[starts]
     asked = records.compress(~is_proven, axis=1)
-    yield from scatter(asked[0] // bucket_width, "asked", asked)
-    yield -1 - abs(hash(found.item(1, 0))), {"proven": records[1:].compress(is_proven, axis=1)}
+    sender = abs(hash(tuple(found[:, 0].tolist())))
+    yield from route.send(sender, asked[0] // bucket_width, asked)
+    yield -1 - sender, {"proven": records[1:].compress(is_proven, axis=1)}
 
 
-def _send_shared(mergers: int, bucket: int, contents: Contents) -> Iterator[Parcel]:
+def _send_shared(mergers: int, route: Route, bucket: int, contents: Contents) -> Iterator[Parcel]:
     """Send the windows of the hashes that several documents have to their document's merger."""
     if (shared := contents.get("proven")) is None:
         asked = contents["asked"]
@@ -154,7 +157,7 @@ def _send_shared(mergers: int, bucket: int, contents: Contents) -> Iterator[Parc
         shared = asked[1:].take(order[is_shared[value]], axis=1)
     addresses = (_mix(shared[0].view(np.uint64)) % mergers).view(np.int64)
     order = stable_order(addresses)
-    return scatter(addresses[order], "windows", shared.take(order, axis=1))
+    return route.send(bucket, addresses[order], shared.take(order, axis=1))
 
 
 def _join_neighbours(merger: int, contents: Contents) -> tuple[np.ndarray, ...]:

@@ -5,10 +5,13 @@ task packs all records that have the same address into one row, a parcel, and Sp
 Records are the columns of a labelled matrix of int64 or bytes, which has one row per field.
 """
 
+import math
 import struct
 import uuid
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +21,7 @@ from chainwright.llm.tasks import Rows, map_rows
 from chainwright.sources.workspace import Location, shared_folder
 
 PARCELS = "address long, contents map<string, binary>"
+MAX_FAN_OUT = 1024
 
 Contents = dict[str, np.ndarray]
 Parcel = tuple[int, Contents]
@@ -126,6 +130,46 @@ def deliver_as_rows(
     return parcels.groupBy("address").applyInArrow(handle, schema)
 
 
+@dataclass(frozen=True)
+class Route:
+    """A way for labelled records to addresses that are numbered from 0, as their senders are.
+
+    If each of very many senders wrote to each address, parcels would shrink to a few records. They
+    then go through relays, in a butterfly. A relay pools what many senders have for a group of
+    addresses, and passes it on to groups of the next width, down to single addresses.
+    """
+
+    label: str
+    widths: tuple[int, ...]
+
+    @classmethod
+    def to(cls, addresses: int, label: str) -> "Route":
+        """The route with the fewest hops on which no sender writes too many parcels."""
+        hops = max(math.ceil(math.log(addresses, MAX_FAN_OUT)), 1)
+        fan_out = math.ceil(addresses ** (1 / hops))
+        return cls(label, tuple(fan_out**hop for hop in reversed(range(hops))))
+
+    def send(self, sender: int, addresses: np.ndarray, records: np.ndarray) -> Iterator[Parcel]:
+        """The parcels of the first hop, for records in the order of their addresses."""
+        if (width := self.widths[0]) == 1:
+            return scatter(addresses, self.label, records)
+        relays = addresses // width * width + sender % width
+        return scatter(relays, "relayed", np.vstack([records, addresses]))
+
+    def relay(self, parcels: DataFrame) -> DataFrame:
+        """Take what was sent over the further hops, so that it is ready to be delivered."""
+        if len(self.widths) == 1:
+            return parcels
+        rest = Route(self.label, self.widths[1:])
+        return rest.relay(deliver(parcels, rest._pass_on))
+
+    def _pass_on(self, relay: int, contents: Contents) -> Iterable[Parcel]:
+        if "relayed" not in contents:
+            return [(relay, contents)]
+        records = contents["relayed"].take(stable_order(contents["relayed"][-1]), axis=1)
+        return self.send(relay, records[-1], records[:-1])
+
+
 def run_starts(*fields: np.ndarray) -> np.ndarray:
     """Which records differ from the one before in some field."""
     starts = np.zeros(len(fields[0]), bool)

@@ -21,6 +21,7 @@ from chainwright.llm.parcels import (
     PARCELS,
     Contents,
     Parcel,
+    Route,
     Scratch,
     as_rows,
     deliver,
@@ -63,8 +64,8 @@ def remove_repeats(docs: DataFrame, min_length: int = 50, block_bytes: int = 1 <
     ranges = scratch.write(_listed(possible_repeats(first_texts, size, min_length), "doc_id"))
     cut = partial(_cut_segments, min_length, block_bytes // _SEGMENTS_PER_BLOCK)
     segments = map_rows(texts.join(ranges, "doc_id"), cut, _SEGMENTS)
-    blocks, uses = _pack_into_blocks(segments, scratch, min_length, block_bytes)
-    repeats = _repeated_windows(blocks, scratch, min_length, block_bytes // 2)
+    blocks, count, uses = _pack_into_blocks(segments, scratch, min_length, block_bytes)
+    repeats = _repeated_windows(blocks, SuffixSorter(scratch, count, min_length, block_bytes // 2))
 
     # Every window of a later copy repeats the same window of its owner.
     is_owner = F.col("doc_id") == F.col("owner")
@@ -122,8 +123,8 @@ def _cut_segments(length: int, max_windows: int, docs: Rows) -> Rows:
 
 def _pack_into_blocks(
     segments: DataFrame, scratch: Scratch, length: int, block_bytes: int
-) -> tuple[DataFrame, DataFrame]:
-    """Blocks of the distinct segments, and each segment with its owner, block and offset."""
+) -> tuple[DataFrame, int, DataFrame]:
+    """Blocks of the distinct segments, their number, and each segment's owner, block and offset."""
     segments = scratch.write(_described(segments, "bytes"))
     size = segments.select("digest", "size").distinct().agg(F.sum("size")).first()[0] or 0
     count = size // block_bytes + 1
@@ -140,17 +141,16 @@ def _pack_into_blocks(
     uses = lookup(segments.drop("bytes"), placed.drop("bytes", "size"), ["digest"])
     uses = scratch.write(uses.drop("digest"))
     scratch.remove(segments, placed)
-    return blocks, uses
+    return blocks, count, uses
 
 
-def _repeated_windows(
-    blocks: DataFrame, scratch: Scratch, length: int, range_size: int
-) -> DataFrame:
+def _repeated_windows(blocks: DataFrame, sorter: SuffixSorter) -> DataFrame:
     """(block, offset, first, last): windows of the segment there that a smaller owner has."""
-    sorter = SuffixSorter(scratch, length, range_size)
-    found = sorter.scan(blocks, partial(_prefix_and_owner, length), _compare_neighbours)
+    home, carry = Route.to(sorter.block_count, "repeats"), partial(_prefix_and_owner, sorter.depth)
+    found = sorter.scan(blocks, carry, partial(_compare_neighbours, home))
     is_open = F.map_contains_key("contents", "open")
-    repeats = found.where(~is_open).union(deliver(found.where(is_open), _close_run))
+    closed = deliver(found.where(is_open), partial(_close_run, home))
+    repeats = home.relay(found.where(~is_open).union(closed))
     names = ["block", "offset", "first", "last"]
     return deliver_as_rows(repeats.union(blocks), _window_ranges, names)
 
@@ -169,29 +169,29 @@ def _pack_blocks(length: int, blocks: Rows) -> Rows:
 
 def _prefix_and_owner(length: int, block: Contents, at: np.ndarray) -> list[np.ndarray]:
     offsets, owners = block["spans"][0], block["owners"][0]
-    prefixes = hashes_at(block["text"].astype(np.uint8).tobytes(), at, length)
+    prefixes = hashes_at(block["text"].tobytes(), at, length)
     return [prefixes, owners.repeat(np.diff(np.searchsorted(at, offsets), append=len(at)))]
 
 
-def _compare_neighbours(suffixes: np.ndarray) -> Iterator[Parcel]:
+def _compare_neighbours(home: Route, number: int, suffixes: np.ndarray) -> Iterator[Parcel]:
     """The first and last run of a range may go on in other ranges, so their leaders stay open."""
     positions, prefixes, owners = suffixes
     is_new = run_starts(prefixes)
     run = is_new.cumsum() - 1
     is_repeat = owners > np.minimum.reduceat(owners, np.flatnonzero(is_new))[run]
-    yield from _report(positions[is_repeat])
+    yield from _report(home, number, positions[is_repeat])
     is_open = ~is_repeat & ((run == 0) | (run == run[-1]))
     yield from scatter(prefixes[is_open], "open", suffixes[:, is_open])
 
 
-def _close_run(prefix: int, contents: Contents) -> Iterator[Parcel]:
+def _close_run(home: Route, prefix: int, contents: Contents) -> Iterator[Parcel]:
     positions, _, owners = contents["open"]
-    return _report(positions[owners > owners.min()])
+    return _report(home, prefix, positions[owners > owners.min()])
 
 
-def _report(positions: np.ndarray) -> Iterator[Parcel]:
+def _report(home: Route, sender: int, positions: np.ndarray) -> Iterator[Parcel]:
     positions = np.sort(positions)
-    return scatter(positions >> OFFSET_BITS, "repeats", positions[None])
+    return home.send(sender, positions >> OFFSET_BITS, positions[None])
 
 
 def _window_ranges(block: int, contents: Contents) -> tuple[np.ndarray, ...]:

@@ -8,7 +8,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 
-from chainwright.llm import parcels
+from chainwright.llm import minimizers, parcels
 from chainwright.llm.difference_cover import OFFSET_BITS, SuffixSorter
 from chainwright.llm.substrings import remove_repeats
 from tests.llm.building import ODD_TEXTS, documents, prose
@@ -53,13 +53,13 @@ def test_ranges_cut_one_suffix_array_and_share_a_crowd_of_equal_suffixes(spark):
         {"text": np.uint8([list(text)]), "spans": np.array([[0], [max(len(text) - depth + 1, 0)]])}
         for text in texts
     )
-    ranges = SuffixSorter(parcels.Scratch(spark), depth, range_size=300).scan(
+    ranges = SuffixSorter(parcels.Scratch(spark), len(texts), depth, range_size=300).scan(
         spark.createDataFrame(
             [(row["address"], dict(row["contents"])) for row in parcels.as_rows(blocks)],
             parcels.PARCELS,
         ),
         carry=lambda block, offsets: [],
-        visit=lambda suffixes: [(0, {"positions": suffixes})],
+        visit=lambda number, suffixes: [(0, {"positions": suffixes})],
     )
 
     def prefixes(row: dict) -> list[bytes]:
@@ -81,8 +81,10 @@ def test_a_repeat_needs_fifty_bytes_of_one_earlier_document(spark):
     assert spans == [[], [], [], [], [(1, 51)], []]
 
 
-@pytest.mark.parametrize("min_length", [5, 50])
-def test_repeats_across_many_blocks_and_ranges(spark, min_length):
+@pytest.mark.parametrize(("min_length", "fan_out"), [(5, 3), (20, 8), (50, 1024)])
+def test_repeats_across_many_blocks_ranges_and_relays(spark, monkeypatch, min_length, fan_out):
+    monkeypatch.setattr(parcels, "MAX_FAN_OUT", fan_out)
+    monkeypatch.setattr(minimizers, "_TEXT_BYTES_AT_ONCE", 8000)
     random = Random(min_length)
     pool = [prose(random, 60) for _ in range(12)] + ["a" * 400, "ab" * 200, "\0" * 90]
 
@@ -91,7 +93,8 @@ def test_repeats_across_many_blocks_and_ranges(spark, min_length):
 
     texts = ["".join(excerpt() for _ in range(random.randint(1, 4))) for _ in range(150)]
     long_text = prose(random, 12_000)
-    texts += [*ODD_TEXTS, *texts[:20], long_text, long_text[30_000:40_000], *[pool[0]] * 40]
+    texts += [*ODD_TEXTS, *texts[:20], long_text, long_text[30_000:40_000]]
+    texts += [*[pool[0]] * 40, pool[5] * 40]
     rows = list(enumerate(random.sample(texts, len(texts)), -20))
     rows += [rows[30], (15, pool[1]), (None, pool[2]), (-(2**63), pool[3]), (2**63 - 1, pool[4])]
     result = removed(spark, rows, min_length=min_length, block_bytes=4096)
