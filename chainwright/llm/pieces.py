@@ -4,10 +4,9 @@ Each task cuts its texts into words, and searches every distinct word of a batch
 ``viterbi``). Decoding is a table lookup. Both work row by row, so nothing is shuffled.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -15,17 +14,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from sentencepiece import SentencePieceProcessor
 
-from chainwright.llm.tasks import share
-from chainwright.llm.texts import text_or_empty, unused_name
+from chainwright.llm.tasks import share, slices_of
 from chainwright.llm.viterbi import INSIDE, UNKNOWN, Segmenter
 
 SPACE = "▁"
 
-_TEXT_BYTES_AT_ONCE = 4 << 20
-_IDS_AT_ONCE = 1 << 20
-
 
 @dataclass
 class PieceModel:
@@ -54,16 +50,6 @@ class PieceModel:
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text, without markers for its beginning and end."""
         texts = texts.cast(pa.binary()).fill_null(b"")
-        parts = _parts(texts, pc.binary_length(texts), _TEXT_BYTES_AT_ONCE)
-        return pa.concat_arrays(list(map(self._encode_texts, parts)))
-
-    def decode(self, ids: pa.ListArray) -> pa.Array:
-        """The bytes that each list of ids stands for."""
-        ids = ids.fill_null([]) if ids.null_count else ids
-        parts = _parts(ids, ids.value_lengths(), _IDS_AT_ONCE)
-        return pa.concat_arrays(list(map(self._decode_lists, parts)))
-
-    def _encode_texts(self, texts: pa.Array) -> pa.ListArray:
         normal = [self._processor.normalize(text) or b"" for text in texts.to_pylist()]
         text_offsets = np.cumsum([0, *map(len, normal)])
         data = np.frombuffer(b"".join(normal), np.uint8)
@@ -75,6 +61,17 @@ class PieceModel:
         first_words = np.searchsorted(word_offsets, text_offsets)
         return pa.ListArray.from_arrays(ids.offsets.take(first_words), ids.values)
 
+    def decode(self, ids: pa.ListArray) -> pa.Array:
+        """The bytes that each list of ids stands for."""
+        ids = ids.fill_null([]) if ids.null_count else ids
+        surfaces = self._surfaces.take(ids.flatten().fill_null(self._processor.unk_id()))
+        offsets = pc.subtract(ids.offsets, ids.offsets[0])
+        joined = pc.binary_join(pa.ListArray.from_arrays(offsets, surfaces), b"")
+        if self._processor.normalize("a").startswith(SPACE):
+            unspaced = pc.binary_replace_slice(joined, 0, 1, b"")
+            return pc.if_else(pc.starts_with(joined, " "), unspaced, joined)
+        return joined
+
     def _word_offsets(self, data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
         """Words begin with their spaces, and are encoded apart unless a piece could span two."""
         is_border = np.zeros(len(data) + 1, bool)
@@ -104,15 +101,6 @@ class PieceModel:
             emits &= ~continues_run
         return pa.ListArray.from_arrays(np.append(0, emits.cumsum())[offsets], ids[emits])
 
-    def _decode_lists(self, ids: pa.ListArray) -> pa.Array:
-        surfaces = self._surfaces.take(ids.flatten().fill_null(self._processor.unk_id()))
-        offsets = pc.subtract(ids.offsets, ids.offsets[0])
-        joined = pc.binary_join(pa.ListArray.from_arrays(offsets, surfaces), b"")
-        if self._processor.normalize("a").startswith(SPACE):
-            unspaced = pc.binary_replace_slice(joined, 0, 1, b"")
-            return pc.if_else(pc.starts_with(joined, " "), unspaced, joined)
-        return joined
-
     @cached_property
     def _processor(self) -> SentencePieceProcessor:
         return SentencePieceProcessor(model_proto=self.serialized)
@@ -153,51 +141,58 @@ class PieceModel:
         return pa.array([surfaces.get(number, b"") for number in range(self.size)])
 
 
-def encode(docs: DataFrame, model: PieceModel, into: str = "token_ids") -> DataFrame:
-    """Add the ids of ``text`` as the column ``into``, replacing one of that name.
+def encode(docs: DataFrame, model: PieceModel) -> DataFrame:
+    """Turn the column ``text`` into ``token_ids``. Others stay, unless they have that name.
 
     Every row stays, also a repeated one or one without an id. A null or empty text has no ids.
     Characters without a piece become their UTF-8 bytes, or one unknown id if the model has no ids
     for bytes. Of equally good paths, the one whose last pieces are longest wins.
     """
-    shared = share(docs.sparkSession, model)
+    return _replace_column(docs, "text", model, "token_ids array<int>", _encoded)
 
-    def encode_all(texts: pa.Array) -> pa.Array:
-        return shared.value.encode(texts)
 
-    encoder = F.arrow_udf(encode_all, "array<int>")
-    return docs.withColumn(into, encoder(F.col("text").cast("binary")))
-
-
-def decode(
-    rows: DataFrame, model: PieceModel, ids: str = "token_ids", into: str = "decoded"
-) -> DataFrame:
-    """Add the text of the column ``ids`` as the column ``into``, replacing one of that name.
+def decode(rows: DataFrame, model: PieceModel) -> DataFrame:
+    """Turn the column ``token_ids`` into ``text``. Others stay, unless they have that name.
 
     This undoes ``encode`` up to the model's normalisation, in which U+2581 is a space. Null or no
     ids give the empty text, control ids give nothing and a null id counts as unknown. Bytes that
     are no UTF-8 become U+FFFD. An id outside the vocabulary stops the job.
     """
-    shared = share(rows.sparkSession, model)
+    decoded = _replace_column(rows, "token_ids", model, "text binary", _decoded)
+    return decoded.withColumn("text", F.make_valid_utf8(F.col("text").cast("string")))
 
-    def decode_all(lists: pa.Array) -> pa.Array:
-        return shared.value.decode(lists)
 
-    decoder = F.arrow_udf(decode_all, "binary")
-    return rows.withColumn(into, F.make_valid_utf8(decoder(ids).cast("string")))
+def encode_and_verify(docs: DataFrame, model: PieceModel) -> DataFrame:
+    """``encode``, adding n_tokens and round_trip, which says whether the ids decode to the text."""
+    added = "token_ids array<int>, n_tokens long, round_trip boolean"
+    return _replace_column(docs, "text", model, added, _verified)
 
 
-def encode_and_verify(docs: DataFrame, model: PieceModel) -> DataFrame:
-    """Add token_ids, n_tokens and round_trip, which says whether the ids decode to the text."""
-    decoded = unused_name(docs)
-    checks = {
-        "n_tokens": F.size("token_ids").cast("long"),
-        "round_trip": F.col(decoded) == text_or_empty(),
-    }
-    return decode(encode(docs, model), model, into=decoded).withColumns(checks).drop(decoded)
-
-
-def _parts(values: pa.Array, sizes: pa.Array, limit: int) -> Iterator[pa.Array]:
-    """At least one slice of ``values``, each with sizes that add up to about ``limit``."""
-    cuts = np.flatnonzero(np.diff(sizes.to_numpy().cumsum() // limit)) + 1
-    return (values[start:end] for start, end in pairwise([0, *cuts, len(values)]))
+def _encoded(model: PieceModel, texts: pa.Array) -> list[pa.Array]:
+    return [model.encode(texts)]
+
+
+def _decoded(model: PieceModel, ids: pa.Array) -> list[pa.Array]:
+    return [model.decode(ids)]
+
+
+def _verified(model: PieceModel, texts: pa.Array) -> list[pa.Array]:
+    ids = model.encode(texts)
+    is_same = pc.equal(model.decode(ids), texts.cast(pa.binary()).fill_null(b""))
+    return [ids, ids.value_lengths().cast(pa.int64()), is_same]
+
+
+def _replace_column(
+    rows: DataFrame, source: str, model: PieceModel, added: str, compute: Callable
+) -> DataFrame:
+    """Put the ``added`` columns in the place of ``source``, a few megabytes at a time."""
+    shared, new = share(rows.sparkSession, model), StructType.fromDDL(added)
+    others = rows.drop(source, *new.names).schema
+
+    def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices_of(batch):
+                columns = [*part.select(others.names).columns, *compute(shared.value, part[source])]
+                yield pa.record_batch(columns, [*others.names, *new.names])
+
+    return rows.mapInArrow(convert, StructType([*others, *new]))

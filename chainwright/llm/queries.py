@@ -33,7 +33,7 @@ def warc_round_trip(
 def sentencepiece_tokens(spark: SparkSession, data_dir: str, model_file: str = "") -> DataFrame:
     """Each document's SentencePiece ids, and whether decoding them gives its text back."""
     documents = Corpus(spark, data_dir).documents
-    return pieces.encode_and_verify(documents, piece_model(model_file)).drop("text")
+    return pieces.encode_and_verify(documents, piece_model(model_file))
 
 
 def source_mix(

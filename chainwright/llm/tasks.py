@@ -40,6 +40,15 @@ def map_rows(rows: DataFrame, step: Callable[[Rows], Iterable[dict]], schema: st
     return rows.mapInArrow(partial(_run, step, to_arrow_schema(result)), result)
 
 
+def slices_of(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Halve a batch, without copying it, until each part is a few megabytes or a single row."""
+    if batch.num_rows > 1 and batch.nbytes > 1.5 * _BATCH_BYTES:
+        yield from slices_of(batch[: batch.num_rows // 2])
+        yield from slices_of(batch[batch.num_rows // 2 :])
+    else:
+        yield batch
+
+
 def in_batches(
     rows: Iterable[dict], sized: Sequence[str], limit: int = _BATCH_BYTES
 ) -> Iterator[list[dict]]:
@@ -106,6 +115,5 @@ def _length(value: object) -> int:
 
 
 def _rows_of(batch: pa.RecordBatch) -> Rows:
-    step = max(1, batch.num_rows * _BATCH_BYTES // max(batch.nbytes, 1))
-    for start in range(0, batch.num_rows, step):
-        yield from batch.slice(start, step).to_pylist()
+    for part in slices_of(batch):
+        yield from part.to_pylist()

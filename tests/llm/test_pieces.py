@@ -13,6 +13,7 @@ from sentencepiece import SentencePieceProcessor
 from chainwright.llm import pieces
 from chainwright.llm.corpus import piece_model
 from chainwright.llm.viterbi import INSIDE, UNKNOWN_PENALTY, Segmenter
+from tests.building import values_of
 from tests.llm.building import ODD_TEXTS, documents, prose
 
 
@@ -66,19 +67,22 @@ def test_a_unigram_model_gets_the_best_of_all_splits():
 
 def test_columns_make_the_round_trip(spark, model, library):
     texts = [*ODD_TEXTS, "<s> </s> <0x41>", " lead", "a" * 20_000, prose(Random(11), 30_000)]
-    docs = documents(spark, [*enumerate(texts), (4, texts[4]), (None, "no id")], partitions=2)
-    rows = pieces.encode_and_verify(docs, model).collect()
-    assert len(rows) == len(texts) + 2
-    for row in rows:
-        assert row.token_ids == library.encode(row.text or "")
-        assert (row.n_tokens, row.round_trip, row.decoded) == (len(row.token_ids), True, "other")
+    rows = [*enumerate(texts), (4, texts[4]), (None, "no id")]
+    docs = documents(spark, rows, partitions=2)
+    verified = pieces.encode_and_verify(docs, model).collect()
+    assert len(verified) == len(rows)
+    for row in verified:
+        assert row.token_ids == library.encode(dict(rows)[row.doc_id] or "")
+        assert (row.n_tokens, row.round_trip, row.size) == (len(row.token_ids), True, "other")
+    decoded = pieces.decode(pieces.encode(docs, model), model)
+    assert values_of(decoded, "text") == sorted(text or "" for _, text in rows)
 
 
 def test_odd_ids_decode_to_valid_text(spark, model, library):
     cut_character = library.piece_to_id("<0xE2>")
     lists = [None, [], [1, *library.encode("a"), 2], [None], [cut_character]]
     rows = spark.createDataFrame(enumerate(lists), "place int, token_ids array<int>").coalesce(1)
-    decoded = [row.decoded for row in sorted(pieces.decode(rows, model).collect())]
+    decoded = [row.text for row in sorted(pieces.decode(rows, model).collect())]
     assert decoded == ["", "", "a", "⁇ ", "�"]
 
 
