@@ -40,8 +40,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Turn every row into SentencePiece ids, and check that they decode to its text."""
-    model = piece_model()
-    return pieces.encode_and_verify(docs.select("doc_id", "source", "text"), model).drop("text")
+    return pieces.encode_and_verify(docs.select("doc_id", "source", "text"), piece_model())
 
 
 STAGES = [
