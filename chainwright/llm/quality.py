@@ -11,9 +11,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from chainwright.llm.boosting import Forest, fit_forest
-from chainwright.llm.texts import WHITE_SPACE, identified, text_or_empty
+from chainwright.llm.texts import WHITE_SPACE, identified
 
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
@@ -35,6 +36,7 @@ _STATISTICS = (
     "word_chars",
     *_CHARACTER_COUNTS,
 )
+_COUNTS = ", ".join(f"{name} long" for name in _STATISTICS)
 
 # Each feature is one statistic divided by another. The score may only fall with those marked -1,
 # and only rise with those marked 1.
@@ -66,8 +68,7 @@ def statistics(text: Column) -> Column:
     ``n_lines`` counts lines with a word, and ``n_dup_lines`` those equal to an earlier one.
     ``n_repeat_words`` counts words in a window of three that the text holds more than once.
     """
-    schema = ", ".join(f"{name} long" for name in _STATISTICS)
-    return F.arrow_udf(_count_all, schema)(text.cast("binary"))
+    return F.arrow_udf(_count_all, _COUNTS)(text.cast("binary"))
 
 
 def fit_quality_model(
@@ -110,26 +111,26 @@ def judge_quality(docs: DataFrame, model: Forest, min_score: float = 0.5) -> Dat
     So a null or empty text, whose counts are all 0, fails. Any other is kept if its score reaches
     ``min_score``. Rows are judged one by one, also repeated ones and those without an id.
     """
-    counted = docs.select("doc_id", statistics(text_or_empty()).alias("counts"))
-    verdict = _verdict(F.col("counts"), model, min_score)
-    return counted.withColumns(verdict).select("doc_id", "counts.*", *verdict)
+    judged = docs.select("doc_id", _judgement(model, min_score).alias("judgement"))
+    return judged.select("doc_id", "judgement.*")
 
 
 def keep_good(docs: DataFrame, model: Forest, min_score: float = 0.5) -> DataFrame:
     """The rows that ``judge_quality`` keeps, with all of their columns and without a shuffle."""
-    return docs.where(_verdict(statistics(text_or_empty()), model, min_score)["kept"])
+    return docs.where(_judgement(model, min_score)["kept"])
 
 
-def _verdict(counts: Column, model: Forest, min_score: float) -> dict[str, Column]:
-    def judge(batch: pa.Array) -> pa.Array:
-        words, repeated = (batch.field(name).to_numpy() for name in ("n_words", "n_repeat_words"))
+def _judgement(model: Forest, min_score: float) -> Column:
+    def judge(texts: pa.Array) -> pa.Array:
+        counts = _count_all(texts)
+        words, repeated = (counts.field(name).to_numpy() for name in ("n_words", "n_repeat_words"))
         failed = (words < MIN_WORDS) | (100 * repeated > MAX_REPEAT_PERCENT * words)
-        score = model.probability(_features(batch))
-        return pa.StructArray.from_arrays([failed, score, ~failed & (score >= min_score)], names)
+        score = model.probability(_features(counts))
+        values = [*counts.flatten(), failed, score, ~failed & (score >= min_score)]
+        return pa.StructArray.from_arrays(values, schema.names)
 
-    names = ["base_failed", "score", "kept"]
-    verdict = F.arrow_udf(judge, "base_failed boolean, score double, kept boolean")(counts)
-    return {name: verdict[name] for name in names}
+    schema = StructType.fromDDL(f"{_COUNTS}, base_failed boolean, score double, kept boolean")
+    return F.arrow_udf(judge, schema)(F.col("text").cast("binary"))
 
 
 def _features(counts: pa.StructArray) -> np.ndarray:
