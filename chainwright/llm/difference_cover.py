@@ -40,9 +40,8 @@ OFFSET_BITS = 32
 OFFSET_MASK = (1 << OFFSET_BITS) - 1
 
 # A rank is its range's number followed by its place in that range, so no counts are exchanged.
-_PLACE_BITS = 26
+_PLACE_BITS = 24
 _SAMPLES_PER_RANGE = 60
-_MOST_TURNS = 4
 # Sorting by up to so many symbols is cheaper than another level of recursion.
 _LONGEST_TUPLE = 6
 
@@ -58,9 +57,9 @@ class _Sort(ABC):
     level: int
 
     @property
-    @abstractmethod
     def turns(self) -> int:
         """In how many turns the ranges are taken, which divides the shuffle space held at once."""
+        return 1
 
     @abstractmethod
     def candidates(self, block: Contents, count: int) -> np.ndarray:
@@ -96,10 +95,6 @@ class _Naming(_Sort):
     width: int
     is_last: bool = False
 
-    @property
-    def turns(self) -> int:
-        return -(-self.width // 3)
-
     def candidates(self, block: Contents, count: int) -> np.ndarray:
         stride = 1 << self.level
         sampled = np.tile(np.arange(3 * stride) >= stride, count // (3 * stride) + 1)[:count]
@@ -151,7 +146,7 @@ class _Merging(_Sort):
 
     @property
     def turns(self) -> int:
-        return max(_MOST_TURNS - self.level, 1)
+        return 2 if self.level < 2 else 1
 
     def candidates(self, block: Contents, count: int) -> np.ndarray:
         return _mask(_spans(self.level, block), count)

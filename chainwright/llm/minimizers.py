@@ -8,10 +8,10 @@ Neighbouring windows mostly agree, so there are far fewer minimizers to shuffle
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from chainwright.llm.parcels import (
     PARCELS,
@@ -28,6 +28,7 @@ from chainwright.llm.tasks import Rows, in_batches, map_rows
 
 # Hashes are cut to so many bits beyond those of the corpus's size. A collision only costs time.
 _SPARE_HASH_BITS = 11
+_BORDER_SPACING = 100
 _CHUNK_BYTES = 1 << 15
 _TEXT_BYTES_AT_ONCE = 4 << 20
 _RECORDS_PER_HOLDER = 16
@@ -39,7 +40,7 @@ def window_hashes(data: bytes, length: int) -> np.ndarray:
     """A 64-bit hash of every ``length`` consecutive bytes, built up by doubling."""
     hashes = _words(data, length)
     for step in _doublings(8, length):
-        hashes = _mix(hashes[:-step]) + hashes[step:]
+        hashes = _mix(hashes[:-step], passes=1) + hashes[step:]
     return _mix(hashes)
 
 
@@ -57,6 +58,13 @@ def overlapping_cuts(start: int, end: int, length: int, windows: int) -> Iterato
         yield slice(first, min(first + windows + length - 1, end))
 
 
+def content_borders(data: bytes) -> list[int]:
+    """Offsets that depend only on the bytes near them, so that equal passages are cut alike."""
+    hashes = _words(data, 8) * _MULTIPLIERS[0]
+    found = np.flatnonzero(hashes < (1 << 64) // _BORDER_SPACING).tolist()
+    return [at for before, at in pairwise([0, *found]) if at - before >= _BORDER_SPACING // 4]
+
+
 def possible_repeats(texts: DataFrame, size: int, length: int) -> DataFrame:
     """(doc_id, first, last): ranges of window starts that include every window of two documents.
 
@@ -87,8 +95,8 @@ def _doublings(covered: int, wanted: int) -> Iterator[int]:
         covered += step
 
 
-def _mix(values: np.ndarray) -> np.ndarray:
-    for multiplier in _MULTIPLIERS:
+def _mix(values: np.ndarray, passes: int = 2) -> np.ndarray:
+    for multiplier in _MULTIPLIERS[:passes]:
         values = values * multiplier
         values ^= values >> 31
     return values

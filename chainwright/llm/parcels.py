@@ -1,4 +1,4 @@
-"""Shuffling billions of small integer records as compressed column blocks.
+"""Shuffling billions of small integer records as packed column blocks.
 
 With a record per byte of text, a Spark row for each would cost many times the record itself. So a
 task packs all records that have the same address into one row, a parcel, and Spark shuffles those.
@@ -11,7 +11,6 @@ import uuid
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -41,7 +40,7 @@ _LARGE_VALUES = {
 def pack(records: np.ndarray) -> bytes:
     """Store each field less its minimum, in only the bytes it needs, equal places together.
 
-    If the first field ascends, its steps are stored instead.
+    If the first field ascends, its steps are stored instead. Spark's own compression does the rest.
     """
     lowest = records.min(axis=1) if records.size else np.zeros(len(records), records.dtype)
     shifted = np.subtract(records, lowest[:, None], order="C")
@@ -49,9 +48,8 @@ def pack(records: np.ndarray) -> bytes:
     if ascends:
         np.subtract(records[0, 1:], records[0, :-1], out=shifted[0, 1:])
     used = np.bitwise_or.reduce(shifted, axis=1).astype(np.int64)
-    planes = np.concatenate([np.empty(0, np.uint8), *_byte_planes(shifted, used)])
     header = np.concatenate([records.shape, [records.itemsize, ascends], lowest, used])
-    return header.tobytes() + pa.compress(planes, "zstd", asbytes=True)
+    return np.concatenate([header.view(np.uint8), *_byte_planes(shifted, used)]).tobytes()
 
 
 def unpack(*packed: bytes) -> np.ndarray:
@@ -64,10 +62,8 @@ def unpack(*packed: bytes) -> np.ndarray:
         header = np.frombuffer(data, np.int64, 4 + 2 * fields)
         lowest, used = header[4:].reshape(2, fields)
         part = np.zeros((fields, count), dtype)
-        planes = _byte_planes(part, used)
-        stored = pa.decompress(memoryview(data)[header.nbytes :], len(planes) * count, "zstd")
-        for number, plane in enumerate(planes):
-            plane[:] = np.frombuffer(stored, np.uint8, count, number * count)
+        for number, plane in enumerate(_byte_planes(part, used)):
+            plane[:] = np.frombuffer(data, np.uint8, count, header.nbytes + number * count)
         if ascends:
             part[0].cumsum(out=part[0])
         np.add(part, lowest.astype(dtype)[:, None], out=records[:, start : start + count])

@@ -1,8 +1,9 @@
 """Removing passages that an earlier document already holds, with a suffix array.
 
 1. Text that cannot be repeated anywhere is set aside (see ``minimizers``), which loses nothing.
-2. The remaining segments are packed into blocks. Identical texts and identical segments are sorted
-   only once, under their smallest doc_id, so a crowd of copies costs no more than one of them.
+2. The rest is cut into overlapping segments, at borders that depend on the content, and packed
+   into blocks. Identical texts and segments are sorted only once, under their smallest doc_id, as
+   in prefix-free parsing (Boucher et al., 2019). So a crowd of copies costs little more than one.
 3. Their suffixes are sorted across the cluster (see ``difference_cover``).
 4. Neighbours in the suffix array are compared by a 64-bit hash of their prefix. In each run of
    equal prefixes, all but those of the smallest doc_id are repeats.
@@ -10,13 +11,19 @@
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chainwright.llm.difference_cover import OFFSET_BITS, OFFSET_MASK, SuffixSorter
-from chainwright.llm.minimizers import hashes_at, overlapping_cuts, possible_repeats
+from chainwright.llm.minimizers import (
+    content_borders,
+    hashes_at,
+    overlapping_cuts,
+    possible_repeats,
+)
 from chainwright.llm.parcels import (
     PARCELS,
     Contents,
@@ -105,26 +112,30 @@ def _listed(windows: DataFrame, *document: str) -> DataFrame:
 
 def _covered(length: int, doc: dict) -> list[tuple[int, int]]:
     """The maximal runs of bytes in these ranges. It does not matter which last is which first's."""
-    if not doc["firsts"]:
-        return []
-    starts, ends = np.sort(doc["firsts"]), np.sort(doc["lasts"]) + length
-    is_gap = starts[1:] > ends[:-1]
-    starts, ends = starts[np.append(True, is_gap)], ends[np.append(is_gap, True)]
-    return list(zip(starts.tolist(), ends.tolist()))
+    runs = []
+    for first, last in zip(sorted(doc["firsts"] or ()), sorted(doc["lasts"] or ())):
+        start = runs.pop()[0] if runs and first <= runs[-1][1] else first
+        runs.append((start, last + length))
+    return runs
 
 
 def _cut_segments(length: int, max_windows: int, docs: Rows) -> Rows:
+    """Every window that might be a repeat lies whole in exactly one segment."""
     for doc in docs:
-        source = {"doc_id": doc["doc_id"], "text_hash": doc["text_hash"]}
+        text, source = doc["text"], {"doc_id": doc["doc_id"], "text_hash": doc["text_hash"]}
         for start, end in _covered(length, doc):
-            for cut in overlapping_cuts(start, min(end, len(doc["text"])), length, max_windows):
-                yield source | {"start": cut.start, "bytes": doc["text"][cut]}
+            starts_of_windows = text[start : max(min(end, len(text)) - length + 1, 0)]
+            inner = content_borders(starts_of_windows) if end - start > 3 * length else []
+            for low, high in pairwise([0, *inner, len(starts_of_windows)]):
+                span = start + low, min(start + high + length - 1, len(text))
+                for cut in overlapping_cuts(*span, length, max_windows):
+                    yield source | {"start": cut.start, "bytes": text[cut]}
 
 
 def _pack_into_blocks(
     segments: DataFrame, scratch: Scratch, length: int, block_bytes: int
 ) -> tuple[DataFrame, int, DataFrame]:
-    """Blocks of the distinct segments, their number, and each segment's owner, block and offset."""
+    """Blocks of the distinct segments, their number, and each segment's owner and place."""
     segments = scratch.write(_described(segments, "bytes"))
     size = segments.select("digest", "size").distinct().agg(F.sum("size")).first()[0] or 0
     count = size // block_bytes + 1
