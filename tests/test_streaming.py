@@ -24,7 +24,6 @@ from tests.building import (
     step,
     stopping_at_write,
     values_of,
-    write_fleet,
 )
 from tests.comparing import assert_matches_definition
 
