@@ -44,7 +44,9 @@ def replay(
     oldest = unseen.agg(F.unix_micros(F.min("modificationTime"))).first()[0]
     if oldest is not None:
         new = rows.where(F.unix_micros("_metadata.file_modification_time") >= oldest)
-        even_share = ceil(new.count() / (min_batches * spark.sparkContext.defaultParallelism))
+        # Half of the last batch is left for the short file with which each task ends.
+        full_files = (min_batches - 0.5) * spark.sparkContext.defaultParallelism
+        even_share = ceil(new.count() / full_files)
         writer = new.write.option("maxRecordsPerFile", min(even_share, MAX_ROWS_PER_FILE))
         writer.parquet(f"{spool}/rows", mode="append")
         seen.replace(files)
