@@ -4,7 +4,8 @@ The algorithm is DC3 (Kärkkäinen, Sanders and Burkhardt, 2006), spread out as
 (2007). Triples at positions 1 and 2 modulo 3 are sorted and named by their order. The suffixes of
 the string of names are ranked by recursion. With those ranks, any two suffixes compare in constant
 time, which merges in the remaining third. The recursion ends where a few names cover ``depth``
-bytes, so suffixes are in order of their first ``depth`` bytes, and in no particular order beyond.
+bytes, and those are sorted directly. So suffixes are in order of their first ``depth`` bytes, and
+in no particular order beyond.
 
 The text lies in blocks, and a suffix ends with its block. Every sort is a sample sort over all
 blocks: records go to ranges between sampled splitters, and their ranks return to the blocks.
@@ -92,21 +93,20 @@ class _Sort(ABC):
 class _Naming(_Sort):
     """Sorts the ``width`` symbols at each sampled position, and names them by their order."""
 
-    width: int
-    is_last: bool = False
+    width: int = 3
 
     def candidates(self, block: Contents, count: int) -> np.ndarray:
         stride = 1 << self.level
-        sampled = np.tile(np.arange(3 * stride) >= stride, count // (3 * stride) + 1)[:count]
-        if not self.is_last:
-            return sampled
-        return sampled & _mask(_spans(self.level, block) + [[0], [2 * stride]], count)
+        return np.tile(np.arange(3 * stride) >= stride, count // (3 * stride) + 1)[:count]
+
+    def places(self, at: np.ndarray) -> np.ndarray:
+        """Where the names of these positions go."""
+        return _sampled_before(at, 1 << self.level)
 
     def records(self, block: Contents, symbols: np.ndarray, at: np.ndarray) -> list[np.ndarray]:
-        """The position in the string of names, and the symbols."""
         stride = 1 << self.level
         following = (symbols.take(at + skip * stride, mode="clip") for skip in range(self.width))
-        return [_sampled_before(at, stride), *following]
+        return [self.places(at), *following]
 
     def splitters(self, sample: np.ndarray) -> np.ndarray:
         chosen = sample[:, stable_order(*sample[1:])[_SAMPLES_PER_RANGE::_SAMPLES_PER_RANGE]]
@@ -140,6 +140,17 @@ class _Naming(_Sort):
         return _send_home(home, number, records[0], _ranks_in(number, run_starts(*records[1:])))
 
 
+@dataclass(frozen=True)
+class _Ranking(_Naming):
+    """Ends the recursion: where ``width`` symbols decide, their name is the rank of a suffix."""
+
+    def candidates(self, block: Contents, count: int) -> np.ndarray:
+        return _mask(_spans(self.level, block), count)
+
+    def places(self, at: np.ndarray) -> np.ndarray:
+        return at
+
+
 @dataclass(frozen=True)
 class _Merging(_Sort):
     """Sorts all suffixes of a string, given the ranks of the sampled ones, and ranks them."""
@@ -225,25 +236,23 @@ class SuffixSorter:
 
     def _with_sample_ranks(self, strings: DataFrame, level: int) -> DataFrame:
         """The blocks of this level's string, with the ranks of its sampled suffixes."""
-        deciding_symbols = -(-self.depth // 3**level)
-        if deciding_symbols <= _LONGEST_TUPLE:
-            ranks = self._sort(strings, _Naming(level, deciding_symbols, is_last=True))
+        names = self._name_triples(strings, level) if level else strings
+        deciding_names = -(-self.depth // 3 ** (level + 1))
+        if deciding_names <= _LONGEST_TUPLE:
+            ranks = self._sort(names, _Ranking(level + 1, deciding_names))
         else:
-            ranked = self._reduce(strings, level)
+            ranked = self._with_sample_ranks(names, level + 1)
             ranks = self._sort(ranked, _Merging(level + 1))
             self.scratch.remove(ranked)
+        if names is not strings:
+            self.scratch.remove(names)
         return self._gather("ranks", ranks, strings)
 
-    def _reduce(self, strings: DataFrame, level: int) -> DataFrame:
-        """The next level's string, which names this one's sampled triples, with sample ranks."""
-        if level == 0:
-            return self._with_sample_ranks(strings, 1)
+    def _name_triples(self, strings: DataFrame, level: int) -> DataFrame:
+        """The next level's string. Triples of bytes do not need this; see ``_symbols``."""
         spans = F.map_filter("contents", lambda label, _: label == "spans")
-        named = self._sort(strings, _Naming(level, 3))
-        names = self._gather("names", named, strings.withColumn("contents", spans))
-        ranked = self._with_sample_ranks(names, level + 1)
-        self.scratch.remove(names)
-        return ranked
+        named = self._sort(strings, _Naming(level))
+        return self._gather("names", named, strings.withColumn("contents", spans))
 
     def _sort(self, blocks: DataFrame, kind: _Sort) -> list[DataFrame]:
         """A table for each turn, with the parcels that its sorted ranges send."""
