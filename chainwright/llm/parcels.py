@@ -78,6 +78,11 @@ def as_rows(parcels: Iterable[Parcel]) -> Rows:
         yield {"address": address, "contents": packed}
 
 
+def as_table(parcels: Iterable[Parcel]) -> pa.Table:
+    """Parcels as an Arrow table of that schema."""
+    return pa.Table.from_pylist(list(as_rows(parcels)), _SCHEMA)
+
+
 def contents_of(rows: Iterable[dict]) -> Contents:
     """The records in some rows of that schema, joined by label."""
     parts = defaultdict(list)
@@ -108,8 +113,7 @@ def deliver(parcels: DataFrame, step: Step) -> DataFrame:
     """Give ``step`` each address with all that was sent to it, and return the parcels it sends."""
 
     def handle(key: tuple, arrived: pa.Table) -> pa.Table:
-        sent = step(key[0].as_py(), contents_of(arrived.to_pylist()))
-        return pa.Table.from_pylist(list(as_rows(sent)), _SCHEMA)
+        return as_table(step(key[0].as_py(), contents_of(arrived.to_pylist())))
 
     return parcels.groupBy("address").applyInArrow(handle, PARCELS)
 

@@ -14,7 +14,8 @@ from functools import partial
 from itertools import pairwise
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chainwright.llm.difference_cover import OFFSET_BITS, OFFSET_MASK, SuffixSorter
@@ -30,7 +31,7 @@ from chainwright.llm.parcels import (
     Parcel,
     Route,
     Scratch,
-    as_rows,
+    as_table,
     deliver,
     deliver_as_rows,
     run_starts,
@@ -46,6 +47,7 @@ MAX_BLOCKS = 1 << 18
 _SEGMENTS_PER_BLOCK = 16
 _VERSION = ["doc_id", "text_hash"]
 _SEGMENTS = "doc_id long, text_hash long, start long, bytes binary"
+_BLOCKS = f"{PARCELS}, members array<struct<digest: binary, owner: long, offset: long>>"
 _RESULT = "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
 
 
@@ -142,17 +144,13 @@ def _pack_into_blocks(
     if count > MAX_BLOCKS:
         raise ValueError(f"{size} bytes need sorting; raise block_bytes above {size // MAX_BLOCKS}")
     distinct = segments.groupBy("digest", "size", "bytes").agg(F.min("doc_id").alias("owner"))
-    end = F.sum("size").over(Window.partitionBy("block").orderBy("digest"))
     dealt = distinct.withColumn("block", F.pmod(F.xxhash64("digest"), F.lit(count)))
-    placed = scratch.write(dealt.withColumn("offset", end - F.col("size")))
-
-    members = F.sort_array(F.collect_list(F.struct("offset", "size", "owner", "bytes")))
-    grouped = placed.groupBy("block").agg(members.alias("segments"))
-    blocks = scratch.write(map_rows(grouped, partial(_pack_blocks, length), PARCELS))
-    uses = lookup(segments.drop("bytes"), placed.drop("bytes", "size"), ["digest"])
-    uses = scratch.write(uses.drop("digest"))
-    scratch.remove(segments, placed)
-    return blocks, count, uses
+    packed = dealt.groupBy("block").applyInArrow(lambda rows: _pack_block(length, rows), _BLOCKS)
+    blocks = scratch.write(packed)
+    places = blocks.select(F.col("address").alias("block"), F.inline("members"))
+    uses = scratch.write(lookup(segments.drop("bytes"), places, ["digest"]).drop("digest"))
+    scratch.remove(segments)
+    return blocks.drop("members"), count, uses
 
 
 def _repeated_windows(blocks: DataFrame, sorter: SuffixSorter) -> DataFrame:
@@ -166,16 +164,19 @@ def _repeated_windows(blocks: DataFrame, sorter: SuffixSorter) -> DataFrame:
     return deliver_as_rows(repeats.union(blocks), _window_ranges, names)
 
 
-def _pack_blocks(length: int, blocks: Rows) -> Rows:
+def _pack_block(length: int, segments: pa.Table) -> pa.Table:
     """The suffixes that matter are those with ``length`` bytes left in their segment."""
-    for row in blocks:
-        offsets, sizes, owners, texts = zip(*(segment.values() for segment in row["segments"]))
-        contents = {
-            "text": np.frombuffer(b"".join(texts), np.uint8)[None],
-            "spans": np.array([offsets, np.add(offsets, sizes) - length + 1]),
-            "owners": np.array([owners]),
-        }
-        yield from as_rows([(row["block"], contents)])
+    segments = segments.sort_by("digest")
+    sizes, owners, texts = (segments[name].to_numpy() for name in ("size", "owner", "bytes"))
+    offsets = sizes.cumsum(dtype=np.int64) - sizes
+    contents = {
+        "text": np.frombuffer(b"".join(texts), np.uint8)[None],
+        "spans": np.array([offsets, offsets + sizes - length + 1]),
+        "owners": owners[None],
+    }
+    placed = segments.select(["digest", "owner"]).append_column("offset", [offsets])
+    members = pa.ListArray.from_arrays([0, len(placed)], placed.to_struct_array().combine_chunks())
+    return as_table([(segments["block"][0].as_py(), contents)]).append_column("members", members)
 
 
 def _prefix_and_owner(length: int, block: Contents, at: np.ndarray) -> list[np.ndarray]:
