@@ -37,11 +37,14 @@ _MULTIPLIERS = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
 
 
 def window_hashes(data: bytes, length: int) -> np.ndarray:
-    """A 64-bit hash of every ``length`` consecutive bytes, built up by doubling."""
+    """A hash of every ``length`` consecutive bytes, built up by doubling.
+
+    Only its high bits are well mixed, which is enough to put the windows in a random order.
+    """
     hashes = _words(data, length)
     for step in _doublings(8, length):
         hashes = _mix(hashes[:-step], passes=1) + hashes[step:]
-    return _mix(hashes)
+    return hashes * _MULTIPLIERS[1]
 
 
 def hashes_at(data: bytes, offsets: np.ndarray, length: int) -> np.ndarray:
