@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chainwright.functions.backups import DIFF, FULL, id_of, is_type
-from chainwright.functions.statements import restore_command
+from chainwright.functions.statements import restore_command, truncated_command
 from chainwright.operators.running import Running, along_ids, before, id_block, overall, position
 from chainwright.plans.backups import COMMAND, DATABASE, completed, once
 
@@ -209,7 +209,9 @@ def restore_plan(log: DataFrame, include_copy_only: bool = True) -> DataFrame:
     * The statement is cut at the first extension, which drops further stripes and ruins names
       that hold ``.bak``. Phrases are rewritten in names too, and ``TO URL`` is left as it is.
     """
-    steps = chain_steps(completed(log, include_copy_only))
+    # Cutting first keeps stripes and options out of the shuffle; a second cut changes nothing.
+    backups = completed(log, include_copy_only).withColumn("command", truncated_command())
+    steps = chain_steps(backups)
     return steps.withColumn("restore_command", restore_command()).select(*PLAN_COLUMNS)
 
 
