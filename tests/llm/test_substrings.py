@@ -1,8 +1,10 @@
 """Suffix sorting and the removal of repeats, against looking at every window."""
 
+from hashlib import sha256
 from random import Random
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -10,6 +12,7 @@ from hypothesis.extra.numpy import arrays
 
 from chainwright.llm import minimizers, parcels
 from chainwright.llm.difference_cover import OFFSET_BITS, SuffixSorter
+from chainwright.llm.queries import suffix_array_dedup
 from chainwright.llm.substrings import remove_repeats
 from tests.llm.building import ODD_TEXTS, documents, prose
 
@@ -45,8 +48,10 @@ def test_the_radix_sort_is_stable(records):
     assert parcels.stable_order(*records).tolist() == np.lexsort(records[::-1]).tolist()
 
 
-def test_ranges_cut_one_suffix_array_and_share_a_crowd_of_equal_suffixes(spark):
-    random, depth = Random(4), 60
+# Six names cover exactly 18 and 54 bytes; 60 take one more level of recursion.
+@pytest.mark.parametrize("depth", [3, 18, 54, 60])
+def test_ranges_cut_one_suffix_array_and_share_a_crowd_of_equal_suffixes(spark, depth):
+    random = Random(4)
     texts = [bytes(random.choices(b"\0ab", k=size)) for size in (1, 2, 3, 79, 80, 81, 700)]
     texts += [texts[-1][5:400] + b"\xff", b"abc" * 100, *[b"a" * 500] * 8]
     blocks = enumerate(
@@ -101,6 +106,16 @@ def test_repeats_across_many_blocks_ranges_and_relays(spark, monkeypatch, min_le
     assert result == by_windows(rows, min_length)
 
 
+def test_the_job_reports_what_every_window_of_the_sample_corpus_gives(spark, medium_fleet):
+    docs = pq.read_table(f"{medium_fleet}/documents.parquet").to_pydict()
+    expected = [
+        (doc_id, size, size - len(kept), len(spans), sha256(kept).hexdigest())
+        for doc_id, size, spans, kept in by_windows(list(zip(docs["doc_id"], docs["text"])), 50)
+    ]
+    assert any(row[2] for row in expected)
+    assert sorted(map(tuple, suffix_array_dedup(spark, medium_fleet).collect())) == expected
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "too short"), (3, "too short")]])
 def test_nothing_to_sort(spark, rows):
     assert removed(spark, rows) == by_windows(rows, 50)
