@@ -22,6 +22,16 @@ CONTEXT_WEIGHT = 0.3
 # Words that announce a number which identifies a thing and not a person.
 IMPERSONAL_WORDS = ("build", "invoice", "isbn", "order", "serial", "sku", "tracking", "version")
 
+# The countries whose bank account numbers end in a full group of four, by length (ISO 13616).
+# Only the length shows that a short word after such a number, like EUR, is no part of it.
+IBAN_COUNTRIES = {
+    16: ("BE",),
+    20: ("AT", "BA", "EE", "KZ", "LT", "LU", "MN", "XK"),
+    24: ("AD", "CZ", "ES", "MD", "PK", "RO", "SA", "SE", "SK", "TN", "VG"),
+    28: ("AL", "AZ", "BY", "CY", "DO", "GT", "HU", "LB", "NI", "PL", "SV"),
+    32: ("LC",),
+}
+
 
 @dataclass(frozen=True)
 class Recognizer:
@@ -78,6 +88,16 @@ def _is_issued_ssn(match: Column) -> Column:
     return ~match.rlike("^(?:000|666|9)|-00-|-0000$")
 
 
+def _iban_pattern() -> str:
+    group = "(?: ?[A-Z0-9]{4})"
+    shapes = [
+        f"(?:{'|'.join(countries)})[0-9]{{2}}{group}{{{length // 4 - 1}}}"
+        for length, countries in IBAN_COUNTRIES.items()
+    ]
+    shapes.append(f"[A-Z]{{2}}[0-9]{{2}}{group}{{2,7}}(?: ?[A-Z0-9]{{1,3}})?")
+    return rf"(?=[A-Z]{{2}}[0-9])\b(?:{'|'.join(shapes)})\b"
+
+
 _CARD_WORDS = ("amex", "card", "carte", "credit", "karte", "mastercard", "tarjeta", "visa")
 _PHONE_WORDS = ("call", "fax", "mobile", "phone", "tel", "telefon", "teléfono", "téléphone")
 
@@ -108,7 +128,7 @@ RECOGNIZERS = (
     *BASE_RECOGNIZERS,
     Recognizer(
         "iban",
-        r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b",
+        _iban_pattern(),
         confirm=passes_mod_97,
         score=0.7,
         context=("account", "bank", "compte", "cuenta", "iban", "konto"),

@@ -23,6 +23,9 @@ REDACTIONS = {
     "root@10.0.0.1!": "[EMAIL]!",
     "GB82 WEST 1234 5698 7654 32, DE89370400440532013000": "[IBAN], [IBAN]",
     "GB83 WEST 1234 5698 7654 32": "GB83 WEST 1234 5698 7654 32",
+    "BE68 5390 0754 7034 BIC X": "[IBAN] BIC X",
+    "ES9121000418450200051332 EUR, DE89370400440532013000 EUR": "[IBAN] EUR, [IBAN] EUR",
+    "PL61 1090 1014 0000 0712 1981 2874 250 zł": "[IBAN] 250 zł",
     "Amex 378282246310005": "Amex [SHORT_CARD]",
     "discard 378282246310005": "discard 378282246310005",
     "card with tracking 378282246310005": "card with tracking 378282246310005",
