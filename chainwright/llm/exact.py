@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chainwright.llm.texts import fold_ascii, identified
+from chainwright.llm.texts import chosen_documents, fold_ascii, identified, text_or_empty
 from chainwright.operators.joins import lookup
 from chainwright.sources.workspace import materialize
 
@@ -66,6 +66,19 @@ def exact_duplicates(
     )
 
 
+def drop_copies(
+    docs: DataFrame,
+    normalize: Callable[[Column], Column] = fold_ascii,
+    keep: Literal["smallest", "largest"] = "smallest",
+) -> DataFrame:
+    """One row of ``docs`` for each distinct text: the one that ``exact_duplicates`` keeps.
+
+    Different texts under one doc_id stay or go on their own.
+    """
+    kept = exact_duplicates(docs, normalize, keep).where("kept")
+    return chosen_documents(docs, kept, text_sha256=_digest(normalize(text_or_empty())))
+
+
 def _digest(text: Column) -> Column:
     return F.sha2(text, 256)
 

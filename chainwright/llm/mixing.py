@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chainwright.llm.tasks import task_count
-from chainwright.llm.texts import documents_with_ids, text_or_empty, word_count
+from chainwright.llm.texts import chosen_documents, text_hash, text_or_empty, word_count
 from chainwright.operators.joins import lookup
 from chainwright.operators.running import Running, along, along_ids, before, position, up_to
 from chainwright.sources.workspace import materialize
@@ -31,7 +31,7 @@ _BINS_PER_TASK = 16
 class Mix:
     """The plan of a mix.
 
-    ``sizes``: (doc_id, source, size). ``targets``: (source, source_size, weight, target).
+    ``sizes``: see ``document_sizes``. ``targets``: (source, source_size, weight, target).
     ``pieces``: (slot, slot_offset, source, doc_id, epoch, doc_offset, length), meaning that
     ``length`` tokens of the document, from ``doc_offset`` on, stand at ``slot_offset`` in the slot.
     """
@@ -42,30 +42,34 @@ class Mix:
 
     def documents(self) -> DataFrame:
         """(doc_id, source, size, source_size, target, taken): all tokens taken, with repeats."""
-        taken = self.pieces.groupBy("doc_id").agg(F.sum("length").alias("taken"))
         targets = _keyed(self.targets).select("key", "source_size", "target")
-        described = lookup(_keyed(self.sizes), targets, ["key"]).drop("key")
-        return described.join(taken, "doc_id", "left").fillna(0, "taken")
+        described = lookup(_keyed(self.sizes), targets, ["key"]).drop("key", "text_hash")
+        return described.join(self._taken(), "doc_id", "left").fillna(0, "taken")
 
     def repeat(self, docs: DataFrame) -> DataFrame:
         """Each of ``docs`` whole, as often as the mix takes it, rounded to the nearest number."""
         copies = F.round(F.try_divide("taken", "size")).cast("int")
-        ids = self.documents().select(F.explode(F.array_repeat("doc_id", copies)).alias("doc_id"))
-        return documents_with_ids(docs, ids)
+        taken = self.sizes.join(self._taken(), "doc_id")
+        chosen = taken.withColumn("doc_id", F.explode(F.array_repeat("doc_id", copies)))
+        return chosen_documents(docs, chosen, source=F.col("source"), text_hash=text_hash())
+
+    def _taken(self) -> DataFrame:
+        return self.pieces.groupBy("doc_id").agg(F.sum("length").alias("taken"))
 
 
 def document_sizes(docs: DataFrame, size: Column | None = None) -> DataFrame:
-    """(doc_id, source, size), where size counts words unless ``size`` gives another count.
+    """(doc_id, source, size, text_hash). Size counts words, unless ``size`` gives another count.
 
     A null text or size counts 0, and a null source is a source of its own. Rows that share a
     doc_id are one document, the largest of them. Rows without one are left out.
     """
     size = word_count(text_or_empty()) if size is None else F.greatest(size, F.lit(0))
-    measured = docs.where(F.col("doc_id").isNotNull()).select(
-        "doc_id", F.struct(size.cast("long").alias("size"), "source").alias("document")
-    )
+    document = F.struct(size.cast("long").alias("size"), "source", text_hash().alias("text_hash"))
+    measured = docs.where(F.col("doc_id").isNotNull()).select("doc_id", document.alias("document"))
     once = measured.groupBy("doc_id").agg(F.max("document").alias("document"))
-    return materialize(once.select("doc_id", "document.source", "document.size"))
+    return materialize(
+        once.select("doc_id", "document.source", "document.size", "document.text_hash")
+    )
 
 
 def cyclic_weights(sizes: DataFrame, cycle: tuple[float, ...] = (1, 2, 3)) -> DataFrame:
@@ -97,7 +101,7 @@ def mix_sources(
         "key", "source_size", F.round("target").cast("long").alias("quota")
     )
     quotas = quotas.where(F.col("quota") > 0)
-    blocks = _shuffled_blocks(sizes, quotas, block_size, seed)
+    blocks = _shuffled_blocks(sizes.drop("text_hash"), quotas, block_size, seed)
     pieces = blocks.join(_schedule(quotas, block_size), ["key", "block"]).select(
         "slot", "slot_offset", "source", "doc_id", "epoch", "doc_offset", "length"
     )

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from chainwright.llm.tasks import Rows, map_rows, task_count
-from chainwright.llm.texts import identified
+from chainwright.llm.texts import chosen_documents, identified, text_hash
 from chainwright.operators.components import connected_components
 from chainwright.operators.joins import lookup
 from chainwright.sources.workspace import materialize
@@ -41,20 +41,25 @@ def near_duplicates(
     Fingerprints link when at most ``max_distance`` bits differ. ``tile_size`` is about the most
     fingerprints in a tile and does not change the result. See ``fingerprints`` for odd rows.
     """
-    prints = materialize(fingerprints(docs, shingle_words))
-    distinct = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
-    links = fingerprint_links(distinct, max_distance, tile_size)
-    roots = connected_components(links, "left", "right").withColumnRenamed("node", "fingerprint")
-    members = distinct.join(roots, "fingerprint", "left").withColumn(
-        "root", F.coalesce("root", "fingerprint")
-    )
-    leaders = members.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    components = lookup(members, leaders, ["root"]).select("fingerprint", "component_id")
-    return lookup(prints, components, ["fingerprint"])
+    grouped = _grouped(fingerprints(docs, shingle_words), max_distance, tile_size)
+    return grouped.select("doc_id", "fingerprint", "component_id")
+
+
+def drop_near_copies(
+    docs: DataFrame, shingle_words: int = 4, max_distance: int = 4, tile_size: int = 512
+) -> DataFrame:
+    """One row of ``docs`` for each group of ``near_duplicates``, with its smallest doc_id.
+
+    Different texts under one doc_id stay or go on their own.
+    """
+    grouped = _grouped(fingerprints(docs, shingle_words), max_distance, tile_size)
+    firsts = grouped.where(F.col("doc_id") == F.col("component_id"))
+    chosen = firsts.groupBy("root", "doc_id").agg(F.min("text_hash").alias("text_hash"))
+    return chosen_documents(docs, chosen, text_hash=text_hash())
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = 4) -> DataFrame:
-    """(doc_id, fingerprint), where a bit is set if over half of the shingles' XXH64 have it.
+    """(doc_id, fingerprint, text_hash). A bit is set if over half of the shingles' XXH64 have it.
 
     Words are split at ASCII white space, with A-Z lower-cased. A text with too few words is one
     shingle, and a null text or one without words has fingerprint 0. Repeated rows give one row;
@@ -62,9 +67,12 @@ def fingerprints(docs: DataFrame, shingle_words: int = 4) -> DataFrame:
     """
     if shingle_words < 1:
         raise ValueError("A shingle has at least one word")
-    texts = identified(docs).withColumn("text", F.col("text").cast("binary"))
+    texts = identified(docs).select(
+        "doc_id", text_hash().alias("text_hash"), F.col("text").cast("binary")
+    )
     step = partial(_fingerprint_rows, shingle_words)
-    return map_rows(texts, step, "doc_id long, fingerprint long").distinct()
+    prints = map_rows(texts, step, "doc_id long, fingerprint long, text_hash long")
+    return prints.groupBy("doc_id", "fingerprint").agg(F.min("text_hash").alias("text_hash"))
 
 
 def fingerprint_links(prints: DataFrame, max_distance: int, tile_size: int) -> DataFrame:
@@ -85,9 +93,23 @@ def fingerprint_links(prints: DataFrame, max_distance: int, tile_size: int) -> D
     )
 
 
+def _grouped(prints: DataFrame, max_distance: int, tile_size: int) -> DataFrame:
+    """Add each group's lowest fingerprint as ``root``, and its smallest doc_id as component_id."""
+    prints = materialize(prints)
+    distinct = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
+    links = fingerprint_links(distinct, max_distance, tile_size)
+    roots = connected_components(links, "left", "right").withColumnRenamed("node", "fingerprint")
+    members = distinct.join(roots, "fingerprint", "left").withColumn(
+        "root", F.coalesce("root", "fingerprint")
+    )
+    leaders = members.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    components = lookup(members, leaders, ["root"]).drop("first_id")
+    return lookup(prints, components, ["fingerprint"])
+
+
 def _fingerprint_rows(shingle_words: int, docs: Rows) -> Rows:
     for doc in docs:
-        words = doc["text"].lower().split()
+        words = doc.pop("text").lower().split()
         shifted = (islice(words, skip, None) for skip in range(min(shingle_words, len(words))))
         hashes = map(xxh64_intdigest, map(b" ".join, zip(*shifted)), repeat(HASH_SEED))
         lead = np.zeros(BITS, np.int64)
@@ -95,7 +117,7 @@ def _fingerprint_rows(shingle_words: int, docs: Rows) -> Rows:
             bits = np.unpackbits(np.array(some, np.uint64).view(np.uint8)).reshape(-1, BITS)
             lead += 2 * bits.sum(axis=0, dtype=np.uint16).astype(np.int64) - len(some)
         fingerprint = np.packbits(lead > 0).view(np.int64).item()
-        yield {"doc_id": doc["doc_id"], "fingerprint": fingerprint}
+        yield doc | {"fingerprint": fingerprint}
 
 
 def _tiles(prints: DataFrame, segment_count: int, tile_size: int) -> DataFrame:

@@ -27,19 +27,31 @@ def unused_name(rows: DataFrame) -> str:
     return "_" * max(map(len, rows.columns)) + "helper"
 
 
-def documents_with_ids(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    """For each row of ``chosen``, the document with its doc_id, with all columns of ``docs``.
+def text_hash() -> Column:
+    """A number that tells apart the different texts under one doc_id."""
+    return F.xxhash64(text_or_empty())
 
-    Of rows that share a doc_id, the one whose text sorts last stands for the document.
+
+def chosen_documents(docs: DataFrame, chosen: DataFrame, **marks: Column) -> DataFrame:
+    """For each row of ``chosen``, the document that it was decided on, with all of its columns.
+
+    Rows can share a doc_id, so ``marks`` tell them apart: each names a further column of
+    ``chosen`` and computes it from a document. Of rows that agree in all of these, one stands for
+    the others, and it is the same one in every run.
     """
-    version = unused_name(docs)
-    latest_first = Window.partitionBy("doc_id").orderBy(F.desc("text"))
+    mark = unused_name(docs)
+    keys, place = ["doc_id", mark], f"{mark}_place"
+    others = F.struct(*(f"`{name.replace('`', '``')}`" for name in docs.drop("text").columns))
+    in_order = Window.partitionBy(*keys).orderBy(F.desc("text"), F.xxhash64(F.to_json(others)))
     single = (
-        docs.repartition("doc_id")
-        .withColumn(version, F.row_number().over(latest_first))
-        .where(F.col(version) == 1)
+        docs.where(F.col("doc_id").isNotNull())
+        .withColumn(mark, F.xxhash64(*marks.values()))
+        .repartition(*keys)
+        .withColumn(place, F.row_number().over(in_order))
+        .where(F.col(place) == 1)
     )
-    return single.join(chosen.select("doc_id"), "doc_id").to(docs.schema)
+    wanted = chosen.select("doc_id", F.xxhash64(*marks).alias(mark))
+    return single.join(wanted, keys).to(docs.schema)
 
 
 def fold_ascii(text: Column) -> Column:

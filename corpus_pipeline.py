@@ -3,14 +3,16 @@
 Each stage is a function of ``(spark, docs, sf_dir)``. Its result is written as Parquet and read
 again as the next stage's ``docs``, so a lost executor never costs more than part of one stage.
 All stages but the last return the columns that they were given.
+
+Every stage reads a null text as empty, and gives no rows for an empty table. The first and the last
+treat each row alone. The others leave out rows without a doc_id, and take repeated rows as one.
+Different texts under one doc_id are deduplicated each on its own; the mix takes the longest.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from chainwright.llm import exact, mixing, pieces, quality, simhash
 from chainwright.llm.corpus import Corpus, piece_model
-from chainwright.llm.texts import documents_with_ids
 from chainwright.sources.tables import StoredTable
 from chainwright.sources.workspace import output_folder
 
@@ -23,13 +25,12 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the last of the documents that are equal but for the case of A-Z, in a single row."""
-    return documents_with_ids(docs, exact.exact_duplicates(docs, keep="largest").where("kept"))
+    return exact.drop_copies(docs, keep="largest")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group of close SimHash fingerprints, in a single row."""
-    groups = simhash.near_duplicates(docs, shingle_words=4, max_distance=4)
-    return documents_with_ids(docs, groups.where(F.col("doc_id") == F.col("component_id")))
+    return simhash.drop_near_copies(docs, shingle_words=4, max_distance=4)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -41,5 +41,22 @@ def test_colliding_digests_fail_verification(spark, monkeypatch):
     assert values_of(result, "doc_id", "keep_id") == [(0, 0), (1, 1), (2, 0), (3, 3), (4, 1)]
 
 
+def test_texts_under_one_id_stay_or_go_on_their_own(spark):
+    docs = documents(spark, [(1, "apple"), (1, "pear"), (2, "Pear"), (3, None), (None, "plum")])
+    kept = exact.drop_copies(docs, keep="largest")
+    assert kept.columns == docs.columns
+    assert values_of(kept, "doc_id", "text") == [(1, "apple"), (2, "Pear"), (3, None)]
+
+
+def test_the_same_row_wins_a_tie_in_any_order(spark):
+    def kept(rows: list[tuple]) -> list:
+        docs = documents(spark, rows, partitions=1).withColumn("meta.tags", F.expr("map('a', 1)"))
+        return values_of(exact.drop_copies(docs), "source")
+
+    tied = [(1, "apple", source) for source in ("a", "b", None, "c")]
+    (source,) = kept(tied)
+    assert kept(tied[::-1]) == [source]
+
+
 def test_no_documents(spark):
     assert exact.exact_duplicates(documents(spark, [])).collect() == []

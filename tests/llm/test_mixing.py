@@ -99,6 +99,12 @@ def test_documents_are_repeated_and_unweighted_sources_give_nothing(spark):
     assert values_of(repeated, "doc_id", "size") == [(1, "other")] * 3
 
 
+def test_the_row_that_was_measured_is_the_one_repeated(spark):
+    rows = [(1, "a b c", None), (1, "z", "x")]
+    repeated = planned(spark, rows, budget_share=2).repeat(documents(spark, rows))
+    assert values_of(repeated, "doc_id", "text", "source") == [rows[0]] * 2
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None, None)]])
 def test_nothing_to_mix(spark, rows):
     described = planned(spark, rows).documents()

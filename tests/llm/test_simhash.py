@@ -68,5 +68,11 @@ def test_no_link_is_lost_wherever_the_bits_differ(spark, distance, tile_size):
     assert lowest_reachable(values, links) == lowest_reachable(values, expected)
 
 
+def test_one_row_of_each_group_stays_although_ids_are_shared(spark):
+    rows = [(1, "pear"), (2, "apple"), (2, "pear "), (3, "fig"), (3, "kiwi"), (3, "kiwi\n")]
+    kept = values_of(simhash.drop_near_copies(documents(spark, rows)), "doc_id", "text")
+    assert [(doc_id, text.strip()) for doc_id, text in kept] == [*rows[:2], *rows[3:5]]
+
+
 def test_no_documents(spark):
     assert simhash.near_duplicates(documents(spark, [])).collect() == []
