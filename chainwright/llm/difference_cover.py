@@ -14,11 +14,11 @@ The two strings of names stay interleaved instead of being joined end to end. So
 the distance from a symbol to its successor, and a name never has to leave its block.
 """
 
+import math
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
-from itertools import pairwise
 
 import numpy as np
 from pyspark import Broadcast
@@ -32,7 +32,9 @@ from chainwright.llm.parcels import (
     Scratch,
     contents_of,
     deliver,
+    even_parts,
     open_each,
+    pack,
     run_starts,
     stable_order,
 )
@@ -43,6 +45,8 @@ OFFSET_MASK = (1 << OFFSET_BITS) - 1
 # A rank is its range's number followed by its place in that range, so no counts are exchanged.
 _PLACE_BITS = 24
 _SAMPLES_PER_RANGE = 60
+# Shorter turns would leave cores idle, to save little space.
+_RANGES_PER_TURN = 12
 # Sorting by up to so many symbols is cheaper than another level of recursion.
 _LONGEST_TUPLE = 6
 
@@ -57,11 +61,6 @@ class _Sort(ABC):
 
     level: int
 
-    @property
-    def turns(self) -> int:
-        """In how many turns the ranges are taken, which divides the shuffle space held at once."""
-        return 1
-
     @abstractmethod
     def candidates(self, block: Contents, count: int) -> np.ndarray:
         """Which of the ``count`` positions in a block's string take part."""
@@ -155,10 +154,6 @@ class _Ranking(_Naming):
 class _Merging(_Sort):
     """Sorts all suffixes of a string, given the ranks of the sampled ones, and ranks them."""
 
-    @property
-    def turns(self) -> int:
-        return 2 if self.level < 2 else 1
-
     def candidates(self, block: Contents, count: int) -> np.ndarray:
         return _mask(_spans(self.level, block), count)
 
@@ -214,13 +209,16 @@ class _Visiting(_Merging):
 class SuffixSorter:
     """Sorts by the first ``depth`` bytes, in ranges of about ``range_size`` suffixes.
 
-    Blocks have numbers below ``block_count``.
+    Blocks have numbers below ``block_count``. A sort moves many times the bytes of its text, so it
+    takes its ranges in turns, each of which shuffles about ``turn_bytes`` over all its hops. The
+    default is ``range_size`` bytes per block.
     """
 
     scratch: Scratch
     block_count: int
     depth: int
     range_size: int
+    turn_bytes: int | None = None
 
     def scan(self, blocks: DataFrame, carry: Carry, visit: Visit) -> DataFrame:
         """Show ``visit`` the suffix array, range by range, and return the parcels that it sends.
@@ -262,10 +260,11 @@ class SuffixSorter:
             return [self.scratch.write(blocks)]
         splitters = kind.splitters(drawn["sample"])
         shared, ranges = self.scratch.spark.sparkContext.broadcast(splitters), len(splitters[0]) + 1
-        borders = sorted({ranges * turn // kind.turns for turn in range(kind.turns + 1)})
         out, tables = Route.to(ranges, "records"), []
-        for turn in pairwise(borders):
-            dealt = out.relay(open_each(blocks, partial(_deal, kind, shared, out, range(*turn))))
+        moved = out.hops * len(pack(drawn["sample"])) / share
+        space = self.turn_bytes or self.block_count * self.range_size
+        for turn in even_parts(ranges, math.ceil(min(moved / space, ranges / _RANGES_PER_TURN))):
+            dealt = out.relay(open_each(blocks, partial(_deal, kind, shared, out, turn)))
             tables.append(self.scratch.write(deliver(dealt, partial(kind.finish, self._home))))
         return tables
 
@@ -275,8 +274,12 @@ class SuffixSorter:
 
     def _gather(self, label: str, returned: list[DataFrame], kept: DataFrame) -> DataFrame:
         """Put returned values in their places, in one parcel per block with what ``kept`` holds."""
-        parcels = self._home.relay(reduce(DataFrame.union, returned)).union(kept)
-        table = self.scratch.write(deliver(parcels, partial(_put_in_place, label)))
+        sent, parts = reduce(DataFrame.union, returned), []
+        for turn in self._home.turns(self.block_count, len(returned)):
+            is_due = F.col("address").between(turn[0], turn[-1])
+            parcels = self._home.relay(sent.where(is_due)).union(kept.where(is_due))
+            parts.append(deliver(parcels, partial(_put_in_place, label)))
+        table = self.scratch.write(*parts)
         self.scratch.remove(*returned)
         return table
 

@@ -18,6 +18,7 @@ from chainwright.llm.parcels import (
     Contents,
     Parcel,
     Route,
+    Scratch,
     as_rows,
     deliver,
     deliver_as_rows,
@@ -68,19 +69,23 @@ def content_borders(data: bytes) -> list[int]:
     return [at for before, at in pairwise([0, *found]) if at - before >= _BORDER_SPACING // 4]
 
 
-def possible_repeats(texts: DataFrame, size: int, length: int) -> DataFrame:
+def possible_repeats(texts: DataFrame, scratch: Scratch, size: int, length: int) -> DataFrame:
     """(doc_id, first, last): ranges of window starts that include every window of two documents.
 
     ``texts`` has a doc_id, a text_hash and a binary text. ``size`` is about their bytes in all.
+    The buckets are taken in one turn per hop, so that relays need no further space.
     """
     bits, buckets = min(size.bit_length() + _SPARE_HASH_BITS, 62), size // _TEXT_BYTES_AT_ONCE + 1
     mergers = buckets // _BUCKETS_PER_MERGER + 1
     to_buckets, to_mergers = Route.to(buckets, "asked"), Route.to(mergers, "windows")
-    step = partial(_send_minimizers, length, bits, buckets, to_buckets)
     # In a fixed order, a task that is run again sends the same parcels.
     ordered = texts.sortWithinPartitions("doc_id", "text_hash").select("doc_id", "text")
-    parcels = to_buckets.relay(map_rows(ordered, step, PARCELS))
-    shared = to_mergers.relay(deliver(parcels, partial(_send_shared, mergers, to_mergers)))
+    parts = []
+    for turn in to_buckets.turns(buckets, to_buckets.hops):
+        step = partial(_send_minimizers, length, bits, buckets, to_buckets, turn)
+        parcels = to_buckets.relay(map_rows(ordered, step, PARCELS))
+        parts.append(deliver(parcels, partial(_send_shared, mergers, to_mergers)))
+    shared = to_mergers.relay(scratch.write(*parts))
     return deliver_as_rows(shared, _join_neighbours, ["doc_id", "first", "last"])
 
 
@@ -105,7 +110,10 @@ def _mix(values: np.ndarray, passes: int = 2) -> np.ndarray:
     return values
 
 
-def _send_minimizers(length: int, bits: int, buckets: int, route: Route, docs: Rows) -> Rows:
+def _send_minimizers(
+    length: int, bits: int, buckets: int, route: Route, turn: range, docs: Rows
+) -> Rows:
+    width = (1 << bits) // buckets + 1
     chunks = (
         {"doc_id": doc["doc_id"], "start": cut.start, "text": doc["text"][cut]}
         for doc in docs
@@ -114,7 +122,9 @@ def _send_minimizers(length: int, bits: int, buckets: int, route: Route, docs: R
     for batch in in_batches(chunks, ["text"], _TEXT_BYTES_AT_ONCE):
         cache_sized = in_batches(batch, ["text"], _CHUNK_BYTES)
         found = np.hstack([_minimizers(few, length, bits) for few in cache_sized])
-        yield from as_rows(_deal(found, (1 << bits) // buckets + 1, route))
+        is_due = (found[0] >= turn.start * width) & (found[0] < turn.stop * width)
+        if is_due.any():
+            yield from as_rows(_deal(found.compress(is_due, axis=1), width, route))
 
 
 def _minimizers(chunks: list[dict], length: int, bits: int) -> np.ndarray:

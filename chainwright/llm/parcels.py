@@ -11,6 +11,7 @@ import uuid
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +36,8 @@ _LARGE_VALUES = {
     "parquet.enable.dictionary": False,
     "parquet.column.statistics.enabled": False,
 }
+# Packed bytes have few long repeats but many unused bits, which only an entropy coder saves.
+_COMPRESSION = {"compression": "zstd", "parquet.compression.codec.zstd.level": 1}
 
 
 def pack(records: np.ndarray) -> bytes:
@@ -149,6 +152,17 @@ class Route:
         fan_out = math.ceil(addresses ** (1 / hops))
         return cls(label, tuple(fan_out**hop for hop in reversed(range(hops))))
 
+    @property
+    def hops(self) -> int:
+        """How often a record is shuffled. The shuffles of all hops are on disk together."""
+        return len(self.widths)
+
+    def turns(self, addresses: int, count: int) -> list[range]:
+        """Up to ``count`` ranges of addresses, each of which includes the relays that serve it."""
+        width = self.widths[0]
+        groups = even_parts(math.ceil(addresses / width), count)
+        return [range(part.start * width, part.stop * width) for part in groups]
+
     def send(self, sender: int, addresses: np.ndarray, records: np.ndarray) -> Iterator[Parcel]:
         """The parcels of the first hop, for records in the order of their addresses."""
         if (width := self.widths[0]) == 1:
@@ -158,7 +172,7 @@ class Route:
 
     def relay(self, parcels: DataFrame) -> DataFrame:
         """Take what was sent over the further hops, so that it is ready to be delivered."""
-        if len(self.widths) == 1:
+        if self.hops == 1:
             return parcels
         rest = Route(self.label, self.widths[1:])
         return rest.relay(deliver(parcels, rest._pass_on))
@@ -170,6 +184,12 @@ class Route:
         return self.send(relay, records[-1], records[:-1])
 
 
+def even_parts(total: int, count: int) -> list[range]:
+    """The numbers below ``total`` in up to ``count`` ranges of about the same length."""
+    borders = sorted({total * part // count for part in range(count + 1)})
+    return [range(*ends) for ends in pairwise(borders)]
+
+
 def run_starts(*fields: np.ndarray) -> np.ndarray:
     """Which records differ from the one before in some field."""
     starts = np.zeros(len(fields[0]), bool)
@@ -208,15 +228,16 @@ class Scratch:
         self._folder = f"{shared_folder(spark)}/scratch-{uuid.uuid4().hex}"
         self._paths: dict[DataFrame, str] = {}
 
-    def write(self, rows: DataFrame) -> DataFrame:
-        """Store rows and read them back. Spark may then drop the shuffles that led to them."""
+    def write(self, *parts: DataFrame) -> DataFrame:
+        """Store parts in turn and read them back as one. Spark drops a stored part's shuffles."""
         path, earlier = f"{self._folder}/{uuid.uuid4().hex}", self.spark.conf.get(_SHUFFLE_CLEANUP)
         self.spark.conf.set(_SHUFFLE_CLEANUP, "true")
         try:
-            rows.write.options(**_LARGE_VALUES).parquet(path)
+            for rows in parts:
+                rows.write.options(**_LARGE_VALUES, **_COMPRESSION).parquet(path, mode="append")
         finally:
             self.spark.conf.set(_SHUFFLE_CLEANUP, earlier)
-        table = self.spark.read.schema(rows.schema).parquet(path)
+        table = self.spark.read.schema(parts[0].schema).parquet(path)
         self._paths[table] = path
         return table
 
@@ -225,9 +246,9 @@ class Scratch:
         for table in tables:
             Location(self.spark, self._paths.pop(table)).remove()
 
-    def remove_all_but(self, kept: DataFrame) -> None:
+    def remove_all_but(self, *kept: DataFrame) -> None:
         """Delete every other table that ``write`` has returned."""
-        self.remove(*(table for table in self._paths if table is not kept))
+        self.remove(*(self._paths.keys() - kept))
 
 
 def _byte_planes(records: np.ndarray, used: np.ndarray) -> list[np.ndarray]:

@@ -39,12 +39,15 @@ from chainwright.llm.parcels import (
 )
 from chainwright.llm.tasks import Rows, map_rows
 from chainwright.llm.texts import identified
-from chainwright.operators.joins import lookup
+from chainwright.operators.joins import lookup, without
 
 # Each block adds two splitters to a broadcast, and 120 samples to those that they are chosen from.
 MAX_BLOCKS = 1 << 18
 
 _SEGMENTS_PER_BLOCK = 16
+_MAX_BROADCAST_COPIES = 1 << 19
+# What one turn of the suffix sort shuffles before compression, per byte of the corpus.
+_TURN_SHARE = 1.25
 _VERSION = ["doc_id", "text_hash"]
 _SEGMENTS = "doc_id long, text_hash long, start long, bytes binary"
 _BLOCKS = f"{PARCELS}, members array<struct<digest: binary, owner: long, offset: long>>"
@@ -69,12 +72,15 @@ def remove_repeats(docs: DataFrame, min_length: int = 50, block_bytes: int = 1 <
         "doc_id", F.xxhash64("text").alias("text_hash"), F.col("text").cast("binary")
     )
     later_texts, size = _later_copies(texts, scratch, min_length)
-    first_texts = texts.join(later_texts, _VERSION, "left_anti")
-    ranges = scratch.write(_listed(possible_repeats(first_texts, size, min_length), "doc_id"))
+    possible = possible_repeats(_first_copies(texts, later_texts), scratch, size, min_length)
+    ranges = scratch.write(_listed(possible, "doc_id"))
+    scratch.remove_all_but(later_texts, ranges)
     cut = partial(_cut_segments, min_length, block_bytes // _SEGMENTS_PER_BLOCK)
     segments = map_rows(texts.join(ranges, "doc_id"), cut, _SEGMENTS)
     blocks, count, uses = _pack_into_blocks(segments, scratch, min_length, block_bytes)
-    repeats = _repeated_windows(blocks, SuffixSorter(scratch, count, min_length, block_bytes // 2))
+    scratch.remove(ranges)
+    sorter = SuffixSorter(scratch, count, min_length, block_bytes // 2, int(_TURN_SHARE * size))
+    repeats = _repeated_windows(blocks, sorter)
 
     # Every window of a later copy repeats the same window of its owner.
     is_owner = F.col("doc_id") == F.col("owner")
@@ -105,6 +111,14 @@ def _later_copies(texts: DataFrame, scratch: Scratch, length: int) -> tuple[Data
     return scratch.write(later.select(*_VERSION, "size")), size
 
 
+def _first_copies(texts: DataFrame, later_texts: DataFrame) -> DataFrame:
+    """The other texts, without a shuffle of them that would lie beside that of their minimizers."""
+    later = later_texts.select(*_VERSION)
+    if later.count() > _MAX_BROADCAST_COPIES:
+        return without(texts, later)
+    return texts.join(F.broadcast(later), _VERSION, "left_anti")
+
+
 def _listed(windows: DataFrame, *document: str) -> DataFrame:
     """The firsts and lasts of each document's ranges of windows."""
     return windows.groupBy(*document).agg(

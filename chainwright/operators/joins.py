@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from chainwright.functions.times import epoch_micros
 
+# The most 64-bit words that a Bloom filter has, however many keys go into it.
+FILTER_WORDS = 1 << 20
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join many rows per key to a table that has one or a few.
@@ -30,6 +33,31 @@ def matching(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     return lookup(rows, wanted.distinct(), wanted.columns, "left_semi")
 
 
+def sift(rows: DataFrame, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that may agree with some row of ``wanted``, and those that certainly do not.
+
+    ``rows`` is not shuffled. Only a Bloom filter of bounded size is broadcast, which lets more rows
+    pass as it fills up. The columns of ``wanted`` must have the same types on both sides.
+    """
+    key_hash = F.xxhash64(*wanted.columns)
+
+    def bit(shift: int) -> Column:
+        place = F.shiftright(key_hash, shift).bitwiseAND(63).cast("int")
+        return F.call_function("shiftleft", F.lit(1).cast("long"), place)
+
+    word, bits = F.pmod(key_hash, FILTER_WORDS), bit(40).bitwiseOR(bit(48)).bitwiseOR(bit(56))
+    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    marked = rows.join(F.broadcast(words), word == F.col("_word"), "left")
+    passes = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
+    return marked.where(passes).drop(*words.columns), marked.where(~passes).drop(*words.columns)
+
+
+def without(rows: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """The rows that agree with no row of ``unwanted``. Only those that might are shuffled."""
+    doubtful, clear = sift(rows, unwanted)
+    return clear.union(lookup(doubtful, unwanted, unwanted.columns, "left_anti"))
+
+
 def points_within(
     periods: DataFrame,
     points: DataFrame,

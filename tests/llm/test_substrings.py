@@ -9,8 +9,9 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
+from pyspark.sql import functions as F
 
-from chainwright.llm import minimizers, parcels
+from chainwright.llm import difference_cover, minimizers, parcels
 from chainwright.llm.difference_cover import OFFSET_BITS, SuffixSorter
 from chainwright.llm.queries import suffix_array_dedup
 from chainwright.llm.substrings import remove_repeats
@@ -78,6 +79,28 @@ def test_ranges_cut_one_suffix_array_and_share_a_crowd_of_equal_suffixes(spark,
     assert max(map(len, parts)) < 1500
 
 
+def test_a_sort_through_relays_shuffles_only_a_small_part_at_a_time(spark, monkeypatch):
+    def measured(sent, step):
+        sizes.append(sent.select(F.explode("contents")).agg(F.sum(F.length("value"))).first()[0])
+        return parcels.deliver(sent, step)
+
+    random, sizes = Random(5), []
+    monkeypatch.setattr(parcels, "MAX_FAN_OUT", 12)
+    monkeypatch.setattr(difference_cover, "deliver", measured)
+    blocks = enumerate(
+        {"text": np.uint8([list(random.randbytes(2000))]), "spans": np.array([[0], [1983]])}
+        for _ in range(20)
+    )
+    ranges = SuffixSorter(parcels.Scratch(spark), 20, depth=18, range_size=600).scan(
+        spark.createDataFrame(parcels.as_table(blocks)),
+        carry=lambda block, offsets: [],
+        visit=lambda number, suffixes: [(0, {"positions": suffixes})],
+    )
+    positions = parcels.contents_of(ranges.toArrow().to_pylist())["positions"][0]
+    assert len(positions) == len(set(positions)) == 20 * 1983
+    assert max(sizes) < sum(sizes) / 5
+
+
 def test_a_repeat_needs_fifty_bytes_of_one_earlier_document(spark):
     passage = "".join(f"{number:02d}é" for number in range(40))
     texts = [passage[:40], passage[40:], f"<{passage[20:60]}>", f"<{passage[:37]}>"]

@@ -6,6 +6,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
+from chainwright.operators import joins
 from chainwright.operators.components import connected_components
 from chainwright.operators.joins import lookup, matching, points_within
 from chainwright.operators.running import (
@@ -112,6 +113,15 @@ def test_null_keys_match_nothing(spark):
     assert values_of(matching(rows, rows), "key") == ["a"]
 
 
+@pytest.mark.parametrize("words", [1, joins.FILTER_WORDS])
+def test_rows_are_left_out_exactly_however_full_the_filter_is(spark, monkeypatch, words):
+    monkeypatch.setattr(joins, "FILTER_WORDS", words)
+    keys = [*range(300), 1, 3, None]
+    rows = frame(spark, {"key": "bigint"}, [{"key": key} for key in keys])
+    kept = joins.without(rows, rows.where("key % 3 = 0 OR key IS NULL"))
+    assert values_of(kept, "key") == [1, *(key for key in range(300) if key % 3), None]
+
+
 def test_components_of_a_long_path_a_hub_and_a_ring(spark):
     path = Random(3).sample(range(60), 60)
     hub = [(199, spoke) for spoke in range(100, 130)]
