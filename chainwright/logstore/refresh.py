@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from chainwright.functions.backups import DIFF, FULL, db_key, is_type
 from chainwright.logstore.store import LogStore
-from chainwright.operators.joins import lookup, matching
+from chainwright.operators.joins import lookup, matching, sift
 from chainwright.plans.backups import COMMAND, DATABASE, STATEMENT_INPUTS, completed
 from chainwright.plans.chain import PLAN_COLUMNS, extend_chains, restore_plan
 from chainwright.sources.tables import StoredTable
@@ -93,7 +93,9 @@ def _changed_chains(
     planned = old.where(F.col("step_no") == 1)
     first_fulls = lookup(gained.where(is_type(FULL)), planned, DATABASE, "left_anti")
     rebased = lost.where(is_type(FULL, DIFF)).select(*DATABASE).union(first_fulls.select(*DATABASE))
-    history = matching(completed(log, include_copy_only), rebased)
+    rebased = materialize(rebased)
+    likely, _ = sift(completed(log, include_copy_only), rebased)
+    history = matching(likely, rebased)
 
     columns = [*DATABASE, "id", "database_name", *STATEMENT_INPUTS]
     backups = materialize(gained.select(columns).union(history.select(columns)))

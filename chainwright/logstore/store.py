@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from chainwright.functions.backups import outcome
 from chainwright.functions.times import moment
+from chainwright.operators.joins import sift
 from chainwright.plans.backups import COMMAND
 from chainwright.plans.chain import chain_members
 from chainwright.sources.schemas import COMMAND_LOG
@@ -18,8 +19,11 @@ _DELETED = "deleted"
 
 
 def _as_stored(log: DataFrame) -> DataFrame:
-    """Each command once, in key order, which compresses well and lets readers skip instances."""
-    commands = log.select(*COMMAND_LOG).dropDuplicates(list(COMMAND)).sortWithinPartitions(*COMMAND)
+    """Each command once. Hashes of the keys tell which few rows have to be shuffled for that."""
+    hashed = log.select(*COMMAND_LOG, F.xxhash64(*COMMAND).alias("key_hash"))
+    repeated = hashed.groupBy("key_hash").count().where(F.col("count") > 1)
+    doubtful, single = sift(hashed, repeated.select("key_hash"))
+    commands = single.union(doubtful.dropDuplicates(list(COMMAND))).drop("key_hash")
     return commands.withColumns({"status": outcome(), "last_change_id": F.lit(None).cast("long")})
 
 

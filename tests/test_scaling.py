@@ -1,16 +1,21 @@
 """What the plans look like when nothing can be broadcast, and where a hot key's rows go."""
 
 import re
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chainwright.logstore.store import LogStore
 from chainwright.operators.joins import lookup
 from chainwright.operators.running import ID_BLOCK_BITS
 from chainwright.plans import queries
 from chainwright.plans.chain import chain_steps, number_steps
 from chainwright.registry import jobs
+from tests.building import backups, frame, values_of
+
+LONG_ROOT = "D:" + r"\folder" * 200
 
 
 @pytest.fixture(autouse=True)
@@ -24,6 +29,19 @@ def final_plan(result: DataFrame, capsys) -> str:
     return capsys.readouterr().out.split("== Initial Plan ==")[0]
 
 
+def shuffled_bytes(result: DataFrame) -> int:
+    """The uncompressed size of the rows that are shuffled to compute ``result``."""
+
+    def up_to(node) -> int:
+        if node.nodeName().endswith("QueryStage"):
+            return up_to(node.plan())
+        own = node.metrics().apply("dataSize").value() if node.nodeName() == "Exchange" else 0
+        return own + sum(up_to(node.children().apply(n)) for n in range(node.children().size()))
+
+    result.collect()
+    return up_to(result._jdf.queryExecution().executedPlan().executedPlan())
+
+
 def test_the_plan_scans_twice_with_pushed_filters_and_no_python(spark, small_fleet, capsys):
     plan = final_plan(queries.restore_plan(spark, small_fleet), capsys)
     scans = re.findall(r"FileScan.*", plan)
@@ -80,3 +98,12 @@ def test_a_lookup_splits_a_hot_key_even_between_aggregations(spark, settings, ca
     totals = rows.groupBy("key").agg(F.max("id").alias("highest"))
     compared = lookup(rows, totals, ["key"]).groupBy("key").agg(F.expr("sum(highest - id)"))
     assert "skew=true" in final_plan(compared, capsys)
+
+
+def test_loading_a_log_shuffles_only_the_commands_that_repeat(spark, tmp_path):
+    log = backups("F" + " L" * 299, root=LONG_ROOT)
+    store = LogStore(spark, str(tmp_path))
+    with patch.object(store.table, "replace", wraps=store.table.replace) as replace:
+        store.load(frame(spark, "command_log", log + log[:3]))
+    assert values_of(store.read(), "id") == list(range(1, 301))
+    assert shuffled_bytes(replace.call_args.args[0]) < len(log) * len(LONG_ROOT) / 5
