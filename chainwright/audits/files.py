@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chainwright.functions.devices import first_path
-from chainwright.operators.joins import lookup
+from chainwright.operators.joins import lookup, sift, without
 from chainwright.plans.backups import COMMAND, DATABASE, completed, once, stripes
 from chainwright.plans.chain import chain_steps, has_chain, in_chain, with_bounds
 from chainwright.plans.history import chain_periods, with_plan_extent
+from chainwright.sources.workspace import materialize
 
 FILE = ("instance", "path_key")
 
@@ -33,10 +34,20 @@ def missing_files(backups: DataFrame, files: DataFrame) -> DataFrame:
     )
 
 
+def incomplete(backups: DataFrame, files: DataFrame) -> DataFrame:
+    """(instance, id) of the backups that have ``missing_files``, perhaps more than once.
+
+    Most old files are gone, and their paths are ruled out without being shuffled.
+    """
+    named = with_path_key(stripes(backups)).select(*COMMAND, "path_key")
+    usable = with_path_key(files).where(~F.col("size_bytes").eqNullSafe(0))
+    return without(named, usable.select(*FILE)).select(*COMMAND)
+
+
 def unavailable(backups: DataFrame, files: DataFrame) -> DataFrame:
     """(instance, id) of the backups that lack a stripe, or whose statement names no file at all."""
     nameless = backups.where(first_path().isNull())
-    return missing_files(backups, files).select(*COMMAND).union(nameless.select(*COMMAND))
+    return incomplete(backups, files).union(nameless.select(*COMMAND))
 
 
 def recoverable_points(members: DataFrame, files: DataFrame) -> DataFrame:
@@ -69,7 +80,9 @@ def outage_impact(log: DataFrame) -> DataFrame:
 
 def spoiled_scripts(runs: DataFrame, log: DataFrame, files: DataFrame) -> DataFrame:
     """The ``written_scripts`` that restore some backup that is no longer in storage."""
-    lost = missing_files(completed(log), files)
+    runs = materialize(runs)
+    log, _ = sift(log, runs.select("instance"))
+    lost = incomplete(completed(log), files)
     lost_periods = chain_periods(log).join(lost, list(COMMAND), "left_semi")
     counted = with_plan_extent(runs, lost_periods, "finished_at")
     return counted.where(F.col("statement_count") > 0).select(

@@ -7,10 +7,12 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chainwright.audits.files import unavailable
 from chainwright.logstore.store import LogStore
 from chainwright.operators.joins import lookup
 from chainwright.operators.running import ID_BLOCK_BITS
 from chainwright.plans import queries
+from chainwright.plans.backups import completed
 from chainwright.plans.chain import chain_steps, number_steps
 from chainwright.registry import jobs
 from tests.building import backups, frame, values_of
@@ -107,3 +109,13 @@ def test_loading_a_log_shuffles_only_the_commands_that_repeat(spark, tmp_path):
         store.load(frame(spark, "command_log", log + log[:3]))
     assert values_of(store.read(), "id") == list(range(1, 301))
     assert shuffled_bytes(replace.call_args.args[0]) < len(log) * len(LONG_ROOT) / 5
+
+
+def test_paths_that_storage_does_not_list_are_not_shuffled(spark):
+    log = backups("F" + " L" * 299, root=LONG_ROOT)
+    sizes = [(0, 9), (1, None), (2, 0), (2, 9), (3, 0)]
+    files = [{**log[index], "size_bytes": size} for index, size in sizes]
+    done = completed(frame(spark, "command_log", log))
+    lost = unavailable(done, frame(spark, "backup_files", files))
+    assert values_of(lost, "id") == list(range(4, 301))
+    assert shuffled_bytes(lost) < len(log) * len(LONG_ROOT) / 5
