@@ -15,13 +15,16 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from chainwright.operators.joins import lookup, matching
+from chainwright.operators.joins import lookup, matching, without
 from chainwright.sources.workspace import Location, materialize
 
 # So many patches are folded into one, or into the snapshot once they have this share of its size.
 MAX_PATCHES = 32
 REWRITE_SHARE = 0.1
 
+# From this size on, reading a snapshot twice is cheaper than shuffling it to meet its patches.
+LARGE_SNAPSHOT_BYTES = 16 << 20
+
 # A snapshot gets more buckets as the table grows, so that each has about this size.
 BUCKET_BYTES = 256 << 20
 MIN_BUCKETS = 16
@@ -169,7 +172,11 @@ class StoredTable:
     ) -> DataFrame:
         if not patches:
             return rows
-        untouched = rows.join(self._read(snapshot, patches).where(among), self.key, "left_anti")
+        touched = self._read(snapshot, patches).where(among).select(self.key)
+        if Location(self.spark, snapshot).size_bytes() >= LARGE_SNAPSHOT_BYTES:
+            untouched = without(rows, touched)
+        else:
+            untouched = rows.join(touched, self.key, "left_anti")
         changed = self._newest_changes(snapshot, patches, among).where(~F.col("_removed"))
         return untouched.select(rows.columns).union(changed.select(rows.columns))
 

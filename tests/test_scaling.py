@@ -15,6 +15,7 @@ from chainwright.plans import queries
 from chainwright.plans.backups import completed
 from chainwright.plans.chain import chain_steps, number_steps
 from chainwright.registry import jobs
+from chainwright.sources.tables import StoredTable
 from tests.building import backups, frame, values_of
 
 LONG_ROOT = "D:" + r"\folder" * 200
@@ -119,3 +120,12 @@ def test_paths_that_storage_does_not_list_are_not_shuffled(spark):
     lost = unavailable(done, frame(spark, "backup_files", files))
     assert values_of(lost, "id") == list(range(4, 301))
     assert shuffled_bytes(lost) < len(log) * len(LONG_ROOT) / 5
+
+
+def test_a_large_table_is_not_shuffled_to_meet_its_patches(spark, tmp_path):
+    rows = spark.range(200_000).withColumn("text", F.sha2(F.col("id").cast("string"), 512))
+    table = StoredTable(spark, str(tmp_path), ["id"]).replace(rows)
+    table.upsert(spark.range(-2, 3).withColumn("text", F.lit("new"))).remove(spark.range(2, 5))
+    lengths = table.read().groupBy(F.length("text").alias("length")).count()
+    assert values_of(lengths) == [(3, 4), (128, 199_995)]
+    assert shuffled_bytes(lengths) < 100_000
