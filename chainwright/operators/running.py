@@ -7,6 +7,7 @@ and one summary row per block carries the totals across block borders. Results a
 Key columns must not be null, and the order must be unique within a key.
 """
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from enum import Enum, auto
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from chainwright.sources.workspace import materialize
 
 ID_BLOCK_BITS = 14
+ROWS_PER_TASK = 200_000
 
 _BLOCK = "_block"
 _HASH = "_block_hash"
@@ -111,13 +113,18 @@ def along(
 ) -> DataFrame:
     """Add running columns in ascending order of any columns, such as times or names.
 
-    Range partitioning finds blocks of even size. They are checkpointed right away, because the
-    summaries and the rows must agree on borders that come from a sample.
+    The rows are counted first, so that a task sorts about ``ROWS_PER_TASK`` at most, however many
+    there are. Sorted ranges are cut into blocks of a fixed length. They are checkpointed right
+    away, because the summaries and the rows must agree on borders that come from a sample.
     """
-    ranged = rows.repartitionByRange(*keys, *order).withColumn(_BLOCK, F.spark_partition_id())
-    blocks = materialize(ranged)
+    rows = materialize(rows)
+    needed = math.ceil(rows.count() / ROWS_PER_TASK)
+    tasks = [needed] if needed > rows.sparkSession.sparkContext.defaultParallelism else []
+    ranged = rows.repartitionByRange(*tasks, *keys, *order).sortWithinPartitions(*keys, *order)
+    block = F.shiftright(F.monotonically_increasing_id(), ID_BLOCK_BITS)
+    blocks = materialize(ranged.withColumn(_BLOCK, block))
     if blocks.rdd.getNumPartitions() > 1:
-        return _across_blocks(blocks, keys, order, columns)
+        return _across_blocks(blocks, keys, order, columns, *tasks)
     # Spark found that all rows fit one partition, so there are no borders to carry totals over.
     plain = {name: column.over(keys, order) for name, column in columns.items()}
     return blocks.drop(_BLOCK).withColumns(plain)
@@ -145,7 +152,11 @@ def as_of(
 
 
 def _across_blocks(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: dict[str, Running]
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    columns: dict[str, Running],
+    tasks: int | None = None,
 ) -> DataFrame:
     # Sorting by a hash first is much faster than by names that all begin alike.
     block = [_HASH, *keys, _BLOCK]
@@ -165,5 +176,6 @@ def _across_blocks(
 
     carries = hashed.groupBy(*block).agg(*subtotals).select(*block, *carried)
     kept = [name for name in rows.columns if name != _BLOCK and name not in results]
-    joined = hashed.join(carries, block, "left").withColumns(local)
+    spread = hashed.repartition(tasks, *block) if tasks else hashed
+    joined = spread.join(carries, block, "left").withColumns(local)
     return joined.select(*kept, *(result.alias(name) for name, result in results.items()))

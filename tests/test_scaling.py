@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from chainwright.audits.files import unavailable
 from chainwright.logstore.store import LogStore
 from chainwright.operators.joins import lookup
-from chainwright.operators.running import ID_BLOCK_BITS
+from chainwright.operators.running import ID_BLOCK_BITS, along, position
 from chainwright.plans import queries
 from chainwright.plans.backups import completed
 from chainwright.plans.chain import chain_steps, number_steps
@@ -129,3 +129,12 @@ def test_a_large_table_is_not_shuffled_to_meet_its_patches(spark, tmp_path):
     lengths = table.read().groupBy(F.length("text").alias("length")).count()
     assert values_of(lengths) == [(3, 4), (128, 199_995)]
     assert shuffled_bytes(lengths) < 100_000
+
+
+def test_more_rows_are_sorted_in_more_tasks_than_the_session_names(spark):
+    length = 2_400_000
+    rows = spark.range(length).withColumn("key", F.lit("hot"))
+    tasks = along(rows, ["key"], ["id"], place=position()).groupBy(F.spark_partition_id()).agg(
+        F.count("*").alias("rows"), F.bool_and(F.col("place") == F.col("id") + 1).alias("right")
+    )
+    assert all(task.right and task.rows < length / 5 for task in tasks.collect())
