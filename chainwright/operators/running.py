@@ -177,5 +177,8 @@ def _across_blocks(
     carries = hashed.groupBy(*block).agg(*subtotals).select(*block, *carried)
     kept = [name for name in rows.columns if name != _BLOCK and name not in results]
     spread = hashed.repartition(tasks, *block) if tasks else hashed
+    if local:
+        # The windows sort the rows anyway, and a merge join would hold a sorted copy of its own.
+        carries = carries.hint("shuffle_hash")
     joined = spread.join(carries, block, "left").withColumns(local)
     return joined.select(*kept, *(result.alias(name) for name, result in results.items()))

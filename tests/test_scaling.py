@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from chainwright.audits.files import unavailable
 from chainwright.logstore.store import LogStore
 from chainwright.operators.joins import lookup
-from chainwright.operators.running import ID_BLOCK_BITS, along, position
+from chainwright.operators.running import ID_BLOCK_BITS, along, as_of, position
 from chainwright.plans import queries
 from chainwright.plans.backups import completed
 from chainwright.plans.chain import chain_steps, number_steps
@@ -138,3 +138,10 @@ def test_more_rows_are_sorted_in_more_tasks_than_the_session_names(spark):
         F.count("*").alias("rows"), F.bool_and(F.col("place") == F.col("id") + 1).alias("right")
     )
     assert all(task.right and task.rows < length / 5 for task in tasks.collect())
+
+
+def test_a_timeline_is_not_sorted_just_to_meet_its_carried_totals(spark, capsys):
+    probes = spark.range(1000).select(F.lit("hot").alias("key"), F.col("id").alias("time"))
+    seen = as_of(probes, probes.withColumn("seen", F.lit(1)), ["key"], "time", seen=F.sum)
+    assert "SortMergeJoin" not in final_plan(seen, capsys)
+    assert values_of(seen, "time", "seen") == [(time, time + 1) for time in range(1000)]
