@@ -17,7 +17,7 @@ from chainwright.functions.backups import (
 )
 from chainwright.functions.statements import bracketed, rebuilt_restore_command, restore_command
 from chainwright.functions.times import moment
-from chainwright.operators.joins import lookup, matching
+from chainwright.operators.joins import lookup, matching, sift
 from chainwright.operators.running import along, along_ids, position, up_to
 from chainwright.plans.backups import COMMAND, DATABASE, STATEMENT_INPUTS, completed, once
 from chainwright.plans.chain import ChainRule, chain_steps, follows_base, latest_bases
@@ -149,7 +149,8 @@ def available_plan(log: DataFrame, unusable: DataFrame) -> DataFrame:
         stops=is_lost,
     )
     steps = chain_steps(usable_bases.union(kinds.where(is_type(LOG))), rule=rule).where(~is_lost)
-    texts = backups.select(*COMMAND, "database_name", "command")
+    steps = materialize(steps)
+    texts, _ = sift(backups.select(*COMMAND, "database_name", "command"), steps.select(*COMMAND))
     return (
         steps.join(texts, list(COMMAND))
         .withColumn("restore_command", rebuilt_restore_command())

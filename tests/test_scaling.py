@@ -14,6 +14,7 @@ from chainwright.operators.running import ID_BLOCK_BITS, along, as_of, position
 from chainwright.plans import queries
 from chainwright.plans.backups import completed
 from chainwright.plans.chain import chain_steps, number_steps
+from chainwright.plans.variants import available_plan
 from chainwright.registry import jobs
 from chainwright.sources.tables import StoredTable
 from tests.building import backups, frame, values_of
@@ -145,3 +146,11 @@ def test_a_timeline_is_not_sorted_just_to_meet_its_carried_totals(spark, capsys)
     seen = as_of(probes, probes.withColumn("seen", F.lit(1)), ["key"], "time", seen=F.sum)
     assert "SortMergeJoin" not in final_plan(seen, capsys)
     assert values_of(seen, "time", "seen") == [(time, time + 1) for time in range(1000)]
+
+
+def test_the_available_plan_shuffles_no_superseded_statements(spark):
+    rows = backups("F" + " L" * 296 + " F L L", root=LONG_ROOT)
+    log = frame(spark, "command_log", rows)
+    plan = available_plan(log, log.where(F.col("id") == 300))
+    assert values_of(plan, "id", "has_all_logs") == [(298, False), (299, False)]
+    assert shuffled_bytes(plan) < len(rows) * len(LONG_ROOT) / 5
